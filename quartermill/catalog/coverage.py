@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.operators.sampling import stratified_sample
 from quartermill.reports.standard import reportable
 from quartermill.sinks.tables import write_table
@@ -21,11 +22,12 @@ def reconcile(observations: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     declared = catalog.select("series_id", "begin_year", "end_year", F.lit(True).alias("listed"))
+    span_differs = F.array("begin_year", "end_year") != F.array("first_year", "last_year")
     status = (
         F.when(F.isnull("listed"), "unlisted")
         .when(F.isnull("rows"), "no_data")
         .when(F.isnull("begin_year") | F.isnull("end_year"), "span_unknown")
-        .when(F.array("begin_year", "end_year") != F.array("first_year", "last_year"), "span_differs")
+        .when(span_differs, "span_differs")
         .otherwise("ok")
     )
     return observed.join(declared, "series_id", "full").select(
@@ -46,8 +48,11 @@ def publish_sample(
     """
     series = catalog.select("series_id", "sector_id")
     drawn = materialize(stratified_sample(series, "sector_id", "series_id", one_in, seed))
-    is_drawn = F.trim(observations["series_id"]) == drawn["series_id"]
-    rows = write_table(observations.join(drawn, is_drawn, "left_semi"), database, "sample_observations")
+    keyed = observations.withColumn("key", F.trim("series_id"))
+    weights = drawn.withColumnRenamed("series_id", "key")
+    weighted = enrich_skewed(keyed, weights, ["key"], ["weight"])
+    sample = weighted.where(F.isnotnull("weight")).select(observations.columns)
+    rows = write_table(sample, database, "sample_observations")
     counts = rows.groupBy(F.trim("series_id").alias("series_id")).count()
     return drawn.join(counts, "series_id", "left").select(
         *drawn.columns, F.zeroifnull("count").alias("row_count")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import exact_sum
 from quartermill.operators.graphs import ancestors
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.series import points as pts
 
 
@@ -22,8 +23,9 @@ def roll_up_levels(observations: DataFrame, catalog: DataFrame, sectors: DataFra
         .groupBy("node", *measure_quarter)
         .agg(F.count("*").alias("series_count"), exact_sum("value").alias("total"))
     )
+    above = ancestors(sectors.select("sector_id", "parent_id").toDF("node", "parent"))
     return (
-        own.join(ancestors(sectors.select("sector_id", "parent_id").toDF("node", "parent")), "node")
+        own.join(broadcast_if_small(above), "node")
         .groupBy(F.col("ancestor").alias("sector_id"), *measure_quarter)
         .agg(
             F.sum("series_count").alias("series_count"),

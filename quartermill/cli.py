@@ -1,4 +1,4 @@
-"""The command line: list the ready-made queries, run one, or run the daily job on live sources."""
+"""The command line: run ready-made queries on a dataset, or the daily job on live sources."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quartermill.mirror.servers import LiveServer
 from quartermill.plans.daily import Destinations, run_daily
+from quartermill.plans.downloads import download_sources
 from quartermill.population.replies import call_api
 from quartermill.registry import PACKAGES, all_queries, queries_of
 from quartermill.reports.settings import DEFAULT_SETTINGS, ReportSettings
@@ -35,10 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet; else it is previewed")
     run.set_defaults(command=_run)
 
-    daily = commands.add_parser("daily", help="mirror the live sources and rebuild the reports")
-    daily.add_argument("--sources", required=True, help="CSV with the columns folder and url")
-    daily.add_argument("--endpoints", required=True, help="CSV with the columns area and url")
-    daily.add_argument("--contact", required=True, help="sent to the servers as User-Agent")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--sources", required=True, help="CSV with the columns folder and url")
+    live.add_argument("--endpoints", required=True, help="CSV with the columns area and url")
+    live.add_argument("--contact", required=True, help="sent to the servers as User-Agent")
+
+    download = commands.add_parser("download", parents=[live], help="record the live sources")
+    download.add_argument("data_dir", help="new dataset folder for the recording")
+    download.set_defaults(command=_download)
+
+    daily = commands.add_parser("daily", parents=[live], help="sync, load and report")
     daily.add_argument("--mirror-root", required=True)
     daily.add_argument("--snapshot-folder", required=True)
     daily.add_argument("--raw-database", default=Destinations.raw_database)
@@ -68,8 +75,18 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _download(arguments: argparse.Namespace) -> int:
+    spark = build_session(arguments.master)
+    requests = download_sources(
+        _read_list(spark, arguments.sources),
+        _read_list(spark, arguments.endpoints),
+        WebClient(arguments.contact),
+        arguments.data_dir,
+    )
+    return _exit_status(requests.where(F.isnotnull("error")).select("url", "error"))
+
+
 def _daily(arguments: argparse.Namespace) -> int:
-    """Exits with 1 if any folder failed to sync, so that a scheduler can raise the alarm."""
     spark, client = build_session(arguments.master), WebClient(arguments.contact)
     server = LiveServer(client)
     run = run_daily(
@@ -84,7 +101,13 @@ def _daily(arguments: argparse.Namespace) -> int:
         ),
         ReportSettings(arguments.series, arguments.period, arguments.area, tuple(arguments.years)),
     )
-    problems = run.folders.where(F.col("status") != "synced")
+    folders = run.folders.where(F.col("status") != "synced").select("folder", "message")
+    areas = run.snapshots.where(F.isnull("reply_id")).select("area", F.lit("no valid reply"))
+    return _exit_status(folders.union(areas).toDF("source", "problem"))
+
+
+def _exit_status(problems: DataFrame) -> int:
+    """Show any problems and give status 1, so that a scheduler can raise the alarm."""
     if problems.isEmpty():
         return 0
     problems.show(truncate=False)

@@ -1,5 +1,7 @@
 """Calendar quarters as consecutive numbers, so that the quarter after `q` is `q + 1`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,6 @@ def period_of(quarter: ColumnLike) -> Column:
     return F.get(F.lit(list(QUARTERS)), F.pmod(quarter, F.lit(4)).cast("int"))
 
 
-def position_of(period: ColumnLike) -> Column:
-    """The position (0 to 3) of a quarter's code in the year; null for any other code."""
-    return F.nullifzero(F.find_in_set(as_column(period), F.lit(",".join(QUARTERS)))) - 1
+def position_of(period: ColumnLike, periods: Sequence[str] = QUARTERS) -> Column:
+    """The position, from 0, of a code among the periods of a year; null for any other code."""
+    return F.nullifzero(F.find_in_set(as_column(period), F.lit(",".join(periods)))) - 1

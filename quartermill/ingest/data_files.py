@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import text
+from quartermill.session import default_settings
 from quartermill.sources.file_store import DELETE_MARKERS, FileStore
-from quartermill.sources.formats import path_below, scan_tsv
+from quartermill.sources.formats import listing_settings, path_below, scan_tsv
 
 # The names of all data files start with the prefix; the reports read the current one.
 DATA_FILE_PREFIX = "pr.data."
@@ -77,8 +78,9 @@ def scan_observations(
     lines = lines.withColumn("path", path_below(store.address()))
     if store.exists(DELETE_MARKERS):
         markers_root = store.address(DELETE_MARKERS)
-        markers = spark.read.load(markers_root, "binaryFile", **lookup).where(F.col("length") > 0)
-        deleted = markers.select(path_below(markers_root).alias("path"))
+        with default_settings(spark, listing_settings(spark)):
+            markers = spark.read.load(markers_root, "binaryFile", **lookup)
+        deleted = markers.where(F.col("length") > 0).select(path_below(markers_root).alias("path"))
         lines = lines.join(deleted, "path", "left_anti")
     if folders is not None:
         wanted = folders.select(F.concat("folder", F.lit(file_name)).alias("path"))

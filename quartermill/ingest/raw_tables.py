@@ -12,6 +12,8 @@ from quartermill.functions.names import table_name
 from quartermill.functions.text import fully_matches, split_fields, trimmed_or_null
 from quartermill.ingest import profiling
 from quartermill.mirror.listings import FILE_PREFIX
+from quartermill.mirror.planning import FILE
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.sinks.tables import ensure_database, write_tables
 from quartermill.workspace import materialize, run_folder
 
@@ -35,8 +37,8 @@ def publish_raw_tables(
     staged = _stage_by_table(files, profiling.is_published_table(prefix, skip))
     ledger = materialize(_ledger(staged))
 
-    rejected = ledger.where(F.col("status") == "rejected")
-    loaded = staged.where(F.isnotnull("table")).join(rejected, ["folder", "name"], "left_anti")
+    rejected = broadcast_if_small(ledger.where(F.col("status") == "rejected").select(FILE))
+    loaded = staged.where(F.isnotnull("table")).join(rejected, FILE, "left_anti")
     tables = {
         table: _typed_rows(loaded.where(F.col("table") == table), columns)
         for table, columns in _table_schemas(loaded).collect()

@@ -52,7 +52,8 @@ def compare_cells(
     """
 
     def version(files: DataFrame, alias: str) -> DataFrame:
-        return files.where(F.col("name") == file_name).select("folder", F.col("content").alias(alias))
+        wanted = files.where(F.col("name") == file_name)
+        return wanted.select("folder", F.col("content").alias(alias))
 
     versions = (
         version(stored_files, "old")

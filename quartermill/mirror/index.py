@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import escape_html
+from quartermill.operators.batches import spread
 from quartermill.sinks.files import put_files
 from quartermill.sources.file_store import FileStore
 
@@ -30,7 +31,7 @@ def build_index_pages(manifest: DataFrame) -> DataFrame:
 
 def publish_index_pages(manifest: DataFrame, store: FileStore) -> DataFrame:
     """Write each folder's page over the old one. Returns `folder, files, html, name, error`."""
-    pages = build_index_pages(manifest).withColumns(
+    pages = spread(build_index_pages(manifest), "folder").withColumns(
         {"name": F.lit(INDEX_PAGE), "content": F.col("html").cast("binary")}
     )
     return put_files(pages, store)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.columns import ColumnLike
 from quartermill.functions.names import is_file_name
+from quartermill.operators.cleaning import explode_records
 from quartermill.operators.timelines import Timeline
 
 # The names of the published files start with this, in any case.
@@ -60,8 +61,8 @@ def latest_listings(pages: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
 
 def listed_files(listings: DataFrame) -> DataFrame:
     """One row per file of the listings: `folder, name, url`."""
-    files = listings.select("folder", F.explode("names").alias("name"), "url")
-    return file_paths(files).drop("path")
+    files = explode_records(listings, "names").withColumnRenamed("names", "name")
+    return file_paths(files).select("folder", "name", "url")
 
 
 def judge_links(pages: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:

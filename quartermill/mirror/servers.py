@@ -45,14 +45,21 @@ class LiveServer:
         return materialize(pages)
 
     def headers(self, files: DataFrame) -> DataFrame:
-        return fetch_urls(files, self.client, headers_only=True).drop("content", "error")
+        return self._fetch(files, headers_only=True).drop("content", "error")
 
     def download(self, files: DataFrame) -> DataFrame:
-        return fetch_urls(files, self.client)
+        return self._fetch(files, headers_only=False)
 
     def describe(self, files: DataFrame) -> DataFrame:
         return _digest(self.download(files))
 
+    def _fetch(self, files: DataFrame, headers_only: bool) -> DataFrame:
+        # The address ends in the plain name, in which "?", "#" and "%" have no special meaning.
+        source = F.left("url", F.length("url") - F.length("name"))
+        name = F.replace(F.url_encode("name"), F.lit("+"), F.lit("%20"))
+        requests = files.withColumn("request", F.concat(source, name))
+        return fetch_urls(requests, self.client, "request", headers_only).drop("request")
+
 
 class RecordedServer:
     """The answers that a crawl recorded in a table, looked up by the `match_on` columns."""

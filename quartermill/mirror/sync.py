@@ -108,7 +108,8 @@ def _folder_outcomes(
     listings: DataFrame, copies: DataFrame, deletions: DataFrame, index_pages: DataFrame
 ) -> DataFrame:
     def phase(outcomes: DataFrame, name: str) -> DataFrame:
-        return outcomes.select("folder", F.lit(f"{name}_failed").alias("failure"), "error")
+        error = F.concat("name", F.lit(": "), "error").alias("error")
+        return outcomes.select("folder", F.lit(f"{name}_failed").alias("failure"), error)
 
     outcomes = (
         phase(copies, "import").union(phase(deletions, "delete")).union(phase(index_pages, "index"))

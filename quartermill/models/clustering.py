@@ -40,7 +40,7 @@ def cluster_shapes(observations: DataFrame, catalog: DataFrame, clusters: int =
 
 
 def k_means(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Give each unit vector of `id, vector` a `cluster_id` and its squared `distance` to the mean."""
+    """Give each `id, vector` of length one a `cluster_id` and a squared `distance` to its mean."""
     vectors = materialize(vectors)
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SEED_ROWS).select("vector").collect()
     if not sample:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.quarters import period_of, year_of
@@ -58,10 +58,11 @@ def adjust_seasons(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     whether it is an `outlier`. Outliers stay in the adjusted series but do not shape the
     seasons. A series needs two points for each of the four periods.
     """
-    enough_of_each = F.forall(
-        F.lit([0, 1, 2, 3]),
-        lambda period: F.size(F.filter("values", lambda v, i: v.isNotNull() & (i % 4 == period))) > 1,
-    )
+
+    def points_in(period: Column) -> Column:
+        return F.size(F.filter("values", lambda value, i: value.isNotNull() & (i % 4 == period)))
+
+    enough_of_each = F.forall(F.lit([0, 1, 2, 3]), lambda period: points_in(period) >= 2)
     vectors = _long_series(observations, unadjusted_amounts(catalog)).where(enough_of_each)
     columns = {"adjusted": "double", "seasonal": "double", "trend": "double", "outlier": "boolean"}
     return _fit_by_quarter(vectors, fit_seasonal_model, columns)
@@ -80,7 +81,8 @@ def fit_seasonal_model(values: np.ndarray) -> list[np.ndarray]:
 
     best, least_deviance = np.nan, np.inf
     for trend, season in itertools.product(TREND_STIFFNESS, SEASON_STIFFNESS):
-        fit = fit_components(scaled, [Penalty(CURVATURE, trend), Penalty(YEAR_SUM, season)], weights)
+        model = [Penalty(CURVATURE, trend), Penalty(YEAR_SUM, season)]
+        fit = fit_components(scaled, model, weights)
         best = np.where((fit.deviance < least_deviance)[:, None], fit.components, best)
         least_deviance = np.minimum(fit.deviance, least_deviance)
 

@@ -58,8 +58,9 @@ def forecast_year(observations: DataFrame, catalog: DataFrame, year: int = 2024)
             forecasts = to_lists(_extrapolate(history[complete], coefficients))
             yield batch.filter(complete).set_column(1, "forecast", forecasts)
 
+    schema = "series_id string, forecast array<double>, actual array<double>"
     return (
-        vectors.mapInArrow(predict, "series_id string, forecast array<double>, actual array<double>")
+        vectors.mapInArrow(predict, schema)
         .select("series_id", F.posexplode(F.arrays_zip("forecast", "actual")))
         .select("series_id", period_of("pos").alias("period"), "col.*")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import correlation
 from quartermill.functions.quarters import period_of, position_of, quarter_number, year_of
 from quartermill.functions.times import EPOCH, moment
-from quartermill.operators.relational import broadcast_if_small
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.operators.timelines import Timeline
 from quartermill.quality.validation import EARLIEST_YEAR
 from quartermill.reports.settings import HEADLINE_SERIES
@@ -25,6 +25,8 @@ from quartermill.workspace import materialize
 MIN_QUARTERS = 20
 # Growth beyond this many percent is taken for a misprint.
 MAX_GROWTH = 100
+# A new figure casts no vote if it is this many standard deviations from its series' usual growth.
+MAX_DEVIATIONS = 3
 # No series is trusted to explain more than this share of the headline's variance.
 MAX_FIT = 0.95
 
@@ -50,6 +52,29 @@ class Nowcast:
         A notice replaces its series' vote, and a withdrawal removes it. Notices that were already
         outdated on arrival give no row. `voters` counts the series behind an estimate.
         """
+        version = F.struct(*VERSION_ORDER)
+        of_series = Timeline(["series_id"], "received_at", VERSION_ORDER)
+        votes = of_series.running_max(self._votes(notices), version, "newest")
+        votes = votes.where(version.eqNullSafe(F.col("newest")))
+        totals = Timeline([], "received_at", [*VERSION_ORDER, "series_id"]).running_totals(
+            of_series.previous(votes, "vote", "replaced"),
+            {
+                part: F.col(f"vote.{part}") - F.zeroifnull(f"replaced.{part}")
+                for part in ("voters", "weights", "sum")
+            },
+        )
+        estimate = (F.col("sum") + F.lit(self.prior).cast("double")) / (F.col("weights") + 1)
+        return totals.where(F.isnotnull("revision_id")).select(
+            "revision_id",
+            "received_at",
+            year_of(self._quarter()).alias("year"),
+            period_of(self._quarter()).alias("period"),
+            F.col("voters").cast("bigint"),
+            estimate.alias("estimate"),
+        )
+
+    def _votes(self, notices: DataFrame) -> DataFrame:
+        """The vote of each notice, after those of the figures that were already loaded."""
         loaded = self.bridges.where(F.isnotnull("loaded_value")).select(
             "series_id",
             F.col("loaded_value").alias("value"),
@@ -57,31 +82,22 @@ class Nowcast:
             moment(EPOCH).alias("released_at"),
             moment(EPOCH).alias("received_at"),
         )
-        figures = notices.unionByName(loaded, allowMissingColumns=True)
-
-        # Votes are decimals, so taking one back leaves exactly the earlier total.
-        counts = ~F.col("withdrawn") & _growth().isNotNull()
+        plausible = F.abs(_growth() - F.col("usual")) <= MAX_DEVIATIONS * F.col("deviation")
         prediction = F.col("intercept") + F.col("slope") * _growth()
-        parts = {"voters": F.lit(1), "weights": F.col("weight"), "sum": F.col("weight") * prediction}
-        vote = [F.when(counts, x).otherwise(0).cast("decimal(24,9)").alias(n) for n, x in parts.items()]
-        votes = figures.join(self.bridges, "series_id").select(
-            "series_id", "received_at", *VERSION_ORDER, F.struct(vote).alias("vote")
-        )
 
-        of_series, version = Timeline(["series_id"], "received_at", VERSION_ORDER), F.struct(*VERSION_ORDER)
-        votes = of_series.running_max(votes, version, "newest").where(version.eqNullSafe(F.col("newest")))
-        votes = of_series.previous(votes, "vote", "replaced")
-        changes = {name: F.col(f"vote.{name}") - F.zeroifnull(f"replaced.{name}") for name in parts}
-        totals = Timeline([], "received_at", [*VERSION_ORDER, "series_id"]).running_totals(votes, changes)
+        def part(amount: Column, name: str) -> Column:
+            """As a decimal, so that taking a vote back leaves exactly the earlier total."""
+            counted = F.when(plausible & ~F.col("withdrawn"), amount).otherwise(0)
+            return counted.cast("decimal(24,9)").alias(name)
 
-        estimate = (F.col("sum") + F.lit(self.prior).cast("double")) / (F.col("weights") + 1)
-        return totals.where(F.isnotnull("revision_id")).select(
-            "revision_id",
-            "received_at",
-            year_of(self._quarter()).alias("year"),
-            period_of(self._quarter()).alias("period"),
-            F.col("voters").cast("bigint"),
-            estimate.alias("estimate"),
+        weight = F.col("weight")
+        vote = F.struct(
+            part(F.lit(1), "voters"), part(weight, "weights"), part(weight * prediction, "sum")
+        )
+        return (
+            notices.unionByName(loaded, allowMissingColumns=True)
+            .join(self.bridges, "series_id")
+            .select("series_id", "received_at", *VERSION_ORDER, vote.alias("vote"))
         )
 
     def _quarter(self) -> Column:
@@ -91,10 +107,10 @@ class Nowcast:
 def fit_nowcast(
     observations: DataFrame, catalog: DataFrame, headline: str = HEADLINE_SERIES
 ) -> Nowcast:
-    """Fit the model for the quarter after the headline's last point. Impossible years are ignored."""
+    """Fit the model for the quarter after the headline's last point in a possible year."""
     observations = observations.where(F.col("year").between(EARLIEST_YEAR, F.year("released_at")))
     own = pts.points_with_earlier(observations.where(F.trim("series_id") == headline))
-    own = broadcast_if_small(own.select("quarter", F.col("value").alias("headline"), "quarter_ago"))
+    own = materialize(own.select("quarter", F.col("value").alias("headline"), "quarter_ago"))
     mean = F.avg("headline")
     persistence = F.zeroifnull(F.regr_slope("headline", "quarter_ago"))
     quarter, prior = own.agg(
@@ -110,11 +126,13 @@ def fit_nowcast(
     fit = F.least(F.col("correlation") ** 2, F.lit(MAX_FIT))
     bridges = (
         pts.points_with_earlier(observations, others)
-        .join(own.drop("quarter_ago"), "quarter", "left")
+        .join(broadcast_if_small(own.drop("quarter_ago")), "quarter", "left")
         .withColumns({"x": F.when(paired, _growth()), "y": F.when(paired, F.col("headline"))})
         .groupBy(others.columns)
         .agg(
             F.count("x").alias("quarters"),
+            F.avg("x").alias("usual"),
+            F.stddev_samp("x").alias("deviation"),
             F.regr_slope("y", "x").alias("slope"),
             F.regr_intercept("y", "x").alias("intercept"),
             correlation("y", "x").alias("correlation"),

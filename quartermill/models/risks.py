@@ -60,8 +60,8 @@ def fit_probability(training: DataFrame, label: str, features: Iterable[str]) ->
 
 def predict_failures(log: DataFrame, split: datetime) -> DataFrame:
     """Train on the downloads before `split`, and give each later one its chance of failing."""
-    attempts = downloads(log, "host", *FILE).distinct()
-    attempts = materialize(attempts.withColumn("slot", time_slot("started_at", timedelta(minutes=5))))
+    slot = time_slot("started_at", timedelta(minutes=5))
+    attempts = materialize(downloads(log, "host", *FILE).distinct().withColumn("slot", slot))
 
     instants = attempts.groupBy(*FILE, "started_at").agg(F.bool_and("failed").alias("all_failed"))
     file_history = Timeline(FILE, "started_at").previous(instants, "all_failed", "failed_before")

@@ -63,7 +63,7 @@ def comoving_groups(
     observations: DataFrame, catalog: DataFrame, min_correlation: float = 0.98
 ) -> DataFrame:
     """Group the indexes of a sector that are chained together by very high correlations."""
-    shapes = index_shapes(observations, catalog, "sector_id").withColumnRenamed("sector_id", "block")
+    shapes = index_shapes(observations, catalog, "sector_id").toDF("id", "block", "vector")
     # Economic series differ most in their slowest movements, so slow cosines make a good grid.
     waves = np.cos(np.pi * np.outer([1, 2, 3], np.arange(SHAPE_LENGTH) + 0.5) / SHAPE_LENGTH)
     groups = link_groups(shapes, min_correlation, axes=waves * np.sqrt(2 / SHAPE_LENGTH))

@@ -4,22 +4,23 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quartermill.functions.columns import ColumnLike
+from quartermill.session import task_count
 
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 * 1024**2
 
 
 def spread(df: DataFrame, *keys: ColumnLike) -> DataFrame:
-    """Partition by key over the whole cluster.
+    """Deal rows out over the whole cluster; those with equal keys go to the same task.
 
     Spark sizes partitions by bytes and would put many short rows into one task, however much
-    work each of them stands for.
+    work each of them stands for. Hashing the keys first keeps the optimizer from dropping this
+    step after a shuffle on the same keys.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), F.xxhash64(*keys))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

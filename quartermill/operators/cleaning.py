@@ -36,9 +36,17 @@ def trim_strings(df: DataFrame, blank_as_null: bool = False) -> DataFrame:
     return df.withColumns(trimmed)
 
 
-def explode_records(df: DataFrame, array_col: str) -> DataFrame:
-    """Give one row per element of an array column; a null or empty array gives none."""
-    return df.withColumn(array_col, F.explode(quoted(array_col)))
+def explode_records(df: DataFrame, array_col: str, position_as: str | None = None) -> DataFrame:
+    """Give one row per element of an array column; a null or empty array gives none.
+
+    `position_as` names an extra column for the element's position, from 0.
+    """
+    # For a plain explode Spark adds filters that would compute a derived array twice more.
+    position = position_as or "_position"
+    elements = F.posexplode_outer(quoted(array_col)).alias(position, "_element")
+    rows = df.select("*", elements).where(F.isnotnull(position))
+    rows = rows.withColumn(array_col, F.col("_element")).drop("_element")
+    return rows if position_as else rows.drop(position)
 
 
 def flatten_struct(df: DataFrame, struct_col: str) -> DataFrame:

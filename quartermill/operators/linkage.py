@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.batches import record_batches, spread
+from quartermill.operators.batches import record_batches
 from quartermill.operators.graphs import connected_components
 from quartermill.operators.matrices import to_matrix
+from quartermill.session import task_count
 from quartermill.workspace import materialize
 
 _EDGES = pa.schema([("id", pa.string()), ("other", pa.string())])
@@ -80,14 +81,16 @@ def _touching_tiles(tiles: DataFrame, dimensions: int) -> DataFrame:
     ).where(F.col("tile") <= F.col("other"))
     members = tiles.select("tile", "members")
     halves = pairs.join(members.toDF("tile", "these"), "tile")
-    return spread(halves, "other").join(members.toDF("other", "those"), "other")
+    halves = halves.repartition(task_count(tiles.sparkSession), "other")
+    return halves.join(members.toDF("other", "those"), "other")
 
 
 def _link_tiles(pairs: DataFrame, min_similarity: float) -> DataFrame:
     def spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
         for batch in batches:
             for these, those in zip(batch["these"], batch["those"]):
-                (left_ids, left), (right_ids, right) = these.values.flatten(), those.values.flatten()
+                left_ids, left = these.values.flatten()
+                right_ids, right = those.values.flatten()
                 linked = to_matrix(left) @ to_matrix(right).T >= min_similarity
                 left_ids, right_ids = left_ids.to_pylist(), right_ids.to_pylist()
                 for rows, columns in _connected_parts(linked):

@@ -10,12 +10,13 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.batches import spread
 from quartermill.operators.matrices import to_matrix
 from quartermill.operators.relational import top_per_group
+from quartermill.session import task_count
 from quartermill.workspace import materialize
 
 MAX_PIVOTS = 512
@@ -32,8 +33,8 @@ def nearest_neighbours(
     The distance is the exact squared Euclidean one; only the choice is approximate. Visiting
     more cells makes it better, and up to `cell_size` vectors are searched exhaustively.
     """
-    if cell_size <= k:
-        raise ValueError("cell_size must be greater than k")
+    if min(cell_size, cells_visited) <= k:
+        raise ValueError("cell_size and cells_visited must be greater than k")
     vectors = materialize(vectors.select("id", "vector"))
     # Equal vectors can never be separated, and k + 1 of them are enough to answer any search.
     residents = top_per_group(vectors, ["vector"], ["id"], k + 1).select("id", F.lit(True))
@@ -67,7 +68,8 @@ def _divide(visits: DataFrame, level: int, cell_size: int, cells_visited: int) -
     """Send the visitors of crowded cells on to new cells, each named after its pivot."""
     draw = [F.xxhash64("id", F.lit(level)), "id"]
     pivots = top_per_group(visits.where("home"), ["cell"], draw, MAX_PIVOTS, rank_as="drawn")
-    pivots = pivots.where(F.col("drawn") <= F.col("residents") / (cell_size * CELL_FILL))
+    needed = F.greatest(F.col("residents") / (cell_size * CELL_FILL), F.lit(cells_visited))
+    pivots = pivots.where(F.col("drawn") <= needed)
     return _closest(visits, pivots, cells_visited).withColumnRenamed("match", "cell")
 
 
@@ -81,7 +83,10 @@ def _closest(visitors: DataFrame, candidates: DataFrame, count: int) -> DataFram
     def match(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         hosts = hosts.sort_by("match")
         distances = _squared_distances(to_matrix(guests["vector"]), to_matrix(hosts["target"]))
-        nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
+        # A candidate comes first for itself even among equals, so no pivot's cell stays empty.
+        itself = pc.index_in(guests["id"], hosts["match"]).fill_null(-1).to_numpy()
+        preference = np.where(itself[:, None] == np.arange(len(hosts)), -1, distances)
+        nearest = np.argpartition(preference, range(min(count, len(hosts))), axis=1)[:, :count]
         guest, rank = np.indices(nearest.shape).reshape(2, -1)
         return pa.table(
             {
@@ -98,7 +103,8 @@ def _closest(visitors: DataFrame, candidates: DataFrame, count: int) -> DataFram
     hosts = candidates.select("cell", every_part, "id", "vector").toDF(
         "cell", "part", "match", "target"
     )
-    guests, hosts = (spread(side, "cell", "part").groupBy("cell", "part") for side in (guests, hosts))
+    tasks, key = task_count(visitors.sparkSession), ("cell", "part")
+    guests, hosts = (side.repartition(tasks, *key).groupBy(*key) for side in (guests, hosts))
     schema = "id string, match string, distance double, home boolean"
     return guests.cogroup(hosts).applyInArrow(match, schema)
 

@@ -8,9 +8,6 @@ from pyspark.sql.types import DoubleType
 
 from quartermill.functions.columns import ColumnLike, quoted
 from quartermill.functions.numbers import exact_sum
-from quartermill.workspace import materialize
-
-BROADCAST_ROWS = 200_000
 
 
 def filter_range(df: DataFrame, column: str, low: object, high: object) -> DataFrame:
@@ -33,21 +30,11 @@ def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def left_enrich(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Append columns of a dimension to the facts: null without a match, one row per match.
-
-    The join has no hint on purpose. Adaptive execution broadcasts the dimension while its
-    measured size allows; beyond that it shuffles, and splits the partitions of hot keys.
-    """
+    """Append columns of a dimension to the facts: null without a match, one row per match."""
     joined = facts.join(project_columns(dimension, [*on, *columns]), list(on), "left")
     return project_columns(joined, [*facts.columns, *columns])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of short rows now, and mark it for broadcast only if it proves small."""
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def grouped_sum(
     df: DataFrame, keys: Sequence[str], value: str, alias: str, exact: bool = True
 ) -> DataFrame:

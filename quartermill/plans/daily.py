@@ -35,9 +35,10 @@ class Destinations:
 
 @dataclass(frozen=True)
 class DailyRun:
-    """The sync's outcome for each of the `folders`, and the report tables by name."""
+    """The outcome for each of the `folders` and `snapshots`, and the report tables by name."""
 
     folders: DataFrame
+    snapshots: DataFrame
     reports: dict[str, DataFrame]
 
 
@@ -57,17 +58,17 @@ def run_daily(
     mirror.create()
 
     sync = synchronise(pages, server, to.mirror_root)
-    records = write_tables({"sync_folders": sync.folders, "sync_files": sync.files}, to.raw_database)
-    folders = records["sync_folders"]
+    records = {"sync_folders": sync.folders, "sync_files": sync.files}
+    folders = write_tables(records, to.raw_database)["sync_folders"]
 
     manifest = scan_manifest(folders, mirror).where(is_published_table())
     ledger = publish_raw_tables(read_table_parts(manifest, mirror), to.raw_database)
     write_table(ledger, to.raw_database, "load_ledger")
 
-    store_snapshots(replies, to.snapshot_folder)
+    snapshots = store_snapshots(replies, to.snapshot_folder)
 
     synced = folders.where(F.col("status") == "synced")
     observations = scan_observations(spark, to.mirror_root, synced)
     population = scan_snapshot(spark, to.snapshot_folder, settings.area)
     reports = standard_reports(observations, population, settings)
-    return DailyRun(folders, write_tables(reports, to.report_database))
+    return DailyRun(folders, snapshots, write_tables(reports, to.report_database))

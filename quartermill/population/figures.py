@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.operators.cleaning import explode_records, flatten_struct
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.operators.relational import filter_range
 from quartermill.population.replies import parse_replies
 from quartermill.sinks.keyed_table import KeyedTable
@@ -27,6 +28,16 @@ def yearly_population(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_area_records(series: DataFrame, documents: DataFrame) -> DataFrame:
+    """Append to each series its area's `records`: one short array of `year, population`.
+
+    Observations can then find their population with no shuffle by area, of which one may be huge.
+    """
+    dated = F.filter("data", lambda record: record["year"].isNotNull())
+    records = F.transform(dated, lambda record: record.dropFields("area_name"))
+    return enrich_skewed(series, documents.withColumn("records", records), ["area"], ["records"])
+
+
 def interpolate_growth(documents: DataFrame, years: tuple[int, int] = PLAUSIBLE_YEARS) -> DataFrame:
     """Fill each area's missing years along straight lines, and add the yearly `growth_pct`."""
     in_order = Window.partitionBy("area").orderBy("year")

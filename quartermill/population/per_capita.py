@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.numbers import correlation, exact_mean, from_thousandths
-from quartermill.population.figures import AREA_YEAR, yearly_population
+from quartermill.functions.numbers import correlation, exact_mean
+from quartermill.population.figures import AREA_YEAR, with_area_records, yearly_population
 from quartermill.reports.settings import NATION
 from quartermill.series import points as pts
 
@@ -14,21 +14,8 @@ MIN_PAIRS = 5
 def per_thousand_inhabitants(
     observations: DataFrame, catalog: DataFrame, documents: DataFrame
 ) -> DataFrame:
-    """Divide each level by the latest population known for its area in or before its year.
-
-    An area's records arrive as one short array, so this as-of lookup is a plain join on area.
-    """
-    usable = F.transform(
-        F.filter("data", lambda record: record["population"] > 0),
-        lambda record: record.dropFields("area_name"),
-    )
-    levels = pts.series_of_units(catalog, "level").select("series_id", "area")
-    latest = F.array_max(F.filter("records", lambda record: record["year"] <= F.col("year")))
-    years = (
-        pts.yearly_points(observations, levels)
-        .join(documents.select("area", usable.alias("records")), "area", "left")
-        .select("series_id", "year", "values", latest.alias("known"))
-    )
+    """Divide each level by the latest population known for its area in or before its year."""
+    years = _levels_with_population(observations, catalog, documents)
     return pts.explode_points(years).select(
         *pts.CELL,
         "value",
@@ -62,13 +49,27 @@ def correlate_with_population(
     observations: DataFrame, catalog: DataFrame, documents: DataFrame
 ) -> DataFrame:
     """Correlate each level series' yearly mean with its area's population, over its full years."""
-    levels = pts.series_of_units(catalog, "level").select("series_id", "area")
     return (
-        pts.yearly_points(observations, levels)
-        .where(pts.point_count() == 4)
-        .withColumn("mean", from_thousandths(pts.year_total()) / 4)
-        .join(yearly_population(documents), AREA_YEAR)
+        _levels_with_population(observations, catalog, documents)
+        .where((pts.point_count() == 4) & (F.col("known.year") == F.col("year")))
         .groupBy("series_id", "area")
-        .agg(F.count("*").alias("pairs"), correlation("mean", "population").alias("correlation"))
+        .agg(
+            F.count("*").alias("pairs"),
+            correlation(pts.year_total(), "known.population").alias("correlation"),
+        )
         .where(F.col("pairs") >= MIN_PAIRS)
     )
+
+
+def _levels_with_population(
+    observations: DataFrame, catalog: DataFrame, documents: DataFrame
+) -> DataFrame:
+    """The levels' yearly points, with the latest positive record so far as `known`."""
+    levels = pts.series_of_units(catalog, "level").select("series_id", "area")
+    so_far = F.filter("records", lambda r: (r["year"] <= F.col("year")) & (r["population"] > 0))
+    return (
+        pts.yearly_points(observations, levels.select("series_id"))
+        .join(with_area_records(levels, documents), "series_id")
+        .withColumn("known", F.array_max(so_far))
+        .drop("records")
+    )

@@ -9,11 +9,11 @@ from quartermill.functions.columns import ColumnLike
 from quartermill.functions.json_text import STRICT_JSON, valid_json
 from quartermill.functions.text import UTF_8, decode_content
 from quartermill.functions.times import moment
+from quartermill.operators.cleaning import explode_records
 from quartermill.sources.web import WebClient, fetch_urls
 from quartermill.workspace import materialize
 
-# A reply, and the fields of one element of its `data` array. The elements are parsed one by one,
-# so that a stray element costs no other.
+# A reply with its `data` elements left as text, and the fields of one element.
 DOCUMENT_SCHEMA = "data array<string>"
 ELEMENT_SCHEMA = "Nation string, Year bigint, Population double"
 
@@ -42,18 +42,15 @@ def parse_elements(elements: ColumnLike) -> Column:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Keep the well-formed replies, and replace their `body` by the array of records `data`."""
-    document = F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)
-    return (
-        replies.where(valid_json("body"))
-        .withColumn("data", parse_elements(document["data"]))
-        .drop("body")
-    )
+    # One parse is enough unless an element is no object; then each is parsed on its own.
+    whole = F.from_json("body", f"data array<struct<{ELEMENT_SCHEMA}>>", STRICT_JSON)["data"]
+    elements = F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)["data"]
+    records = F.coalesce(whole.cast(RECORDS_TYPE), parse_elements(elements))
+    return replies.where(valid_json("body")).withColumn("data", records).drop("body")
 
 
 def flatten_replies(replies: DataFrame) -> DataFrame:
     """One row per record of each well-formed reply, numbered from 1. Redeliveries count once."""
-    records = parse_replies(replies).select(
-        "reply_id", "area", F.posexplode("data").alias("position", "record")
-    )
+    records = explode_records(parse_replies(replies), "data", position_as="position")
     record_no = (F.col("position") + 1).alias("record_no")
-    return records.select("reply_id", record_no, "area", "record.*").distinct()
+    return records.select("reply_id", record_no, "area", "data.*").distinct()

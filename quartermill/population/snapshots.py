@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.json_text import valid_json
+from quartermill.operators.batches import spread
 from quartermill.operators.cleaning import explode_records, flatten_struct
 from quartermill.population.replies import DOCUMENT_SCHEMA, parse_elements
 from quartermill.sinks.files import put_files, require_success
@@ -23,7 +24,8 @@ def store_snapshots(replies: DataFrame, folder: str) -> DataFrame:
     `area, file_name, reply_id, size_bytes, md5`, and the number of `rejected` replies.
     """
     valid = F.col("valid")
-    latest = F.max_by(F.struct("reply_id", "body"), F.when(valid, F.struct("fetched_at", "reply_id")))
+    recency = F.when(valid, F.struct("fetched_at", "reply_id"))
+    latest = F.max_by(F.struct("reply_id", "body"), recency)
     snapshots = materialize(
         replies.withColumn("valid", valid_json("body"))
         .groupBy("area")
@@ -41,7 +43,7 @@ def store_snapshots(replies: DataFrame, folder: str) -> DataFrame:
         F.replace("file_name", F.lit("/"), F.lit(ESCAPED_SLASH)).alias("name"),
         "content",
     )
-    require_success(put_files(files, store))
+    require_success(put_files(spread(files, "name"), store))
     return snapshots.select(
         "area",
         "file_name",

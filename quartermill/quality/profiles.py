@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.text import trimmed_or_null
-from quartermill.operators.relational import left_enrich
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.reports.standard import reportable
 from quartermill.reports.views import labels_of
 
@@ -16,7 +16,7 @@ QUANTILE_ACCURACY = 1000
 
 
 def count_footnotes(observations: DataFrame, code_labels: DataFrame) -> DataFrame:
-    """Count the rows and series that use each footnote code per year; unknown codes lack a label."""
+    """Count the rows and series that use each footnote code per year, labelled where known."""
     codes = F.transform(F.split("footnote_codes", ","), lambda code: F.trim(code))
     usage = (
         observations.where(F.isnotnull("footnote_codes"))
@@ -66,7 +66,7 @@ def value_quantiles(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        left_enrich(rows, catalog, ["series_id"], ["unit"])
+        enrich_skewed(rows, catalog, ["series_id"], ["unit"])
         .groupBy("unit", "year")
         .agg(
             F.count("*").alias("row_count"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import varies
 from quartermill.functions.quarters import PERIODS
 from quartermill.functions.text import trimmed_or_null
-from quartermill.operators.relational import left_enrich
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.series.points import CELL, keyed_observations
+from quartermill.workspace import materialize
 
 EARLIEST_YEAR = 1900
 
@@ -23,9 +24,9 @@ def judge_observations(observations: DataFrame, catalog: DataFrame) -> DataFrame
         "bad_period": F.trim("period").isin(*PERIODS),
         "no_value": F.isnotnull("value"),
     }
-    reason = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()))
-    return left_enrich(keyed, listed, ["key"], ["listed"]).select(
-        *observations.columns, reason.alias("reason")
+    unmet = [F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()]
+    return enrich_skewed(keyed, listed, ["key"], ["listed"]).select(
+        *observations.columns, F.coalesce(*unmet).alias("reason")
     )
 
 
@@ -52,18 +53,21 @@ def find_conflicts(observations: DataFrame) -> DataFrame:
     A cheap pass finds them; distinct values and releases are then counted for those cells only.
     """
     rows = keyed_observations(observations).where(F.isnotnull("value"))
-    conflicts = rows.groupBy(CELL).agg(
-        F.count("*").alias("row_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    cell = conflicts.columns
+    conflicts = rows.groupBy(CELL).agg(varies("value").alias("conflict")).where("conflict")
+    # Each cell's rows are grouped twice over: by value, and by release.
+    by_value = F.isnotnull("value")
     return (
-        rows.join(conflicts.where(F.col("min_value") < F.col("max_value")), CELL)
+        enrich_skewed(rows, materialize(conflicts), CELL, ["conflict"])
+        .where("conflict")
         .withColumn("figure", F.col("value"))
-        .groupingSets([[*cell, "value"], [*cell, "released_at"]], *cell, "value", "released_at")
-        .agg(varies("figure").alias("mixed"))
-        .groupBy(cell)
-        .agg(F.count("value").alias("distinct_values"), F.bool_or("mixed").alias("within_release"))
-        .select(*CELL, "row_count", "distinct_values", "min_value", "max_value", "within_release")
+        .groupingSets([[*CELL, "value"], [*CELL, "released_at"]], *CELL, "value", "released_at")
+        .agg(F.count("*").alias("rows"), varies("figure").alias("mixed"))
+        .groupBy(CELL)
+        .agg(
+            F.sum(F.when(by_value, F.col("rows"))).alias("row_count"),
+            F.count_if(by_value).alias("distinct_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.bool_or("mixed").alias("within_release"),
+        )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quartermill.ingest.data_files import FIELDS
 from quartermill.operators import relational
 from quartermill.operators.cleaning import trim_strings
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.reports.settings import (
     DEFAULT_SETTINGS,
     HEADLINE_PERIOD,
@@ -83,6 +84,7 @@ def series_with_population(
     rows = relational.filter_equals(observations, {"series_id": series_id, "period": period})
     if years is not None:
         population = relational.filter_range(population, "year", *years)
+    population = broadcast_if_small(population.select("year", "population"))
     report = relational.left_enrich(rows, population, on=["year"], columns=["population"])
     return report.withColumn("value", F.col("value").cast("double"))
 

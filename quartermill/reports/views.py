@@ -1,18 +1,14 @@
-"""Shapes of the observations for readers outside the team.
+"""Shapes of the observations for readers outside the team."""
 
-The lookups here keep every observation, so a much-reprinted series cannot be aggregated away
-first. They rely on adaptive execution to broadcast small sides and to split hot partitions.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import sum_of_thousandths
 from quartermill.functions.quarters import PERIODS
 from quartermill.ingest.data_files import FIELDS
 from quartermill.operators.cleaning import trim_strings
+from quartermill.operators.lookups import broadcast_if_small, enrich_skewed
 from quartermill.operators.relational import left_enrich
-from quartermill.population.figures import AREA_YEAR, population_records
 from quartermill.series import points as pts
 
 CUBE_DIMENSIONS = ("sector_id", "measure_code", "year")
@@ -26,10 +22,22 @@ def labels_of(code_labels: DataFrame, kind: str, code_as: str, label_as: str) ->
 def attach_population(
     observations: DataFrame, catalog: DataFrame, documents: DataFrame
 ) -> DataFrame:
-    """Append to every observation its series' `area` and that area's `population` in its year."""
+    """Append to every observation its series' `area` and that area's `population` in its year.
+
+    A year that a document gives twice repeats the observation.
+    """
+
+    def figures(year: Column) -> Column:
+        return F.filter("data", lambda record: record["year"] == year)["population"]
+
+    years = F.array_compact(F.array_distinct("data.year"))
+    areas = documents.withColumn("by_year", F.map_from_arrays(years, F.transform(years, figures)))
+    series = enrich_skewed(catalog.select("series_id", "area"), areas, ["area"], ["by_year"])
     rows = trim_strings(observations.select(*FIELDS))
-    located = left_enrich(rows, catalog, on=["series_id"], columns=["area"])
-    return left_enrich(located, population_records(documents), AREA_YEAR, ["population"])
+    population = F.explode_outer(F.try_element_at("by_year", F.col("year").cast("bigint")))
+    return enrich_skewed(rows, series, ["series_id"], ["area", "by_year"]).select(
+        *FIELDS, "area", population.alias("population")
+    )
 
 
 def attach_labels(
@@ -45,8 +53,8 @@ def attach_labels(
     series = left_enrich(series, measures, ["measure_code"], ["measure_label"])
     rows = trim_strings(observations.select(*pts.CELL, "value"))
     described = ["title", "unit", "sector_name", "measure_label"]
-    rows = left_enrich(rows, series, ["series_id"], described)
-    return left_enrich(rows, periods, ["period"], ["period_label"])
+    rows = enrich_skewed(rows, series, ["series_id"], described)
+    return left_enrich(rows, broadcast_if_small(periods), ["period"], ["period_label"])
 
 
 def pivot_periods(observations: DataFrame) -> DataFrame:

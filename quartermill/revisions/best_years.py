@@ -1,50 +1,71 @@
-"""Keep the stored best-year report current by recomputing only the series that were revised."""
+"""Keep the stored best-year report current by recomputing only the years that were revised."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.reports.standard import best_year
+from quartermill.operators.lookups import broadcast_if_small, broadcast_limit
+from quartermill.reports.standard import yearly_sums
 from quartermill.revisions.cells import apply_notices
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.workspace import materialize
 
+SERIES_YEAR = ["series_id", "year"]
 
-def best_year_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored report."""
-    schema = "series_id string, year int, yearly_sum double, removed boolean"
-    return KeyedTable(spark, path, schema, ["series_id"], deleted="removed")
+_SCHEMA = """series_id string, year int, yearly_sum double, removed boolean,
+    years array<struct<year: int, yearly_sum: decimal(32,3)>>"""
 
 
-def store_best_years(report: KeyedTable, cells: DataFrame) -> None:
-    """Start the report from all cells. Series without a value get no row."""
-    report.replace(_best_years(cells).withColumn("removed", F.lit(False)))
+class BestYearReport:
+    """The stored report. Series without a value have no row.
 
+    Each row also keeps the sums of its series' other years, so when a best year loses its place
+    the next one is known without going back to the cells.
+    """
 
-def restate_best_years(report: KeyedTable, series: DataFrame, cells: DataFrame) -> DataFrame:
-    """Recompute the distinct `series` from all of their current `cells`, and store what differs.
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, _SCHEMA, ["series_id"], deleted="removed")
 
-    Returns `series_id, old_year, old_sum, new_year, new_sum, changed` for each of them.
-    """
-    old = report.read(lambda rows: rows.join(series, "series_id", "left_semi"))
-    before, after = F.struct("old_year", "old_sum"), F.struct("new_year", "new_sum")
-    comparison = materialize(
-        series.join(old.toDF("series_id", "old_year", "old_sum"), "series_id", "left")
-        .join(_best_years(cells).toDF("series_id", "new_year", "new_sum"), "series_id", "left")
-        .withColumn("changed", ~before.eqNullSafe(after))
-    )
-    changes = comparison.where("changed").select(
-        "series_id", "new_year", "new_sum", F.isnull("new_year")
-    )
-    report.merge(changes.toDF(*report.schema.names))
-    return comparison
+    def read(self) -> DataFrame:
+        """The report as of now: `series_id, year, yearly_sum`."""
+        return self._table.read().drop("years")
+
+    def rebuild(self, cells: DataFrame) -> None:
+        """Start the report afresh from all cells."""
+        self._table.replace(_report_rows(yearly_sums(cells)))
 
+    def revise(self, cells: DataFrame, notices: DataFrame) -> DataFrame:
+        """Apply notices to the cells of the years that they name, and `restate` those years."""
+        revised = materialize(notices.select(SERIES_YEAR).distinct())
+        wanted = broadcast_if_small(revised, broadcast_limit(cells.sparkSession))
+        current = apply_notices(cells.join(wanted, SERIES_YEAR, "left_semi"), notices)
+        return self.restate(revised, current)
 
-def revise_best_years(report: KeyedTable, cells: DataFrame, notices: DataFrame) -> DataFrame:
-    """Apply notices to the cells of the series that they name, and restate those series."""
-    revised = notices.select("series_id").distinct()
-    current = apply_notices(cells.join(revised, "series_id", "left_semi"), notices)
-    return restate_best_years(report, revised, current)
+    def restate(self, years: DataFrame, cells: DataFrame) -> DataFrame:
+        """Recompute the distinct `series_id, year` pairs from all the `cells` that they now have.
 
+        Returns `series_id, old_year, old_sum, new_year, new_sum, changed` for their series.
+        """
+        series = years.select("series_id").distinct()
+        old = self._table.read(lambda rows: rows.join(series, "series_id", "left_semi"))
+        kept = old.select("series_id", F.inline("years")).join(years, SERIES_YEAR, "left_anti")
+        restated = years.join(yearly_sums(cells), SERIES_YEAR, "left")
+        new = self._table.merge(_report_rows(kept.unionByName(restated)))
 
-def _best_years(cells: DataFrame) -> DataFrame:
-    return best_year(cells.where(F.isnotnull("value")))
+        def named(rows: DataFrame, side: str) -> DataFrame:
+            best = rows.select("series_id", "year", "yearly_sum")
+            return best.toDF("series_id", f"{side}_year", f"{side}_sum")
+
+        unchanged = F.struct("old_year", "old_sum").eqNullSafe(F.struct("new_year", "new_sum"))
+        comparison = named(old, "old").join(named(new, "new"), "series_id", "right")
+        return comparison.withColumn("changed", ~unchanged)
+
+
+def _report_rows(sums: DataFrame) -> DataFrame:
+    competes = F.isnotnull("yearly_sum")
+    standing = F.when(competes, F.struct(-F.col("yearly_sum"), "year"))
+    return sums.groupBy("series_id").agg(
+        F.min(standing)["year"].alias("year"),
+        F.max("yearly_sum").alias("yearly_sum"),
+        (~F.bool_or(competes)).alias("removed"),
+        F.collect_list(F.when(competes, F.struct("year", "yearly_sum"))).alias("years"),
+    )

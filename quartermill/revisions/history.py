@@ -11,7 +11,8 @@ from quartermill.sinks.keyed_table import KeyedTable
 _KEY = [*CELL, "valid_from"]
 _NOTICE = [*_KEY, "value", "withdrawn", "revision_id"]
 _SCHEMA = """series_id string, year int, period string, valid_from timestamp_ntz,
-    valid_to timestamp_ntz, value double, withdrawn boolean, revision_id bigint, is_change boolean"""
+    valid_to timestamp_ntz, value double, withdrawn boolean, revision_id bigint,
+    is_change boolean"""
 
 
 class RevisionHistory:

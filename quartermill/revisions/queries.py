@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.revisions import best_years, cells, statistics
+from quartermill.revisions import cells, statistics
+from quartermill.revisions.best_years import BestYearReport
 from quartermill.revisions.history import RevisionHistory
 from quartermill.sources.datasets import read_table, read_tables
 from quartermill.workspace import run_folder
@@ -24,9 +25,9 @@ def incremental_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the best-year report, restate the revised series in it, and show the differences."""
     observations, notices = read_tables(spark, data_dir, "observations", "revisions")
     loaded = cells.loaded_cells(observations)
-    report = best_years.best_year_table(spark, run_folder(spark, "best_year"))
-    best_years.store_best_years(report, loaded)
-    return best_years.revise_best_years(report, loaded, notices)
+    report = BestYearReport(spark, run_folder(spark, "best_year"))
+    report.rebuild(loaded)
+    return report.revise(loaded, notices)
 
 
 def revision_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -1,11 +1,10 @@
 """How much, and how often, the series are revised."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import from_thousandths, sum_of_thousandths, thousandths
+from quartermill.operators.lookups import frequent_values
 from quartermill.revisions.cells import VERSION_ORDER
 from quartermill.series.points import CELL
 
@@ -30,17 +29,5 @@ def revision_sizes(notices: DataFrame) -> DataFrame:
 
 
 def busiest_series(notices: DataFrame, share: float = 0.002) -> DataFrame:
-    """Find the series with at least a given share of all delivered notices, in one pass.
-
-    A frequent-items sketch of fixed size counts to within a quarter of that share. Every series
-    at or above the share is therefore reported, and none below half of it.
-    """
-    top = F.call_function(
-        "approx_top_k", F.col("series_id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
-    )
-    return (
-        notices.agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top").alias("series_id", "estimated_rows"), "total")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total"))
-        .drop("total")
-    )
+    """Find the series with a given share of all deliveries; some with over half of it may show."""
+    return frequent_values(notices, F.col("series_id"), share).toDF("series_id", "estimated_rows")

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import correlation, from_thousandths, thousandths, varies
-from quartermill.operators.relational import broadcast_if_small, top_per_group
+from quartermill.operators.lookups import broadcast_if_small
+from quartermill.operators.relational import top_per_group
 from quartermill.reports.settings import HEADLINE_SERIES
 from quartermill.series import points as pts
+from quartermill.workspace import materialize
 
 # Models are fitted to these years only, so that a mistyped year cannot drag them about.
 MODEL_YEARS = (1995, 2025)
@@ -15,7 +17,9 @@ TREND_ORIGIN_YEAR = 2010
 COST_TOLERANCE = 1.000000001
 
 
-def fit_growth_trends(observations: DataFrame, catalog: DataFrame, min_points: int = 8) -> DataFrame:
+def fit_growth_trends(
+    observations: DataFrame, catalog: DataFrame, min_points: int = 8
+) -> DataFrame:
     """Fit `ln(value) = intercept + slope * years since 2010` to every index and level series."""
     amounts = pts.series_of_units(catalog, "index", "level").select("series_id")
     log_value, time = F.ln("value"), F.col("quarter") / 4 - TREND_ORIGIN_YEAR
@@ -43,6 +47,7 @@ def find_breaks(observations: DataFrame, catalog: DataFrame, min_run: int = 8) -
     rates = pts.series_of_units(catalog, "yoy").select("series_id")
     whole_series = Window.partitionBy("series_id")
     forwards, backwards = pts.along_series(), whole_series.orderBy(F.desc("quarter"))
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
 
     def run(centred: str, frame: WindowSpec) -> Column:
         size = F.count("*").over(frame)
@@ -57,7 +62,7 @@ def find_breaks(observations: DataFrame, catalog: DataFrame, min_run: int = 8) -
         pts.quarterly_points(observations, rates)
         .withColumn("exact", thousandths("value"))
         .withColumn("from_first", F.col("exact") - F.first("exact").over(forwards))
-        .withColumn("before", run("from_first", forwards.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("before", run("from_first", earlier))
         .withColumn("from_last", F.col("exact") - F.first("exact").over(backwards))
         .withColumn("after", run("from_last", backwards))
         .where((F.col("before.size") >= min_run) & (F.col("after.size") >= min_run))
@@ -96,7 +101,7 @@ def lead_lag(
     others = pts.series_of_units(catalog, "qoq").where(F.col("series_id") != headline)
     return (
         pts.quarterly_points(observations, others.select("series_id"))
-        .join(broadcast_if_small(shifted), "quarter")
+        .join(broadcast_if_small(materialize(shifted)), "quarter")
         .groupBy("series_id", "lead_quarters")
         .agg(F.count("*").alias("pairs"), correlation("value", "headline").alias("correlation"))
         .where(F.col("pairs") >= min_pairs)

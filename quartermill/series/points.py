@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import thousandths
-from quartermill.functions.quarters import QUARTERS, period_of, quarter_number
+from quartermill.functions.quarters import QUARTERS, period_of, position_of, quarter_number
 
 CELL = ["series_id", "year", "period"]
 
@@ -46,9 +46,13 @@ def yearly_points(
     )
     if years is not None:
         rows = rows.where(F.col("year").between(*years))
-    release = F.struct("released_at", "value")
-    values = [F.max(F.when(F.col("period") == code, release))["value"] for code in periods]
-    points = rows.groupBy("series_id", "year").agg(F.array(values).alias("values"))
+    release, position = F.struct("released_at", "value"), F.col("position")
+    values = [F.max(F.when(position == i, release))["value"] for i in range(len(periods))]
+    points = (
+        rows.withColumn("position", position_of("period", periods))
+        .groupBy("series_id", "year")
+        .agg(F.array(values).alias("values"))
+    )
     if series is None:
         return points
     # Spark moves this semi-join below the aggregate if `series` is small enough to broadcast.
@@ -77,10 +81,10 @@ def quarterly_points(
 
 def points_with_earlier(observations: DataFrame, series: DataFrame | None = None) -> DataFrame:
     """Like `quarterly_points`, with the points a `quarter_ago` and a `year_ago`; null in a gap."""
-    last_year = Window.partitionBy("series_id").orderBy("year")
-    adjacent = F.lag("year").over(last_year) == F.col("year").cast("bigint") - 1
+    by_year = Window.partitionBy("series_id").orderBy("year")
+    adjacent = F.lag("year").over(by_year) == F.col("year").cast("bigint") - 1
     years = yearly_points(observations, series).withColumns(
-        {"this_year": F.col("values"), "last_year": F.when(adjacent, F.lag("values").over(last_year))}
+        {"this_year": F.col("values"), "last_year": F.when(adjacent, F.lag("values").over(by_year))}
     )
     position = F.pmod("quarter", F.lit(4)).cast("int")
     quarter_ago = F.when(position == 0, F.get("last_year", 3)).otherwise(

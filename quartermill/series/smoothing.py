@@ -19,7 +19,12 @@ def trailing_means(observations: DataFrame) -> DataFrame:
     """
 
     def trailing(aggregate: Column, quarters: int) -> Column:
-        return aggregate.over(pts.along_series().rangeBetween(1 - quarters, 0))
+        """A difference of running totals, which unlike a sliding frame adds each point once."""
+        now, then = (
+            aggregate.over(pts.along_series().rangeBetween(Window.unboundedPreceding, -back))
+            for back in (0, quarters)
+        )
+        return now - F.zeroifnull(then)
 
     total, count = F.sum("exact"), F.count("*")
     mean_4q = F.when(trailing(count, 4) == 4, from_thousandths(trailing(total, 4)) / 4)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.functions.columns import quoted
+from quartermill.sources.file_store import FileStore
 from quartermill.workspace import shared_folder, unique_name
 
 CONCURRENT_WRITES = 8
@@ -63,8 +65,7 @@ def write_tables(
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
-    ensure_database(spark, database)
-    location = spark.catalog.getDatabase(quoted(database)).locationUri
+    location = _database_folder(spark, database)
 
     def write(table: str) -> DataFrame:
         # With an explicit path, a session whose catalog starts empty can replace earlier output.
@@ -84,18 +85,31 @@ def write_with_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace `table` with the rows that have no `reason`, and `<table>_quarantine` with the rest.
 
-    The `evidence` columns go to the quarantine only. Returns both tables, accepted rows first.
+    The `evidence` columns go to the quarantine only. Both tables come out of one write, so
+    together they always hold exactly the input. Returns both, accepted rows first.
     """
-    judged = df.persist()
-    try:
-        tables = {
-            table: judged.where(F.isnull(reason)).drop(reason, *evidence),
-            f"{table}_quarantine": judged.where(F.isnotnull(reason)),
-        }
-        accepted, rejected = write_tables(tables, database).values()
-    finally:
-        judged.unpersist()
-    return accepted, rejected
+    spark = df.sparkSession
+    judged = df.withColumns({name: F.when(F.isnotnull(reason), F.col(name)) for name in evidence})
+    store = FileStore(f"{_database_folder(spark, database)}/{table.lower()}")
+    judged.withColumn("_rejected", F.isnotnull(reason)).write.parquet(
+        store.root, mode="overwrite", partitionBy="_rejected"
+    )
+
+    def register(name: str, partition: str, schema: StructType) -> DataFrame:
+        store.create(partition)
+        name = _full_name(database, name)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return spark.catalog.createTable(name, store.address(partition), "parquet", schema)
+
+    return (
+        register(table, "_rejected=false/", df.drop(reason, *evidence).schema),
+        register(f"{table}_quarantine", "_rejected=true/", df.schema),
+    )
+
+
+def _database_folder(spark: SparkSession, database: str) -> str:
+    ensure_database(spark, database)
+    return unquote(spark.catalog.getDatabase(quoted(database)).locationUri)
 
 
 def _full_name(database: str, table: str) -> str:

@@ -36,6 +36,7 @@ class FileStore:
     """
 
     def __init__(self, root: str):
+        self._known_folders: set[str] = set()
         if root.startswith("file:") or "://" not in root:
             self._fs = fs.LocalFileSystem()
             self._base = os.path.abspath(re.sub("^file:(//)?", "", root))
@@ -52,14 +53,17 @@ class FileStore:
         """Whether anything is on storage at that place."""
         return self._fs.get_file_info(self._path(folder, name)).type != fs.FileType.NotFound
 
-    def files(self, folder: str) -> list[StoredFile]:
-        """List a folder. A missing folder is empty; any other error is raised."""
-        found = self._entries(folder)
-        deleted = {entry.base_name for entry in self._entries(DELETE_MARKERS + folder) if entry.size}
+    def files(self, folder: str, deleted: bool = False) -> list[StoredFile]:
+        """List a folder's files, or else its `deleted` ones, whose bytes still take up space.
+
+        A missing folder is empty; any other error is raised.
+        """
+        markers = self._entries(DELETE_MARKERS + folder)
+        marked = {marker.base_name for marker in markers if marker.size}
         return [
             StoredFile(entry.base_name, entry.size, entry.mtime_ns // 1_000_000)
-            for entry in found
-            if entry.base_name not in deleted
+            for entry in self._entries(folder)
+            if (entry.base_name in marked) == deleted
         ]
 
     def open(self, folder: str, name: str) -> pa.NativeFile:
@@ -97,8 +101,9 @@ class FileStore:
 
     def _publish(self, path: str, content: bytes, modified_ms: int | None = None) -> None:
         partial = self._path(PARTIAL_FILES, uuid.uuid4().hex)
-        self._fs.create_dir(path.rpartition("/")[0])
-        self.create(PARTIAL_FILES)
+        for parent in {file.rpartition("/")[0] for file in (partial, path)} - self._known_folders:
+            self._fs.create_dir(parent)
+            self._known_folders.add(parent)
         stream = self._fs.open_output_stream(partial)
         try:
             with stream:

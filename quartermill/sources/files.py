@@ -20,15 +20,20 @@ _DIGESTS = pa.schema([*_PLACE, ("size_bytes", pa.int64()), ("md5", pa.string())]
 _PARTS = pa.schema([*_PLACE, ("content", pa.binary())])
 
 
-def scan_manifest(folders: DataFrame, store: FileStore) -> DataFrame:
+def scan_manifest(folders: DataFrame, store: FileStore, deleted: bool = False) -> DataFrame:
     """List the files of every distinct `folder`: `folder, name, size_bytes, modified_ms`.
 
     Empty and hidden files are included. A missing folder gives no rows; any other listing error
     fails the job, because a folder mistaken for empty would be downloaded all over again.
+    With `deleted`, this lists the deleted files instead, for whoever reclaims their space.
     """
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = ((folder, *file) for (folder,) in rows_of(batches) for file in store.files(folder))
+        files = (
+            (folder, *file)
+            for (folder,) in rows_of(batches)
+            for file in store.files(folder, deleted)
+        )
         return record_batches(files, _MANIFEST)
 
     distinct = spread(folders.select("folder").distinct(), "folder")

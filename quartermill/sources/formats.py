@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.functions.json_text import STRICT_JSON
-from quartermill.functions.names import relative_name
 from quartermill.functions.text import LATIN_1
+from quartermill.session import default_settings, task_count
 
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+# The parser's own default would allocate two megabytes for every file, however small.
+PARSER_BUFFER_CHARS = 64 * 1024
+
+
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings under which Spark lists many folders per task, instead of one task per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
 
 
 def scan_tsv(
@@ -31,11 +37,13 @@ def scan_tsv(
         header=True,
         quote="",
         encoding=LATIN_1,
+        inputBufferSize=PARSER_BUFFER_CHARS,
         inferSchema=schema is None,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,
     )
-    return reader.options(**options).csv(path, schema)
+    with default_settings(spark, listing_settings(spark)):
+        return reader.options(**options).csv(path, schema)
 
 
 def scan_json_document(
@@ -47,6 +55,9 @@ def scan_json_document(
 
 def path_below(root: str) -> Column:
     """The path of a scanned row's file relative to `root`, which ends in `/`."""
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return relative_name(path, F.lit(re.sub(_SCHEME_AND_HOST, "", root)))
+    address = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    address = F.when(address.contains("%"), decoded).otherwise(address)
+    # Spark may spell the scheme differently, and add a host where the root names none.
+    prefix = re.sub("^[^:/]+:/+", "/", root)
+    return F.substr(address, F.instr(address, prefix) + len(prefix))

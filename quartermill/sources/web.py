@@ -68,7 +68,7 @@ class WebClient:
                 error, passing = f"status {refusal.code}", refusal.code in PASSING_STATUSES
             except (OSError, ValueError, http.client.HTTPException) as failure:
                 cause = failure.reason if isinstance(failure, urllib.error.URLError) else failure
-                error = str(cause) or type(cause).__name__
+                error = str(cause) or type(failure).__name__
                 passing = isinstance(
                     cause, (TimeoutError, ConnectionError, http.client.IncompleteRead)
                 )

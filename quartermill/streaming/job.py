@@ -10,6 +10,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quartermill.session import default_settings
+from quartermill.sources.formats import listing_settings
+
 # Used unless the session has made its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,15 +52,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so they can be taken back at once.
-        conf = stream.sparkSession.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
-        try:
+        with default_settings(self.spark, STATE_SETTINGS | listing_settings(self.spark)):
             return writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""

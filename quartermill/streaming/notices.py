@@ -9,7 +9,7 @@ from quartermill.functions.numbers import thousandths
 from quartermill.functions.times import time_slot
 from quartermill.models.nowcast import NOTICE_SCHEMA, Nowcast
 from quartermill.operators.relational import latest_per_key
-from quartermill.revisions.best_years import best_year_table, restate_best_years
+from quartermill.revisions.best_years import SERIES_YEAR, BestYearReport
 from quartermill.revisions.cells import cell_table
 from quartermill.series.points import CELL, keyed_observations
 from quartermill.sinks.keyed_table import KeyedTable
@@ -38,17 +38,17 @@ class CurrentValues(StreamJob):
 
 
 class BestYears(StreamJob):
-    """Keeps each series' best year, recomputing only the series that a batch names."""
+    """Keeps each series' best year, recomputing only the years that a batch names."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._cells = cell_table(spark, f"{folder}/cells")
-        self._report = best_year_table(spark, f"{folder}/best_year")
+        self._report = BestYearReport(spark, f"{folder}/best_year")
 
     def apply(self, batch: DataFrame) -> None:
-        revised = self._cells.merge(batch).select("series_id").distinct()
-        cells = self._cells.read(lambda rows: rows.join(revised, "series_id", "left_semi"))
-        restate_best_years(self._report, revised, cells)
+        revised = self._cells.merge(batch).select(SERIES_YEAR).distinct()
+        cells = self._cells.read(lambda rows: rows.join(revised, SERIES_YEAR, "left_semi"))
+        self._report.restate(revised, cells)
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -82,7 +82,8 @@ class RevisionAlerts(StreamJob):
         loaded = self._baseline.read().withColumnRenamed("value", "loaded_value")
         change = F.abs(thousandths("value") - thousandths("loaded_value"))
         large_share = 100 * change > ALERT_PERCENT * F.abs(thousandths("loaded_value"))
-        self._alerts.merge(batch.join(loaded, CELL).where((change > ALERT_THOUSANDTHS) & large_share))
+        sharp = (change > ALERT_THOUSANDTHS) & large_share
+        self._alerts.merge(batch.join(loaded, CELL).where(sharp))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

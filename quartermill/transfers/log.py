@@ -14,8 +14,8 @@ PHASES = ("import", "delete", "index")
 
 def downloads(log: DataFrame, *columns: str) -> DataFrame:
     """The log's import rows as `attempt_id, started_at, failed` and the given columns."""
-    imports = log.where(F.col("phase") == "import")
-    return imports.select("attempt_id", "started_at", F.isnotnull("error").alias("failed"), *columns)
+    imports = log.where(F.col("phase") == "import").withColumn("failed", F.isnotnull("error"))
+    return imports.select("attempt_id", "started_at", "failed", *columns)
 
 
 def failures_by_run(log: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ def summarise_runs(log: DataFrame) -> DataFrame:
 
 def count_redundant_uploads(log: DataFrame) -> DataFrame:
     """Count per folder the uploads that repeated a version of a file, and their bytes."""
-    uploads = log.where((F.col("phase") == "import") & F.isnull("error") & F.isnotnull("bytes_copied"))
     first_bytes = F.min_by("bytes_copied", F.struct("started_at", "attempt_id"))
     versions = (
-        uploads.select("attempt_id", *FILE, "source_ms", "started_at", "bytes_copied")
+        downloads(log, *FILE, "source_ms", "bytes_copied")
+        .where(~F.col("failed") & F.isnotnull("bytes_copied"))
         .distinct()
         .groupBy(*FILE, "source_ms")
         .agg(F.count("*").alias("copies"), (F.sum("bytes_copied") - first_bytes).alias("surplus"))

@@ -1,9 +1,10 @@
 """Helpers shared by the tests: sample datasets, hand-made tables and comparisons."""
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -27,6 +28,7 @@ def start_session(warehouse: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(warehouse),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -45,10 +47,16 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
+def listing_html(*names: str) -> str:
+    """A directory page that links to the given files."""
+    return "".join(f'<a href="/files/{name}">{name}</a><br>' for name in names)
+
+
 def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows given as tuples or by name; columns that a row leaves out are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
+    names = arrow_schema.names
+    named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
     return pa.Table.from_pylist(named, arrow_schema)
 
 
@@ -102,6 +110,22 @@ def assert_same_table(df: DataFrame, expected: pa.Table) -> None:
             raise AssertionError(f"{field.name} differs: found {first[0]}, expected {first[1]}")
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def groups_by_search(edges: Iterable[tuple]) -> dict:
+    """The least node that each node is connected to, worked out the slow and obvious way."""
+    groups = {}
+    for left, right in edges:
+        merged = groups.get(left, {left}) | groups.get(right, {right})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings for the length of a block."""
