@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.lookups import enrich_skewed
+from quartermill.operators.lookups import keep_matching
 from quartermill.operators.sampling import stratified_sample
 from quartermill.reports.standard import reportable
 from quartermill.sinks.tables import write_table
@@ -49,9 +49,7 @@ def publish_sample(
     series = catalog.select("series_id", "sector_id")
     drawn = materialize(stratified_sample(series, "sector_id", "series_id", one_in, seed))
     keyed = observations.withColumn("key", F.trim("series_id"))
-    weights = drawn.withColumnRenamed("series_id", "key")
-    weighted = enrich_skewed(keyed, weights, ["key"], ["weight"])
-    sample = weighted.where(F.isnotnull("weight")).select(observations.columns)
+    sample = keep_matching(keyed, drawn.select(F.col("series_id").alias("key"))).drop("key")
     rows = write_table(sample, database, "sample_observations")
     counts = rows.groupBy(F.trim("series_id").alias("series_id")).count()
     return drawn.join(counts, "series_id", "left").select(

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import text
+from quartermill.operators.batches import spread
+from quartermill.operators.cleaning import explode_records
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.session import default_settings
 from quartermill.sources.file_store import DELETE_MARKERS, FileStore
+from quartermill.sources.files import read_table_parts
 from quartermill.sources.formats import listing_settings, path_below, scan_tsv
 
 # The names of all data files start with the prefix; the reports read the current one.
@@ -34,16 +38,16 @@ def typed_fields() -> dict[str, Column]:
 
 
 def parse_data_files(files: DataFrame, keep: Sequence[str] = ("folder", "name")) -> DataFrame:
-    """Parse the `content` of data files into one typed row per line, in batch or on a stream.
+    """Parse the `content` of data files into one typed row per line.
 
     Rows carry the file's `keep` columns, their `line_no` and `raw_text`, and the first `problem`
     found, if any. The header and blank lines give no row. `value` is an exact decimal.
     """
-    all_lines = text.split_lines(text.decode_content("content"))
     lines = (
-        files.select(*keep, F.posexplode(all_lines).alias("position", "raw_text"))
-        .where((F.col("position") > 0) & text.is_filled("raw_text"))
-        .withColumn("fields", text.split_fields("raw_text"))
+        _numbered_lines(files, keep)
+        .where((F.col("line_no") > 1) & text.is_filled("raw_text"))
+        # As the output of a generator, the split is not repeated in every filter on a field.
+        .withColumn("fields", F.explode(F.array(text.split_fields("raw_text"))))
     )
     fields = {name: text.trimmed_or_null(F.get("fields", i)) for i, name in enumerate(FIELDS)}
     problem = (
@@ -53,21 +57,26 @@ def parse_data_files(files: DataFrame, keep: Sequence[str] = ("folder", "name"))
         .when(F.isnull("period"), "no_period")
         .when(F.isnull("value") & fields["value"].isNotNull(), "bad_value")
     )
-    line_no = F.col("position").cast("bigint") + 1
     return (
         lines.withColumns(fields)
         .withColumns(typed_fields())
-        .select(*keep, line_no.alias("line_no"), *FIELDS, problem.alias("problem"), "raw_text")
+        .select(*keep, "line_no", *FIELDS, problem.alias("problem"), "raw_text")
     )
 
 
+def read_observations(manifest: DataFrame, store: FileStore) -> DataFrame:
+    """Read the data files of a manifest, dropping lines without a series or a sound year.
+
+    Where a manifest is at hand, this spares Spark a listing of the whole mirror.
+    """
+    lines = parse_data_files(read_table_parts(manifest, store))
+    return lines.select(*FIELDS).dropna(subset=["series_id", "year"])
+
+
 def scan_observations(
-    spark: SparkSession,
-    mirror_root: str,
-    folders: DataFrame | None = None,
-    file_name: str = CURRENT_DATA_FILE,
+    spark: SparkSession, mirror_root: str, file_name: str = CURRENT_DATA_FILE
 ) -> DataFrame:
-    """Read one data file from all folders of a mirror, or from those in `folders`.
+    """Read one data file from all folders of a mirror.
 
     Lines without a series or a sound year are dropped, and deleted files are left out. Spark
     splits large files across tasks and pushes filters on series and period into the parser.
@@ -75,18 +84,35 @@ def scan_observations(
     store = FileStore(mirror_root)
     lookup = {"recursiveFileLookup": True, "pathGlobFilter": file_name}
     lines = scan_tsv(spark, store.root, LINE_SCHEMA, trim=True, lineSep="\n", **lookup)
-    lines = lines.withColumn("path", path_below(store.address()))
     if store.exists(DELETE_MARKERS):
         markers_root = store.address(DELETE_MARKERS)
         with default_settings(spark, listing_settings(spark)):
             markers = spark.read.load(markers_root, "binaryFile", **lookup)
         deleted = markers.where(F.col("length") > 0).select(path_below(markers_root).alias("path"))
-        lines = lines.join(deleted, "path", "left_anti")
-    if folders is not None:
-        wanted = folders.select(F.concat("folder", F.lit(file_name)).alias("path"))
-        lines = lines.join(wanted, "path", "left_semi")
+        lines = lines.withColumn("path", path_below(store.address()))
+        lines = lines.join(broadcast_if_small(deleted), "path", "left_anti")
     return (
         lines.where((F.col("series_id") != "") & text.fully_matches("year", YEAR_SHAPE))
         .withColumns(typed_fields())
         .select(*FIELDS)
     )
+
+
+def _numbered_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every line as `line_no, raw_text`. A large file's blocks go to different tasks."""
+
+    def line_ends(block: Column) -> Column:
+        return F.octet_length(block) - F.octet_length(F.replace(block, F.lit("\n")))
+
+    blocks = files.select(*keep, text.split_blocks(text.decode_content("content")).alias("block"))
+    blocks = blocks.withColumn("counts", F.transform("block", line_ends))
+    lines_before = F.aggregate(F.slice("counts", 1, F.col("number")), F.lit(0), lambda a, b: a + b)
+    blocks = explode_records(blocks, "block", position_as="number").select(
+        *keep, "block", lines_before.cast("bigint").alias("lines_before")
+    )
+    line_no = F.col("lines_before") + F.col("position") + 1
+    return (
+        spread(blocks, *keep, "lines_before")
+        .select("*", F.posexplode(text.split_lines("block")).alias("position", "raw_text"))
+        .select(*keep, line_no.alias("line_no"), "raw_text")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quartermill.functions import text
 from quartermill.functions.names import column_names
 from quartermill.mirror.listings import FILE_PREFIX
+from quartermill.operators.batches import spread
 
 # Published files that are documentation rather than tables.
 PROSE_FILES = ("pr.txt",)
@@ -16,6 +17,9 @@ PROSE_FILES = ("pr.txt",)
 NUMBER_SHAPES = {"bigint": r"-?\d{1,18}", "double": r"-?\d+(\.\d+)?"}
 TYPES = (*NUMBER_SHAPES, "string")
 
+# Any blank lines at the start of a file, and the line after them.
+_THROUGH_HEADER = r"\A[ \t\r\n]*+[^\n]*\n?"
+
 
 def is_published_table(prefix: str = FILE_PREFIX, skip: Sequence[str] = PROSE_FILES) -> Column:
     """Whether a file's `name` marks it as one of the publisher's tables."""
@@ -23,17 +27,21 @@ def is_published_table(prefix: str = FILE_PREFIX, skip: Sequence[str] = PROSE_FI
 
 
 def split_tables(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by its cleaned `columns` and its other non-blank `lines`."""
-    return (
-        files.withColumn("lines", text.filled_lines(text.decode_content("content")))
-        .withColumns(
-            {
-                "columns": column_names(F.get("lines", 0)),
-                "lines": F.slice("lines", F.lit(2), F.size("lines")),
-            }
-        )
-        .drop("content")
-    )
+    """Replace each file's `content` by its cleaned `columns` and its other non-blank `lines`.
+
+    A large file gives several rows, numbered in `part` from 0, which go to different tasks. A
+    file without any text has null columns.
+    """
+    decoded = files.withColumn("text", text.decode_content("content")).drop("content")
+    headed = decoded.withColumn("top", F.regexp_extract("text", _THROUGH_HEADER, 0))
+    body = F.substr("text", F.length("top") + 1)
+    blocks = headed.select(
+        *decoded.drop("text").columns,
+        column_names(F.get(text.filled_lines("top"), 0)).alias("columns"),
+        text.split_blocks(body).alias("blocks"),
+    ).select("*", F.posexplode_outer("blocks").alias("part", "block"))
+    parts = spread(blocks.drop("blocks").fillna({"part": 0, "block": ""}), "folder", "name", "part")
+    return parts.withColumn("lines", text.filled_lines("block")).drop("block")
 
 
 def profile_columns(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,9 +51,10 @@ def profile_columns(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
     `empty_cells`, and as `width` the index in TYPES that fits all cells, null if none is filled.
     """
     # Each file gets one extra, null line, which stands for its header.
-    rows = tables.select(
-        *keys, "columns", F.explode(F.array_append("lines", F.lit(None))).alias("line")
-    ).select(*keys, "columns", text.split_fields("line").alias("fields"))
+    lines = F.coalesce(F.when(F.col("part") == 0, F.array_append("lines", F.lit(None))), "lines")
+    rows = tables.select(*keys, "columns", F.explode(lines).alias("line")).select(
+        *keys, "columns", text.split_fields("line").alias("fields")
+    )
     cells = rows.select("*", F.posexplode("columns").alias("position", "column_name")).withColumn(
         "cell", text.trimmed_or_null(F.get("fields", "position"))
     )

@@ -5,7 +5,7 @@ The number of Spark jobs follows the number of distinct file names, not the numb
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.names import table_name
@@ -13,13 +13,20 @@ from quartermill.functions.text import fully_matches, split_fields, trimmed_or_n
 from quartermill.ingest import profiling
 from quartermill.mirror.listings import FILE_PREFIX
 from quartermill.mirror.planning import FILE
+from quartermill.operators.cleaning import normalize_columns
 from quartermill.operators.lookups import broadcast_if_small
-from quartermill.sinks.tables import ensure_database, write_tables
+from quartermill.sinks.tables import ensure_database, write_table, write_tables
+from quartermill.sources.formats import scan_tsv
 from quartermill.workspace import materialize, run_folder
 
 FOLDER_COLUMN = "_folder"
 
 
+def publish_file(spark: SparkSession, path: str, database: str, table: str) -> DataFrame:
+    """Replace one table from one tab-separated file, with the types that Spark's reader infers."""
+    return write_table(normalize_columns(scan_tsv(spark, path)), database, table)
+
+
 def publish_raw_tables(
     files: DataFrame,
     database: str,

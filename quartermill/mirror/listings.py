@@ -49,13 +49,21 @@ def file_paths(files: DataFrame, base_url: str = "url", folder: str = "folder")
     return files.withColumns({"url": F.concat(base_url, "name"), "path": F.concat(folder, "name")})
 
 
-def latest_listings(pages: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
-    """What each folder's most recent page lists: `folder, url, names`."""
+def latest_listings(
+    pages: DataFrame, prefix: str = FILE_PREFIX, allow_empty: bool = False
+) -> DataFrame:
+    """What each folder's most recent page lists: `folder, url, names, refused`.
+
+    A page that lists nothing is far more often an outage than a publisher withdrawing every
+    file, so it is refused unless `allow_empty` is set. A failed crawl is always refused.
+    """
     latest = F.max_by(F.struct("url", "html"), "crawled_at").alias("page")
+    refused = F.isnull("page.html") if allow_empty else F.size("names") == 0
     return (
         pages.groupBy("folder")
         .agg(latest)
-        .select("folder", "page.url", listed_names("page.html", prefix).alias("names"))
+        .withColumn("names", listed_names("page.html", prefix))
+        .select("folder", "page.url", "names", refused.alias("refused"))
     )
 
 

@@ -66,7 +66,7 @@ def preview_sync(
     )
     # A folder that lists nothing travels as one row without a name, so pages are read only once.
     listed = latest_listings(pages, prefix).select(
-        "folder", (F.size("names") == 0).alias("refused"), F.explode_outer("names").alias("name")
+        "folder", "refused", F.explode_outer("names").alias("name")
     )
     refused, action = F.bool_or("refused"), F.col("action")
     totals = {f"{name}s": F.count_if(action == name) for name in ACTIONS}

@@ -47,22 +47,27 @@ def restore_mirror(archive: DataFrame, mirror_root: str) -> FileStore:
 
 
 def synchronise(
-    pages: DataFrame, server: Server, mirror_root: str, prefix: str = FILE_PREFIX
+    pages: DataFrame,
+    server: Server,
+    mirror_root: str,
+    prefix: str = FILE_PREFIX,
+    allow_empty: bool = False,
 ) -> SyncResult:
     """Add, update, keep or delete each file as its folder's latest page demands.
 
-    A folder whose page lists nothing is refused and left alone: that is far more often an
-    outage than a publisher withdrawing everything.
+    A folder whose page lists nothing is refused and left alone, unless `allow_empty` is set.
     """
     store = FileStore(mirror_root)
-    listings = materialize(latest_listings(pages, prefix))
+    listings = materialize(latest_listings(pages, prefix, allow_empty))
     plan = plan_changes(listings, server, store)
 
     copies = copy_files(plan, server, store)
     orphans = plan.where(F.col("action") == "delete").select(*FILE, "action")
     deletions = delete_files(spread(_unaffected(orphans, copies), *FILE), store)
     changes = copies.unionByName(deletions)
-    remaining = plan.where(F.col("action") != "delete")
+    remaining = listings.where(~F.col("refused")).select(
+        "folder", F.explode_outer("names").alias("name")
+    )
     index_pages = publish_index_pages(_unaffected(remaining, changes), store)
 
     return SyncResult(
@@ -76,7 +81,7 @@ def plan_changes(listings: DataFrame, server: Server, store: FileStore) -> DataF
     source = server.headers(listed_files(listings)).select(
         *FILE, "url", http_date_millis("last_modified").alias("modified_ms")
     )
-    target = scan_manifest(listings.where(F.size("names") > 0), store)
+    target = scan_manifest(listings.where(~F.col("refused")), store)
     return materialize(plan_sync(source, target).drop("modified_ms"))
 
 
@@ -115,7 +120,7 @@ def _folder_outcomes(
         phase(copies, "import").union(phase(deletions, "delete")).union(phase(index_pages, "index"))
     )
     failures = summarise_failures(outcomes.where(F.isnotnull("error")), ["folder", "failure"])
-    refused = F.size("names") == 0
+    refused = F.col("refused")
     return listings.join(failures, "folder", "left").select(
         "folder",
         F.coalesce(F.when(refused, "refused"), "failure", F.lit("synced")).alias("status"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.models.shapes import SHAPE_LENGTH, index_shapes
-from quartermill.operators.matrices import sum_summaries, to_matrix
+from quartermill.operators.matrices import lowest_hashes, sum_summaries, to_matrix
 from quartermill.workspace import materialize
 
 SEED_ROWS = 1000
@@ -42,11 +42,11 @@ def cluster_shapes(observations: DataFrame, catalog: DataFrame, clusters: int =
 def k_means(vectors: DataFrame, clusters: int) -> DataFrame:
     """Give each `id, vector` of length one a `cluster_id` and a squared `distance` to its mean."""
     vectors = materialize(vectors)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SEED_ROWS).select("vector").collect()
-    if not sample:
+    ids, sample = lowest_hashes(vectors, SEED_ROWS)
+    if not ids:
         return vectors.sparkSession.createDataFrame([], _SCHEMA)
 
-    centres = _seed_centres(np.array([row["vector"] for row in sample]), clusters)
+    centres = _seed_centres(sample, clusters)
     means, _ = _cluster_means(vectors, centres, centres)
     for _ in range(MAX_PASSES):
         next_means, moved_share = _cluster_means(vectors, means, centres)

@@ -82,3 +82,9 @@ def enrich_skewed(
     is_hot = key.isin(hot_keys)
     hot = left_enrich(facts.where(is_hot), broadcast_if_small(dimension.where(is_hot)), on, columns)
     return hot.unionByName(left_enrich(facts.where(~is_hot), dimension, on, columns))
+
+
+def keep_matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the facts that match one of the distinct `keys`, with the same care for hot ones."""
+    flagged = enrich_skewed(facts, keys.withColumn("_found", F.lit(True)), keys.columns, ["_found"])
+    return flagged.where("_found").drop("_found")

@@ -20,6 +20,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def lowest_hashes(vectors: DataFrame, count: int) -> tuple[list[str], np.ndarray]:
+    """Fetch a repeatable sample of at most `count` rows of `id, vector`, as ids and a matrix."""
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(count).collect()
+    return [row["id"] for row in sample], np.array([row["vector"] for row in sample])
+
+
 def sum_summaries(
     df: DataFrame,
     column: str,

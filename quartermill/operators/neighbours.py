@@ -1,12 +1,13 @@
-"""Approximate nearest neighbours among any number of vectors.
+"""Approximate nearest neighbours among any number of vectors, with a measured recall.
 
 The vectors are sorted into cells around pivots drawn from their own midst, and crowded cells
 are divided again until all are small. Every vector lives in one cell and also visits the few
-cells whose pivots are nearest. The work per vector is therefore constant on each level, the
-number of levels grows with the logarithm of the count, and nothing is broadcast or fetched.
+cells whose pivots are nearest. The work per vector is therefore constant on each level, and the
+number of levels grows with the logarithm of the count.
 """
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.operators.matrices import to_matrix
+from quartermill.operators.matrices import lowest_hashes, to_matrix
 from quartermill.operators.relational import top_per_group
 from quartermill.session import task_count
 from quartermill.workspace import materialize
@@ -23,19 +24,48 @@ MAX_PIVOTS = 512
 # A crowded cell is divided into cells of about this fraction of the size limit.
 CELL_FILL = 1 / 8
 VISITORS_PER_TASK = 4096
+AUDITED_VECTORS = 400
+TIE_DISTANCE = 1e-9
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, cell_size: int = 1024, cells_visited: int = 12
+    vectors: DataFrame, k: int, min_recall: float = 0.95, cell_size: int = 1024
 ) -> DataFrame:
     """From `id, vector` rows, find each id's `k` nearest others: `id, match, distance`.
 
-    The distance is the exact squared Euclidean one; only the choice is approximate. Visiting
-    more cells makes it better, and up to `cell_size` vectors are searched exhaustively.
+    The distance is the exact squared Euclidean one; only the choice is approximate. A sample is
+    checked against an exhaustive search, and the search is widened until at least `min_recall`
+    of the sample's matches are truly among the nearest. In the limit it visits every cell.
     """
-    if min(cell_size, cells_visited) <= k:
-        raise ValueError("cell_size and cells_visited must be greater than k")
-    vectors = materialize(vectors.select("id", "vector"))
+    if cell_size <= k:
+        raise ValueError("cell_size must be greater than k")
+    vectors, cells_visited = materialize(vectors.select("id", "vector")), 2 * (k + 1)
+    while True:
+        matches = materialize(_search(vectors, k, cell_size, cells_visited))
+        if _recall(matches, vectors, k) >= min_recall:
+            return matches
+        cells_visited *= 2
+
+
+def _recall(matches: DataFrame, vectors: DataFrame, k: int) -> float:
+    """The share of a sample's matches that are no farther than the true k-th nearest."""
+    ids, sample = lowest_hashes(vectors, AUDITED_VECTORS)
+
+    def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = np.sort(_squared_distances(sample, to_matrix(batch["vector"])))[:, : k + 1]
+            yield pa.record_batch({"id": np.repeat(ids, nearest.shape[1]), "gap": nearest.ravel()})
+
+    # One row per audited vector, which is itself among its k + 1 nearest.
+    exact = vectors.mapInArrow(nearest_in_batch, "id string, gap double")
+    limits = top_per_group(exact, ["id"], ["gap"], k + 1).groupBy("id").max("gap")
+    hit = F.col("distance") <= F.col("limit") + TIE_DISTANCE
+    audited = matches.join(F.broadcast(limits.toDF("id", "limit")), "id")
+    (recall,) = audited.agg(F.avg(hit.cast("int"))).first()
+    return 1.0 if recall is None else recall
+
+
+def _search(vectors: DataFrame, k: int, cell_size: int, cells_visited: int) -> DataFrame:
     # Equal vectors can never be separated, and k + 1 of them are enough to answer any search.
     residents = top_per_group(vectors, ["vector"], ["id"], k + 1).select("id", F.lit(True))
     visits = vectors.join(residents.toDF("id", "home"), "id", "left").select(

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.ingest.data_files import scan_observations
+from quartermill.ingest.data_files import CURRENT_DATA_FILE, read_observations
 from quartermill.ingest.profiling import is_published_table
 from quartermill.ingest.raw_tables import publish_raw_tables
 from quartermill.mirror.servers import Server
@@ -21,6 +21,7 @@ from quartermill.reports.standard import standard_reports
 from quartermill.sinks.tables import write_table, write_tables
 from quartermill.sources.file_store import FileStore
 from quartermill.sources.files import read_table_parts, scan_manifest
+from quartermill.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,15 @@ def run_daily(
     records = {"sync_folders": sync.folders, "sync_files": sync.files}
     folders = write_tables(records, to.raw_database)["sync_folders"]
 
-    manifest = scan_manifest(folders, mirror).where(is_published_table())
+    manifest = materialize(scan_manifest(folders, mirror).where(is_published_table()))
     ledger = publish_raw_tables(read_table_parts(manifest, mirror), to.raw_database)
     write_table(ledger, to.raw_database, "load_ledger")
 
     snapshots = store_snapshots(replies, to.snapshot_folder)
 
     synced = folders.where(F.col("status") == "synced")
-    observations = scan_observations(spark, to.mirror_root, synced)
+    current = manifest.where(F.col("name") == CURRENT_DATA_FILE).join(synced, "folder", "left_semi")
+    observations = read_observations(current, mirror)
     population = scan_snapshot(spark, to.snapshot_folder, settings.area)
     reports = standard_reports(observations, population, settings)
     return DailyRun(folders, snapshots, write_tables(reports, to.report_database))

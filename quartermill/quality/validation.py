@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import varies
 from quartermill.functions.quarters import PERIODS
 from quartermill.functions.text import trimmed_or_null
-from quartermill.operators.lookups import enrich_skewed
-from quartermill.series.points import CELL, keyed_observations
+from quartermill.operators.lookups import enrich_skewed, keep_matching
+from quartermill.series.points import CELL, aggregate_cells, greatest_per_cell, keyed_observations
 from quartermill.workspace import materialize
 
 EARLIEST_YEAR = 1900
@@ -35,16 +35,10 @@ def one_row_per_cell(observations: DataFrame) -> DataFrame:
 
     Within one release the largest value wins, and then the greatest footnote codes.
     """
-    footnotes = trimmed_or_null("footnote_codes").alias("footnote_codes")
-    return (
-        keyed_observations(observations)
-        .groupBy(CELL)
-        .agg(
-            F.max(F.struct("released_at", "value", footnotes)).alias("latest"),
-            F.count("*").alias("source_rows"),
-        )
-        .select(*CELL, "latest.value", "latest.footnote_codes", "latest.released_at", "source_rows")
-    )
+    rows = observations.withColumn("footnote_codes", trimmed_or_null("footnote_codes"))
+    cells = greatest_per_cell(keyed_observations(rows), ["released_at", "value", "footnote_codes"])
+    source_rows = F.col("rows").alias("source_rows")
+    return cells.select(*CELL, "value", "footnote_codes", "released_at", source_rows)
 
 
 def find_conflicts(observations: DataFrame) -> DataFrame:
@@ -53,12 +47,11 @@ def find_conflicts(observations: DataFrame) -> DataFrame:
     A cheap pass finds them; distinct values and releases are then counted for those cells only.
     """
     rows = keyed_observations(observations).where(F.isnotnull("value"))
-    conflicts = rows.groupBy(CELL).agg(varies("value").alias("conflict")).where("conflict")
+    conflicts = aggregate_cells(rows, F.col("value"), conflict=varies).where("conflict")
     # Each cell's rows are grouped twice over: by value, and by release.
     by_value = F.isnotnull("value")
     return (
-        enrich_skewed(rows, materialize(conflicts), CELL, ["conflict"])
-        .where("conflict")
+        keep_matching(rows, materialize(conflicts.select(CELL)))
         .withColumn("figure", F.col("value"))
         .groupingSets([[*CELL, "value"], [*CELL, "released_at"]], *CELL, "value", "released_at")
         .agg(F.count("*").alias("rows"), varies("figure").alias("mixed"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.operators.lookups import broadcast_if_small, broadcast_limit
+from quartermill.operators.lookups import keep_matching
 from quartermill.reports.standard import yearly_sums
-from quartermill.revisions.cells import apply_notices
+from quartermill.revisions.cells import apply_notices, loaded_cells
+from quartermill.series.points import keyed_observations
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.workspace import materialize
 
@@ -29,16 +30,15 @@ class BestYearReport:
         """The report as of now: `series_id, year, yearly_sum`."""
         return self._table.read().drop("years")
 
-    def rebuild(self, cells: DataFrame) -> None:
-        """Start the report afresh from all cells."""
-        self._table.replace(_report_rows(yearly_sums(cells)))
+    def rebuild(self, observations: DataFrame) -> None:
+        """Start the report afresh from the latest loaded row of every cell."""
+        self._table.replace(_report_rows(yearly_sums(loaded_cells(observations))))
 
-    def revise(self, cells: DataFrame, notices: DataFrame) -> DataFrame:
+    def revise(self, observations: DataFrame, notices: DataFrame) -> DataFrame:
         """Apply notices to the cells of the years that they name, and `restate` those years."""
         revised = materialize(notices.select(SERIES_YEAR).distinct())
-        wanted = broadcast_if_small(revised, broadcast_limit(cells.sparkSession))
-        current = apply_notices(cells.join(wanted, SERIES_YEAR, "left_semi"), notices)
-        return self.restate(revised, current)
+        rows = keep_matching(keyed_observations(observations), revised)
+        return self.restate(revised, apply_notices(loaded_cells(rows), notices))
 
     def restate(self, years: DataFrame, cells: DataFrame) -> DataFrame:
         """Recompute the distinct `series_id, year` pairs from all the `cells` that they now have.

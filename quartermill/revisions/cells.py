@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions.times import epoch_seconds, moment
-from quartermill.operators.relational import latest_per_key
 from quartermill.quality.validation import one_row_per_cell
-from quartermill.series.points import CELL, keyed_observations
+from quartermill.series.points import CELL, greatest_per_cell, keyed_observations
 from quartermill.sinks.keyed_table import KeyedTable
 
 # The order of a cell's versions. A loaded row has no revision id, so a notice wins a tie with it.
@@ -36,10 +35,10 @@ def loaded_cells(observations: DataFrame) -> DataFrame:
 
 def apply_notices(versions: DataFrame, notices: DataFrame) -> DataFrame:
     """The cells that stand once the newest of each cell's versions and notices has won."""
-    columns = [*CELL, "value", *VERSION_ORDER, "withdrawn"]
-    candidates = versions.select(columns).union(notices.select(columns))
-    newest = latest_per_key(candidates, CELL, [*VERSION_ORDER, "value"])
-    return newest.where(~F.col("withdrawn")).drop("withdrawn")
+    columns = [*VERSION_ORDER, "value", "withdrawn"]
+    candidates = versions.select(*CELL, *columns).union(notices.select(*CELL, *columns))
+    newest = greatest_per_cell(candidates, columns)
+    return newest.where(~F.col("withdrawn")).select(*CELL, "value", "released_at")
 
 
 def cells_as_of(observations: DataFrame, notices: DataFrame, cutoff: datetime) -> DataFrame:
@@ -47,7 +46,7 @@ def cells_as_of(observations: DataFrame, notices: DataFrame, cutoff: datetime) -
     released, received = (F.col(time) < moment(cutoff) for time in ("released_at", "received_at"))
     loaded = as_versions(keyed_observations(observations.where(released)))
     known = keyed_observations(notices.where(released & received))
-    return apply_notices(loaded, known).drop("revision_id")
+    return apply_notices(loaded, known)
 
 
 def in_order_of_receipt(notices: DataFrame, batches: int) -> list[DataFrame]:

@@ -24,10 +24,9 @@ def merge_revisions(spark: SparkSession, data_dir: str, batches: int = 3) -> Dat
 def incremental_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the best-year report, restate the revised series in it, and show the differences."""
     observations, notices = read_tables(spark, data_dir, "observations", "revisions")
-    loaded = cells.loaded_cells(observations)
     report = BestYearReport(spark, run_folder(spark, "best_year"))
-    report.rebuild(loaded)
-    return report.revise(loaded, notices)
+    report.rebuild(observations)
+    return report.revise(observations, notices)
 
 
 def revision_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

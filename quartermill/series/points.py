@@ -8,13 +8,13 @@ a series is bounded by the calendar, so windows and arrays per series stay small
 points travel together in one row, which makes every later shuffle four times shorter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import thousandths
-from quartermill.functions.quarters import QUARTERS, period_of, position_of, quarter_number
+from quartermill.functions.quarters import PERIODS, QUARTERS, period_of, position_of, quarter_number
 
 CELL = ["series_id", "year", "period"]
 
@@ -30,6 +30,38 @@ def keyed_observations(observations: DataFrame) -> DataFrame:
     return trimmed.where((F.col("series_id") != "") & F.isnotnull("year") & (F.col("period") != ""))
 
 
+def aggregate_cells(
+    rows: DataFrame, value: Column, **aggregates: Callable[[Column], Column]
+) -> DataFrame:
+    """Group by cell and apply each named aggregate to a non-null value; `rows` counts the rows.
+
+    The result is that of a plain `groupBy`, but a year's five regular periods share one row on
+    their way through the shuffle.
+    """
+    position = position_of("period", PERIODS)
+
+    def summary(slot: int) -> Column:
+        here = F.col("slot") == slot
+        named = [apply(F.when(here, value)).alias(name) for name, apply in aggregates.items()]
+        return F.struct(*named, F.count_if(here).alias("rows"))
+
+    period = F.coalesce("irregular", F.get(F.lit(list(PERIODS)), "slot")).alias("period")
+    return (
+        rows.withColumn("slot", F.zeroifnull(position))
+        .groupBy("series_id", "year", F.when(position.isNull(), F.col("period")).alias("irregular"))
+        .agg(F.array([summary(slot) for slot in range(len(PERIODS))]).alias("cells"))
+        .select("*", F.posexplode("cells").alias("slot", "cell"))
+        .where(F.col("cell.rows") > 0)
+        .select("series_id", "year", period, "cell.*")
+    )
+
+
+def greatest_per_cell(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each cell's row that is greatest in them, null lowest, and its `rows`."""
+    greatest = aggregate_cells(rows, F.struct(*columns), greatest=F.max)
+    return greatest.select(*CELL, "greatest.*", "rows")
+
+
 def yearly_points(
     observations: DataFrame,
     series: DataFrame | None = None,

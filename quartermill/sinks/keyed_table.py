@@ -1,10 +1,11 @@
 """Upserts and deletes on plain Parquet, which has no MERGE."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quartermill.operators.relational import latest_per_key
 from quartermill.sources.file_store import FileStore
@@ -14,6 +15,20 @@ _COMMITS = "commits/"
 _VERSION = "_version"
 
 
+class _Commit(NamedTuple):
+    """A completely written folder that holds the versions from `first` to `last`."""
+
+    first: int
+    last: int
+    is_base: bool
+    folder: str
+
+    @classmethod
+    def named(cls, folder: str) -> "_Commit":
+        kind, first, last, _ = folder.split("_")
+        return cls(int(first), int(last), kind == "base", folder)
+
+
 class KeyedTable:
     """A stored table with one row per key: a base, and the batches merged into it since.
 
@@ -22,28 +37,31 @@ class KeyedTable:
     merging a batch twice therefore changes nothing. A row whose `deleted` column is true hides
     its key, and is kept so that an older row arriving late cannot bring the key back.
 
-    A batch counts only once its commit file exists, so a stopped merge is never seen. After
-    `max_batches` merges they are folded into a new base. Nothing is overwritten, which keeps
-    earlier reads valid. Keys must not be null, and a table has one writer at a time.
+    A batch counts only once its commit file exists, so a stopped merge is never seen. Every
+    `fold` batches are folded into one, every `fold` of those again, and so on; the base is left
+    alone. Nothing is overwritten, which keeps earlier reads valid. Keys must not be null, and a
+    table has one writer at a time.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         deleted: str | None = None,
-        max_batches: int = 24,
+        fold: int = 16,
     ):
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
+        if fold < 2:
+            raise ValueError("fold must be at least 2")
+        self._spark = spark
         self._store = FileStore(path)
+        self._schema = StructType.fromDDL(f"{schema}, {_VERSION} bigint")
+        self._keys = list(keys)
         self._precedence = [*precedence, _VERSION]
         self._deleted = deleted
-        self._max_batches = max_batches
+        self._fold = fold
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -51,58 +69,62 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from `rows`, which must hold each key once."""
-        self._commit(rows, "base")
+        self._add_version(rows, "base")
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Insert, update and delete the keys in `changes`. Returns the changes as stored."""
-        commit = self._commit(changes, "batch")
-        if len(self._live_commits()[1]) >= self._max_batches:
-            self.replace(self._current())
+        commit, span = self._add_version(changes, "batch"), 1
+        while commit.last % (span * self._fold) == 0:
+            span *= self._fold
+        recent = [c for c in self._commits() if c.first > commit.last - span and not c.is_base]
+        if len(recent) > 1:
+            self._write(self._newest(self._scan(recent)), "batch", recent[-1].first, commit.last)
         return self._scan([commit]).drop(_VERSION)
 
-    def read(self, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, scope: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as of now.
 
         `scope` narrows the stored rows before their versions are compared, which makes a small
         lookup cheap. It must keep or drop all versions of a key alike.
         """
-        rows = self._current(scope).drop(_VERSION)
+        commits = self._commits()
+        base = scope(self._scan([commit for commit in commits if commit.is_base]))
+        batches = scope(self._scan([commit for commit in commits if not commit.is_base]))
+        if all(commit.is_base for commit in commits):
+            rows = base
+        else:
+            # While the changed keys are few enough to broadcast, the base is not shuffled.
+            changed = batches.select(self._keys).distinct()
+            contested = batches.unionByName(base.join(changed, self._keys, "left_semi"))
+            rows = self._newest(contested).unionByName(base.join(changed, self._keys, "left_anti"))
+        rows = rows.select(self._schema.names).drop(_VERSION)
         return rows.where(~F.col(self._deleted)).drop(self._deleted) if self._deleted else rows
 
-    def _current(self, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        base_commits, batch_commits = self._live_commits()
-        base, batches = (self._scan(commits) for commits in (base_commits, batch_commits))
-        if scope:
-            base, batches = scope(base), scope(batches)
-        if not batch_commits:
-            return base
-        if not base_commits:
-            return latest_per_key(batches, self.keys, self._precedence)
-        changed = batches.select(self.keys).distinct()
-        contested = batches.unionByName(base.join(changed, self.keys, "left_semi"))
-        settled = latest_per_key(contested, self.keys, self._precedence)
-        return settled.unionByName(base.join(changed, self.keys, "left_anti"))
-
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_VERSION, LongType())])
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self._keys, self._precedence)
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._store.address, commits))
-
-    def _commit(self, rows: DataFrame, kind: str) -> str:
-        version = len(self._commits())
-        name = unique_name(f"{version:012d}_{kind}")
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        versioned = rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION))
-        versioned.write.parquet(self._store.address(name))
-        self._store.write(_COMMITS, name, b"")
-        return name
-
-    def _commits(self) -> list[str]:
-        return sorted(file.name for file in self._store.files(_COMMITS))
-
-    def _live_commits(self) -> tuple[list[str], list[str]]:
-        """The newest base, if there is one, and the batches after it."""
-        commits = self._commits()
-        base = [name for name in commits if "_base_" in name][-1:]
-        return base, [name for name in commits if not base or name > base[0]]
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        paths = [self._store.address(commit.folder) for commit in commits]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _add_version(self, rows: DataFrame, kind: str) -> _Commit:
+        version = max((commit.last for commit in self._commits()), default=0) + 1
+        return self._write(rows.withColumn(_VERSION, F.lit(version)), kind, version, version)
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> _Commit:
+        folder = unique_name(f"{kind}_{first}_{last}")
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        typed.write.parquet(self._store.address(folder))
+        self._store.write(_COMMITS, folder, b"")
+        return _Commit.named(folder)
+
+    def _commits(self) -> list[_Commit]:
+        """The commits that make up the table, newest first, without those folded or replaced."""
+        commits = [_Commit.named(file.name) for file in self._store.files(_COMMITS)]
+        live = []
+        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+            if not live or (commit.last < live[-1].first and not live[-1].is_base):
+                live.append(commit)
+        return live

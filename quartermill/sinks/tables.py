@@ -90,7 +90,7 @@ def write_with_quarantine(
     """
     spark = df.sparkSession
     judged = df.withColumns({name: F.when(F.isnotnull(reason), F.col(name)) for name in evidence})
-    store = FileStore(f"{_database_folder(spark, database)}/{table.lower()}")
+    store = FileStore(f"{_database_folder(spark, database)}/{table.lower()}_judged")
     judged.withColumn("_rejected", F.isnotnull(reason)).write.parquet(
         store.root, mode="overwrite", partitionBy="_rejected"
     )
@@ -98,7 +98,9 @@ def write_with_quarantine(
     def register(name: str, partition: str, schema: StructType) -> DataFrame:
         store.create(partition)
         name = _full_name(database, name)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Dropping an external table forgets its definition and touches no file.
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
         return spark.catalog.createTable(name, store.address(partition), "parquet", schema)
 
     return (

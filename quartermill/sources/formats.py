@@ -10,9 +10,6 @@ from quartermill.functions.json_text import STRICT_JSON
 from quartermill.functions.text import LATIN_1
 from quartermill.session import default_settings, task_count
 
-# The parser's own default would allocate two megabytes for every file, however small.
-PARSER_BUFFER_CHARS = 64 * 1024
-
 
 def listing_settings(spark: SparkSession) -> dict[str, int]:
     """Settings under which Spark lists many folders per task, instead of one task per folder."""
@@ -37,7 +34,6 @@ def scan_tsv(
         header=True,
         quote="",
         encoding=LATIN_1,
-        inputBufferSize=PARSER_BUFFER_CHARS,
         inferSchema=schema is None,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,

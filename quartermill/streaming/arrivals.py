@@ -78,7 +78,7 @@ class ReportRefresh(StreamJob):
         self._arrivals = KeyedTable(spark, f"{folder}/arrivals", arrival, ["reply_id"])
         self._log = KeyedTable(spark, f"{folder}/log", entry, ["reply_id"])
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._arrivals.merge(batch)
         if arrived.isEmpty():
             return

@@ -3,40 +3,46 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.ingest.data_files import DATA_FILE_PREFIX, parse_data_files
+from quartermill.ingest.data_files import DATA_FILE_PREFIX, FIELDS, parse_data_files
 from quartermill.ingest.releases import downloaded
 from quartermill.mirror.planning import FILE
 from quartermill.sinks.keyed_table import KeyedTable
+from quartermill.sources.file_store import FileStore
 from quartermill.streaming.job import StreamJob
 
+_LINE_SCHEMA = """folder string, name string, line_no bigint, series_id string, year int,
+    period string, value decimal(18,6), footnote_codes string, problem string, raw_text string"""
+
 
 class DataFileLoader(StreamJob):
     """Loads a stream of `folder, name, content, error`, in which each file appears once.
 
-    Accepted and quarantined lines are committed together. The ledger follows, so a file that it
-    lists has been loaded in full.
+    Each batch appends a partition of its own, which a replay of that batch replaces. The ledger
+    is written last, so a file that it lists has been loaded in full.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        line = """folder string, name string, line_no bigint, series_id string, year int,
-            period string, value decimal(18,6), footnote_codes string, problem string,
-            raw_text string"""
         entry = "folder string, name string, accepted bigint, rejected bigint, value_sum double"
-        self._lines = KeyedTable(spark, f"{folder}/lines", line, [*FILE, "line_no"])
         self._ledger = KeyedTable(spark, f"{folder}/ledger", entry, FILE)
+        self._lines = FileStore(f"{folder}/lines")
+        self._lines.create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         data_files = downloaded(stream).where(F.col("name").startswith(DATA_FILE_PREFIX))
         return data_files.select(*FILE, "content")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         problem = F.coalesce("problem", F.when(F.isnull("value"), "no_value"))
-        lines = self._lines.merge(
+        partition = f"batch={batch_id}/"
+        (
             parse_data_files(batch)
             .withColumn("problem", problem)
             .withColumn("raw_text", F.when(~_is_accepted(), F.col("raw_text")))
+            .withColumn("quarantined", ~_is_accepted())
+            .write.parquet(self._lines.address(partition), "overwrite", partitionBy="quarantined")
         )
+        lines = self._read_lines(partition)
         totals = lines.groupBy(FILE).agg(
             F.count_if(_is_accepted()).alias("accepted"),
             F.count("problem").alias("rejected"),
@@ -51,11 +57,15 @@ class DataFileLoader(StreamJob):
 
     def observations(self) -> DataFrame:
         """The accepted lines of all files."""
-        return self._lines.read().where(_is_accepted()).drop("problem", "raw_text")
+        return self._read_lines().where(~F.col("quarantined")).select(*FILE, "line_no", *FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all files, with their `problem` and `raw_text`."""
-        return self._lines.read().where(~_is_accepted())
+        return self._read_lines().where("quarantined").drop("quarantined", "batch")
+
+    def _read_lines(self, partition: str = "") -> DataFrame:
+        reader = self.spark.read.schema(f"{_LINE_SCHEMA}, quarantined boolean")
+        return reader.parquet(self._lines.address(partition))
 
 
 def _is_accepted() -> Column:

@@ -34,7 +34,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Work one batch of the prepared stream into the stored tables."""
 
     @abstractmethod
@@ -48,14 +48,15 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self.apply)
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so they can be taken back at once.
-        with default_settings(self.spark, STATE_SETTINGS | listing_settings(self.spark)):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        with default_settings(self.spark, listing_settings(self.spark)):
+            self.start(stream).awaitTermination()
         return self.result()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import thousandths
 from quartermill.functions.times import time_slot
 from quartermill.models.nowcast import NOTICE_SCHEMA, Nowcast
-from quartermill.operators.relational import latest_per_key
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.revisions.best_years import SERIES_YEAR, BestYearReport
 from quartermill.revisions.cells import cell_table
-from quartermill.series.points import CELL, keyed_observations
+from quartermill.series.points import CELL, greatest_per_cell, keyed_observations
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.streaming.job import StreamJob
 
@@ -30,7 +30,7 @@ class CurrentValues(StreamJob):
         super().__init__(spark, folder)
         self._cells = cell_table(spark, f"{folder}/cells")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._cells.merge(batch)
 
     def result(self) -> DataFrame:
@@ -45,7 +45,7 @@ class BestYears(StreamJob):
         self._cells = cell_table(spark, f"{folder}/cells")
         self._report = BestYearReport(spark, f"{folder}/best_year")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         revised = self._cells.merge(batch).select(SERIES_YEAR).distinct()
         cells = self._cells.read(lambda rows: rows.join(revised, SERIES_YEAR, "left_semi"))
         self._report.restate(revised, cells)
@@ -75,15 +75,16 @@ class RevisionAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self._baseline.exists():
             valued = keyed_observations(self._observations).where(F.isnotnull("value"))
-            self._baseline.replace(latest_per_key(valued, CELL, ["released_at", "value"]))
-        return stream.where(~F.col("withdrawn") & F.isnotnull("value"))
+            self._baseline.replace(greatest_per_cell(valued, ["released_at", "value"]))
+        figures = stream.where(~F.col("withdrawn") & F.isnotnull("value"))
+        return figures.select("revision_id", *CELL, "value")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         loaded = self._baseline.read().withColumnRenamed("value", "loaded_value")
         change = F.abs(thousandths("value") - thousandths("loaded_value"))
         large_share = 100 * change > ALERT_PERCENT * F.abs(thousandths("loaded_value"))
         sharp = (change > ALERT_THOUSANDTHS) & large_share
-        self._alerts.merge(batch.join(loaded, CELL).where(sharp))
+        self._alerts.merge(broadcast_if_small(batch).join(loaded, CELL).where(sharp))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -116,7 +117,7 @@ class ReleaseSessions(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._slots.merge(batch)
 
     def result(self) -> DataFrame:
@@ -167,7 +168,7 @@ class DailyCounts(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.merge(batch)
 
     def result(self) -> DataFrame:
@@ -188,7 +189,7 @@ class HeadlineNowcast(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._model.relevant(stream)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self._notices.merge(batch).isEmpty():
             self._estimates.replace(self._model.estimates(self._notices.read()))
 

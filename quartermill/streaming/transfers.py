@@ -35,7 +35,7 @@ class HostFailureRates(StreamJob):
             .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._windows.merge(batch)
 
     def result(self) -> DataFrame:
@@ -68,7 +68,7 @@ class FailureRecoveries(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return downloads(stream, *FILE)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._attempts.merge(batch)
         first, last = arrived.agg(F.min("started_at"), F.max("started_at")).first()
         if first is None:

@@ -23,13 +23,6 @@ def test_a_declared_schema_gives_the_same_rows_in_one_pass(spark, tmp_path):
     assert_rows(scan_tsv(spark, str(tmp_path), SCHEMA, trim=True), CLEAN)
 
 
-def test_lines_may_be_longer_than_the_parsers_buffer(spark, tmp_path):
-    sizes = range(64 * 1024 - 4, 64 * 1024 + 2)
-    (tmp_path / "long").write_text("text\n" + "".join("x" * size + "  \n" for size in sizes))
-    scanned = scan_tsv(spark, str(tmp_path), "text string", trim=True)
-    assert_rows(scanned.selectExpr("length(text)"), [(size,) for size in sizes])
-
-
 def test_an_indented_document_is_one_row(spark, tmp_path):
     (tmp_path / "reply.json").write_text('{"data": [\n  {"Year": 2015},\n  {"Year": 2016}\n]}')
     (document,) = scan_json_document(spark, str(tmp_path / "reply.json")).collect()

@@ -1,8 +1,12 @@
 from decimal import Decimal
 
-from quartermill.ingest.data_files import parse_data_files, scan_observations
-from quartermill.ingest.raw_tables import publish_raw_tables
+from pyspark.sql import functions as F
+
+from quartermill.ingest.data_files import parse_data_files, read_observations, scan_observations
+from quartermill.ingest.profiling import infer_schemas
+from quartermill.ingest.raw_tables import publish_file, publish_raw_tables
 from quartermill.sources.file_store import FileStore
+from quartermill.sources.files import scan_manifest
 from tests.support import assert_rows, frame
 
 FILES = "folder string, name string, content binary"
@@ -20,7 +24,24 @@ def test_each_bad_line_is_kept_with_its_number_and_first_problem(spark):
     )
 
 
-def test_the_mirror_scan_leaves_out_deleted_files_and_unwanted_folders(spark, tmp_path):
+def test_a_large_file_is_parsed_by_many_tasks_with_its_line_numbers_intact(spark):
+    lines = ["id\tyear\tperiod\tvalue", *(f"é\t2000\tQ01\t{n}" for n in range(2, 40_002))]
+    files = frame(spark, FILES, [("a/", "pr.big", "\r\n".join(lines).encode("latin-1"))])
+    parsed = parse_data_files(files).withColumn("task", F.spark_partition_id())
+    sound, tasks = parsed.selectExpr("count_if(value = line_no)", "count(DISTINCT task)").first()
+    assert sound == 40_000 and tasks > 3
+    schema = infer_schemas(files).select("files", "filled_cells", "empty_cells", "inferred_type")
+    assert_rows(schema, [(1, 40_000, 0, "string"), (1, 40_000, 0, "bigint")] * 2)
+
+
+def test_a_single_file_becomes_a_table_with_clean_names(spark, tmp_path, database):
+    (tmp_path / "pr.class").write_bytes(b"class-code\t class text \n1\tpadded \n")
+    table = publish_file(spark, str(tmp_path / "pr.class"), database, "classes")
+    assert table.dtypes == [("class_code", "int"), ("class_text", "string")]
+    assert_rows(table, [(1, "padded ")])
+
+
+def test_both_ways_of_reading_the_mirror_leave_out_deleted_files(spark, tmp_path):
     store = FileStore(f"{tmp_path}/my mirror")
     for folder in ("a/", "b c+%/", "deep/er/", "deleted é/", "returned/"):
         store.write(folder, "pr.data.0.Current", f"header\n{folder[0]}\t2000\tQ01\t1\n".encode())
@@ -31,8 +52,9 @@ def test_the_mirror_scan_leaves_out_deleted_files_and_unwanted_folders(spark, tm
 
     everything = scan_observations(spark, store.root).select("series_id", "value")
     assert_rows(everything, [("a", 1), ("b", 1), ("d", 1), ("r", 2)])
-    some = frame(spark, "folder string", [("b c+%/",), ("deleted é/",)])
-    assert_rows(scan_observations(spark, store.root, some), [("b", 2000, "Q01", Decimal(1), None)])
+    manifest = scan_manifest(frame(spark, "folder string", [("b c+%/",), ("deleted é/",)]), store)
+    some = read_observations(manifest.where("name = 'pr.data.0.Current'"), store)
+    assert_rows(some, [("b", 2000, "Q01", Decimal(1), None)])
 
 
 def test_a_raw_table_pools_its_files_by_column_name(spark, database):

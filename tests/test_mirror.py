@@ -98,6 +98,17 @@ def test_each_folder_is_synced_failed_or_refused_on_its_own(spark, tmp_path):
     )
 
 
+def test_an_empty_page_may_be_believed_but_a_failed_crawl_never(spark, tmp_path):
+    store = FileStore(str(tmp_path))
+    for folder in ("emptied/", "down/"):
+        store.write(folder, "pr.old", b"old")
+    pages = frame(spark, "listing_pages", [("emptied/", "u/", at(0), ""), ("down/", "u/", at(0))])
+    server = RecordedServer(frame(spark, "remote_files", []))
+    synchronise(pages, server, store.root, allow_empty=True)
+    assert contents(store, "emptied/") == {"index.html": b"<html><body><ul></ul></body></html>"}
+    assert contents(store, "down/") == {"pr.old": b"old"}
+
+
 def test_a_sync_that_crashed_between_copies_fetches_only_the_rest(spark, tmp_path, monkeypatch):
     site, mirror = FileStore(f"{tmp_path}/site"), FileStore(f"{tmp_path}/mirror")
     offered = {f"pr.{number} #?%41": bytes([number]) for number in range(6)}

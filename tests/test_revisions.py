@@ -27,7 +27,7 @@ def test_a_late_notice_splits_a_span_and_revives_a_repeat(spark, tmp_path):
 def test_revising_the_report_equals_recomputing_it(spark, tmp_path):
     loaded = [("A", 2000, 9), ("A", 2001, 4), ("B", 2000, 1), ("untouched", 1999, 2)]
     observations = [(series, year, "Q01", value, None, at(0)) for series, year, value in loaded]
-    base = cells.loaded_cells(frame(spark, "observations", observations))
+    base = frame(spark, "observations", observations)
     withdrawal, debut = notice(2, 1, None, ("B", 2000, "Q01")), notice(3, 1, 7, ("C", 2020, "Q02"))
     notices = frame(spark, "revisions", [notice(1, 1, 3), withdrawal, debut])
     report = BestYearReport(spark, str(tmp_path))

@@ -64,10 +64,10 @@ def test_a_single_file_export_has_a_header_and_empty_nulls(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), VERSIONS, ["key"], ["version"], "gone", max_batches=3)
+    return KeyedTable(spark, str(tmp_path), VERSIONS, ["key"], ["version"], "gone", fold=2)
 
 
-def test_a_keyed_table_keeps_the_newest_version_through_compaction(spark, keyed):
+def test_a_keyed_table_keeps_the_newest_version_through_folding(spark, keyed):
     assert_rows(keyed.read(), [])
     keyed.replace(frame(spark, VERSIONS, [(key, "base", 1, False) for key in (1, 2, 3)]))
     at_first = keyed.read()

@@ -18,8 +18,8 @@ def crashing(job):
     """Make a job die after it has stored a batch, but before Spark has noted that."""
     apply = job.apply
 
-    def apply_and_crash(batch):
-        apply(batch)
+    def apply_and_crash(batch, batch_id):
+        apply(batch, batch_id)
         raise RuntimeError("made-up crash")
 
     job.apply = apply_and_crash

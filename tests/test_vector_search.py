@@ -23,9 +23,10 @@ def vector_frame(spark, vectors, blocks=None):
     return frame(spark, "id string, block int, vector array<double>", made)
 
 
-def test_neighbours_are_found_through_several_levels_of_cells(spark):
+@pytest.mark.parametrize(("cell_size", "min_recall", "recall"), [(128, 0.95, 0.97), (24, 1, 0.99)])
+def test_neighbours_are_found_through_levels_of_cells(spark, cell_size, min_recall, recall):
     vectors = random_walks(3000)
-    found = nearest_neighbours(vector_frame(spark, vectors), k=5, cell_size=128).toPandas()
+    found = nearest_neighbours(vector_frame(spark, vectors), 5, min_recall, cell_size).toPandas()
     ids, matches = found["id"].astype(int), found["match"].astype(int)
     distances = 2 - 2 * vectors @ vectors.T
     np.fill_diagonal(distances, np.inf)
@@ -33,7 +34,7 @@ def test_neighbours_are_found_through_several_levels_of_cells(spark):
     assert (found.groupby("id")["match"].nunique() == 5).all() and len(found) == 5 * len(vectors)
     np.testing.assert_allclose(found["distance"], distances[ids, matches], atol=1e-12)
     fifth_nearest = np.sort(distances, axis=1)[:, 4]
-    assert (found["distance"] <= fifth_nearest[ids] + 1e-9).mean() > 0.97
+    assert (found["distance"] <= fifth_nearest[ids] + 1e-9).mean() > recall
 
 
 @pytest.mark.parametrize("count", [0, 1, 3])
