@@ -10,8 +10,6 @@ from quartermill.functions.columns import ColumnLike, as_column
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
 
-BLOCK_CHARS = 64 * 1024
-
 # Characters with a meaning in HTML. The ampersand is first because the others introduce one.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
@@ -39,14 +37,11 @@ def split_lines(text: ColumnLike) -> Column:
     return F.split(text, "\r?\n")
 
 
-def split_blocks(text: ColumnLike) -> Column:
-    """Cut text at line ends into blocks of about BLOCK_CHARS, which can be parsed side by side."""
-    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}[^\n]*\n?"), 0)
-
-
-def first_line(text: ColumnLike) -> Column:
-    """The text before the first line end."""
-    return F.split(text, "\r?\n", 2)[0]
+def first_line(content: ColumnLike) -> Column:
+    """The first line of Latin-1 bytes, as text. It is found without decoding the others."""
+    content = as_column(content)
+    length = F.octet_length(F.substring_index(content.cast("string"), "\n", 1))
+    return split_lines(decode_content(F.substring(content, 1, length + 1)))[0]
 
 
 def is_filled(line: ColumnLike) -> Column:

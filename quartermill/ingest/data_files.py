@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import text
-from quartermill.operators.batches import spread
-from quartermill.operators.cleaning import explode_records
+from quartermill.ingest.blocks import spread_blocks
 from quartermill.operators.lookups import broadcast_if_small
 from quartermill.session import default_settings
 from quartermill.sources.file_store import DELETE_MARKERS, FileStore
@@ -44,7 +43,9 @@ def parse_data_files(files: DataFrame, keep: Sequence[str] = ("folder", "name"))
     found, if any. The header and blank lines give no row. `value` is an exact decimal.
     """
     lines = (
-        _numbered_lines(files, keep)
+        spread_blocks(files, text.decode_content("content"), keep)
+        .select("*", F.posexplode(text.split_lines("block")).alias("position", "raw_text"))
+        .withColumn("line_no", F.col("lines_before") + F.col("position") + 1)
         .where((F.col("line_no") > 1) & text.is_filled("raw_text"))
         # As the output of a generator, the split is not repeated in every filter on a field.
         .withColumn("fields", F.explode(F.array(text.split_fields("raw_text"))))
@@ -96,23 +97,3 @@ def scan_observations(
         .withColumns(typed_fields())
         .select(*FIELDS)
     )
-
-
-def _numbered_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Every line as `line_no, raw_text`. A large file's blocks go to different tasks."""
-
-    def line_ends(block: Column) -> Column:
-        return F.octet_length(block) - F.octet_length(F.replace(block, F.lit("\n")))
-
-    blocks = files.select(*keep, text.split_blocks(text.decode_content("content")).alias("block"))
-    blocks = blocks.withColumn("counts", F.transform("block", line_ends))
-    lines_before = F.aggregate(F.slice("counts", 1, F.col("number")), F.lit(0), lambda a, b: a + b)
-    blocks = explode_records(blocks, "block", position_as="number").select(
-        *keep, "block", lines_before.cast("bigint").alias("lines_before")
-    )
-    line_no = F.col("lines_before") + F.col("position") + 1
-    return (
-        spread(blocks, *keep, "lines_before")
-        .select("*", F.posexplode(text.split_lines("block")).alias("position", "raw_text"))
-        .select(*keep, line_no.alias("line_no"), "raw_text")
-    )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import text
 from quartermill.functions.names import column_names
+from quartermill.ingest.blocks import spread_blocks
 from quartermill.mirror.listings import FILE_PREFIX
-from quartermill.operators.batches import spread
 
 # Published files that are documentation rather than tables.
 PROSE_FILES = ("pr.txt",)
@@ -32,16 +32,14 @@ def split_tables(files: DataFrame) -> DataFrame:
     A large file gives several rows, numbered in `part` from 0, which go to different tasks. A
     file without any text has null columns.
     """
-    decoded = files.withColumn("text", text.decode_content("content")).drop("content")
-    headed = decoded.withColumn("top", F.regexp_extract("text", _THROUGH_HEADER, 0))
-    body = F.substr("text", F.length("top") + 1)
-    blocks = headed.select(
-        *decoded.drop("text").columns,
-        column_names(F.get(text.filled_lines("top"), 0)).alias("columns"),
-        text.split_blocks(body).alias("blocks"),
-    ).select("*", F.posexplode_outer("blocks").alias("part", "block"))
-    parts = spread(blocks.drop("blocks").fillna({"part": 0, "block": ""}), "folder", "name", "part")
-    return parts.withColumn("lines", text.filled_lines("block")).drop("block")
+    keep = [*files.drop("content").columns, "columns"]
+    headed = (
+        files.withColumn("text", text.decode_content("content"))
+        .withColumn("top", F.regexp_extract("text", _THROUGH_HEADER, 0))
+        .withColumn("columns", column_names(F.get(text.filled_lines("top"), 0)))
+    )
+    blocks = spread_blocks(headed, F.substr("text", F.length("top") + 1), keep)
+    return blocks.select(*keep, "part", text.filled_lines("block").alias("lines"))
 
 
 def profile_columns(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,13 +50,13 @@ def profile_columns(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     # Each file gets one extra, null line, which stands for its header.
     lines = F.coalesce(F.when(F.col("part") == 0, F.array_append("lines", F.lit(None))), "lines")
-    rows = tables.select(*keys, "columns", F.explode(lines).alias("line")).select(
-        *keys, "columns", text.split_fields("line").alias("fields")
-    )
-    cells = rows.select("*", F.posexplode("columns").alias("position", "column_name")).withColumn(
-        "cell", text.trimmed_or_null(F.get("fields", "position"))
+    rows = tables.select(*keys, "columns", F.explode(lines).alias("line"))
+    fields = F.slice(text.split_fields(F.coalesce("line", F.lit(""))), 1, F.size("columns"))
+    pairs = F.arrays_zip(F.col("columns").alias("name"), fields.alias("field"))
+    cells = rows.select("*", F.posexplode(pairs).alias("position", "pair")).withColumns(
+        {"column_name": F.col("pair.name"), "cell": text.trimmed_or_null("pair.field")}
     )
-    in_header = F.isnull("fields")
+    in_header = F.isnull("line")
     first_mention = F.array_position("columns", F.col("column_name")) == F.col("position") + 1
     fits = [text.fully_matches("cell", shape) for shape in NUMBER_SHAPES.values()]
     width = F.coalesce(*(F.when(fit, i) for i, fit in enumerate([*fits, F.isnotnull("cell")])))
@@ -88,30 +86,36 @@ def infer_schemas(files: DataFrame) -> DataFrame:
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Tell each file's `encoding`, and its `kind` (table, text or empty), from its bytes alone."""
-    measured = files.select(
-        "folder",
-        "name",
-        F.octet_length("content").alias("bytes"),
-        F.char_length(text.decode_content("content", text.UTF_8)).alias("code_points"),
-        text.filled_lines(text.decode_content("content")).alias("lines"),
+    content, lines = F.encode("block", text.LATIN_1), F.col("lines")
+    measured = (
+        spread_blocks(files, text.decode_content("content"), ["folder", "name"])
+        .withColumn("lines", text.filled_lines("block"))
+        .select(
+            "folder",
+            "name",
+            F.char_length("block").alias("bytes"),
+            F.char_length(text.decode_content(content, text.UTF_8)).alias("code_points"),
+            F.size(lines).alias("filled"),
+            F.size(F.filter(lines, lambda line: line.contains("\t"))).alias("tabbed"),
+            F.get(lines, 0).contains("\t").alias("starts_tabbed"),
+            F.when(F.size(lines) > 0, F.col("part")).alias("filled_part"),
+        )
     )
+    code_points = F.when(F.bool_and(F.isnotnull("code_points")), F.sum("code_points"))
     encoding = (
-        F.when(F.isnull("code_points"), "latin1")
-        .when(F.col("code_points") == F.col("bytes"), "ascii")
+        F.when(code_points.isNull(), "latin1")
+        .when(code_points == F.sum("bytes"), "ascii")
         .otherwise("utf8")
     )
-    line_count = F.size("lines").cast("bigint")
-    tabbed = F.size(F.filter("lines", lambda line: line.contains("\t")))
+    line_count, starts_tabbed = F.sum("filled"), F.min_by("starts_tabbed", "filled_part")
     kind = (
         F.when(line_count == 0, "empty")
-        .when(F.get("lines", 0).contains("\t") & (tabbed > line_count / 2), "table")
+        .when(starts_tabbed & (F.sum("tabbed") > line_count / 2), "table")
         .otherwise("text")
     )
-    return measured.select(
-        "folder",
-        "name",
+    return measured.groupBy("folder", "name").agg(
         encoding.alias("encoding"),
-        F.coalesce("code_points", "bytes").cast("bigint").alias("char_count"),
+        F.coalesce(code_points, F.sum("bytes")).alias("char_count"),
         line_count.alias("line_count"),
         kind.alias("kind"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.functions.names import column_names
-from quartermill.functions.text import decode_content, first_line
+from quartermill.functions.text import first_line
 from quartermill.ingest.data_files import CURRENT_DATA_FILE, parse_data_files
 from quartermill.ingest.profiling import PROSE_FILES
 
@@ -19,8 +19,7 @@ def compare_headers(stored_files: DataFrame, remote_files: DataFrame) -> DataFra
 
     def headers(files: DataFrame, alias: str) -> DataFrame:
         tables = files.where((F.octet_length("content") > 0) & ~F.col("name").isin(*PROSE_FILES))
-        header = first_line(decode_content("content"))
-        return tables.select("folder", "name", column_names(header).alias(alias))
+        return tables.select("folder", "name", column_names(first_line("content")).alias(alias))
 
     def only_in(these: str, those: str) -> Column:
         return F.array_join(F.sort_array(F.array_except(these, those)), ",")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from quartermill.sources.file_store import FileStore
+
 # Quotes are doubled as in RFC 4180, and white space at either end of a value is kept.
 CSV_DIALECT = {
     "header": True,
@@ -22,7 +24,7 @@ def write_csv_report(
     """
     if not name.isidentifier():
         raise ValueError(f"A report's name must be letters, digits and underscores: {name!r}")
-    path = f"{report_folder.rstrip('/')}/{name}"
+    path = FileStore(f"{report_folder.rstrip('/')}/{name}").for_replacement()
     rows = df.repartition(1) if single_file else df
     rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
     return df.sparkSession.read.options(**CSV_DIALECT, multiLine=True).csv(path, df.schema)

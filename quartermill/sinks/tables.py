@@ -69,7 +69,8 @@ def write_tables(
 
     def write(table: str) -> DataFrame:
         # With an explicit path, a session whose catalog starts empty can replace earlier output.
-        name, path = _full_name(database, table), f"{location}/{table.lower()}"
+        path = FileStore(f"{location}/{table.lower()}").for_replacement()
+        name = _full_name(database, table)
         tables[table].write.saveAsTable(name, format=format, mode="overwrite", path=path)
         return spark.table(name)
 
@@ -92,7 +93,7 @@ def write_with_quarantine(
     judged = df.withColumns({name: F.when(F.isnotnull(reason), F.col(name)) for name in evidence})
     store = FileStore(f"{_database_folder(spark, database)}/{table.lower()}_judged")
     judged.withColumn("_rejected", F.isnotnull(reason)).write.parquet(
-        store.root, mode="overwrite", partitionBy="_rejected"
+        store.for_replacement(), mode="overwrite", partitionBy="_rejected"
     )
 
     def register(name: str, partition: str, schema: StructType) -> DataFrame:

@@ -16,6 +16,9 @@ from pyarrow import fs
 PARTIAL_FILES = "_state/partial/"
 DELETE_MARKERS = "_state/deleted/"
 
+# How the names of the files and folders in this library's Spark output begin.
+SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_rejected=")
+
 
 class StoredFile(NamedTuple):
     """One entry of a folder's listing."""
@@ -89,6 +92,16 @@ class FileStore:
         """Create a folder and its parents, if absent."""
         self._fs.create_dir(self._path(folder))
 
+    def for_replacement(self) -> str:
+        """The root's address, for a Spark writer that is to replace its own earlier output.
+
+        Raises FileExistsError if the root holds anything that such a writer does not produce.
+        """
+        for entry in self._fs.get_file_info(fs.FileSelector(self._base, allow_not_found=True)):
+            if not entry.base_name.startswith(SPARK_OUTPUT):
+                raise FileExistsError(f"Not replacing {self.root}, which holds {entry.base_name}")
+        return self.root
+
     def _path(self, folder: str, name: str = "") -> str:
         parts = [*folder.split("/"), name]
         if parts[-2] or folder.startswith("/") or ".." in parts or "/" in name:

@@ -3,7 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from quartermill.ingest.data_files import parse_data_files, read_observations, scan_observations
-from quartermill.ingest.profiling import infer_schemas
+from quartermill.ingest.profiling import classify_files, infer_schemas
 from quartermill.ingest.raw_tables import publish_file, publish_raw_tables
 from quartermill.sources.file_store import FileStore
 from quartermill.sources.files import scan_manifest
@@ -34,6 +34,15 @@ def test_a_large_file_is_parsed_by_many_tasks_with_its_line_numbers_intact(spark
     assert_rows(schema, [(1, 40_000, 0, "string"), (1, 40_000, 0, "bigint")] * 2)
 
 
+def test_a_large_file_is_classified_by_all_of_its_blocks(spark):
+    table = b"\n" * 70_000 + "é\tb\n".encode() * 30_000
+    files = [("", "utf8", table), ("", "latin1", table + b"prose\n" * 29_999 + b"\xe9")]
+    assert_rows(
+        classify_files(frame(spark, FILES, files)).drop("folder"),
+        [("utf8", "utf8", 190_000, 30_000, "table"), ("latin1", "latin1", 399_995, 60_000, "text")],
+    )
+
+
 def test_a_single_file_becomes_a_table_with_clean_names(spark, tmp_path, database):
     (tmp_path / "pr.class").write_bytes(b"class-code\t class text \n1\tpadded \n")
     table = publish_file(spark, str(tmp_path / "pr.class"), database, "classes")

@@ -62,6 +62,17 @@ def test_a_single_file_export_has_a_header_and_empty_nulls(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("report/*.csv")] == ["a,b\nx,\nx,\n"]
 
 
+def test_a_folder_with_other_files_in_it_is_never_replaced(spark, database, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "notes.txt").write_text("not ours")
+    tables.ensure_database(spark, database, str(tmp_path))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv_report(spark.range(1), str(tmp_path), "report")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(1), database, "report")
+    assert (tmp_path / "report" / "notes.txt").read_text() == "not ours"
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), VERSIONS, ["key"], ["version"], "gone", fold=2)
