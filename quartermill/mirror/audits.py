@@ -1,4 +1,4 @@
-"""Checks on the mirror's contents. Files are compared by digest, so no content is shuffled."""
+"""Checks on the state of the mirror. Files are compared by digest, so no content is shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from quartermill.functions.times import http_date_millis
 from quartermill.mirror.index import INDEX_PAGE
 from quartermill.mirror.planning import FILE, is_up_to_date
+from quartermill.sources.file_store import FileStore
+from quartermill.sources.files import scan_manifest
 
 
 def audit_contents(stored_files: DataFrame, remote_files: DataFrame) -> DataFrame:
@@ -61,3 +63,33 @@ def find_duplicates(stored_files: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def measure_lag(stored_files: DataFrame, remote_files: DataFrame) -> DataFrame:
+    """Show per source folder how far the mirror is behind, from times alone.
+
+    Of the source's `files`, some are `missing`, `behind`, or `undated` and so copied on every
+    run. `max_lag_ms` is the most by which a copy is older than its source.
+    """
+    source = remote_files.select(*FILE, http_date_millis("last_modified").alias("source_ms"))
+    lag = F.col("source_ms") - F.col("modified_ms")
+    return (
+        source.join(stored_files, FILE, "left")
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.isnull("modified_ms")).alias("missing"),
+            F.count_if(lag > 0).alias("behind"),
+            F.count_if(F.isnull("source_ms")).alias("undated"),
+            F.greatest(F.max(lag), F.lit(0)).alias("max_lag_ms"),
+        )
+    )
+
+
+def reclaimable_space(folders: DataFrame, store: FileStore) -> DataFrame:
+    """Count per folder the deleted `files` whose bytes are still on storage, and their size."""
+    return (
+        scan_manifest(folders, store, deleted=True)
+        .groupBy("folder")
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    )

@@ -64,3 +64,16 @@ def mirror_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contents that the mirror holds more than once, and the space they take."""
     return audits.find_duplicates(read_table(spark, data_dir, "stored_files"))
+
+
+def mirror_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each folder trails its source, to decide which to sync more often."""
+    return audits.measure_lag(*read_tables(spark, data_dir, "stored_files", "remote_files"))
+
+
+def reclaimable_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync the mirror, and show per folder the space that its deleted files still take."""
+    pages, remote, stored = read_tables(spark, data_dir, *MIRROR_TABLES)
+    mirror = restore_mirror(stored, run_folder(spark, "mirror"))
+    synchronise(pages, RecordedServer(remote), mirror.root)
+    return audits.reclaimable_space(pages, mirror)

@@ -147,3 +147,18 @@ SELECT sha256(content) AS sha256, octet_length(content) AS size_bytes, count(*)
 FROM stored_files WHERE octet_length(content) > 0
 GROUP BY content HAVING count(*) > 1
 """
+
+MIRROR_LAG = f"""
+SELECT folder, count(*) AS files, count(*) - count(modified_ms) AS missing,
+    count(*) FILTER (source_ms > modified_ms) AS behind, count(*) - count(source_ms) AS undated,
+    max(if(source_ms > modified_ms, source_ms - modified_ms, 0)) AS max_lag_ms
+FROM (SELECT folder, name, {SOURCE_MS} AS source_ms FROM remote_files)
+LEFT JOIN stored_files USING (folder, name)
+GROUP BY folder
+"""
+
+RECLAIMABLE_SPACE = f"""
+WITH {SYNC_TABLES}
+SELECT folder, count(*) AS files, sum(octet_length(content))::BIGINT AS size_bytes
+FROM stored_files ANTI JOIN synced_files USING (folder, name) GROUP BY folder
+"""

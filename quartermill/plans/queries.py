@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import json_text, names, text, times
-from quartermill.ingest.data_files import CURRENT_DATA_FILE, FIELDS, LINE_SCHEMA
+from quartermill.ingest.data_files import FIELDS, LINE_SCHEMA
 from quartermill.ingest.profiling import PROSE_FILES
 from quartermill.mirror import listings, planning
 from quartermill.mirror.servers import RecordedServer
 from quartermill.mirror.sync import restore_mirror
 from quartermill.operators import cleaning, relational
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.plans.daily import Destinations, run_daily
 from quartermill.population.figures import AREA_YEAR, population_records
 from quartermill.population.replies import DOCUMENT_SCHEMA
 from quartermill.population.snapshots import store_snapshots
 from quartermill.reports import standard
+from quartermill.reports.inputs import loaded_rows, nation_records, restore_current_files
 from quartermill.reports.settings import HEADLINE_PERIOD, HEADLINE_SERIES, POPULATION_YEARS
+from quartermill.series.points import keyed_observations
 from quartermill.sinks import csv_files, files, tables
 from quartermill.sources import formats
 from quartermill.sources.datasets import MIRROR_TABLES, read_table, read_tables
@@ -114,9 +117,8 @@ def table_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the current data files from the restored mirror as trimmed text fields."""
-    stored = read_table(spark, data_dir, "stored_files").where(F.col("name") == CURRENT_DATA_FILE)
-    mirror = restore_mirror(stored, run_folder(spark, "mirror"))
-    lines = formats.scan_tsv(spark, mirror.root, LINE_SCHEMA, trim=True, recursiveFileLookup=True)
+    root = restore_current_files(spark, data_dir)
+    lines = formats.scan_tsv(spark, root, LINE_SCHEMA, trim=True, recursiveFileLookup=True)
     return lines.dropna(how="all", subset=FIELDS)
 
 
@@ -157,9 +159,22 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.filter_equals(trim_strings(spark, data_dir), subject)
 
 
+def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set every observation, whatever its area, beside the nation's population of its year."""
+    population = broadcast_if_small(nation_records(spark, data_dir))
+    rows = trim_strings(spark, data_dir)
+    return relational.left_enrich(rows, population, on=["year"], columns=["population"])
+
+
+def grouped_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the year in which each series had its highest single figure for each period."""
+    rows = keyed_observations(read_table(spark, data_dir, "observations"))
+    return relational.grouped_argmax(rows, ["series_id", "period"], "year", "value")
+
+
 def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the yearly sums among which the best years are chosen."""
-    sums = standard.yearly_sums(standard.reportable(read_table(spark, data_dir, "observations")))
+    sums = standard.yearly_sums(loaded_rows(spark, data_dir))
     return sums.withColumn("yearly_sum", F.col("yearly_sum").cast("double"))
 
 

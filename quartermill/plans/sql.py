@@ -88,6 +88,17 @@ FROM observations
 
 FILTER_EQUALS = f"FROM ({TRIM_STRINGS}) WHERE series_id = 'PRS30006032' AND period = 'Q01'"
 
+LEFT_ENRICH = f"""
+SELECT o.*, population FROM ({TRIM_STRINGS}) AS o
+LEFT JOIN ({EXPLODE_RECORDS}) AS r ON r.area = 'nation' AND r.year = o.year
+"""
+
+GROUPED_ARGMAX = f"""
+SELECT series_id, period, year, value FROM ({TRIM_STRINGS})
+WHERE series_id <> '' AND period <> '' AND year IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY series_id, period ORDER BY value DESC NULLS LAST, year) = 1
+"""
+
 GROUPED_SUM = f"SELECT series_id, year, yearly_sum FROM ({RANK_SERIES_YEARS})"
 
 TOP_PER_GROUP = f"""

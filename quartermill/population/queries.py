@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.population import figures, per_capita
-from quartermill.population.replies import flatten_replies
+from quartermill.population.replies import find_restatements, flatten_replies
 from quartermill.population.snapshots import store_snapshots
 from quartermill.reports.standard import population_stats
 from quartermill.sources.datasets import read_table, read_tables
@@ -24,6 +24,11 @@ def flatten_population_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_replies(read_table(spark, data_dir, "population_replies"))
 
 
+def population_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when the API changed a figure, which explains why a report has moved."""
+    return find_restatements(read_table(spark, data_dir, "population_replies"))
+
+
 def upsert_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the saved populations, fold the later replies in, and show what changed."""
     documents, replies = read_tables(spark, data_dir, "population_docs", "population_replies")

@@ -10,6 +10,7 @@ from quartermill.functions.json_text import STRICT_JSON, valid_json
 from quartermill.functions.text import UTF_8, decode_content
 from quartermill.functions.times import moment
 from quartermill.operators.cleaning import explode_records
+from quartermill.operators.timelines import Timeline
 from quartermill.sources.web import WebClient, fetch_urls
 from quartermill.workspace import materialize
 
@@ -54,3 +55,19 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     records = explode_records(parse_replies(replies), "data", position_as="position")
     record_no = (F.col("position") + 1).alias("record_no")
     return records.select("reply_id", record_no, "area", "data.*").distinct()
+
+
+def find_restatements(replies: DataFrame) -> DataFrame:
+    """List each reply that gives an area's year another population than the last one to give any.
+
+    A year that occurs twice in one reply counts with its larger figure.
+    """
+    records = explode_records(parse_replies(replies), "data")
+    figures = (
+        records.groupBy("area", "data.year", "fetched_at", "reply_id")
+        .agg(F.max("data.population").alias("population"))
+        .where(F.isnotnull("year") & F.isnotnull("population"))
+    )
+    in_order = Timeline(["area", "year"], "fetched_at", ["reply_id"])
+    compared = in_order.previous(figures, "population", "earlier_population")
+    return compared.where(F.col("population") != F.col("earlier_population"))

@@ -38,6 +38,15 @@ LEFT JOIN snapshots USING (area)
 
 FLATTEN_POPULATION_REPLIES = f"WITH {REPLY_TABLES} SELECT * EXCLUDE fetched_at FROM reply_records"
 
+POPULATION_RESTATEMENTS = f"""
+WITH {REPLY_TABLES}
+SELECT area, year, fetched_at, reply_id, max(r.population) AS population,
+    lag(max(r.population)) OVER (PARTITION BY area, year ORDER BY fetched_at, reply_id)
+        AS earlier_population
+FROM reply_records AS r WHERE year IS NOT NULL AND r.population IS NOT NULL
+GROUP BY area, year, fetched_at, reply_id QUALIFY max(r.population) <> earlier_population
+"""
+
 UPSERT_POPULATION = f"""
 WITH {REPLY_TABLES}, {DOCUMENT_TABLES},
 base AS (

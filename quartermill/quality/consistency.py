@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import from_thousandths, thousandths
 from quartermill.functions.quarters import PERIODS
+from quartermill.ingest.data_files import DATA_FILE_PREFIX, parse_data_files
 from quartermill.series import points as pts
 from quartermill.series.growth import annualised_change, yearly_change
 
@@ -94,3 +95,28 @@ def find_outliers(observations: DataFrame, min_points: int = 12, limit: int = 8)
             (deviation / F.col("mad")).alias("score"),
         )
     )
+
+
+def reconcile_with_files(observations: DataFrame, files: DataFrame) -> DataFrame:
+    """Count per data file the `figures` on its sound lines, and those that were never loaded.
+
+    A figure is `unloaded` if no release among the observations gives its cell that value.
+    """
+    figure = [*pts.CELL, "value"]
+    loaded = pts.keyed_observations(observations).select(figure).distinct()
+    # Counting first leaves a reprinted figure one row per file, however often it is repeated.
+    in_files = (
+        parse_data_files(files.where(F.col("name").startswith(DATA_FILE_PREFIX)))
+        .where(F.isnull("problem") & F.isnotnull("value"))
+        .withColumn("value", F.col("value").cast("double"))
+        .groupBy("folder", "name", *figure)
+        .count()
+    )
+    return (
+        in_files.join(loaded.withColumn("loaded", F.lit(True)), figure, "left")
+        .groupBy("folder", "name")
+        .agg(
+            F.sum("count").alias("figures"),
+            F.sum(F.when(F.col("loaded"), 0).otherwise(F.col("count"))).alias("unloaded"),
+        )
+    )

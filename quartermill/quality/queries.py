@@ -41,6 +41,12 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.find_outliers(read_table(spark, data_dir, "observations"))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many figures of each mirrored data file are absent from the loaded observations."""
+    observations, files = read_tables(spark, data_dir, "observations", "stored_files")
+    return consistency.reconcile_with_files(observations, files)
+
+
 def footnote_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each footnote code's use per year."""
     return profiles.count_footnotes(*read_tables(spark, data_dir, "observations", "code_labels"))

@@ -1,5 +1,6 @@
 """The quality checks restated in DuckDB's SQL, which the tests compare them with."""
 
+from quartermill.ingest.sql import DATA_LINES
 from quartermill.series.sql import POINT_TABLES
 
 VALIDATE_OBSERVATIONS = """
@@ -68,6 +69,21 @@ SELECT series_id, year, period, value, middle::DOUBLE AS median_value, spread::D
 FROM scaled WHERE spread > 0 AND abs(figure - middle) > 8 * spread
 """
 
+LOAD_RECONCILIATION = f"""
+WITH data_files AS (FROM stored_files WHERE starts_with(name, 'pr.data.')),
+{DATA_LINES}, {POINT_TABLES},
+figures AS (
+    SELECT folder, name, EXISTS (
+        FROM keyed AS k WHERE k.series_id = d.series_id AND k.year = d.year
+            AND k.period = d.period AND k.figure = d.value
+    ) AS loaded
+    FROM data_lines AS d
+    WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL AND value IS NOT NULL
+)
+SELECT folder, name, count(*) AS figures, count(*) FILTER (NOT loaded) AS unloaded
+FROM figures GROUP BY folder, name
+"""
+
 FOOTNOTE_USAGE = """
 WITH codes AS (
     SELECT nullif(trim(series_id, ' '), '') AS series_id, year,

@@ -1,14 +1,8 @@
 """Reports over a dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from quartermill.ingest.data_files import CURRENT_DATA_FILE
-from quartermill.mirror.sync import restore_mirror
-from quartermill.population.figures import population_records
-from quartermill.population.snapshots import store_snapshots
-from quartermill.reports import publishing, rankings, standard, views
-from quartermill.reports.settings import NATION
+
+from quartermill.reports import inputs, publishing, rankings, standard, views
 from quartermill.sinks.tables import run_database, write_table
 from quartermill.sources.datasets import SERIES_TABLES, read_table, read_tables
 from quartermill.workspace import run_folder
@@ -16,29 +10,30 @@ from quartermill.workspace import run_folder
 
 def best_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each series' year with the largest sum among the loaded observations."""
-    return standard.best_year(_observations(spark, data_dir))
+    return standard.best_year(inputs.loaded_rows(spark, data_dir))
 
 
 def population_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and deviation of the nation's population from its saved document."""
-    return standard.population_stats(_population(spark, data_dir))
+    return standard.population_stats(inputs.nation_records(spark, data_dir))
 
 
 def series_with_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded first quarters of the headline series beside the nation's population."""
-    observations, population = _observations(spark, data_dir), _population(spark, data_dir)
+    observations = inputs.loaded_rows(spark, data_dir)
+    population = inputs.nation_records(spark, data_dir)
     return standard.series_with_population(observations, population)
 
 
 def best_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each series' best year from the mirrored data files."""
-    mirror_root = _restore_data_files(spark, data_dir)
+    mirror_root = inputs.restore_current_files(spark, data_dir)
     return publishing.publish_best_year(spark, mirror_root, run_database(spark, "reports"))
 
 
 def population_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nation's population statistics from its JSON snapshot."""
-    snapshots = _snapshot_nation(spark, data_dir)
+    snapshots = inputs.snapshot_nation(spark, data_dir)
     return publishing.publish_population_stats(spark, snapshots, run_database(spark, "reports"))
 
 
@@ -46,15 +41,16 @@ def series_population_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the headline series beside the population, from data files and snapshot."""
     return publishing.publish_series_with_population(
         spark,
-        _restore_data_files(spark, data_dir),
-        _snapshot_nation(spark, data_dir),
+        inputs.restore_current_files(spark, data_dir),
+        inputs.snapshot_nation(spark, data_dir),
         run_database(spark, "reports"),
     )
 
 
 def export_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three standard reports as CSV, and return what the files hold."""
-    observations, population = _observations(spark, data_dir), _population(spark, data_dir)
+    observations = inputs.loaded_rows(spark, data_dir)
+    population = inputs.nation_records(spark, data_dir)
     exports = publishing.export_reports(observations, population, run_folder(spark, "exports"))
     return publishing.stack_reports(exports)
 
@@ -99,24 +95,3 @@ def quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average growth by every combination of sector, measure and year."""
     return views.growth_cube(*read_tables(spark, data_dir, *SERIES_TABLES))
-
-
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standard.reportable(read_table(spark, data_dir, "observations"))
-
-
-def _population(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = read_table(spark, data_dir, "population_docs")
-    return population_records(documents.where(F.col("area") == NATION))
-
-
-def _restore_data_files(spark: SparkSession, data_dir: str) -> str:
-    files = read_table(spark, data_dir, "stored_files").where(F.col("name") == CURRENT_DATA_FILE)
-    return restore_mirror(files, run_folder(spark, "mirror")).root
-
-
-def _snapshot_nation(spark: SparkSession, data_dir: str) -> str:
-    replies = read_table(spark, data_dir, "population_replies").where(F.col("area") == NATION)
-    folder = run_folder(spark, "snapshots")
-    store_snapshots(replies, folder)
-    return folder

@@ -25,6 +25,8 @@ START = datetime(2025, 9, 1)
 def start_session(warehouse: Path) -> SparkSession:
     """A small local session. Its zone is not UTC, so that any dependence on the zone shows."""
     settings = {
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(warehouse),
