@@ -1,27 +1,41 @@
 """Every query that SQL can state must agree with that SQL, as run by DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from quartermill.registry import PACKAGES, queries_of
+from quartermill.registry import PACKAGES, all_queries, queries_of
 from tests.support import assert_same_table, run_sql
 
+SQL = {
+    name: sql
+    for package in PACKAGES
+    for name in queries_of(package)
+    if (sql := getattr(importlib.import_module(f"quartermill.{package}.sql"), name.upper(), None))
+}
 
-def stated_queries() -> list:
-    cases = []
-    for package in PACKAGES:
-        statements = vars(importlib.import_module(f"quartermill.{package}.sql"))
-        cases += [
-            pytest.param(query, statements[name.upper()], id=name)
-            for name, query in queries_of(package).items()
-            if name.upper() in statements
-        ]
-    return cases
 
-
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, query, sql, data_dir):
-    expected = run_sql(data_dir, sql)
+def compare(spark, name, data_dir):
+    expected = run_sql(data_dir, SQL[name])
     assert expected.num_rows > 0, "the dataset does not exercise this query"
-    assert_same_table(query(spark, data_dir), expected)
+    assert_same_table(all_queries()[name](spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward_rows):
+    """The selected comparisons, started side by side since one alone leaves most cores idle."""
+    folders = {"sample": sample, "awkward_rows": awkward_rows}
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            case.id: pool.submit(compare, spark, case.params["name"], folders[case.params["data"]])
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward_rows"])
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[f"{name}-{data}"].result()
