@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import exact_sum
 from quartermill.operators.graphs import follow_links
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.series import points as pts
 from quartermill.workspace import materialize
 
@@ -22,11 +23,19 @@ def trace_lineage(catalog: DataFrame) -> DataFrame:
     The `status` is `current`, `replaced`, `dangling` if the last successor named is not in the
     catalog, or `loop` if the chain never ends.
     """
-    links = successor_links(catalog)
+    links = materialize(successor_links(catalog))
     paths = follow_links(links.withColumn("ratio", F.lit(1.0)))
     unlinked = F.isnull("successor")
-    ends = catalog.select(
-        F.col("series_id").alias("final_series_id"), F.isnotnull("replaced_by").alias("dangling")
+    dead_ends = (
+        catalog.where(F.isnotnull("replaced_by"))
+        .join(links, F.col("series_id") == F.col("node"), "left_anti")
+        .select(F.col("series_id").alias("final_series_id"), F.lit(True).alias("dangling"))
+    )
+    traced = (
+        catalog.select(F.col("series_id").alias("node"))
+        .join(links, "node", "left")
+        .join(paths, "node", "left")
+        .withColumn("final_series_id", F.when(unlinked, F.col("node")).otherwise(F.col("end")))
     )
     status = (
         F.when(F.isnull("final_series_id"), "loop")
@@ -34,18 +43,11 @@ def trace_lineage(catalog: DataFrame) -> DataFrame:
         .when(unlinked, "current")
         .otherwise("replaced")
     )
-    return (
-        catalog.select(F.col("series_id").alias("node"))
-        .join(links, "node", "left")
-        .join(paths, "node", "left")
-        .withColumn("final_series_id", F.when(unlinked, F.col("node")).otherwise(F.col("end")))
-        .join(ends, "final_series_id", "left")
-        .select(
-            F.col("node").alias("series_id"),
-            status.alias("status"),
-            "final_series_id",
-            F.when(unlinked, 0).otherwise(F.col("hops")).cast("int").alias("hops"),
-        )
+    return enrich_skewed(traced, dead_ends, ["final_series_id"], ["dangling"]).select(
+        F.col("node").alias("series_id"),
+        status.alias("status"),
+        "final_series_id",
+        F.when(unlinked, 0).otherwise(F.col("hops")).cast("int").alias("hops"),
     )
 
 

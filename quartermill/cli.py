@@ -1,7 +1,6 @@
 """The command line: run ready-made queries on a dataset, or the daily job on live sources."""
 
 import argparse
-import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +58,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> int:
+    lines = []
     for package in PACKAGES:
-        print(package)
-        for name, query in queries_of(package).items():
-            print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")
+        lines.append(package)
+        lines += [f"  {name:32}{query.__doc__}" for name, query in queries_of(package).items()]
+    print("\n".join(lines))
     return 0
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.quarters import QUARTERS
 from quartermill.operators.linkage import link_groups
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.operators.matrices import sum_summaries, to_lists, to_matrix
 from quartermill.operators.neighbours import nearest_neighbours
 from quartermill.series import points as pts
+from quartermill.workspace import materialize
 
 SHAPE_YEARS = (2015, 2024)
 SHAPE_LENGTH = 4 * (SHAPE_YEARS[1] - SHAPE_YEARS[0] + 1)
@@ -66,9 +68,9 @@ def comoving_groups(
     shapes = index_shapes(observations, catalog, "sector_id").toDF("id", "block", "vector")
     # Economic series differ most in their slowest movements, so slow cosines make a good grid.
     waves = np.cos(np.pi * np.outer([1, 2, 3], np.arange(SHAPE_LENGTH) + 0.5) / SHAPE_LENGTH)
-    groups = link_groups(shapes, min_correlation, axes=waves * np.sqrt(2 / SHAPE_LENGTH))
+    groups = materialize(link_groups(shapes, min_correlation, waves * np.sqrt(2 / SHAPE_LENGTH)))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_id").select(
+    return enrich_skewed(groups, sizes, ["group_id"], ["group_size"]).select(
         F.col("id").alias("series_id"), "group_id", "group_size"
     )
 

@@ -7,6 +7,7 @@ storage, which keeps plans short and lets the job outlive any executor.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.workspace import materialize
 
 
@@ -60,40 +61,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _small_star(_large_star(edges))
     return edges.toDF("node", "component")
 
 
 def _join_paths(paths: DataFrame) -> DataFrame:
     """Extend every open path by the path that starts where it stops."""
     onward = paths.select(F.col("node").alias("end"), F.struct("*").alias("onward"))
-    extended = (
-        paths.where(~F.col("ended"))
-        .join(onward, "end", "left")
-        .select(
-            "node",
-            F.coalesce("onward.end", "end").alias("end"),
-            (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-            (F.col("factor") * F.coalesce("onward.factor", F.lit(1.0))).alias("factor"),
-            F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-        )
+    extended = enrich_skewed(paths.where(~F.col("ended")), onward, ["end"], ["onward"]).select(
+        "node",
+        F.coalesce("onward.end", "end").alias("end"),
+        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
+        (F.col("factor") * F.coalesce("onward.factor", F.lit(1.0))).alias("factor"),
+        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
     )
     return paths.where("ended").unionByName(extended)
 
 
-def _least_neighbours(edges: DataFrame, node_as: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node_as, "least")
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Append the `least` lower neighbour, if any, of one end of every edge."""
+    least = edges.groupBy("high").agg(F.min("low")).toDF(end, "least")
+    return enrich_skewed(edges, least, [end], ["least"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    joined = _with_least_neighbour(edges, "low")
+    return materialize(joined.select("high", F.coalesce("least", "low").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
-    return joined.select(high, "least").toDF("high", "low").distinct()
+    joined = _with_least_neighbour(edges, "high")
+    return materialize(joined.select(high, "least").toDF("high", "low").distinct())
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quartermill.operators.batches import record_batches
 from quartermill.operators.graphs import connected_components
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.operators.matrices import to_matrix
 from quartermill.session import task_count
 from quartermill.workspace import materialize
@@ -35,9 +36,12 @@ def link_groups(
     """
     vectors = materialize(vectors.select("id", "block", "vector"))
     originals = materialize(
-        vectors.where(F.isnotnull("block")).groupBy("block", "vector").agg(F.min("id").alias("id"))
+        vectors.where(F.isnotnull("block"))
+        .groupBy("block", "vector")
+        .agg(F.min("id").alias("id"), (F.count("*") > 1).alias("copied"))
     )
-    copies = vectors.join(originals.withColumnRenamed("id", "other"), ["block", "vector"])
+    first_ids = originals.where("copied").withColumnRenamed("id", "other")
+    copies = enrich_skewed(vectors, first_ids, ["block", "vector"], ["other"]).dropna()
 
     reach = math.sqrt(2 - 2 * min_similarity) + 1e-6
     tiles = materialize(_tiles(originals, _grid_cell(axes, reach), tile_size))
@@ -60,12 +64,12 @@ def _grid_cell(axes: np.ndarray, width: float) -> Column:
 def _tiles(vectors: DataFrame, grid_cell: Column, tile_size: int) -> DataFrame:
     """Pack the vectors into rows of about `tile_size` at most. A small block is a single tile."""
     blocks = vectors.groupBy("block").agg((F.count("*") > tile_size).alias("large"))
-    placed = vectors.join(blocks, "block").withColumn(
+    placed = enrich_skewed(vectors, blocks, ["block"], ["large"]).withColumn(
         "cell", F.when(F.col("large"), grid_cell).otherwise(F.array())
     )
     cells = placed.groupBy("block", "cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     return (
-        placed.join(cells, ["block", "cell"])
+        enrich_skewed(placed, cells, ["block", "cell"], ["parts"])
         .groupBy("block", "cell", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
         .agg(F.min("id").alias("tile"), F.collect_list(F.struct("id", "vector")).alias("members"))
     )

@@ -74,7 +74,8 @@ def enrich_skewed(
     if measured_bytes(dimension) <= broadcast_limit(facts.sparkSession):
         return left_enrich(facts, F.broadcast(dimension), on, columns)
 
-    key = F.xxhash64(*on)
+    # Both sides must hash alike, even where one has int keys and the other bigint.
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
     sample = facts.select(*on).sample(SAMPLE_FRACTION, seed=0)
     hot_keys = [row["value"] for row in frequent_values(sample, key, HOT_SHARE).collect()]
     if not hot_keys:

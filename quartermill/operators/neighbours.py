@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.operators.matrices import lowest_hashes, to_matrix
 from quartermill.operators.relational import top_per_group
 from quartermill.session import task_count
@@ -82,7 +83,7 @@ def _search(vectors: DataFrame, k: int, cell_size: int, cells_visited: int) -> D
                 F.ceil(F.count("*") / VISITORS_PER_TASK).alias("parts"),
             )
         )
-        located = visits.join(vectors, "id").join(cells, "cell")
+        located = enrich_skewed(visits, cells, ["cell"], ["residents", "parts"]).join(vectors, "id")
         crowded = F.col("residents") > cell_size
         if cells.where(crowded).isEmpty():
             break

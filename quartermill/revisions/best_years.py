@@ -46,7 +46,7 @@ class BestYearReport:
         Returns `series_id, old_year, old_sum, new_year, new_sum, changed` for their series.
         """
         series = years.select("series_id").distinct()
-        old = self._table.read(lambda rows: rows.join(series, "series_id", "left_semi"))
+        old = self._table.read(matching=series)
         kept = old.select("series_id", F.inline("years")).join(years, SERIES_YEAR, "left_anti")
         restated = years.join(yearly_sums(cells), SERIES_YEAR, "left")
         new = self._table.merge(_report_rows(kept.unionByName(restated)))

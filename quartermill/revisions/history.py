@@ -27,8 +27,7 @@ class RevisionHistory:
 
     def add(self, notices: DataFrame) -> None:
         """Work notices in, and correct the spans of the cells that they touch."""
-        touched = notices.select(CELL).distinct()
-        earlier = self._table.read(lambda rows: rows.join(touched, CELL, "left_semi"))
+        earlier = self._table.read(matching=notices.select(CELL).distinct())
         arrived = notices.withColumnRenamed("released_at", "valid_from")
         known = earlier.select(_NOTICE).union(arrived.select(_NOTICE))
         self._table.merge(_with_spans(latest_per_key(known, _KEY, ["revision_id"])))

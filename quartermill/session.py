@@ -34,8 +34,11 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """A number of tasks that keeps the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    # Spark's default suits a cluster that may still grow, but would swamp a single machine.
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(setting)), context.defaultParallelism)
 
 
 @contextmanager

@@ -1,12 +1,13 @@
 """Upserts and deletes on plain Parquet, which has no MERGE."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartermill.operators.lookups import keep_matching
 from quartermill.operators.relational import latest_per_key
 from quartermill.sources.file_store import FileStore
 from quartermill.workspace import unique_name
@@ -81,15 +82,20 @@ class KeyedTable:
             self._write(self._newest(self._scan(recent)), "batch", recent[-1].first, commit.last)
         return self._scan([commit]).drop(_VERSION)
 
-    def read(self, scope: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows as of now.
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as of now, or only those that match a table of distinct values and a condition.
 
-        `scope` narrows the stored rows before their versions are compared, which makes a small
-        lookup cheap. It must keep or drop all versions of a key alike.
+        Both narrow the stored rows before their versions are compared, which makes a small
+        lookup cheap. They must therefore treat all versions of a key alike.
         """
         commits = self._commits()
-        base = scope(self._scan([commit for commit in commits if commit.is_base]))
-        batches = scope(self._scan([commit for commit in commits if not commit.is_base]))
+
+        def narrowed(is_base: bool) -> DataFrame:
+            chosen = [commit for commit in commits if commit.is_base == is_base]
+            rows = self._scan(chosen) if where is None else self._scan(chosen).where(where)
+            return keep_matching(rows, matching) if chosen and matching is not None else rows
+
+        base, batches = narrowed(is_base=True), narrowed(is_base=False)
         if all(commit.is_base for commit in commits):
             rows = base
         else:

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quartermill.session import default_settings
+from quartermill.session import default_settings, task_count
 from quartermill.sources.formats import listing_settings
 
 # Used unless the session has made its own choice.
@@ -52,7 +52,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so they can be taken back at once.
-        with default_settings(self.spark, STATE_SETTINGS):
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(self.spark)}
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

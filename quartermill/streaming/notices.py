@@ -47,8 +47,7 @@ class BestYears(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         revised = self._cells.merge(batch).select(SERIES_YEAR).distinct()
-        cells = self._cells.read(lambda rows: rows.join(revised, SERIES_YEAR, "left_semi"))
-        self._report.restate(revised, cells)
+        self._report.restate(revised, self._cells.read(matching=revised))
 
     def result(self) -> DataFrame:
         return self._report.read()

@@ -77,7 +77,7 @@ class FailureRecoveries(StreamJob):
         near = F.col("started_at").between(
             moment(first - RETRY_PATIENCE), moment(last + RETRY_PATIENCE)
         )
-        attempts = self._attempts.read(lambda rows: rows.where(near).join(files, FILE, "left_semi"))
+        attempts = self._attempts.read(matching=files, where=near)
         matches = match_retries(attempts, RETRY_PATIENCE)
         self._failures.merge(matches.where(F.col("failed_at") <= moment(last)))
 

@@ -60,7 +60,7 @@ def skewed(spark):
     """Facts in which one key, and the null key, each have a third of the rows."""
     third = F.col("id") % 3
     key = F.when(third == 0, 7).when(third == 1, F.col("id"))
-    facts = spark.range(30_000, numPartitions=8).select("id", key.alias("key"))
+    facts = spark.range(30_000, numPartitions=8).select("id", key.cast("int").alias("key"))
     dimension = spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
     return facts, dimension.union(frame(spark, "key bigint, label bigint", [(7, 1), (None, 2)]))
 

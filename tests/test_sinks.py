@@ -89,7 +89,8 @@ def test_a_keyed_table_keeps_the_newest_version_through_folding(spark, keyed):
     for batch in (changes, changes, late, late):
         keyed.merge(batch)
         assert_rows(keyed.read(), [(1, "new", 2), (3, "base", 1), (4, "add", 1)])
-    assert_rows(keyed.read(lambda rows: rows.where("key = 1")), [(1, "new", 2)])
+    assert_rows(keyed.read(where=F.col("key") == 1), [(1, "new", 2)])
+    assert_rows(keyed.read(matching=frame(spark, "key int", [(2,), (3,)])), [(3, "base", 1)])
     assert_rows(at_first, [(key, "base", 1) for key in (1, 2, 3)])
 
 

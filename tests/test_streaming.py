@@ -52,7 +52,7 @@ def deliver_with_a_crash(spark, source: str, table: str, scratch: Path, new_job)
         (transfers.HostFailureRates, "transfer_log", sql.STREAM_HOST_FAILURE_WINDOWS),
         (transfers.FailureRecoveries, "transfer_log", sql.STREAM_FAILURE_RECOVERY),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
+    ids=["values", "best_years", "sessions", "daily_counts", "failure_rates", "recoveries"],
 )
 def test_late_repeated_and_replayed_rows(spark, awkward_rows, tmp_path, new_job, table, expected):
     job = deliver_with_a_crash(spark, awkward_rows, table, tmp_path, new_job)
