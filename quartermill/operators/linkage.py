@@ -3,7 +3,11 @@
 Equal vectors are merged first. A large block is then laid on a grid so coarse that similar
 vectors always share a cell or lie in touching ones, and each cell is cut into tiles of bounded
 size. A task compares two tiles by one matrix product and emits only a spanning forest of what
-it finds, so a clump of near-copies gives about one edge per vector, not one per pair.
+it finds.
+
+Crowded cells take two passes. The first compares each tile with a fixed number of others, which
+is enough to connect the dense clumps. The second makes up for every comparison left out, but
+skips those within a clump, as they cannot connect anything new.
 """
 
 import itertools
@@ -22,6 +26,10 @@ from quartermill.operators.matrices import to_matrix
 from quartermill.session import task_count
 from quartermill.workspace import materialize
 
+# A cell is crowded if it fills more tiles than this.
+CROWDED_TILES = 8
+
+_NO_CLUMP = ""
 _EDGES = pa.schema([("id", pa.string()), ("other", pa.string())])
 
 
@@ -44,10 +52,23 @@ def link_groups(
     copies = enrich_skewed(vectors, first_ids, ["block", "vector"], ["other"]).dropna()
 
     reach = math.sqrt(2 - 2 * min_similarity) + 1e-6
-    tiles = materialize(_tiles(originals, _grid_cell(axes, reach), tile_size))
-    links = _link_tiles(_touching_tiles(tiles, len(axes)), min_similarity)
+    blocks = originals.groupBy("block").agg((F.count("*") > tile_size).alias("large"))
+    placed = enrich_skewed(originals, blocks, ["block"], ["large"]).withColumn(
+        "cell", F.when(F.col("large"), _grid_cell(axes, reach)).otherwise(F.array())
+    )
 
+    tiles = _tiles(placed.withColumn("clump", F.lit(_NO_CLUMP)), tile_size)
+    crowded = not tiles.where(F.col("part") >= CROWDED_TILES).isEmpty()
+    at_first = (F.abs(F.col("this.part") - F.col("that.part")) <= 1) | F.lit(not crowded)
+    links = _link_tiles(_touching_tiles(tiles, len(axes), at_first), min_similarity)
     components = connected_components(links.union(copies.select("id", "other")))
+
+    if crowded:
+        tiles = _tiles(_with_clumps(placed.where("large"), components, tile_size), tile_size)
+        apart = (F.col("this.clump") != F.col("that.clump")) | (F.col("this.clump") == _NO_CLUMP)
+        links = _link_tiles(_touching_tiles(tiles, len(axes), apart), min_similarity)
+        components = connected_components(links.union(components))
+
     return vectors.join(components.toDF("id", "component"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("group_id")
     )
@@ -61,28 +82,38 @@ def _grid_cell(axes: np.ndarray, width: float) -> Column:
     return F.array([coordinate(axis) for axis in axes])
 
 
-def _tiles(vectors: DataFrame, grid_cell: Column, tile_size: int) -> DataFrame:
-    """Pack the vectors into rows of about `tile_size` at most. A small block is a single tile."""
-    blocks = vectors.groupBy("block").agg((F.count("*") > tile_size).alias("large"))
-    placed = enrich_skewed(vectors, blocks, ["block"], ["large"]).withColumn(
-        "cell", F.when(F.col("large"), grid_cell).otherwise(F.array())
-    )
-    cells = placed.groupBy("block", "cell").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
-    return (
-        enrich_skewed(placed, cells, ["block", "cell"], ["parts"])
-        .groupBy("block", "cell", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
+def _with_clumps(vectors: DataFrame, components: DataFrame, tile_size: int) -> DataFrame:
+    """Append a vector's component as its `clump` if that would fill half a tile in its cell."""
+    key = ["block", "cell", "component"]
+    vectors = materialize(vectors.join(components.toDF("id", "component"), "id", "left"))
+    clumps = vectors.groupBy(key).count().where(F.col("count") > tile_size / 2)
+    clumps = clumps.withColumn("clump", F.col("component"))
+    return enrich_skewed(vectors, clumps, key, ["clump"]).fillna({"clump": _NO_CLUMP})
+
+
+def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """Pack the vectors of each cell and clump into numbered parts of about `tile_size` at most."""
+    key = ["block", "cell", "clump"]
+    sizes = vectors.groupBy(key).agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+    return materialize(
+        enrich_skewed(vectors, materialize(sizes), key, ["parts"])
+        .groupBy(*key, F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
         .agg(F.min("id").alias("tile"), F.collect_list(F.struct("id", "vector")).alias("members"))
     )
 
 
-def _touching_tiles(tiles: DataFrame, dimensions: int) -> DataFrame:
-    """The members, `these` and `those`, of every two tiles in equal or touching cells."""
+def _touching_tiles(tiles: DataFrame, dimensions: int, wanted: Column) -> DataFrame:
+    """The members, `these` and `those`, of the wanted tiles `this` and `that` in touching cells."""
     steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=dimensions)])
     around = F.transform(steps, lambda step: F.transform("cell", lambda at, i: at + step[i]))
-    reaching = tiles.select("block", F.explode(F.array_distinct(around)).alias("cell"), "tile")
-    pairs = reaching.join(
-        tiles.select("block", "cell", F.col("tile").alias("other")), ["block", "cell"]
-    ).where(F.col("tile") <= F.col("other"))
+    labels = tiles.select("block", "cell", F.struct("tile", "clump", "part").alias("that"))
+    reaching = labels.withColumn("cell", F.explode(F.array_distinct(around)))
+    pairs = (
+        reaching.withColumnRenamed("that", "this")
+        .join(labels, ["block", "cell"])
+        .where((F.col("this.tile") <= F.col("that.tile")) & wanted)
+        .select("this.tile", F.col("that.tile").alias("other"))
+    )
     members = tiles.select("tile", "members")
     halves = pairs.join(members.toDF("tile", "these"), "tile")
     halves = halves.repartition(task_count(tiles.sparkSession), "other")

@@ -38,8 +38,8 @@ def nearest_neighbours(
     checked against an exhaustive search, and the search is widened until at least `min_recall`
     of the sample's matches are truly among the nearest. In the limit it visits every cell.
     """
-    if cell_size <= k:
-        raise ValueError("cell_size must be greater than k")
+    if cell_size <= k or min_recall > 1:
+        raise ValueError("cell_size must be greater than k, and min_recall at most 1")
     vectors, cells_visited = materialize(vectors.select("id", "vector")), 2 * (k + 1)
     while True:
         matches = materialize(_search(vectors, k, cell_size, cells_visited))
@@ -57,8 +57,8 @@ def _recall(matches: DataFrame, vectors: DataFrame, k: int) -> float:
             nearest = np.sort(_squared_distances(sample, to_matrix(batch["vector"])))[:, : k + 1]
             yield pa.record_batch({"id": np.repeat(ids, nearest.shape[1]), "gap": nearest.ravel()})
 
-    # One row per audited vector, which is itself among its k + 1 nearest.
     exact = vectors.mapInArrow(nearest_in_batch, "id string, gap double")
+    # At most AUDITED_VECTORS rows. Each vector is itself among its k + 1 nearest.
     limits = top_per_group(exact, ["id"], ["gap"], k + 1).groupBy("id").max("gap")
     hit = F.col("distance") <= F.col("limit") + TIE_DISTANCE
     audited = matches.join(F.broadcast(limits.toDF("id", "limit")), "id")

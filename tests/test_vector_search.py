@@ -43,7 +43,8 @@ def test_too_few_vectors_give_all_others(spark, count):
     assert found.count() == count * (count - 1)
 
 
-def test_linkage_is_exact_across_cells_and_tiles(spark):
+@pytest.mark.parametrize("tile_size", [16, 4], ids=["one_pass", "crowded"])
+def test_linkage_is_exact_across_cells_and_tiles(spark, tile_size):
     vectors = random_walks(600)
     blocks = [[1, 1, 1, 1, 2, None, 100 + i][i % 7] for i in range(len(vectors))]
     edges = [
@@ -52,5 +53,5 @@ def test_linkage_is_exact_across_cells_and_tiles(spark):
         if i == j or blocks[i] == blocks[j] is not None
     ]
     axes = np.eye(12)[[3, 11]]
-    groups = link_groups(vector_frame(spark, vectors, blocks), 0.96, axes, tile_size=16)
+    groups = link_groups(vector_frame(spark, vectors, blocks), 0.96, axes, tile_size)
     assert_rows(groups, groups_by_search(edges).items())
