@@ -36,12 +36,12 @@ class Timeline:
         return self._adjacent(events, value, alias, F.desc)
 
     def next_known(self, events: DataFrame, value: ColumnLike, alias: str) -> DataFrame:
-        """Append the first non-null value among this event and the later ones."""
+        """Append the first non-null value among the later events."""
 
         def last_known(column: str) -> Column:
             return F.last(column, ignorenulls=True)
 
-        return self._running(events, {alias: value}, last_known, F.coalesce, F.desc)
+        return self._running(events, {alias: value}, last_known, F.coalesce, F.desc, up_to=-1)
 
     def running_max(self, events: DataFrame, value: ColumnLike, alias: str) -> DataFrame:
         """Append the greatest value among this event and the earlier ones."""
@@ -74,18 +74,20 @@ class Timeline:
         aggregate: Callable[[str], Column],
         combine: Callable[[str, Column], Column],
         direction: Callable,
+        up_to: int = Window.currentRow,
     ) -> DataFrame:
         """Aggregate within each slot, then across the slots' results, and combine the two."""
         in_slot, at_edges = self._windows(direction)
         so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own_frame = in_slot.rowsBetween(Window.unboundedPreceding, up_to)
         earlier_slots = at_edges.rowsBetween(Window.unboundedPreceding, -1)
         is_last = F.lead(F.lit(True)).over(in_slot).isNull()
         carry = {name: f"_carried_{name}" for name in values}
+        whole_slot = {carry[name]: F.when(is_last, aggregate(name).over(so_far)) for name in values}
         events = events.withColumns({name: as_column(value) for name, value in values.items()})
         return (
             self._mark_edges(events, in_slot)
-            .withColumns({name: aggregate(name).over(so_far) for name in values})
-            .withColumns({carry[name]: F.when(is_last, F.col(name)) for name in values})
+            .withColumns(whole_slot | {name: aggregate(name).over(own_frame) for name in values})
             .withColumns({name: aggregate(name).over(earlier_slots) for name in carry.values()})
             .withColumns({name: combine(name, F.first(carry[name]).over(so_far)) for name in carry})
             .drop(*carry.values(), *_MARKS)

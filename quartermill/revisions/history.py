@@ -45,5 +45,4 @@ def _with_spans(notices: DataFrame) -> DataFrame:
         "is_change", ~state.eqNullSafe(F.col("before"))
     )
     change_time = F.when(F.col("is_change"), F.col("valid_from"))
-    notices = timeline.following(notices, change_time, "next_change")
-    return timeline.next_known(notices, "next_change", "valid_to")
+    return timeline.next_known(notices, change_time, "valid_to")

@@ -4,11 +4,13 @@ import functools
 import io
 import urllib.error
 import urllib.response
+from pathlib import Path
 
 import pytest
 
 from quartermill import cli
 from quartermill.mirror.queries import fetch_listed_files
+from quartermill.registry import all_queries
 from quartermill.sources.web import WebClient
 from tests.support import assert_rows, listing_html, sample_dataset
 
@@ -85,3 +87,9 @@ def test_queries_can_be_listed_and_run(spark, tmp_path, monkeypatch, capsys):
     output = f"{tmp_path}/best"
     assert cli.main(["run", "best_year", sample_dataset("sf0.001"), "--output", output]) == 0
     assert spark.read.parquet(output).columns == ["series_id", "year", "yearly_sum"]
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in documented

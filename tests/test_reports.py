@@ -3,6 +3,7 @@ import pytest
 from quartermill.reports import standard
 from tests.support import assert_rows, frame
 
+# Published national figures; the first and last are made up, to test the ends of the range.
 POPULATION = {
     2012: 1.0,
     2013: 316128839.0,

@@ -1,5 +1,6 @@
 """Streams must end as their SQL does, in any order of arrival and despite crashes and restarts."""
 
+import io
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from quartermill.models.nowcast import fit_nowcast
 from quartermill.reports.standard import trimmed_fields
 from quartermill.sources.datasets import SERIES_TABLES, read_table, read_tables, stream_table
+from quartermill.sources.file_store import FileStore
 from quartermill.streaming import arrivals, notices, sql, transfers
 from quartermill.streaming.data_files import DataFileLoader
 from tests.support import assert_rows, assert_same_table, at, frame, run_sql
@@ -59,6 +61,22 @@ def test_late_repeated_and_replayed_rows(spark, awkward_rows, tmp_path, new_job,
     assert_same_table(job.result(), run_sql(awkward_rows, expected))
 
 
+def test_a_running_job_takes_files_as_they_land(spark, awkward_rows, tmp_path):
+    rows, inbox = pq.read_table(f"{awkward_rows}/revisions.parquet"), FileStore(str(tmp_path))
+    inbox.create("revisions.parquet/")
+    job = notices.CurrentValues(spark, f"{tmp_path}/job")
+    query = job.start(stream_table(spark, str(tmp_path), "revisions"), every="100 milliseconds")
+    try:
+        for number in range(18):
+            file = io.BytesIO()
+            pq.write_table(rows[number::18], file)
+            inbox.write("revisions.parquet/", f"{number}.parquet", file.getvalue())
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_table(job.result(), run_sql(awkward_rows, sql.STREAM_CURRENT_VALUES))
+
+
 def test_alerts_keep_judging_by_the_first_loaded_figures(spark, awkward_rows, tmp_path):
     loaded = read_table(spark, awkward_rows, "observations")
     versions = iter([loaded, loaded.limit(0), loaded.limit(0)])

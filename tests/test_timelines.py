@@ -28,11 +28,11 @@ def events(spark):
 @pytest.mark.parametrize("method", ["previous", "following", "next_known", "running_max"])
 def test_values_cross_slots(events, method):
     whole_key = Window.partitionBy("key").orderBy("time", "id")
-    from_here = whole_key.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    later = whole_key.rowsBetween(1, Window.unboundedFollowing)
     plain = {
         "previous": F.lag("value").over(whole_key),
         "following": F.lead("value").over(whole_key),
-        "next_known": F.first("value", ignorenulls=True).over(from_here),
+        "next_known": F.first("value", ignorenulls=True).over(later),
         "running_max": F.max("value").over(whole_key),
     }
     found = getattr(Timeline(["key"], "time", ["id"]), method)(events, "value", "found")
