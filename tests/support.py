@@ -23,7 +23,10 @@ START = datetime(2025, 9, 1)
 
 
 def start_session(warehouse: Path) -> SparkSession:
-    """A small local session. Its zone is not UTC, so that any dependence on the zone shows."""
+    """A small local session that, like a cluster, tries a failed task again.
+
+    Its zone is not UTC, so that any dependence on the zone shows.
+    """
     settings = {
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
@@ -34,7 +37,7 @@ def start_session(warehouse: Path) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,14 +1,18 @@
+import os
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from quartermill.mirror import listings, planning
+from quartermill.mirror.queries import sync_mirror
 from quartermill.mirror.servers import LiveServer, RecordedServer
+from quartermill.mirror.sql import SYNC_MIRROR
 from quartermill.mirror.sync import synchronise
 from quartermill.sources.file_store import PARTIAL_FILES, FileStore
 from quartermill.sources.web import WebClient
-from tests.support import assert_rows, at, frame, listing_html
+from tests.support import assert_rows, assert_same_table, at, frame, listing_html, run_sql
 
 CONTACT = "tests (nobody@example.org)"
 FIRST_SECOND = "Thu, 01 Jan 1970 00:00:01 GMT"
@@ -142,3 +146,20 @@ def test_a_sync_that_crashed_between_copies_fetches_only_the_rest(spark, tmp_pat
     assert contents(mirror, "a/").keys() - offered.keys() == {"index.html"}
     assert contents(mirror, "a/").items() >= offered.items()
     assert mirror.files(PARTIAL_FILES) == []
+
+
+def test_a_sync_survives_the_death_of_its_workers(spark, sample, tmp_path, monkeypatch):
+    deaths = tmp_path / "deaths"
+
+    class DyingStore(FileStore):
+        """Kills the process on a task's first attempt, right after it has stored a file."""
+
+        def write(self, *file):
+            super().write(*file)
+            if TaskContext.get().attemptNumber() == 0:
+                deaths.touch()
+                os._exit(1)
+
+    monkeypatch.setattr("quartermill.mirror.sync.FileStore", DyingStore)
+    assert_same_table(sync_mirror(spark, sample), run_sql(sample, SYNC_MIRROR))
+    assert deaths.exists()
