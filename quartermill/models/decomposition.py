@@ -1,6 +1,6 @@
 """Split series into trend, season and the rest.
 
-Spark gathers each series into one row of fixed length, and tasks fit thousands of rows at once.
+Spark gathers each series into one row of fixed length, and tasks fit many rows at once.
 """
 
 import itertools
@@ -19,6 +19,7 @@ from quartermill.series.patterns import MODEL_YEARS
 from quartermill.series.smoothing import unadjusted_amounts
 
 MIN_POINTS = 12
+SERIES_PER_FIT = 1000
 
 # A trend should bend slowly, and any four consecutive seasonal effects should cancel out.
 CURVATURE = (1, -2, 1)
@@ -116,8 +117,10 @@ def _fit_by_quarter(
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fitted = map(to_lists, fit(to_matrix(batch["values"])))
-            yield pa.record_batch([*batch.columns, *fitted], ["series_id", "value", *columns])
+            for start in range(0, len(batch), SERIES_PER_FIT):
+                chunk = batch.slice(start, SERIES_PER_FIT)
+                fitted = map(to_lists, fit(to_matrix(chunk["values"])))
+                yield pa.record_batch([*chunk.columns, *fitted], ["series_id", "value", *columns])
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     quarter = F.col("position") + 4 * MODEL_YEARS[0]

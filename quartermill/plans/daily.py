@@ -70,7 +70,10 @@ def run_daily(
 
     synced = folders.where(F.col("status") == "synced")
     current = manifest.where(F.col("name") == CURRENT_DATA_FILE).join(synced, "folder", "left_semi")
-    observations = read_observations(current, mirror)
     population = scan_snapshot(spark, to.snapshot_folder, settings.area)
-    reports = standard_reports(observations, population, settings)
-    return DailyRun(folders, snapshots, write_tables(reports, to.report_database))
+    observations = read_observations(current, mirror).persist()
+    try:
+        reports = standard_reports(observations, population, settings)
+        return DailyRun(folders, snapshots, write_tables(reports, to.report_database))
+    finally:
+        observations.unpersist()

@@ -16,8 +16,8 @@ from pyarrow import fs
 PARTIAL_FILES = "_state/partial/"
 DELETE_MARKERS = "_state/deleted/"
 
-# How the names of the files and folders in this library's Spark output begin.
-SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_rejected=")
+# How the names in a Spark writer's output begin: data, bookkeeping, and the checksums of both.
+SPARK_OUTPUT = ("part-", "_", ".part-", "._")
 
 
 class StoredFile(NamedTuple):
