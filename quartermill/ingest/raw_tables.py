@@ -38,7 +38,8 @@ def publish_raw_tables(
     A file may come in several rows that each start with its header. In the ledger, a file is
     `skipped` if its name marks it as no table, `rejected` if its table name or header is
     unusable, and `loaded` otherwise. A table has the columns of all its files, typed from all
-    their cells, with text left padded; the column `_folder` says where each row came from.
+    their cells, with text left padded; the column `_folder` says where each row came from. A
+    table for which no file is loaded any more stays as it was.
     """
     ensure_database(files.sparkSession, database)
     staged = _stage_by_table(files, profiling.is_published_table(prefix, skip))

@@ -83,12 +83,9 @@ class ReportRefresh(StreamJob):
         if arrived.isEmpty():
             return
         observations = self._observations()
-        latest = self._arrivals.read().agg(
-            F.max_by("data", F.struct("fetched_us", "reply_id")).alias("data")
-        )
-        reports = standard.standard_reports(
-            observations, latest.select(F.inline("data")), self._settings
-        )
+        latest = F.max_by("data", F.struct("fetched_us", "reply_id")).alias("data")
+        population = materialize(self._arrivals.read().agg(latest).select(F.inline("data")))
+        reports = standard.standard_reports(observations, population, self._settings)
         tables = write_tables(reports, self._database)
         entries = self._summarise(arrived, observations)
         self._log.merge(entries.withColumn("best_year_rows", F.lit(tables["best_year"].count())))

@@ -21,7 +21,7 @@ def test_column_names_are_cleaned(spark):
         cleaning.normalize_columns(df.toDF("unit-code", "Unit code"))
 
 
-def test_trimming_touches_only_spaces_round_text(spark):
+def test_trimming_touches_only_spaces_around_text(spark):
     df = frame(spark, "`a.b` string, n int", [(" x y ", 1), ("\tx", 2), (" ", 3), (None, None)])
     assert_rows(cleaning.trim_strings(df), [("x y", 1), ("\tx", 2), ("", 3), (None, None)])
     assert (None, 3) in rows(cleaning.trim_strings(df, blank_as_null=True))
