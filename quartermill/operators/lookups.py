@@ -62,16 +62,20 @@ def frequent_values(df: DataFrame, value: Column, share: float) -> DataFrame:
 
 
 def enrich_skewed(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], columns: Sequence[str]
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    columns: Sequence[str],
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Give the rows of `left_enrich`, without ever sending a hot key's facts to one task.
 
-    A dimension within the session's broadcast limit is broadcast. Otherwise the hot keys are
-    found from a sample; their facts stay where they are and receive their few dimension rows by
-    broadcast, and only the other facts are shuffled. The sample affects the speed alone.
+    A dimension within `max_bytes`, by default the session's limit, is broadcast. Otherwise the hot
+    keys are found from a sample; their facts stay where they are and receive their few dimension
+    rows by broadcast, and only the other facts are shuffled. The sample affects the speed alone.
     """
     dimension = dimension.select(*on, *columns)
-    if measured_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+    if measured_bytes(dimension) <= (max_bytes or broadcast_limit(facts.sparkSession)):
         return left_enrich(facts, F.broadcast(dimension), on, columns)
 
     # Both sides must hash alike, even where one has int keys and the other bigint.
