@@ -40,7 +40,7 @@ def send(block: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray)
     firsts = np.flatnonzero(run_starts(shards[order]))
     groups = (order[start:end] for start, end in pairwise([*firsts, len(order)]))
     data = [pack_keyed(keys[group], *(value[group] for value in values)) for group in groups]
-    return pa.table([[block] * len(data), shards[order[firsts]].tolist(), data], _SCHEMA)
+    return pa.table([[block] * len(data), shards[order[firsts]].tolist(), data], schema=_SCHEMA)
 
 
 def open_each(parcels: pa.Table, n_values: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,7 +56,7 @@ def open_all(parcels: pa.Table, n_values: int = 0) -> tuple[np.ndarray, np.ndarr
 
 def reply(parcels: pa.Table, answers: Iterable[np.ndarray]) -> pa.Table:
     """Return to the sender of each parcel an array with an entry or a column per key."""
-    return pa.table([parcels["block"], parcels["shard"], list(map(pack, answers))], _SCHEMA)
+    return pa.table([parcels["block"], parcels["shard"], list(map(pack, answers))], schema=_SCHEMA)
 
 
 def receive(replies: pa.Table, shards: np.ndarray, dtype: type, rows: int = 1) -> np.ndarray:
