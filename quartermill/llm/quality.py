@@ -1,8 +1,8 @@
 """Tell prose from junk by its perplexity under a Kneser-Ney model of trusted text.
 
 The model's tokens are the most frequent words of the trusted text. Any other word stands for its
-shape: how it begins and ends. A word that repeats the one before it is a token of its own, or else
-stuttering text, made of likely words, would look like excellent prose.
+shape: how it begins and ends. Stuttering text is made of likely words and would look like good
+prose, so a word said twice is a token of its own, and further repeats are one that is never learned.
 """
 
 import math
@@ -34,9 +34,11 @@ BYTE_CLASSES = (
     b"\"'()[]-",
     b"#$%&*+/<=>@\\^_`{|}~",
 )
-# Later repeats of a word are not told apart from this one.
-MAX_REPEAT = 3
-N_SHAPES = (MAX_REPEAT + 1) * (len(BYTE_CLASSES) + 1) ** 2
+N_SHAPES = 2 * (len(BYTE_CLASSES) + 1) ** 2
+STUTTER, FIRST_SHAPE, FIRST_WORD = FIRST_FREE_ID, FIRST_FREE_ID + 1, FIRST_FREE_ID + 1 + N_SHAPES
+
+# In a text with this many tokens, chance doubles the variance of the log-perplexity.
+SHORT_TOKENS = 32
 
 UNLABELLED, TRAINING, HELD_OUT = range(3)
 
@@ -52,7 +54,8 @@ def classify_quality(
     """Return per row `doc_id, lang, n_tokens, perplexity, max_perplexity, kept`.
 
     A language's limit follows from two quantiles of the log-perplexity of its held-out trusted
-    documents: it lies `tolerance` times as far above the median as the `quantile` does.
+    documents: it lies `tolerance` times as far above the median as the `quantile` does. Chance
+    moves the perplexity of a short text further, so a short text gets a wider limit.
 
     A null language, or one with fewer than `min_documents` held-out documents, takes the quantiles
     of all languages together. If there are too few of those too, nothing is rejected. A null or
@@ -67,7 +70,8 @@ def classify_quality(
     scored = enrich_skewed(scored, by_language, ["lang"], ["quantiles"])
 
     median, upper = (F.coalesce("quantiles", pooled)[place] for place in (0, 1))
-    limit = F.exp(median + tolerance * (upper - median))
+    widening = F.sqrt(1 + SHORT_TOKENS / F.col("n_tokens"))
+    limit = F.exp(median + tolerance * (upper - median) * widening)
     fits = F.coalesce(F.col("perplexity") <= limit, F.lit(True))
     return scored.select(
         "doc_id",
@@ -103,7 +107,7 @@ def perplexities(
     vocabulary = _frequent_tokens(texts.where(F.col("role") == TRAINING), vocabulary_size)
     blocks = materialize(_encode(texts, vocabulary, block_bytes))
     shards = max(1, math.ceil(blocks.count() / BLOCKS_PER_SHARD))
-    n_ids = FIRST_FREE_ID + N_SHAPES + len(vocabulary)
+    n_ids = FIRST_WORD + len(vocabulary)
     training = blocks.mapInArrow(_training_streams, "block bigint, stream binary")
     scored = kneser_ney.score(kneser_ney.train(training, n_ids, order, shards), blocks)
     return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
@@ -120,7 +124,7 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     is_new = run_starts(hashes)
     is_new[words.offsets[:-1][words.counts > 0]] = True
-    repeats = np.minimum(run_positions(is_new), MAX_REPEAT)
+    repeats = run_positions(is_new)
     return hashes.view(np.int64) + repeats, repeats
 
 
@@ -149,7 +153,8 @@ def _encode(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataF
         tokens, repeats = _tokens(words)
         first, last = classes[words.data[words.starts]], classes[words.data[words.ends - 1]]
         places, shapes = known.get_indexer(tokens), (repeats * n_classes + first) * n_classes + last
-        ids = FIRST_FREE_ID + np.where(places < 0, shapes, N_SHAPES + places)
+        ids = np.where(places < 0, FIRST_SHAPE + shapes, FIRST_WORD + places)
+        ids[repeats > 1] = STUTTER
         return np.insert(ids.astype(np.uint16), words.offsets[1:], END)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,5 +174,6 @@ def _training_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for number, documents, packed in zip(batch["block"], batch["documents"], batch["stream"]):
             stream = unpack(packed.as_py(), np.uint16)[0]
             lengths = np.diff(np.flatnonzero(stream == END), prepend=-1)
-            stream = stream[np.repeat(documents.values.field("role").to_numpy() == TRAINING, lengths)]
+            is_training = documents.values.field("role").to_numpy() == TRAINING
+            stream = stream[np.repeat(is_training, lengths) & (stream != STUTTER)]
             yield pa.record_batch({"block": [number.as_py()], "stream": [pack(stream)]})
