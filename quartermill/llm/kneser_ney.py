@@ -163,6 +163,8 @@ def _add_up(received: pa.Table) -> pa.Table:
 
 def _shorten(keys: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """What n-grams add to the statistics of their endings and of their contexts."""
+    # The run of BEGIN tokens is a context, but was never counted as an n-gram.
+    keys, counts = keys[counts > 0], counts[counts > 0]
     both = np.concatenate([_last(keys, length - 1), keys >> ID_BITS])
     shorter, which = np.unique(both, return_inverse=True)
     ending, context = np.split(which, 2)
