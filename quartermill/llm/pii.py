@@ -22,7 +22,7 @@ from quartermill.operators.lookups import (
     enrich_skewed,
     keep_matching,
 )
-from quartermill.workspace import materialize
+from quartermill.workspace import materialize, unique_name
 
 # Groups of digits, or one token with a digit or an at sign in it; six characters at least.
 MENTION = (
@@ -65,16 +65,16 @@ def find_personal_data(
     identifiers = _learn_identifiers(docs, mentions, seeds, settings)
     others = mentions.where(~F.col("is_covered"))
     learned = enrich_skewed(others, identifiers, ["value"], ["kind"]).dropna(subset="kind")
-    places = F.array_sort(F.collect_set(F.struct("start", "end", "kind")))
-    learned = materialize(learned.groupBy("row").agg(places.alias("places")))
-
-    docs = docs.drop("rule_spans", "learned_spans")
-    rows = docs.select(F.struct("*").alias("document"), _row_key().alias("row"))
-    spans = F.transform("places", lambda place: span(place["kind"], place))
-    return rows.join(broadcast_if_small(learned), "row", "left").select(
-        "document.*",
-        rule_spans(F.col("document.text")).alias("rule_spans"),
-        F.coalesce(spans, F.array()).alias("learned_spans"),
+    in_order = F.array_sort(F.collect_set(F.struct("start", "end", "kind")))
+    learned = materialize(learned.groupBy("row").agg(in_order))
+
+    row, places = unique_name("row"), unique_name("places")
+    learned = broadcast_if_small(learned.toDF(row, places))
+    spans = F.coalesce(F.transform(places, lambda place: span(place["kind"], place)), F.array())
+    return (
+        docs.join(learned, _row_key() == F.col(row), "left")
+        .withColumns({"rule_spans": rule_spans(F.col("text")), "learned_spans": spans})
+        .drop(row, places)
     )
 
 
