@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 20_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +36,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` now, exactly once, and keep its rows on shared storage."""
+def materialize(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Compute `df` now, exactly once, and keep its rows on shared storage.
+
+    A stored result has a partition per task that made it. Given about how many `rows` it can have,
+    it is read back in fewer tasks where they would be tiny.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if rows is None:
+        return df.checkpoint()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.checkpoint().coalesce(max(cores, rows // ROWS_PER_TASK + 1))
