@@ -59,9 +59,8 @@ def host_of(source: Column) -> Column:
 def host_failure_rates(judged: DataFrame) -> DataFrame:
     """From `host, base_failed` rows, give `host, documents, failures, host_failure_rate`."""
     hosts = judged.where(F.col("host").isNotNull()).groupBy("host")
-    hosts = materialize(
-        hosts.agg(F.count("*").alias("documents"), F.count_if("base_failed").alias("failures"))
-    )
+    hosts = hosts.agg(F.count("*").alias("documents"), F.count_if("base_failed").alias("failures"))
+    hosts = materialize(hosts, judged.count())
     alpha, beta = beta_prior(hosts)
     rate = (F.col("failures") + alpha) / (F.col("documents") + alpha + beta)
     return hosts.withColumn("host_failure_rate", rate)

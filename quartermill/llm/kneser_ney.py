@@ -74,7 +74,7 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, shards: int) -> L
         summed = sent.groupBy("shard").applyInArrow(
             _add_up, "shard bigint, data binary, tally array<bigint>"
         )
-        levels.append(materialize(summed.withColumn("order", F.lit(length))))
+        levels.append(materialize(summed.withColumn("order", F.lit(length))).coalesce(shards + 1))
         sent = levels[-1].mapInArrow(send_shorter, PARCELS)
     counts = reduce(DataFrame.unionByName, levels)
 

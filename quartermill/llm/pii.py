@@ -62,11 +62,13 @@ def find_personal_data(
     any with the names of the two new ones are replaced.
     """
     mentions = materialize(_mentions(docs))
-    identifiers = _learn_identifiers(docs, mentions, seeds, settings)
+    rows = mentions.count()
+    edges = _specific_edges(docs, mentions, settings, rows)
+    identifiers = _learn_identifiers(_seeds(mentions, seeds), edges, settings, rows)
     others = mentions.where(~F.col("is_covered"))
-    learned = enrich_skewed(others, identifiers, ["value"], ["kind"]).dropna(subset="kind")
+    learned = _look_up(others, identifiers.drop("confidence"), "value").dropna(subset="kind")
     in_order = F.array_sort(F.collect_set(F.struct("start", "end", "kind")))
-    learned = materialize(learned.groupBy("row").agg(in_order))
+    learned = materialize(learned.groupBy("row").agg(in_order), rows)
 
     row, places = unique_name("row"), unique_name("places")
     learned = broadcast_if_small(learned.toDF(row, places))
@@ -122,46 +124,54 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
 
 
-def _learn_identifiers(
-    docs: DataFrame, mentions: DataFrame, seeds: DataFrame | None, settings: Bootstrap
-) -> DataFrame:
-    """Grow the seeds into all believed identifiers, as `value, kind, confidence`."""
+def _look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A left join that is safe even if one identifier or pattern makes up much of the corpus."""
+    return enrich_skewed(facts, dimension, [key], dimension.drop(key).columns, SMALL_TABLE_BYTES)
+
+
+def _seeds(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
     known = mentions.select("value", F.col("seed").alias("kind"))
     known = known if seeds is None else known.unionByName(seeds.select("value", "kind"))
     known = known.dropna().groupBy("value").agg(F.min("kind").alias("kind"))
-    known = materialize(known.withColumn("confidence", F.lit(1.0)))
+    return known.withColumn("confidence", F.lit(1.0))
 
-    edges = _specific_edges(docs, mentions, settings)
+
+def _learn_identifiers(seeds: DataFrame, edges: DataFrame, settings: Bootstrap, rows: int) -> DataFrame:
+    """Grow the seeds into all believed identifiers, as `value, kind, confidence`."""
+    known = materialize(seeds, rows)
     for _ in range(settings.turns):
-        scored = materialize(enrich_skewed(edges, known, ["value"], ["kind", "confidence"]))
-        patterns = materialize(_reliable_patterns(scored, settings))
+        scored = materialize(_look_up(edges, known, "value"), rows)
+        patterns = materialize(_reliable_patterns(scored, settings), rows)
         unknown = scored.where(F.col("kind").isNull()).select("pattern", "value")
-        votes = enrich_skewed(unknown, patterns, ["pattern"], ["kind", "confidence"]).dropna()
+        votes = _look_up(unknown, patterns, "pattern").dropna()
         doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
         found = votes.groupBy("value").agg(
             F.max_by("kind", F.struct("confidence", "kind")).alias("kind"),
             F.round(settings.decay * (1 - doubt), 6).alias("confidence"),
         )
-        found = materialize(found.where(F.col("confidence") >= settings.min_confidence))
+        found = materialize(found.where(F.col("confidence") >= settings.min_confidence), rows)
         if found.isEmpty():
             break
-        known = materialize(known.unionByName(found))
+        known = materialize(known.unionByName(found), rows)
     return known
 
 
-def _specific_edges(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+def _specific_edges(
+    docs: DataFrame, mentions: DataFrame, settings: Bootstrap, rows: int
+) -> DataFrame:
     """The distinct `pattern, value` pairs of those patterns that truly announce a mention.
 
     Many identifiers follow "the", but only because so much does. To see that, this counts how often
     each pattern occurs anywhere in the corpus.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value")
-    edges = materialize(edges.groupBy("pattern", "value").count())
+    edges = materialize(edges.groupBy("pattern", "value").count(), rows)
     patterns = materialize(
         edges.groupBy("pattern")
         .agg(F.sum("count").alias("hits"), F.count("*").alias("identifiers"))
         .where(F.col("identifiers") >= settings.min_support)
-        .select("pattern", "hits")
+        .select("pattern", "hits"),
+        rows,
     )
     if patterns.isEmpty():
         return edges.select("pattern", "value").where(F.lit(False))
@@ -170,13 +180,13 @@ def _specific_edges(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -
     places = docs.select(words.alias("words")).select("words", F.posexplode_outer("words"))
     pair = F.concat(F.get("words", F.col("pos") - 1), F.lit(" "), "col")
     uses = places.select(F.explode(F.array("col", pair)).alias("pattern"))
-    uses = enrich_skewed(uses, patterns, ["pattern"], ["hits"], max_bytes=SMALL_TABLE_BYTES)
+    uses = _look_up(uses, patterns, "pattern")
     # Other words and pairs fall into one group, which only serves for the total.
     counted = F.when(F.col("hits").isNotNull(), F.col("pattern")).alias("pattern")
-    uses = materialize(uses.groupBy(counted, "hits").count())
-    rate = mentions.count() / (uses.agg(F.sum("count")).first()[0] / 2)
+    uses = materialize(uses.groupBy(counted, "hits").count(), rows)
+    rate = rows / (uses.agg(F.sum("count")).first()[0] / 2)
     specific = uses.where(F.col("hits") / F.col("count") >= min(settings.min_lift * rate, 0.5))
-    return materialize(keep_matching(edges.drop("count"), specific.select("pattern")))
+    return materialize(keep_matching(edges.drop("count"), specific.select("pattern")), rows)
 
 
 def _reliable_patterns(scored: DataFrame, settings: Bootstrap) -> DataFrame:

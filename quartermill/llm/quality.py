@@ -61,12 +61,13 @@ def classify_quality(
     of all languages together. If there are too few of those too, nothing is rejected. A null or
     empty text is always rejected. `model_options` go to `perplexities`.
     """
-    scored = materialize(perplexities(docs, trusted_ids, **model_options))
+    rows = docs.count()
+    scored = materialize(perplexities(docs, trusted_ids, **model_options), rows)
     held_out = scored.where(F.col("held_out") & (F.col("n_tokens") > 1))
     quantiles = F.percentile(F.round(F.log("perplexity"), 3), F.array(F.lit(0.5), F.lit(quantile)))
     enough = F.when(F.count("*") >= min_documents, quantiles).alias("quantiles")
     pooled = F.lit(held_out.agg(enough).first()[0]).cast("array<double>")
-    by_language = materialize(held_out.groupBy("lang").agg(enough))
+    by_language = materialize(held_out.groupBy("lang").agg(enough), rows)
     scored = enrich_skewed(scored, by_language, ["lang"], ["quantiles"])
 
     median, upper = (F.coalesce("quantiles", pooled)[place] for place in (0, 1))
@@ -101,13 +102,14 @@ def perplexities(
     role = F.when(F.col("trusted").isNull(), UNLABELLED).when(is_held_out, HELD_OUT)
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
-    texts = texts.join(broadcast_if_small(trusted), "doc_id", "left")
+    texts = texts.join(broadcast_if_small(materialize(trusted, trusted_ids.count())), "doc_id", "left")
     texts = texts.select("doc_id", "lang", role.otherwise(TRAINING).alias("role"), "text")
 
     vocabulary = _frequent_tokens(texts.where(F.col("role") == TRAINING), vocabulary_size)
     blocks = materialize(_encode(texts, vocabulary, block_bytes))
     shards = max(1, math.ceil(blocks.count() / BLOCKS_PER_SHARD))
-    n_ids = FIRST_WORD + len(vocabulary)
+    # The vocabulary is padded, so that an unseen token is a surprise even to a small model.
+    n_ids = max(FIRST_WORD + len(vocabulary), 1 << kneser_ney.ID_BITS)
     training = blocks.mapInArrow(_training_streams, "block bigint, stream binary")
     scored = kneser_ney.score(kneser_ney.train(training, n_ids, order, shards), blocks)
     return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
