@@ -1,6 +1,6 @@
 """Upserts and deletes on plain Parquet, which has no MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,8 @@ from quartermill.workspace import unique_name
 
 _COMMITS = "commits/"
 _VERSION = "_version"
+_BUCKET = "_bucket"
+BUCKETS = 16
 
 
 class _Commit(NamedTuple):
@@ -22,12 +24,13 @@ class _Commit(NamedTuple):
     first: int
     last: int
     is_base: bool
+    buckets: int
     folder: str
 
     @classmethod
     def named(cls, folder: str) -> "_Commit":
-        kind, first, last, _ = folder.split("_")
-        return cls(int(first), int(last), kind == "base", folder)
+        kind, first, last, *buckets, _ = folder.split("_")
+        return cls(int(first), int(last), kind == "base", int(buckets[0]) if buckets else 0, folder)
 
 
 class KeyedTable:
@@ -42,6 +45,9 @@ class KeyedTable:
     `fold` batches are folded into one, every `fold` of those again, and so on; the base is left
     alone. Nothing is overwritten, which keeps earlier reads valid. Keys must not be null, and a
     table has one writer at a time.
+
+    With `bucket_by`, one of the keys, rows are filed in `buckets` folders by its hash, and a lookup
+    opens only the folders that it needs. The number may be raised as the table grows.
     """
 
     def __init__(
@@ -53,6 +59,8 @@ class KeyedTable:
         precedence: Sequence[str] = (),
         deleted: str | None = None,
         fold: int = 16,
+        bucket_by: str | None = None,
+        buckets: int = BUCKETS,
     ):
         if fold < 2:
             raise ValueError("fold must be at least 2")
@@ -63,6 +71,8 @@ class KeyedTable:
         self._precedence = [*precedence, _VERSION]
         self._deleted = deleted
         self._fold = fold
+        self._bucket_by = bucket_by
+        self._buckets = buckets if bucket_by else 0
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -88,11 +98,15 @@ class KeyedTable:
         Both narrow the stored rows before their versions are compared, which makes a small
         lookup cheap. They must therefore treat all versions of a key alike.
         """
-        commits = self._commits()
+        commits, wanted = self._commits(), {}
+        if matching is not None and self._bucket_by in matching.columns:
+            for count in {commit.buckets for commit in commits} - {0}:
+                wanted[count] = matching.agg(F.collect_set(self._bucket(count))).first()[0]
 
         def narrowed(is_base: bool) -> DataFrame:
             chosen = [commit for commit in commits if commit.is_base == is_base]
-            rows = self._scan(chosen) if where is None else self._scan(chosen).where(where)
+            rows = self._scan(chosen, wanted)
+            rows = rows if where is None else rows.where(where)
             return keep_matching(rows, matching) if chosen and matching is not None else rows
 
         base, batches = narrowed(is_base=True), narrowed(is_base=False)
@@ -109,20 +123,38 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self._keys, self._precedence)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+    def _bucket(self, count: int) -> Column:
+        key = F.col(self._bucket_by).cast(self._schema[self._bucket_by].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(count))
+
+    def _scan(
+        self, commits: Sequence[_Commit], wanted: Mapping[int, Sequence[int]] | None = None
+    ) -> DataFrame:
+        """Read commits; `wanted` may name the buckets to read, for each number of buckets."""
+        folders = []
+        for commit in commits:
+            below = self._store.folders(f"{commit.folder}/") if commit.buckets else [commit.folder]
+            if wanted and commit.buckets:
+                named = {f"{commit.folder}/{_BUCKET}={number}/" for number in wanted[commit.buckets]}
+                below = sorted(named.intersection(below))
+            folders += below
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        paths = [self._store.address(commit.folder) for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._store.address, folders))
 
     def _add_version(self, rows: DataFrame, kind: str) -> _Commit:
         version = max((commit.last for commit in self._commits()), default=0) + 1
         return self._write(rows.withColumn(_VERSION, F.lit(version)), kind, version, version)
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> _Commit:
-        folder = unique_name(f"{kind}_{first}_{last}")
+        folder = unique_name(f"{kind}_{first}_{last}_{self._buckets}")
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.write.parquet(self._store.address(folder))
+        writer = typed.write
+        if self._buckets:
+            filed = typed.withColumn(_BUCKET, self._bucket(self._buckets)).hint("rebalance", _BUCKET)
+            writer = filed.write.partitionBy(_BUCKET)
+        writer.parquet(self._store.address(folder))
         self._store.write(_COMMITS, folder, b"")
         return _Commit.named(folder)
 

@@ -1,7 +1,15 @@
-"""Catalog tables. Every function here can be run twice with the same outcome."""
+"""Catalog tables. Every function here can be run twice with the same outcome.
 
+A table is replaced by writing a new version into a folder of its own, and only then pointing the
+catalog at it. A write that fails therefore leaves the last good rows readable, and readers of the
+old version are not disturbed. A small file beside the versions names the current one, so a session
+whose catalog starts empty finds it again. Earlier versions are never removed.
+"""
+
+import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -14,14 +22,14 @@ from quartermill.sources.file_store import FileStore
 from quartermill.workspace import shared_folder, unique_name
 
 CONCURRENT_WRITES = 8
+CURRENT_VERSION = "_current.json"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database if it is absent, at `location` or else in the warehouse."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
     if location:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
+        statement += f" LOCATION {_string_literal(location)}"
     spark.sql(statement)
 
 
@@ -37,22 +45,31 @@ def ensure_table(
 ) -> str:
     """Create a database and an empty table in it, each if absent. Returns the table's full name."""
     name = _full_name(database, table)
-    if not spark.catalog.tableExists(name):
+    if open_table(spark, database, table) is None and not spark.catalog.tableExists(name):
         write_table(spark.createDataFrame([], schema).limit(0), database, table, format)
     return name
 
 
-def replace_rows(df: DataFrame, database: str, table: str) -> DataFrame:
+def replace_rows(df: DataFrame, database: str, table: str, format: str = "parquet") -> DataFrame:
     """Replace a table's rows but keep its definition, and with it any grants and comments."""
     spark = df.sparkSession
-    name = ensure_table(spark, database, table, df.schema)
-    df.select(*map(quoted, spark.table(name).columns)).write.insertInto(name, overwrite=True)
-    return spark.table(name)
+    fields = spark.table(ensure_table(spark, database, table, df.schema, format)).schema
+    fitted = df.select([F.col(quoted(field.name)).cast(field.dataType) for field in fields])
+    return write_table(fitted, database, table, format)
+
 
+def write_table(
+    df: DataFrame,
+    database: str,
+    table: str,
+    format: str = "parquet",
+    notes: DataFrame | None = None,
+) -> DataFrame:
+    """Replace a table, schema and all, creating its database if absent. Returns the table.
 
-def write_table(df: DataFrame, database: str, table: str, format: str = "parquet") -> DataFrame:
-    """Replace a table, schema and all, creating its database if absent. Returns the table."""
-    return write_tables({table: df}, database, format)[table]
+    `notes` are rows about this version, such as its sources. They change together with the table.
+    """
+    return _publish(df, database, table, _database_folder(df.sparkSession, database), format, notes)
 
 
 def write_tables(
@@ -68,11 +85,7 @@ def write_tables(
     location = _database_folder(spark, database)
 
     def write(table: str) -> DataFrame:
-        # With an explicit path, a session whose catalog starts empty can replace earlier output.
-        path = FileStore(f"{location}/{table.lower()}").for_replacement()
-        name = _full_name(database, table)
-        tables[table].write.saveAsTable(name, format=format, mode="overwrite", path=path)
-        return spark.table(name)
+        return _publish(tables[table], database, table, location, format)
 
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         writes = {
@@ -81,6 +94,28 @@ def write_tables(
     return {table: pending.result() for table, pending in writes.items()}
 
 
+def open_table(spark: SparkSession, database: str, table: str) -> DataFrame | None:
+    """A published table, entered into the catalog if that lacks it. None if there is none."""
+    store, name = _table_store(_database_folder(spark, database), table), _full_name(database, table)
+    if (version := _current_version(store)) is None:
+        return None
+    return spark.table(name) if spark.catalog.tableExists(name) else _point(spark, name, store, version)
+
+
+def reopen_tables(spark: SparkSession, database: str) -> None:
+    """Enter all tables that earlier sessions have published in a database into the catalog."""
+    for folder in FileStore(_database_folder(spark, database)).folders():
+        open_table(spark, database, folder.rstrip("/"))
+
+
+def table_notes(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The notes that were written with the current version of a table."""
+    store = _table_store(_database_folder(spark, database), table)
+    if (version := _current_version(store)) is None:
+        raise FileNotFoundError(f"{database}.{table} has not been published")
+    return spark.read.parquet(store.address(f"{version['folder']}_notes"))
+
+
 def write_with_quarantine(
     df: DataFrame, reason: str, database: str, table: str, evidence: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
@@ -99,9 +134,7 @@ def write_with_quarantine(
     def register(name: str, partition: str, schema: StructType) -> DataFrame:
         store.create(partition)
         name = _full_name(database, name)
-        # Dropping an external table forgets its definition and touches no file.
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
-            spark.sql(f"DROP TABLE {name}")
+        _forget(spark, name)
         return spark.catalog.createTable(name, store.address(partition), "parquet", schema)
 
     return (
@@ -110,6 +143,60 @@ def write_with_quarantine(
     )
 
 
+def _publish(
+    df: DataFrame,
+    database: str,
+    table: str,
+    location: str,
+    format: str,
+    notes: DataFrame | None = None,
+) -> DataFrame:
+    spark, store, name = df.sparkSession, _table_store(location, table), _full_name(database, table)
+    store.for_replacement()
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise FileExistsError(f"Not replacing {name}, whose files belong to the catalog")
+    folder = unique_name(f"version_{datetime.now(UTC):%Y%m%d_%H%M%S}")
+    df.write.save(store.address(folder), format)
+    if notes is not None:
+        notes.write.parquet(store.address(f"{folder}_notes"))
+    version = {"folder": folder, "format": format, "schema": df.schema.toNullable().jsonValue()}
+    earlier = _current_version(store) or {}
+    store.write("", CURRENT_VERSION, json.dumps(version).encode())
+    if earlier.get("format") != format:
+        _forget(spark, name)
+    return _point(spark, name, store, version)
+
+
+def _point(spark: SparkSession, name: str, store: FileStore, version: Mapping) -> DataFrame:
+    """Make a name stand for a version. While the schema stays the same, this is a single step."""
+    path, schema = store.address(version["folder"]), StructType.fromJson(version["schema"])
+    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(path)}")
+        return spark.table(name)
+    _forget(spark, name)
+    return spark.catalog.createTable(name, path, version["format"], schema)
+
+
+def _forget(spark: SparkSession, name: str) -> None:
+    """Drop the definition of an external table, which touches no file."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _table_store(location: str, table: str) -> FileStore:
+    return FileStore(f"{location}/{table.lower()}")
+
+
+def _current_version(store: FileStore) -> dict | None:
+    is_published = store.exists(name=CURRENT_VERSION)
+    return json.loads(store.read("", CURRENT_VERSION)) if is_published else None
+
+
+def _string_literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _database_folder(spark: SparkSession, database: str) -> str:
     ensure_database(spark, database)
     return unquote(spark.catalog.getDatabase(quoted(database)).locationUri)

@@ -15,9 +15,11 @@ from pyarrow import fs
 # Bookkeeping folders below the root. Spark's readers skip them because of the underscore.
 PARTIAL_FILES = "_state/partial/"
 DELETE_MARKERS = "_state/deleted/"
+VERSION_NOTES = "_state/versions/"
 
-# How the names in a Spark writer's output begin: data, bookkeeping, and the checksums of both.
-SPARK_OUTPUT = ("part-", "_", ".part-", "._")
+# How the names in a Spark writer's output begin: data, bookkeeping, the checksums of both, and the
+# folders of a table's versions.
+SPARK_OUTPUT = ("part-", "_", ".part-", "._", "version_")
 
 
 class StoredFile(NamedTuple):
@@ -69,6 +71,21 @@ class FileStore:
             if (entry.base_name in marked) == deleted
         ]
 
+    def folders(self, folder: str = "") -> list[str]:
+        """List the folders directly below one, hidden ones too, but not the store's bookkeeping."""
+        selector = fs.FileSelector(self._path(folder), allow_not_found=True)
+        below = (
+            f"{folder}{entry.base_name}/"
+            for entry in self._fs.get_file_info(selector)
+            if entry.type == fs.FileType.Directory
+        )
+        return sorted(set(below) - {PARTIAL_FILES, DELETE_MARKERS, VERSION_NOTES})
+
+    def read(self, folder: str, name: str) -> bytes:
+        """Read a whole file."""
+        with self.open(folder, name) as file:
+            return file.read()
+
     def open(self, folder: str, name: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
         return self._fs.open_input_file(self._path(folder, name))

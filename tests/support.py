@@ -25,11 +25,13 @@ START = datetime(2025, 9, 1)
 def start_session(warehouse: Path) -> SparkSession:
     """A small local session that, like a cluster, tries a failed task again.
 
-    Its zone is not UTC, so that any dependence on the zone shows.
+    Its zone is not UTC, so that any dependence on the zone shows. Its plans are too short-lived to
+    repay the JVM's optimising compiler.
     """
     settings = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+        " -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(warehouse),
@@ -93,7 +95,8 @@ def rows(df: DataFrame) -> Counter:
 
 def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare rows exactly, in any order."""
-    assert rows(df) == Counter(expected)
+    found, expected = rows(df), Counter(expected)
+    assert found == expected, f"surplus {found - expected}, missing {expected - found}"[:2000]
 
 
 def assert_same_table(df: DataFrame, expected: pa.Table) -> None:

@@ -19,6 +19,16 @@ def test_a_second_write_replaces_rows_and_schema(spark, database):
     assert_rows(replaced, [("a",)])
 
 
+def test_a_failed_write_leaves_the_last_table_readable(spark, database):
+    tables.write_table(spark.range(2), database, "report")
+    broken = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up crash')) AS id")
+    with pytest.raises(PySparkException, match="made-up crash"):
+        tables.write_table(broken, database, "report")
+    assert_rows(spark.table(f"{database}.report"), [(0,), (1,)])
+    spark.sql(f"DROP TABLE {database}.report")
+    assert_rows(tables.open_table(spark, database, "report"), [(0,), (1,)])
+
+
 def test_output_that_the_catalog_has_forgotten_is_replaced_too(spark, database, tmp_path):
     tables.ensure_database(spark, database, f"{tmp_path}/it's here")
     tables.write_table(spark.range(3), database, "report")
@@ -94,6 +104,17 @@ def test_a_keyed_table_keeps_the_newest_version_through_folding(spark, keyed):
     assert_rows(at_first, [(key, "base", 1) for key in (1, 2, 3)])
 
 
+def test_a_small_lookup_opens_only_its_buckets(spark, tmp_path):
+    def table(buckets: int) -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), VERSIONS, ["key"], bucket_by="key", buckets=buckets)
+
+    table(4).replace(frame(spark, VERSIONS, [(key, "base") for key in range(100)]))
+    table(8).merge(frame(spark, VERSIONS, [(key, "new") for key in range(50, 150)]))
+    found = table(8).read(matching=frame(spark, "key bigint", [(70,)]))
+    assert_rows(found.select("key", "value"), [(70, "new")])
+    assert len(found.inputFiles()) == 2 and len(table(8).read().inputFiles()) == 12
+
+
 def test_a_stopped_merge_leaves_the_last_complete_table(spark, keyed):
     keyed.merge(frame(spark, VERSIONS, [(1, "safe", 1, False)]))
     batch = frame(spark, VERSIONS, [(1, "lost", 2, False), (2, "lost", 2, False)]).repartition(2)
