@@ -7,6 +7,8 @@ from quartermill.functions.names import column_names
 from quartermill.functions.text import first_line
 from quartermill.ingest.data_files import CURRENT_DATA_FILE, parse_data_files
 from quartermill.ingest.profiling import PROSE_FILES
+from quartermill.operators.lookups import join_wide
+from quartermill.workspace import materialize
 
 
 def downloaded(remote_files: DataFrame) -> DataFrame:
@@ -49,17 +51,17 @@ def compare_cells(
 
     Files with equal bytes are not parsed. A cell on several lines counts with its largest value.
     """
-
-    def version(files: DataFrame, alias: str) -> DataFrame:
-        wanted = files.where(F.col("name") == file_name)
-        return wanted.select("folder", F.col("content").alias(alias))
-
-    versions = (
-        version(stored_files, "old")
-        .join(version(downloaded(remote_files), "new"), "folder")
-        .where(F.col("old") != F.col("new"))
-        .unpivot("folder", ["old", "new"], "version", "content")
+    sides = {"old": stored_files, "new": downloaded(remote_files)}
+    sides = {side: files.where(F.col("name") == file_name) for side, files in sides.items()}
+    was, now = (
+        files.select("folder", F.sha2("content", 256).alias(side)) for side, files in sides.items()
+    )
+    changed = materialize(was.join(now, "folder").where("old <> new").select("folder"))
+    was, now = (
+        files.select("folder", F.lit(side).alias("version"), "content")
+        for side, files in sides.items()
     )
+    versions = join_wide(changed, was.union(now), ["folder"])
     old, new = F.col("version") == "old", F.col("version") == "new"
     old_value, new_value = (F.max(F.when(side, F.col("value"))) for side in (old, new))
     change_type = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quartermill.functions.text import UTF_8, decode_content
 from quartermill.functions.times import http_date_millis, moment
+from quartermill.operators.lookups import join_wide
 from quartermill.sources.web import WebClient, fetch_urls
 from quartermill.workspace import materialize
 
@@ -67,21 +68,19 @@ class RecordedServer:
     def __init__(self, remote_files: DataFrame, match_on: Sequence[str] = ("folder", "name")):
         error = F.coalesce("error", F.when(F.isnull("content"), "no content")).alias("error")
         self._keys = list(match_on)
-        self._answers = remote_files.select(*match_on, "content", "last_modified", error)
+        self.answers = remote_files.select(*match_on, "content", "last_modified", error)
 
     def headers(self, files: DataFrame) -> DataFrame:
-        return files.join(self._answers.drop("content", "error"), self._keys, "left")
+        return files.join(self.answers.drop("content", "error"), self._keys, "left")
 
     def download(self, files: DataFrame) -> DataFrame:
-        # Unlike an outer join, an inner join can broadcast a short list of wanted files and
-        # leave the contents where they are.
-        missing = files.join(self._answers.select(self._keys), self._keys, "left_anti")
-        return files.join(self._answers, self._keys).unionByName(
+        missing = files.join(self.answers.select(self._keys), self._keys, "left_anti")
+        return join_wide(files, self.answers, self._keys).unionByName(
             missing.withColumn("error", F.lit("not found")), allowMissingColumns=True
         )
 
     def describe(self, files: DataFrame) -> DataFrame:
-        digests = _digest(self._answers).withColumn("found", F.lit(True))
+        digests = _digest(self.answers).withColumn("found", F.lit(True))
         error = F.when(F.col("found"), F.col("error")).otherwise("not found")
         return files.join(digests, self._keys, "left").select(
             *files.columns, "size_bytes", "md5", "modified_ms", error.alias("error")

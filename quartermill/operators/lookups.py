@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ SMALL_TABLE_BYTES = 32 * 1024**2
 # A key is hot if it has this share of a sample of the facts. At most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 0.002
 SAMPLE_FRACTION = 0.01
+# The 64-bit words of a Bloom filter, and so the most rows that are broadcast for one.
+BLOOM_WORDS = 2**21
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -93,3 +96,32 @@ def keep_matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the facts that match one of the distinct `keys`, with the same care for hot ones."""
     flagged = enrich_skewed(facts, keys.withColumn("_found", F.lit(True)), keys.columns, ["_found"])
     return flagged.where("_found").drop("_found")
+
+
+def join_wide(
+    wanted: DataFrame, wide: DataFrame, on: Sequence[str], max_bytes: int = SMALL_TABLE_BYTES
+) -> DataFrame:
+    """Join wanted keys to a table of large rows, such as file contents, and move few of those.
+
+    Spark judges a table by its compressed size and might broadcast the large rows. Here the wanted
+    side is broadcast if it measures small. Otherwise a Bloom filter of its keys thins out the
+    large rows where they lie, and only those that pass are shuffled.
+    """
+    if measured_bytes(wanted) <= max_bytes:
+        return F.broadcast(wanted).join(wide, list(on))
+    probe = {
+        "_word": F.pmod(F.xxhash64(*on), F.lit(BLOOM_WORDS)),
+        "_bits": reduce(Column.bitwiseOR, (_one_bit(F.hash(F.lit(n), *on)) for n in range(3))),
+    }
+    bloom = wanted.withColumns(probe).groupBy("_word").agg(F.bit_or("_bits").alias("_known"))
+    likely = (
+        wide.withColumns(probe)
+        .join(F.broadcast(bloom), "_word")
+        .where(F.col("_known").bitwiseAND(F.col("_bits")) == F.col("_bits"))
+        .drop("_known", *probe)
+    )
+    return wanted.hint("shuffle_hash").join(likely, list(on))
+
+
+def _one_bit(hashed: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)))

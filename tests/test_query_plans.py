@@ -1,9 +1,13 @@
 """Properties of the physical plans on which running at scale depends."""
 
+from itertools import takewhile
+
 import pytest
 
+from quartermill.operators.lookups import join_wide
 from quartermill.registry import all_queries, queries_of
-from tests.support import plan_of, session_settings
+from quartermill.sources.datasets import read_table
+from tests.support import plan_of, rows, session_settings
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 PER_SERIES = sorted(queries_of("series").keys() - {"diffusion_index", "headline_lead_lag"})
@@ -43,3 +47,26 @@ def test_rankings_cut_each_group_down_before_the_shuffle(plan):
 def test_file_contents_are_reduced_before_they_are_joined(plan, name):
     above_the_shuffles = plan(name).split("Exchange")[0]
     assert "Join" in above_the_shuffles and "content#" not in above_the_shuffles
+
+
+def broadcast_sides(plan: str) -> list[str]:
+    """The part of a plan below each broadcast."""
+    lines, sides = plan.splitlines(), []
+    for number, line in enumerate(lines):
+        if (depth := line.find("BroadcastExchange")) >= 0:
+            below = takewhile(lambda other: not other[:depth].strip(" :"), lines[number + 1 :])
+            sides.append("\n".join(below))
+    return sides
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1g"])
+@pytest.mark.parametrize("max_bytes", [0, 10**9])
+def test_contents_are_never_broadcast_and_thinned_out_in_place(spark, sample, threshold, max_bytes):
+    files = read_table(spark, sample, "remote_files").select("url", "content")
+    wanted = files.select("url").where("hash(url) % 5 = 0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = join_wide(wanted, files, ["url"], max_bytes)
+        text = plan_of(joined)
+    assert broadcast_sides(text) and not any("content#" in side for side in broadcast_sides(text))
+    assert ("ShuffledHashJoin" in text) == (max_bytes == 0)
+    assert rows(joined.select("url")) == rows(wanted)
