@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--snapshot-folder", required=True)
     daily.add_argument("--raw-database", default=Destinations.raw_database)
     daily.add_argument("--report-database", default=Destinations.report_database)
+    daily.add_argument("--format", default=Destinations.format, help="any installed table format")
     daily.add_argument("--series", default=DEFAULT_SETTINGS.series_id)
     daily.add_argument("--period", default=DEFAULT_SETTINGS.period)
     daily.add_argument("--area", default=DEFAULT_SETTINGS.area)
@@ -98,6 +99,7 @@ def _daily(arguments: argparse.Namespace) -> int:
             arguments.snapshot_folder,
             arguments.raw_database,
             arguments.report_database,
+            arguments.format,
         ),
         ReportSettings(arguments.series, arguments.period, arguments.area, tuple(arguments.years)),
     )

@@ -14,7 +14,8 @@ def spread_blocks(files: DataFrame, text: Column, keep: Sequence[str]) -> DataFr
     """Give each file's `keep` columns with every `block` of its text, dealt over the cluster.
 
     `part` numbers a file's blocks from 0, and `lines_before` counts the lines of the earlier
-    ones. A null or empty text gives one empty block.
+    ones. A null or empty text gives one empty block. Rows with a `start` are parts of files, which
+    were dealt out before they were read; their blocks stay where they are.
     """
 
     def line_ends(block: Column) -> Column:
@@ -33,4 +34,4 @@ def spread_blocks(files: DataFrame, text: Column, keep: Sequence[str]) -> DataFr
             F.coalesce("block", F.lit("")).alias("block"),
         )
     )
-    return spread(blocks, *keep, "part")
+    return blocks if "start" in files.columns else spread(blocks, *keep, "part")

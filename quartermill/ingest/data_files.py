@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from quartermill.functions import text
 from quartermill.ingest.blocks import spread_blocks
-from quartermill.operators.lookups import broadcast_if_small
-from quartermill.session import default_settings
-from quartermill.sources.file_store import DELETE_MARKERS, FileStore
-from quartermill.sources.files import read_table_parts
-from quartermill.sources.formats import listing_settings, path_below, scan_tsv
+from quartermill.sources.file_store import FileStore
+from quartermill.sources.files import read_table_parts, scan_tree
 
 # The names of all data files start with the prefix; the reports read the current one.
 DATA_FILE_PREFIX = "pr.data."
@@ -22,8 +19,26 @@ FIELDS = ("series_id", "year", "period", "value", "footnote_codes")
 YEAR_SHAPE = r"\d{4}"
 VALUE_SHAPE = r"-?\d{1,12}(\.\d{1,6})?"
 
-# Numbers are read as text and typed afterwards, because Spark's parser would accept "1e3" or "NaN".
-LINE_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
+
+def split_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Split each file's `content` into rows of its `keep` columns and `line_no, raw_text, fields`.
+
+    The first line, whatever it holds, and blank lines give no row.
+    """
+    return (
+        spread_blocks(files, text.decode_content("content"), keep)
+        .select("*", F.posexplode(text.split_lines("block")).alias("position", "raw_text"))
+        .withColumn("line_no", F.col("lines_before") + F.col("position") + 1)
+        .where((F.col("line_no") > 1) & text.is_filled("raw_text"))
+        # As the output of a generator, the split is not repeated in every filter on a field.
+        .withColumn("fields", F.explode(F.array(text.split_fields("raw_text"))))
+        .select(*keep, "line_no", "raw_text", "fields")
+    )
+
+
+def text_fields() -> dict[str, Column]:
+    """A data line's `fields` by name, without their padding; null where empty or missing."""
+    return {name: text.trimmed_or_null(F.get("fields", i)) for i, name in enumerate(FIELDS)}
 
 
 def typed_fields() -> dict[str, Column]:
@@ -42,15 +57,7 @@ def parse_data_files(files: DataFrame, keep: Sequence[str] = ("folder", "name"))
     Rows carry the file's `keep` columns, their `line_no` and `raw_text`, and the first `problem`
     found, if any. The header and blank lines give no row. `value` is an exact decimal.
     """
-    lines = (
-        spread_blocks(files, text.decode_content("content"), keep)
-        .select("*", F.posexplode(text.split_lines("block")).alias("position", "raw_text"))
-        .withColumn("line_no", F.col("lines_before") + F.col("position") + 1)
-        .where((F.col("line_no") > 1) & text.is_filled("raw_text"))
-        # As the output of a generator, the split is not repeated in every filter on a field.
-        .withColumn("fields", F.explode(F.array(text.split_fields("raw_text"))))
-    )
-    fields = {name: text.trimmed_or_null(F.get("fields", i)) for i, name in enumerate(FIELDS)}
+    fields = text_fields()
     problem = (
         F.when(F.size("fields") <= FIELDS.index("value"), "short_line")
         .when(F.isnull("series_id"), "no_series")
@@ -59,41 +66,22 @@ def parse_data_files(files: DataFrame, keep: Sequence[str] = ("folder", "name"))
         .when(F.isnull("value") & fields["value"].isNotNull(), "bad_value")
     )
     return (
-        lines.withColumns(fields)
+        split_lines(files, keep)
+        .withColumns(fields)
         .withColumns(typed_fields())
         .select(*keep, "line_no", *FIELDS, problem.alias("problem"), "raw_text")
     )
 
 
 def read_observations(manifest: DataFrame, store: FileStore) -> DataFrame:
-    """Read the data files of a manifest, dropping lines without a series or a sound year.
-
-    Where a manifest is at hand, this spares Spark a listing of the whole mirror.
-    """
-    lines = parse_data_files(read_table_parts(manifest, store))
+    """Read the data files of a manifest, dropping lines without a series or a sound year."""
+    lines = parse_data_files(read_table_parts(manifest, store, skip_blank=False), keep=[])
     return lines.select(*FIELDS).dropna(subset=["series_id", "year"])
 
 
 def scan_observations(
     spark: SparkSession, mirror_root: str, file_name: str = CURRENT_DATA_FILE
 ) -> DataFrame:
-    """Read one data file from all folders of a mirror.
-
-    Lines without a series or a sound year are dropped, and deleted files are left out. Spark
-    splits large files across tasks and pushes filters on series and period into the parser.
-    """
+    """Read one data file from all folders of a mirror. Deleted files are left out."""
     store = FileStore(mirror_root)
-    lookup = {"recursiveFileLookup": True, "pathGlobFilter": file_name}
-    lines = scan_tsv(spark, store.root, LINE_SCHEMA, trim=True, lineSep="\n", **lookup)
-    if store.exists(DELETE_MARKERS):
-        markers_root = store.address(DELETE_MARKERS)
-        with default_settings(spark, listing_settings(spark)):
-            markers = spark.read.load(markers_root, "binaryFile", **lookup)
-        deleted = markers.where(F.col("length") > 0).select(path_below(markers_root).alias("path"))
-        lines = lines.withColumn("path", path_below(store.address()))
-        lines = lines.join(broadcast_if_small(deleted), "path", "left_anti")
-    return (
-        lines.where((F.col("series_id") != "") & text.fully_matches("year", YEAR_SHAPE))
-        .withColumns(typed_fields())
-        .select(*FIELDS)
-    )
+    return read_observations(scan_tree(spark, store).where(F.col("name") == file_name), store)

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from quartermill.functions import text
 from quartermill.functions.names import column_names
 from quartermill.ingest.blocks import spread_blocks
+from quartermill.ingest.cell_types import PLAIN_NUMBERS, Types, fitting_types, preferred_type
 from quartermill.mirror.listings import FILE_PREFIX
 
 # Published files that are documentation rather than tables.
 PROSE_FILES = ("pr.txt",)
 
-# Column types from narrowest to widest, with the shape that every filled cell must have.
-NUMBER_SHAPES = {"bigint": r"-?\d{1,18}", "double": r"-?\d+(\.\d+)?"}
-TYPES = (*NUMBER_SHAPES, "string")
-
 # Any blank lines at the start of a file, and the line after them.
 _THROUGH_HEADER = r"\A[ \t\r\n]*+[^\n]*\n?"
 
@@ -42,45 +39,39 @@ def split_tables(files: DataFrame) -> DataFrame:
     return blocks.select(*keep, "part", text.filled_lines("block").alias("lines"))
 
 
-def profile_columns(tables: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Profile the output of `split_tables` per `keys` and `column_name`, in one pass.
+def profile_columns(tables: DataFrame, keys: Sequence[str], types: Types) -> DataFrame:
+    """Profile the output of `split_tables` per `keys`, which may name `column_name` or `position`.
 
-    Gives the `files` that have the column, its first `position`, its `filled_cells` and
-    `empty_cells`, and as `width` the index in TYPES that fits all cells, null if none is filled.
+    Gives the `files` that have the column, its `first_position`, its `filled_cells` and
+    `empty_cells`, and as `fits` the bits of the types that hold all cells, null if none is filled.
+    Each block is reduced to a row per column where it lies; no cell becomes a row.
     """
-    # Each file gets one extra, null line, which stands for its header.
-    lines = F.coalesce(F.when(F.col("part") == 0, F.array_append("lines", F.lit(None))), "lines")
-    rows = tables.select(*keys, "columns", F.explode(lines).alias("line"))
-    fields = F.slice(text.split_fields(F.coalesce("line", F.lit(""))), 1, F.size("columns"))
-    pairs = F.arrays_zip(F.col("columns").alias("name"), fields.alias("field"))
-    cells = rows.select("*", F.posexplode(pairs).alias("position", "pair")).withColumns(
-        {"column_name": F.col("pair.name"), "cell": text.trimmed_or_null("pair.field")}
+    fields = F.explode(F.array(F.transform("lines", lambda line: text.split_fields(line))))
+    column = F.transform("fields", lambda line: F.trim(F.get(line, F.col("position"))))
+    blocks = (
+        tables.withColumn("fields", fields)
+        .select("*", F.posexplode("columns").alias("position", "column_name"))
+        .withColumn("cells", F.filter(column, lambda cell: cell != ""))
+        .withColumn("distinct", F.array_distinct("cells"))
+        .withColumn("fits", F.when(F.size("cells") > 0, fitting_types(F.col("distinct"), types)))
     )
-    in_header = F.isnull("line")
     first_mention = F.array_position("columns", F.col("column_name")) == F.col("position") + 1
-    fits = [text.fully_matches("cell", shape) for shape in NUMBER_SHAPES.values()]
-    width = F.coalesce(*(F.when(fit, i) for i, fit in enumerate([*fits, F.isnotnull("cell")])))
-    return cells.groupBy(*keys, "column_name").agg(
-        F.count_if(in_header & first_mention).alias("files"),
-        F.count("cell").alias("filled_cells"),
-        F.count_if(~in_header & F.isnull("cell")).alias("empty_cells"),
-        F.min("position").alias("position"),
-        F.max(width).alias("width"),
+    return blocks.groupBy(*keys).agg(
+        F.count_if((F.col("part") == 0) & first_mention).alias("files"),
+        F.sum(F.size("cells")).alias("filled_cells"),
+        F.sum(F.size("fields") - F.size("cells")).alias("empty_cells"),
+        F.min("position").alias("first_position"),
+        F.bit_and("fits").alias("fits"),
     )
 
 
-def type_of_width(width: Column) -> Column:
-    """The name of the type that a profiled `width` stands for."""
-    return F.coalesce(F.get(F.lit(list(TYPES)), width), F.lit("string"))
-
-
-def infer_schemas(files: DataFrame) -> DataFrame:
+def infer_schemas(files: DataFrame, types: Types = PLAIN_NUMBERS) -> DataFrame:
     """Infer one schema per published file name from every cell of all its copies."""
     tables = split_tables(files.where(is_published_table()))
     return (
-        profile_columns(tables, ["name"])
-        .withColumn("inferred_type", type_of_width(F.col("width")))
-        .drop("position", "width")
+        profile_columns(tables, ["name", "column_name"], types)
+        .withColumn("inferred_type", preferred_type(F.col("fits"), types))
+        .drop("first_position", "fits")
     )
 
 

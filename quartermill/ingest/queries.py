@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.ingest import profiling, releases
+from quartermill.ingest import directory, profiling, releases
 from quartermill.ingest.data_files import DATA_FILE_PREFIX, parse_data_files
 from quartermill.ingest.raw_tables import publish_raw_tables
+from quartermill.mirror.sync import restore_mirror
 from quartermill.sinks.tables import run_database, write_with_quarantine
 from quartermill.sources.datasets import read_table, read_tables
+from quartermill.workspace import run_folder
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +47,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells in which the source's current data file differs from the mirrored one."""
     return releases.compare_cells(*read_tables(spark, data_dir, "stored_files", "remote_files"))
+
+
+def publish_series_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what each mirrored series measures and in which sector, from the code lists."""
+    lists = F.col("name").isin(directory.SERIES_FILE, *directory.CODE_FILES.values())
+    files = read_table(spark, data_dir, "stored_files").where(lists)
+    mirror = restore_mirror(files, run_folder(spark, "mirror"))
+    return directory.publish_directory(spark, mirror.root, run_database(spark, "published"))

@@ -4,22 +4,35 @@ The number of Spark jobs follows the number of distinct file names, not the numb
 """
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.names import table_name
-from quartermill.functions.text import fully_matches, split_fields, trimmed_or_null
+from quartermill.functions.text import fully_matches, split_fields
 from quartermill.ingest import profiling
+from quartermill.ingest.cell_types import STABLE_TYPES, preferred_type, typed_cell
 from quartermill.mirror.listings import FILE_PREFIX
 from quartermill.mirror.planning import FILE
 from quartermill.operators.cleaning import normalize_columns
 from quartermill.operators.lookups import broadcast_if_small
-from quartermill.sinks.tables import ensure_database, write_table, write_tables
+from quartermill.sinks.tables import (
+    ensure_database,
+    open_table,
+    reopen_tables,
+    write_table,
+    write_tables,
+)
+from quartermill.sources.file_store import FileStore
+from quartermill.sources.files import read_table_parts
 from quartermill.sources.formats import scan_tsv
 from quartermill.workspace import materialize, run_folder
 
 FOLDER_COLUMN = "_folder"
+LEDGER = "load_ledger"
+# How many tables' schemas and plans are held at a time.
+TABLES_PER_STEP = 64
 
 
 def publish_file(spark: SparkSession, path: str, database: str, table: str) -> DataFrame:
@@ -27,11 +40,35 @@ def publish_file(spark: SparkSession, path: str, database: str, table: str) -> D
     return write_table(normalize_columns(scan_tsv(spark, path)), database, table)
 
 
+def refresh_raw_tables(
+    manifest: DataFrame, store: FileStore, database: str, format: str = "parquet"
+) -> DataFrame:
+    """Reload the tables of which a file has come, gone or changed since the last completed load.
+
+    Files are compared by size and time. Returns the ledger of all files, which is written last.
+    """
+    spark, state = manifest.sparkSession, [*FILE, "size_bytes", "modified_ms"]
+    reopen_tables(spark, database)
+    earlier, table = open_table(spark, database, LEDGER), F.lower(table_name("name"))
+    if earlier is not None:
+        both = manifest.select(state).union(earlier.select(state))
+        differing = both.groupBy(state).count().where("count = 1")
+        stale = materialize(differing.select(table.alias("table")).distinct())
+        if stale.isEmpty():
+            return earlier
+        manifest = manifest.join(stale, table == F.col("table"), "left_semi")
+        earlier = earlier.join(stale, table == F.col("table"), "left_anti")
+    ledger = publish_raw_tables(read_table_parts(manifest, store), database, format=format)
+    ledger = ledger.join(manifest.select(state), FILE)
+    return write_table(ledger.unionByName(earlier) if earlier else ledger, database, LEDGER, format)
+
+
 def publish_raw_tables(
     files: DataFrame,
     database: str,
     prefix: str = FILE_PREFIX,
     skip: Sequence[str] = profiling.PROSE_FILES,
+    format: str = "parquet",
 ) -> DataFrame:
     """Replace the raw tables from `folder, name, content`, and return a ledger of the files.
 
@@ -39,22 +76,35 @@ def publish_raw_tables(
     `skipped` if its name marks it as no table, `rejected` if its table name or header is
     unusable, and `loaded` otherwise. A table has the columns of all its files, typed from all
     their cells, with text left padded; the column `_folder` says where each row came from. A
-    table for which no file is loaded any more stays as it was.
+    table whose files are all rejected is emptied; one for which no file is given stays as it was.
     """
-    ensure_database(files.sparkSession, database)
+    spark = files.sparkSession
+    ensure_database(spark, database)
     staged = _stage_by_table(files, profiling.is_published_table(prefix, skip))
     ledger = materialize(_ledger(staged))
 
     rejected = broadcast_if_small(ledger.where(F.col("status") == "rejected").select(FILE))
     loaded = staged.where(F.isnotnull("table")).join(rejected, FILE, "left_anti")
-    tables = {
-        table: _typed_rows(loaded.where(F.col("table") == table), columns)
-        for table, columns in _table_schemas(loaded).collect()
-    }
-    write_tables(tables, database)
+    named = ledger.where(F.col("status") != "skipped").select(F.lower("table_name").alias("table"))
+    named = named.where(fully_matches("table", r"\w+")).distinct().withColumn("shelf", _shelf())
+    schemas = named.join(_table_schemas(loaded), "table", "left").toLocalIterator()
+    while step := list(islice(schemas, TABLES_PER_STEP)):
+        tables = {}
+        for table, shelf, columns in step:
+            if columns:
+                own = (F.col("shelf") == shelf) & (F.col("table") == table)
+                tables[table] = _typed_rows(loaded.where(own), columns)
+            elif (stale := open_table(spark, database, table)) is not None:
+                tables[table] = stale.limit(0)
+        write_tables(tables, database, format)
     return ledger
 
 
+def _shelf() -> Column:
+    """The folder that a `table` is staged in. The name itself may be too long for that."""
+    return F.xxhash64("table")
+
+
 def _stage_by_table(files: DataFrame, is_table: Column) -> DataFrame:
     """Parse all files once and store them by `table`, so each table reads only its own share.
 
@@ -77,9 +127,9 @@ def _stage_by_table(files: DataFrame, is_table: Column) -> DataFrame:
     )
     staged = parsed.withColumns(
         {"row_count": F.size("lines"), "table": F.when(usable, F.lower(table_name("name")))}
-    )
+    ).withColumn("shelf", _shelf())
     path = run_folder(spark, "raw_files")
-    staged.write.partitionBy("table").parquet(path)
+    staged.write.partitionBy("shelf").parquet(path)
     return spark.read.schema(staged.schema).parquet(path)
 
 
@@ -107,13 +157,13 @@ def _ledger(staged: DataFrame) -> DataFrame:
 def _table_schemas(loaded: DataFrame) -> DataFrame:
     """One row per table with its columns in order. Like the catalog, this ignores case."""
     column = F.struct(
-        F.min("position").alias("position"),
+        F.min("first_position").alias("position"),
         "key",
         F.min("column_name").alias("name"),
-        profiling.type_of_width(F.max("width")).alias("type"),
+        preferred_type(F.bit_and("fits"), STABLE_TYPES).alias("type"),
     )
     return (
-        profiling.profile_columns(loaded, ["table"])
+        profiling.profile_columns(loaded, ["table", "column_name"], STABLE_TYPES)
         .withColumn("key", F.lower("column_name"))
         .groupBy("table", "key")
         .agg(column.alias("column"))
@@ -136,9 +186,7 @@ def _typed_rows(files: DataFrame, columns: Sequence[Row]) -> DataFrame:
 
     def cell(index: int, column: Row) -> Column:
         field = F.get("fields", F.col("places")[index])
-        if column["type"] == "string":
-            return F.nullif(field, F.lit("")).alias(column["name"])
-        return trimmed_or_null(field).cast(column["type"]).alias(column["name"])
+        return typed_cell(field, column["type"]).alias(column["name"])
 
     folder_column = FOLDER_COLUMN
     while any(column["key"] == folder_column for column in columns):

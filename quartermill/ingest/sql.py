@@ -142,3 +142,32 @@ FROM (FROM cells WHERE side = 'old') AS a
 FULL JOIN (FROM cells WHERE side = 'new') AS b USING (folder, series_id, year, period)
 WHERE a.side IS NULL OR b.side IS NULL OR a.value IS DISTINCT FROM b.value
 """
+
+PUBLISH_SERIES_DIRECTORY = rf"""
+WITH files AS (
+    SELECT folder, name, lines, {HEADER} AS header FROM (SELECT *, {LINES} AS lines FROM stored_files)
+    WHERE name IN ('pr.series', 'pr.sector', 'pr.measure')
+),
+numbered AS (
+    SELECT * EXCLUDE lines, unnest(lines) AS line, generate_subscripts(lines, 1) AS n FROM files
+),
+split AS (
+    SELECT folder, name, n, [
+        nullif(trim(string_split(line, chr(9))[list_position(header, c)], ' '), '') FOR c
+        IN ['series_id', 'title', 'sector_code', 'sector_text', 'measure_code', 'measure_text']
+    ] AS f
+    FROM numbered WHERE n > 1
+),
+keyed AS (SELECT *, [regexp_replace(x, '^0*(\d+)$', '\1') FOR x IN f] AS k FROM split),
+texts AS (
+    SELECT folder, name, if(name = 'pr.sector', k[3], k[5]) AS code, arg_max(f, n) AS f
+    FROM keyed GROUP BY ALL
+)
+SELECT s.folder, s.f[1] AS series_id, s.f[2] AS title, s.f[3] AS sector_code,
+    a.f[4] AS sector_text, s.f[5] AS measure_code, b.f[6] AS measure_text
+FROM keyed AS s
+LEFT JOIN texts AS a ON a.folder = s.folder AND a.name = 'pr.sector' AND a.code = s.k[3]
+LEFT JOIN texts AS b ON b.folder = s.folder AND b.name = 'pr.measure' AND b.code = s.k[5]
+WHERE s.name = 'pr.series' AND s.f[1] IS NOT NULL
+QUALIFY s.n = max(s.n) OVER (PARTITION BY s.folder, s.f[1])
+"""

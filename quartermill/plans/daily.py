@@ -12,26 +12,27 @@ from pyspark.sql import functions as F
 
 from quartermill.ingest.data_files import CURRENT_DATA_FILE, read_observations
 from quartermill.ingest.profiling import is_published_table
-from quartermill.ingest.raw_tables import publish_raw_tables
+from quartermill.ingest.raw_tables import refresh_raw_tables
 from quartermill.mirror.servers import Server
 from quartermill.mirror.sync import synchronise
 from quartermill.population.snapshots import scan_snapshot, store_snapshots
 from quartermill.reports.settings import DEFAULT_SETTINGS, ReportSettings
 from quartermill.reports.standard import standard_reports
-from quartermill.sinks.tables import write_table, write_tables
+from quartermill.sinks.tables import write_tables
 from quartermill.sources.file_store import FileStore
-from quartermill.sources.files import read_table_parts, scan_manifest
+from quartermill.sources.files import scan_manifest
 from quartermill.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Destinations:
-    """Where the daily job keeps its files and tables."""
+    """Where the daily job keeps its files and tables, and the tables' storage format."""
 
     mirror_root: str
     snapshot_folder: str
     raw_database: str = "raw"
     report_database: str = "reports"
+    format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -52,28 +53,23 @@ def run_daily(
 ) -> DailyRun:
     """Run all stages from the sources' pages and the API's replies.
 
-    Besides the raw tables, the raw database gets the run's records: `sync_folders`,
-    `sync_files` and `load_ledger`.
+    Only the raw tables whose files have changed are loaded anew. Beside them, the raw database
+    gets the run's records: `sync_folders`, `sync_files` and `load_ledger`.
     """
     spark, mirror = pages.sparkSession, FileStore(to.mirror_root)
     mirror.create()
 
     sync = synchronise(pages, server, to.mirror_root)
     records = {"sync_folders": sync.folders, "sync_files": sync.files}
-    folders = write_tables(records, to.raw_database)["sync_folders"]
+    folders = write_tables(records, to.raw_database, to.format)["sync_folders"]
 
     manifest = materialize(scan_manifest(folders, mirror).where(is_published_table()))
-    ledger = publish_raw_tables(read_table_parts(manifest, mirror), to.raw_database)
-    write_table(ledger, to.raw_database, "load_ledger")
+    refresh_raw_tables(manifest, mirror, to.raw_database, to.format)
 
     snapshots = store_snapshots(replies, to.snapshot_folder)
 
     synced = folders.where(F.col("status") == "synced")
     current = manifest.where(F.col("name") == CURRENT_DATA_FILE).join(synced, "folder", "left_semi")
     population = scan_snapshot(spark, to.snapshot_folder, settings.area)
-    observations = read_observations(current, mirror).persist()
-    try:
-        reports = standard_reports(observations, population, settings)
-        return DailyRun(folders, snapshots, write_tables(reports, to.report_database))
-    finally:
-        observations.unpersist()
+    reports = standard_reports(read_observations(current, mirror), population, settings)
+    return DailyRun(folders, snapshots, write_tables(reports, to.report_database, to.format))

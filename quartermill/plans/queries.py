@@ -4,26 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.functions import json_text, names, text, times
-from quartermill.ingest.data_files import FIELDS, LINE_SCHEMA
+from quartermill.ingest.data_files import FIELDS, split_lines, text_fields
 from quartermill.ingest.profiling import PROSE_FILES
 from quartermill.mirror import listings, planning
 from quartermill.mirror.servers import RecordedServer
 from quartermill.mirror.sync import restore_mirror
 from quartermill.operators import cleaning, relational
+from quartermill.operators.batches import spread
 from quartermill.operators.lookups import broadcast_if_small
 from quartermill.plans.daily import Destinations, run_daily
 from quartermill.population.figures import AREA_YEAR, population_records
-from quartermill.population.replies import DOCUMENT_SCHEMA
-from quartermill.population.snapshots import store_snapshots
+from quartermill.population.snapshots import read_documents, store_snapshots
 from quartermill.reports import standard
 from quartermill.reports.inputs import loaded_rows, nation_records, restore_current_files
 from quartermill.reports.settings import HEADLINE_PERIOD, HEADLINE_SERIES, POPULATION_YEARS
 from quartermill.series.points import keyed_observations
 from quartermill.sinks import csv_files, files, tables
-from quartermill.sources import formats
 from quartermill.sources.datasets import MIRROR_TABLES, read_table, read_tables
 from quartermill.sources.file_store import FileStore
-from quartermill.sources.files import scan_manifest
+from quartermill.sources.files import read_table_parts, scan_manifest, scan_tree
 from quartermill.workspace import run_folder
 
 
@@ -90,8 +89,7 @@ def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def put_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every download in an empty mirror, and report each file's outcome."""
-    remote = read_table(spark, data_dir, "remote_files")
-    downloads = RecordedServer(remote).download(remote.select("folder", "name"))
+    downloads = RecordedServer(read_table(spark, data_dir, "remote_files")).answers
     return files.put_files(downloads.drop("last_modified"), FileStore(run_folder(spark, "mirror")))
 
 
@@ -117,9 +115,9 @@ def table_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the current data files from the restored mirror as trimmed text fields."""
-    root = restore_current_files(spark, data_dir)
-    lines = formats.scan_tsv(spark, root, LINE_SCHEMA, trim=True, recursiveFileLookup=True)
-    return lines.dropna(how="all", subset=FIELDS)
+    store = FileStore(restore_current_files(spark, data_dir))
+    lines = split_lines(read_table_parts(scan_tree(spark, store), store, skip_blank=False), keep=[])
+    return lines.withColumns(text_fields()).select(*FIELDS).dropna(how="all")
 
 
 def valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,10 +128,10 @@ def valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_json_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all snapshots, read them back as JSON documents, and count each one's records."""
-    folder = run_folder(spark, "snapshots")
-    store_snapshots(read_table(spark, data_dir, "population_replies"), folder)
-    return formats.scan_json_document(spark, folder, DOCUMENT_SCHEMA).select(
-        formats.path_below(f"{folder}/").alias("file_name"), F.array_size("data").alias("records")
+    store = FileStore(run_folder(spark, "snapshots"))
+    store_snapshots(read_table(spark, data_dir, "population_replies"), store.root)
+    return read_documents(spread(scan_tree(spark, store), "name"), store).select(
+        F.col("name").alias("file_name"), F.array_size("data").alias("records")
     )
 
 

@@ -69,7 +69,7 @@ SELECT reply_id, area, coalesce(json_valid(body), false) AS valid FROM populatio
 
 SCAN_JSON_DOCUMENT = f"""
 WITH {REPLY_TABLES}
-SELECT replace(area, '/', '%2F') || '_data.json' AS file_name,
+SELECT replace(replace(area, '%', '%25'), '/', '%2F') || '_data.json' AS file_name,
     if(json_type(body, 'data') = 'ARRAY', json_array_length(body, 'data'), NULL)::INT AS records
 FROM snapshots
 """

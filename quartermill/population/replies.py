@@ -14,12 +14,13 @@ from quartermill.operators.timelines import Timeline
 from quartermill.sources.web import WebClient, fetch_urls
 from quartermill.workspace import materialize
 
-# A reply with its `data` elements left as text, and the fields of one element.
-DOCUMENT_SCHEMA = "data array<string>"
+# The fields of one element of a reply's `data`.
 ELEMENT_SCHEMA = "Nation string, Year bigint, Population double"
 
 RECORDS_TYPE = "array<struct<area_name: string, year: bigint, population: double>>"
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
 
 def call_api(endpoints: DataFrame, client: WebClient) -> DataFrame:
     """Call each `area, url` now: `reply_id, area, fetched_at, body, url, error`."""
@@ -35,19 +36,29 @@ def call_api(endpoints: DataFrame, client: WebClient) -> DataFrame:
     return materialize(replies)
 
 
-def parse_elements(elements: ColumnLike) -> Column:
-    """Turn a document's `data` elements into records. A field of the wrong JSON type is null."""
-    parsed = F.transform(elements, lambda text: F.from_json(text, ELEMENT_SCHEMA, STRICT_JSON))
-    return parsed.cast(RECORDS_TYPE)
+def records_of(body: ColumnLike) -> Column:
+    """A record for each element of the `data` array of a well-formed JSON object; else null.
+
+    A field of the wrong JSON type is null, and so is an element that is no object.
+    """
+    # One parse is enough unless an element is no object; then each is parsed on its own.
+    whole = F.from_json(body, f"data array<struct<{ELEMENT_SCHEMA}>>", STRICT_JSON)["data"]
+    elements = F.from_json(body, "data array<string>", STRICT_JSON)["data"]
+    # As text, an object looks like a string that holds one. A mark in every string tells them apart.
+    marked = F.regexp_replace(body, _JSON_STRING, '"_$1"')
+    marked = F.from_json(marked, "_data array<string>", STRICT_JSON)["_data"]
+
+    def record(element: Column, marked_element: Column) -> Column:
+        parsed = F.from_json(element, ELEMENT_SCHEMA, STRICT_JSON)
+        return F.when(marked_element.startswith("{"), parsed)
+
+    records = F.coalesce(whole, F.zip_with(elements, marked, record)).cast(RECORDS_TYPE)
+    return F.when(F.regexp_like(body, F.lit(r"\A\s*\{")), records)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Keep the well-formed replies, and replace their `body` by the array of records `data`."""
-    # One parse is enough unless an element is no object; then each is parsed on its own.
-    whole = F.from_json("body", f"data array<struct<{ELEMENT_SCHEMA}>>", STRICT_JSON)["data"]
-    elements = F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)["data"]
-    records = F.coalesce(whole.cast(RECORDS_TYPE), parse_elements(elements))
-    return replies.where(valid_json("body")).withColumn("data", records).drop("body")
+    return replies.where(valid_json("body")).withColumn("data", records_of("body")).drop("body")
 
 
 def flatten_replies(replies: DataFrame) -> DataFrame:

@@ -1,65 +1,89 @@
 """Keep each area's latest well-formed reply as a JSON file for the reports to read."""
 
+import hashlib
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quartermill.functions.json_text import valid_json
-from quartermill.operators.batches import spread
+from quartermill.functions.text import UTF_8, decode_content
+from quartermill.functions.times import epoch_micros
+from quartermill.operators.batches import record_batches, rows_of, spread
 from quartermill.operators.cleaning import explode_records, flatten_struct
-from quartermill.population.replies import DOCUMENT_SCHEMA, parse_elements
-from quartermill.sinks.files import put_files, require_success
-from quartermill.sources.file_store import FileStore
-from quartermill.sources.formats import scan_json_document
+from quartermill.population.replies import parse_replies
+from quartermill.sources.file_store import VERSION_NOTES, FileStore
+from quartermill.sources.files import read_files
 from quartermill.workspace import materialize
 
-# A snapshot's file name is its area followed by this. A slash in the area is written as in a URL.
 SNAPSHOT_SUFFIX = "_data.json"
-ESCAPED_SLASH = "%2F"
+
+_OUTCOMES = pa.schema(
+    [
+        ("area", pa.string()),
+        ("file_name", pa.string()),
+        ("reply_id", pa.int64()),
+        ("size_bytes", pa.int64()),
+        ("md5", pa.string()),
+        ("rejected", pa.int64()),
+    ]
+)
+
+
+def snapshot_name(area: str) -> str:
+    """The name of an area's file. Percent signs and slashes are written as in a URL."""
+    return area.replace("%", "%25").replace("/", "%2F") + SNAPSHOT_SUFFIX
 
 
 def store_snapshots(replies: DataFrame, folder: str) -> DataFrame:
-    """Write each area's latest valid reply, byte for byte, over its previous snapshot.
+    """Write each area's latest valid reply, byte for byte, unless its snapshot is newer.
 
-    An area without a valid reply keeps the file it has. Returns one row per area:
-    `area, file_name, reply_id, size_bytes, md5`, and the number of `rejected` replies.
+    Returns one row per area: `area, file_name`, the `reply_id, size_bytes, md5` of the snapshot
+    that it now has, and the number of `rejected` replies.
     """
-    valid = F.col("valid")
-    recency = F.when(valid, F.struct("fetched_at", "reply_id"))
-    latest = F.max_by(F.struct("reply_id", "body"), recency)
-    snapshots = materialize(
+    store, valid = FileStore(folder), F.col("valid")
+    store.create()
+
+    def keep_newest(area: str, reply: dict | None, rejected: int) -> tuple:
+        name, stored = snapshot_name(area), None
+        if store.exists(VERSION_NOTES, name):
+            stored = json.loads(store.read(VERSION_NOTES, name))
+        if reply and (stored is None or [reply["fetched_us"], reply["reply_id"]] >= stored[:2]):
+            *recency, content = reply.values()
+            stored = [*recency, len(content), hashlib.md5(content).hexdigest()]
+            # The note goes first, so that no crash lets an older reply replace this one.
+            store.write(VERSION_NOTES, name, json.dumps(stored).encode())
+            store.write("", name, content)
+        return area, area + SNAPSHOT_SUFFIX, *(stored[1:] if stored else [None] * 3), rejected
+
+    def store_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return record_batches((keep_newest(*area) for area in rows_of(batches)), _OUTCOMES)
+
+    fetched_us = epoch_micros("fetched_at").alias("fetched_us")
+    reply = F.struct(fetched_us, "reply_id", F.col("body").cast("binary").alias("content"))
+    areas = (
         replies.withColumn("valid", valid_json("body"))
         .groupBy("area")
         .agg(
-            F.concat("area", F.lit(SNAPSHOT_SUFFIX)).alias("file_name"),
-            latest["reply_id"].alias("reply_id"),
-            latest["body"].cast("binary").alias("content"),
+            F.max(F.when(valid, reply)).alias("reply"),
             F.count_distinct(F.when(~valid, F.col("reply_id"))).alias("rejected"),
         )
     )
-    store = FileStore(folder)
-    store.create()
-    files = snapshots.where(F.isnotnull("content")).select(
-        F.lit("").alias("folder"),
-        F.replace("file_name", F.lit("/"), F.lit(ESCAPED_SLASH)).alias("name"),
-        "content",
-    )
-    require_success(put_files(spread(files, "name"), store))
-    return snapshots.select(
-        "area",
-        "file_name",
-        "reply_id",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.md5("content").alias("md5"),
-        "rejected",
-    )
+    return materialize(spread(areas, "area").mapInArrow(store_all, from_arrow_schema(_OUTCOMES)))
+
+
+def read_documents(manifest: DataFrame, store: FileStore) -> DataFrame:
+    """Read the JSON files of a manifest, on one line or many, as `folder, name, data`."""
+    files = read_files(manifest, store).withColumn("body", decode_content("content", UTF_8))
+    return parse_replies(files.drop("content"))
 
 
 def scan_snapshot(spark: SparkSession, folder: str, area: str) -> DataFrame:
     """Read an area's snapshot as `area_name, year, population`; no rows if it has none."""
-    store, name = FileStore(folder), area.replace("/", ESCAPED_SLASH) + SNAPSHOT_SUFFIX
-    if store.exists(name=name):
-        document = scan_json_document(spark, store.address(name=name), DOCUMENT_SCHEMA)
-    else:
-        document = spark.createDataFrame([], DOCUMENT_SCHEMA).limit(0)
-    records = document.select(parse_elements("data").alias("data"))
-    return flatten_struct(explode_records(records, "data"), "data")
+    store, name = FileStore(folder), snapshot_name(area)
+    files = spark.range(int(store.exists(name=name)), numPartitions=1)
+    document = read_documents(files.withColumns({"folder": F.lit(""), "name": F.lit(name)}), store)
+    return flatten_struct(explode_records(document.select("data"), "data"), "data")

@@ -2,22 +2,28 @@
 
 import hashlib
 import io
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quartermill.operators.batches import record_batches, rows_of, spread
 from quartermill.sources.file_store import FileStore
+from quartermill.workspace import materialize
 
-PART_BYTES = 32 * 1024**2
+PART_BYTES = 4 * 1024**2
+# How many folders a task explores on its own before it hands the rest back to be shared out.
+FOLDERS_PER_WALK = 500
 
 _PLACE = [("folder", pa.string()), ("name", pa.string())]
 _MANIFEST = pa.schema([*_PLACE, ("size_bytes", pa.int64()), ("modified_ms", pa.int64())])
 _DIGESTS = pa.schema([*_PLACE, ("size_bytes", pa.int64()), ("md5", pa.string())])
-_PARTS = pa.schema([*_PLACE, ("content", pa.binary())])
+_CONTENTS = pa.schema([*_PLACE, ("content", pa.binary())])
+_PARTS = pa.schema([*_PLACE, ("start", pa.int64()), ("content", pa.binary())])
 
 
 def scan_manifest(folders: DataFrame, store: FileStore, deleted: bool = False) -> DataFrame:
@@ -40,6 +46,44 @@ def scan_manifest(folders: DataFrame, store: FileStore, deleted: bool = False) -
     return distinct.mapInArrow(list_folders, from_arrow_schema(_MANIFEST))
 
 
+def scan_tree(spark: SparkSession, store: FileStore, per_walk: int = FOLDERS_PER_WALK) -> DataFrame:
+    """Give the manifest of all folders of a store, at any depth and whatever they are called.
+
+    Tasks do the listing. The folders that they find but leave unvisited are dealt out anew.
+    """
+
+    def walk(folders: Iterator[tuple[str]]) -> Iterator[tuple]:
+        waiting = deque(folder for (folder,) in folders)
+        allowance = len(waiting) + per_walk
+        while waiting and allowance:
+            folder, allowance = waiting.popleft(), allowance - 1
+            yield from ((folder, *file) for file in store.files(folder))
+            waiting.extend(store.folders(folder))
+        yield from ((folder, None, None, None) for folder in waiting)
+
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return record_batches(walk(rows_of(batches)), _MANIFEST)
+
+    unvisited, manifests = spark.range(1, numPartitions=1).select(F.lit("").alias("folder")), []
+    while True:
+        found = materialize(unvisited.mapInArrow(walk_all, from_arrow_schema(_MANIFEST)))
+        manifests.append(found.where(F.isnotnull("name")))
+        left_over = found.where(F.isnull("name")).select("folder")
+        if left_over.isEmpty():
+            return reduce(DataFrame.union, manifests)
+        unvisited = spread(left_over, "folder")
+
+
+def read_files(manifest: DataFrame, store: FileStore) -> DataFrame:
+    """Read each file of a manifest whole, as `folder, name, content`. Hidden names are read too."""
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = ((*place, store.read(*place)) for place in rows_of(batches))
+        return record_batches(files, _CONTENTS)
+
+    return manifest.select("folder", "name").mapInArrow(read_all, from_arrow_schema(_CONTENTS))
+
+
 def digest_files(manifest: DataFrame, store: FileStore) -> DataFrame:
     """Read each file of a manifest piece by piece, for `folder, name, size_bytes, md5`."""
 
@@ -55,20 +99,21 @@ def digest_files(manifest: DataFrame, store: FileStore) -> DataFrame:
 
 
 def read_table_parts(
-    manifest: DataFrame, store: FileStore, part_bytes: int = PART_BYTES
+    manifest: DataFrame, store: FileStore, part_bytes: int = PART_BYTES, skip_blank: bool = True
 ) -> DataFrame:
-    """Read text files that start with a header line as `folder, name, content`.
+    """Read text files that start with a header line as `folder, name, start, content`.
 
     A large file is cut at line ends into parts of about `part_bytes`, which different tasks
-    read. Every part starts with the file's header, so each can be parsed on its own.
+    read. Every part begins with the file's header, so each can be parsed on its own. The header
+    is the first line that is not blank, or without `skip_blank` the very first.
     """
 
+    def read_part(folder: str, name: str, start: int) -> tuple[str, str, int, bytes]:
+        content = _read_part(store.open(folder, name), start, start + part_bytes, skip_blank)
+        return folder, name, start, content
+
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            (folder, name, _read_part(store.open(folder, name), start, start + part_bytes))
-            for folder, name, start in rows_of(batches)
-        )
-        return record_batches(parts, _PARTS)
+        return record_batches((read_part(*part) for part in rows_of(batches)), _PARTS)
 
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(part_bytes))).alias("start")
@@ -76,10 +121,10 @@ def read_table_parts(
     return ranges.mapInArrow(read_parts, from_arrow_schema(_PARTS))
 
 
-def _read_part(file: pa.NativeFile, start: int, end: int) -> bytes:
-    """The first filled line, followed by the later lines that begin in the given byte range."""
+def _read_part(file: pa.NativeFile, start: int, end: int, skip_blank: bool) -> bytes:
+    """The header, followed by the later lines that begin in the given byte range."""
     with io.BufferedReader(file) as reader:
-        header = next((line for line in reader if line.strip(b" \t\r\n")), b"")
+        header = next((line for line in reader if line.strip(b" \t\r\n") or not skip_blank), b"")
         if start > reader.tell():
             reader.seek(start - 1)
             reader.readline()

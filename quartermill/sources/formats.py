@@ -1,9 +1,10 @@
-"""The two text formats in which statistics are published."""
+"""The two text formats in which statistics are published, for looking into single files.
 
-import re
+Spark's readers skip hidden names and forgive much. The jobs therefore read from a manifest instead;
+see `sources.files`.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quartermill.functions.json_text import STRICT_JSON
@@ -47,13 +48,3 @@ def scan_json_document(
 ) -> DataFrame:
     """Read files that each hold one JSON object, on one line or many, as one row per file."""
     return spark.read.options(multiLine=True, **STRICT_JSON).json(path, schema)
-
-
-def path_below(root: str) -> Column:
-    """The path of a scanned row's file relative to `root`, which ends in `/`."""
-    address = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    address = F.when(address.contains("%"), decoded).otherwise(address)
-    # Spark may spell the scheme differently, and add a host where the root names none.
-    prefix = re.sub("^[^:/]+:/+", "/", root)
-    return F.substr(address, F.instr(address, prefix) + len(prefix))

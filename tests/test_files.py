@@ -5,7 +5,7 @@ import pytest
 
 from quartermill.sinks.files import delete_files, put_files, require_success
 from quartermill.sources.file_store import PARTIAL_FILES, FileStore
-from quartermill.sources.files import digest_files, read_table_parts, scan_manifest
+from quartermill.sources.files import digest_files, read_table_parts, scan_manifest, scan_tree
 from tests.support import assert_rows, frame
 
 FOLDERS = "folder string"
@@ -74,3 +74,11 @@ def test_parts_of_a_table_share_its_header_and_hold_each_line_once(spark, store,
         assert header == b"id\ttext\r\n"
         found.update(rest)
     assert found == Counter(lines)
+
+
+def test_a_tree_is_listed_whole_however_the_walk_is_shared_out(spark, store):
+    folders = ["", "_a/", "_a/.b/", "_a/.b/c/d/", "e/", "e/f/"]
+    for folder in [*folders, "deleted/"]:
+        store.write(folder, "file", b"")
+    store.delete("deleted/", "file")
+    assert_rows(scan_tree(spark, store, per_walk=1).select("folder"), [(f,) for f in folders])

@@ -1,10 +1,15 @@
+from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quartermill.ingest import typed_files
 from quartermill.ingest.data_files import parse_data_files, read_observations, scan_observations
 from quartermill.ingest.profiling import classify_files, infer_schemas
-from quartermill.ingest.raw_tables import publish_file, publish_raw_tables
+from quartermill.ingest.raw_tables import publish_file, publish_raw_tables, refresh_raw_tables
+from quartermill.ingest.refresh import refresh_data_lines
 from quartermill.sources.file_store import FileStore
 from quartermill.sources.files import scan_manifest
 from tests.support import assert_rows, frame
@@ -98,3 +103,70 @@ def test_a_raw_table_pools_its_files_by_column_name(spark, database):
 
     publish_raw_tables(frame(spark, FILES, [("a/", "pr.class", b"code\nx\n")]), database)
     assert_rows(spark.table(f"{database}.pr_class"), [("x", "a/")])
+
+
+def test_a_refresh_reloads_only_changed_tables_and_leaves_no_stale_rows(spark, tmp_path, database):
+    store, long_name = FileStore(str(tmp_path)), "pr." + "n" * 250
+
+    def refresh(files: dict) -> dict:
+        for name, content in files.items():
+            store.write("a/", name, content)
+        manifest = scan_manifest(frame(spark, "folder string", [("a/",)]), store)
+        assert refresh_raw_tables(manifest, store, database).count() == 3
+        names = [table.name for table in spark.catalog.listTables(database)]
+        return {name: spark.table(f"{database}.{name}").inputFiles() for name in names}
+
+    first = refresh({"pr.emptied": b"x\n1\n", "pr.same": b"x\n2020-01-31\n", long_name: b"x\n1e3\n"})
+    assert_rows(spark.table(f"{database}.{long_name.replace('.', '_')}"), [(1000.0, "a/")])
+    spark.sql(f"DROP TABLE {database}.pr_same")
+    assert refresh({}) == first
+    assert refresh({"pr.emptied": b""})["pr_same"] == first["pr_same"]
+    assert_rows(spark.table(f"{database}.pr_emptied"), [])
+    assert_rows(spark.table(f"{database}.pr_same"), [(date(2020, 1, 31), "a/")])
+
+
+def test_each_file_gets_the_first_type_that_fits_all_its_cells(spark, database):
+    columns = [
+        (" +7", "2147483647", "int", 2147483647),
+        ("-1", "2147483648", "bigint", 2147483648),
+        (".5E1", "9223372036854775808", "double", 2.0**63),
+        ("1", "1e999", "string", None),
+        ("1969-12-31", "1970-01-02", "date", 86_400),
+        ("1970-01-01", "1970-01-01T00:01:00.5", "timestamp", 60.5),
+        ("2023-02-28", "2023-02-29", "string", None),
+        ("false", "TRUE", "boolean", 1),
+        (" a ", "1", "string", None),
+    ]
+    lines = [[f"c{n}" for n in range(10)], *list(zip(*columns))[:2]]
+    files = [("a/", "pr.x", "\r\n".join(map("\t".join, lines)).encode()), ("b/", "pr.x", b"\nc0\n")]
+    typed_files.publish_typed_files(frame(spark, FILES, files), database)
+
+    described = [("a/", n, kind, 2, largest) for n, (_, _, kind, largest) in enumerate(columns, 1)]
+    described += [("a/", 10, "string", 0, None), ("b/", 1, "string", 0, None)]
+    assert_rows(typed_files.describe_typed_files(spark, database).drop("name"), described)
+    row = typed_files.read_typed_file(spark, database, "a/", "pr.x").where("c0 = 7")
+    assert_rows(row.select("c2", "c5", "c7", "c8"), [(5.0, datetime(1970, 1, 1), False, " a ")])
+
+
+def test_bad_downloads_and_broken_writes_leave_the_last_good_rows(spark, database):
+    def refresh(values: dict, **options) -> dict:
+        files = [
+            (folder, "pr.data.0", f"h\nA\t2000\tQ01\t{value}".encode(), None if value else "timeout")
+            for folder, value in values.items()
+        ]
+        downloads = frame(spark, f"{FILES}, error string", files)
+        outcomes = refresh_data_lines(downloads, database, "orc", **options)
+        return dict(outcomes.select("folder", "outcome").collect())
+
+    def published():
+        return spark.table(f"{database}.data_lines").select("folder", "value")
+
+    refresh({"a/": 1, "b/": 1, "c/": 1, "d/": 1})
+    offer = {"a/": 1, "b/": 2, "c/": 0}
+    with pytest.raises(PySparkException):
+        refresh(offer, vet=lambda rows: rows.where(F.assert_true(F.col("value") < 2).isNull()))
+    assert_rows(published(), [("a/", 1), ("b/", 1), ("c/", 1), ("d/", 1)])
+    assert refresh(offer) == {"a/": "unchanged", "b/": "loaded", "c/": "failed", "d/": "not_offered"}
+    assert_rows(published(), [("a/", 1), ("b/", 2), ("c/", 1), ("d/", 1)])
+    files = published().inputFiles()
+    assert refresh(offer)["b/"] == "unchanged" and published().inputFiles() == files

@@ -48,3 +48,14 @@ def test_upserts_add_and_restate_years_once(spark, tmp_path):
         figures.upsert_replies(table, replies),
         [("a", year, count, "unchanged") for year, count in expected.items()],
     )
+
+
+def test_an_older_reply_never_replaces_a_snapshot_and_areas_never_share_one(spark, tmp_path):
+    def store(*replies):
+        outcomes = store_snapshots(frame(spark, "population_replies", replies), str(tmp_path))
+        return dict(outcomes.select("area", "reply_id").collect())
+
+    assert store((5, "a/b", at(1), "5"), (6, "a%2Fb", at(1), "6")) == {"a/b": 5, "a%2Fb": 6}
+    assert store((9, "a/b", at(0), "9"), (7, "a%2Fb", at(1), "7")) == {"a/b": 5, "a%2Fb": 7}
+    stored = {path.name: path.read_text() for path in tmp_path.glob("*.json")}
+    assert stored == {"a%2Fb_data.json": "5", "a%252Fb_data.json": "7"}
