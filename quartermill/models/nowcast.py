@@ -1,20 +1,21 @@
 """Estimate the headline's next quarter from the other series, many of which report earlier.
 
-Each series gets a bridge regression of the headline on its own growth. Once its figure for the
-open quarter is known, it casts that regression's prediction as a vote, weighted by how well it
-has tracked the headline. The headline's own persistence casts the first vote.
+Each series gets a bridge regression of the headline on its own growth. Once its growth in a quarter
+is known, it casts that regression's prediction as a vote, weighted by how well it has tracked the
+headline. The votes join a prior, which follows from the headline's own figure for the quarter
+before. When the headline reports a quarter, the next one opens.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import correlation
 from quartermill.functions.quarters import period_of, position_of, quarter_number, year_of
 from quartermill.functions.times import EPOCH, moment
-from quartermill.operators.lookups import broadcast_if_small
-from quartermill.operators.timelines import Timeline
+from quartermill.operators.lookups import broadcast_if_small, enrich_skewed
+from quartermill.operators.running import aggregate_earlier
 from quartermill.quality.validation import EARLIEST_YEAR
 from quartermill.reports.settings import HEADLINE_SERIES
 from quartermill.revisions.cells import VERSION_ORDER
@@ -22,135 +23,226 @@ from quartermill.series import points as pts
 from quartermill.series.growth import annualised_change, yearly_change
 from quartermill.workspace import materialize
 
-MIN_QUARTERS = 20
-# Growth beyond this many percent is taken for a misprint.
-MAX_GROWTH = 100
-# A new figure casts no vote if it is this many standard deviations from its series' usual growth.
-MAX_DEVIATIONS = 3
-# No series is trusted to explain more than this share of the headline's variance.
-MAX_FIT = 0.95
+RECEIPT_ORDER = ("received_at", *VERSION_ORDER)
+VOTE_PARTS = ("voters", "weights", "sum")
 
-NOTICE_SCHEMA = """revision_id bigint, series_id string, value double, withdrawn boolean,
-    released_at timestamp_ntz, received_at timestamp_ntz"""
+_RECEIPT = "revision_id bigint, released_at timestamp_ntz, received_at timestamp_ntz, quarter bigint"
+NOTICE_SCHEMA = f"{_RECEIPT}, series_id string, value double"
+# Votes are decimals, so that taking one back leaves exactly the earlier total.
+_PART_TYPE = "decimal(24,9)"
+CHANGE_SCHEMA = ", ".join([_RECEIPT, *(f"{part} {_PART_TYPE}" for part in VOTE_PARTS)])
+
+
+@dataclass(frozen=True)
+class NowcastSettings:
+    """Which series to estimate, and how far to trust the others."""
+
+    headline: str = HEADLINE_SERIES
+    # With this many quarters of history, a series' fit counts half.
+    half_trust_quarters: int = 4
+    # Growth beyond this many percent is taken for a misprint.
+    max_growth: float = 100
+    # A vote counts half if its growth is this many standard deviations from the series' usual one.
+    half_trust_deviations: float = 3
+    # No series is trusted to explain more than this share of the headline's variance.
+    max_fit: float = 0.95
 
 
 @dataclass(frozen=True)
 class Nowcast:
-    """A fitted model: the open `quarter`, the estimate before any vote, and the `bridges`."""
+    """A fitted model: the first open `quarter`, and the headline's `mean` and `persistence`.
+
+    `bridges` has each series' regression, and `loaded` its recent `quarter, value` points.
+    """
 
-    quarter: int | None
-    prior: float | None
+    settings: NowcastSettings
+    quarter: int
+    mean: float | None
+    persistence: float
     bridges: DataFrame
+    loaded: DataFrame
 
     def relevant(self, notices: DataFrame) -> DataFrame:
-        """The notices, in batch or on a stream, that concern the open quarter."""
-        return notices.where(quarter_number("year", position_of("period")) == self._quarter())
+        """The notices, in batch or on a stream, that can affect an estimate, as NOTICE_SCHEMA."""
+        quarter = quarter_number("year", position_of("period"))
+        usable = notices.where((quarter >= self.quarter - 4) & (F.col("year") <= F.year("released_at")))
+        value = F.when(~F.col("withdrawn"), F.col("value")).alias("value")
+        return usable.select(*RECEIPT_ORDER, quarter.alias("quarter"), "series_id", value)
 
-    def estimates(self, notices: DataFrame) -> DataFrame:
-        """The `estimate` after each of the distinct relevant notices, in order of receipt.
+    def openings(self, notices: DataFrame) -> DataFrame:
+        """Each `quarter` that was ever open, and the receipts that `opened` and `closed` it.
+
+        A quarter stays closed even if the headline's figure for it is withdrawn. The calendar bounds
+        the number of these rows.
+        """
+        own = notices.where((F.col("series_id") == self.settings.headline) & F.isnotnull("value"))
+        opened = F.struct(*RECEIPT_ORDER).alias("opened")
+        later = own.where(F.col("quarter") >= self.quarter).select(F.col("quarter") + 1, opened)
+        first = _as_notices(notices.sparkSession.range(1, numPartitions=1))
+        in_order = Window.orderBy("opened")
+        return (
+            first.select(F.lit(self.quarter).cast("bigint").alias("quarter"), opened)
+            .union(later)
+            .groupBy("quarter")
+            .agg(F.min("opened").alias("opened"))
+            .withColumn("furthest", F.max("quarter").over(in_order))
+            .where(F.col("quarter") == F.col("furthest"))
+            .select("quarter", "opened", F.lead("opened").over(in_order).alias("closed"))
+        )
+
+    def vote_changes(self, notices: DataFrame) -> DataFrame:
+        """What each notice adds to the votes on a quarter, given all distinct ones of its series.
 
-        A notice replaces its series' vote, and a withdrawal removes it. Notices that were already
-        outdated on arrival give no row. `voters` counts the series behind an estimate.
+        A figure counts for its own quarter, and as the base of a later quarter's growth. Withdrawing
+        it takes its votes back, and a notice that was outdated on arrival changes nothing.
         """
-        version = F.struct(*VERSION_ORDER)
-        of_series = Timeline(["series_id"], "received_at", VERSION_ORDER)
-        votes = of_series.running_max(self._votes(notices), version, "newest")
-        votes = votes.where(version.eqNullSafe(F.col("newest")))
-        totals = Timeline([], "received_at", [*VERSION_ORDER, "series_id"]).running_totals(
-            of_series.previous(votes, "vote", "replaced"),
-            {
-                part: F.col(f"vote.{part}") - F.zeroifnull(f"replaced.{part}")
-                for part in ("voters", "weights", "sum")
-            },
+        loaded = self.loaded.join(notices.select("series_id").distinct(), "series_id", "left_semi")
+        key, order = ["series_id", "quarter"], [*RECEIPT_ORDER, "is_base"]
+        uses = self._uses(notices.unionByName(_as_notices(loaded)))
+        uses = aggregate_earlier(uses, key, order, maxima=_versions())
+        newest = {name: F.greatest(name, own) for name, own in _versions().items()}
+        before, after = self._vote(*map(F.col, newest)), self._vote(*newest.values())
+        changes = ((after[part] - before[part]).cast(_PART_TYPE).alias(part) for part in VOTE_PARTS)
+        return uses.where(F.isnotnull("revision_id")).select(*RECEIPT_ORDER, "quarter", *changes)
+
+    def path(self, changes: DataFrame, openings: DataFrame) -> DataFrame:
+        """The `estimate` and its `voters` after each change to one of the given quarters.
+
+        A row `is_idle` if its quarter was not open, or it neither opened it nor changed a vote.
+        """
+        versions = (F.max(version).alias(name) for name, version in _versions().items())
+        loaded = self._uses(_as_notices(self.loaded))
+        loaded = loaded.groupBy("quarter", *self.bridges.columns).agg(*versions)
+        vote = self._vote(*map(F.col, _versions()))
+        start = F.struct(*(F.sum(vote[part]).alias(part) for part in VOTE_PARTS)).alias("start")
+        quarters = openings.join(loaded.groupBy("quarter").agg(start), "quarter", "left")
+
+        changes = changes.join(F.broadcast(materialize(quarters)), "quarter", "left")
+        sums = {f"earlier_{part}": F.col(part) for part in VOTE_PARTS}
+        voters, weights, total = (
+            F.zeroifnull(f"start.{part}") + F.zeroifnull(f"earlier_{part}") + F.col(part)
+            for part in VOTE_PARTS
         )
-        estimate = (F.col("sum") + F.lit(self.prior).cast("double")) / (F.col("weights") + 1)
-        return totals.where(F.isnotnull("revision_id")).select(
+        receipt, opened, closed = F.struct(*RECEIPT_ORDER), F.col("opened"), F.col("closed")
+        moves = (F.col("weights") != 0) | (F.col("sum") != 0) | (F.col("voters") != 0)
+        counts = (receipt == opened) | moves & (receipt > opened) & (closed.isNull() | (receipt < closed))
+        estimate = (total + F.lit(self.mean).cast("double")) / (weights + 1)
+        return aggregate_earlier(changes, ["quarter"], RECEIPT_ORDER, sums).select(
             "revision_id",
             "received_at",
-            year_of(self._quarter()).alias("year"),
-            period_of(self._quarter()).alias("period"),
-            F.col("voters").cast("bigint"),
+            year_of("quarter").alias("year"),
+            period_of("quarter").alias("period"),
+            voters.cast("bigint").alias("voters"),
             estimate.alias("estimate"),
+            (~counts.eqNullSafe(True)).alias("is_idle"),
         )
 
-    def _votes(self, notices: DataFrame) -> DataFrame:
-        """The vote of each notice, after those of the figures that were already loaded."""
-        loaded = self.bridges.where(F.isnotnull("loaded_value")).select(
-            "series_id",
-            F.col("loaded_value").alias("value"),
-            F.lit(False).alias("withdrawn"),
-            moment(EPOCH).alias("released_at"),
-            moment(EPOCH).alias("received_at"),
-        )
-        plausible = F.abs(_growth() - F.col("usual")) <= MAX_DEVIATIONS * F.col("deviation")
-        prediction = F.col("intercept") + F.col("slope") * _growth()
-
-        def part(amount: Column, name: str) -> Column:
-            """As a decimal, so that taking a vote back leaves exactly the earlier total."""
-            counted = F.when(plausible & ~F.col("withdrawn"), amount).otherwise(0)
-            return counted.cast("decimal(24,9)").alias(name)
-
-        weight = F.col("weight")
-        vote = F.struct(
-            part(F.lit(1), "voters"), part(weight, "weights"), part(weight * prediction, "sum")
+    def estimates(self, notices: DataFrame) -> DataFrame:
+        """The estimate of the open quarter after each notice that moves it or opens the next."""
+        notices = materialize(self.relevant(notices).distinct())
+        path = self.path(self.vote_changes(notices), self.openings(notices))
+        return path.where(~F.col("is_idle")).drop("is_idle")
+
+    def score(self, notices: DataFrame) -> DataFrame:
+        """Set each reported quarter's `first_estimate` and `last_estimate` beside its `actual`."""
+        receipt = F.struct("received_at", "revision_id")
+        estimates = self.estimates(notices).groupBy("year", "period")
+        estimates = estimates.agg(
+            F.min_by("estimate", receipt).alias("first_estimate"),
+            F.max_by("estimate", receipt).alias("last_estimate"),
+            F.max_by("voters", receipt).alias("voters"),
         )
+        own = notices.where((F.col("series_id") == self.settings.headline) & ~F.col("withdrawn"))
+        actual = F.max_by("value", F.struct(*VERSION_ORDER)).alias("actual")
+        actuals = own.where(F.isnotnull("value")).groupBy("year", "period").agg(actual)
+        return estimates.join(actuals, ["year", "period"])
+
+    def _uses(self, notices: DataFrame) -> DataFrame:
+        """Repeat each figure, with its bridge, for every `quarter` whose vote depends on it."""
+        lag = F.when(F.col("seasonal") == "S", 1).otherwise(4)
+        is_headline = F.col("series_id") == self.settings.headline
+        roles = F.when(is_headline | _is_rate(), F.lit([False])).otherwise(F.lit([False, True]))
+        ahead = F.when(is_headline, 1).when(F.col("is_base"), lag).otherwise(0)
         return (
-            notices.unionByName(loaded, allowMissingColumns=True)
-            .join(self.bridges, "series_id")
-            .select("series_id", "received_at", *VERSION_ORDER, vote.alias("vote"))
+            enrich_skewed(notices, self.bridges, ["series_id"], self.bridges.columns[1:])
+            .where(is_headline | F.isnotnull("weight"))
+            .withColumn("is_base", F.explode(roles))
+            .withColumn("quarter", F.col("quarter") + ahead)
+            .where(F.col("quarter") >= self.quarter)
         )
 
-    def _quarter(self) -> Column:
-        return F.lit(self.quarter).cast("bigint")
+    def _vote(self, own: Column, base: Column) -> dict[str, Column]:
+        """The parts of a series' vote, given the versions of its figure and of that one's base."""
+        growth = _growth(own["value"], base["value"], base["value"], self.settings)
+        surprise = F.abs(growth - F.col("usual")) / F.col("deviation")
+        weight = F.col("weight") / (1 + (surprise / self.settings.half_trust_deviations) ** 8)
+        last = F.when(F.abs(own["value"]) < self.settings.max_growth, own["value"])
+        total = F.when(
+            F.col("series_id") == self.settings.headline,
+            self.persistence * (last - F.lit(self.mean).cast("double")),
+        ).otherwise(weight * (F.col("intercept") + F.col("slope") * growth))
+        parts = weight.isNotNull().cast("int"), weight, total
+        return {name: F.zeroifnull(part).cast(_PART_TYPE) for name, part in zip(VOTE_PARTS, parts)}
 
 
 def fit_nowcast(
-    observations: DataFrame, catalog: DataFrame, headline: str = HEADLINE_SERIES
+    observations: DataFrame, catalog: DataFrame, settings: NowcastSettings = NowcastSettings()
 ) -> Nowcast:
-    """Fit the model for the quarter after the headline's last point in a possible year."""
+    """Fit the model. The first open quarter follows the headline's last point in a possible year."""
     observations = observations.where(F.col("year").between(EARLIEST_YEAR, F.year("released_at")))
-    own = pts.points_with_earlier(observations.where(F.trim("series_id") == headline))
-    own = materialize(own.select("quarter", F.col("value").alias("headline"), "quarter_ago"))
-    mean = F.avg("headline")
-    persistence = F.zeroifnull(F.regr_slope("headline", "quarter_ago"))
-    quarter, prior = own.agg(
-        F.max("quarter") + 1, mean + persistence * (F.max_by("headline", "quarter") - mean)
-    ).first()
-
-    def point(quarters_back: int) -> Column:
-        wanted = F.lit(quarter).cast("bigint") - quarters_back
-        return F.max(F.when(F.col("quarter") == wanted, F.col("value")))
-
-    others = catalog.where(F.col("series_id") != headline).select("series_id", "unit", "seasonal")
-    paired = F.isnotnull("headline") & _growth().isNotNull()
-    fit = F.least(F.col("correlation") ** 2, F.lit(MAX_FIT))
+    points = materialize(pts.points_with_earlier(observations))
+    own = points.where(F.col("series_id") == settings.headline)
+    persistence = F.zeroifnull(F.regr_slope("value", "quarter_ago"))
+    summary = own.agg(F.zeroifnull(F.max("quarter") + 1), F.avg("value"), persistence).first()
+
+    others = catalog.where(F.col("series_id") != settings.headline)
+    growth = _growth(F.col("value"), F.col("quarter_ago"), F.col("year_ago"), settings)
+    quarters = F.count("*")
+    # Any line fits two points, so the fit is adjusted for chance before it is shrunk.
+    fit = 1 - F.try_divide((1 - correlation("y", "x") ** 2) * (quarters - 1), quarters - 2)
+    fit *= quarters / (quarters + settings.half_trust_quarters)
+    trust = F.least(F.greatest("fit", F.lit(0.0)), F.lit(settings.max_fit))
     bridges = (
-        pts.points_with_earlier(observations, others)
-        .join(broadcast_if_small(own.drop("quarter_ago")), "quarter", "left")
-        .withColumns({"x": F.when(paired, _growth()), "y": F.when(paired, F.col("headline"))})
-        .groupBy(others.columns)
+        points.join(others.select("series_id", "unit", "seasonal"), "series_id")
+        .join(broadcast_if_small(own.select("quarter", F.col("value").alias("y"))), "quarter")
+        .withColumn("x", growth)
+        .where(F.isnotnull("x"))
+        .groupBy("series_id", "unit", "seasonal")
         .agg(
-            F.count("x").alias("quarters"),
             F.avg("x").alias("usual"),
             F.stddev_samp("x").alias("deviation"),
             F.regr_slope("y", "x").alias("slope"),
             F.regr_intercept("y", "x").alias("intercept"),
-            correlation("y", "x").alias("correlation"),
-            point(0).alias("loaded_value"),
-            point(1).alias("quarter_ago"),
-            point(4).alias("year_ago"),
+            fit.alias("fit"),
         )
-        .where((F.col("quarters") >= MIN_QUARTERS) & F.isnotnull("correlation"))
-        .withColumn("weight", (fit / (1 - fit)) ** 2)
+        .where(F.isnotnull("fit"))
+        .withColumn("weight", (trust / (1 - trust)) ** 2)
     )
-    return Nowcast(quarter, prior, materialize(bridges))
+    recent = points.where(F.col("quarter") >= summary[0] - 4).select("series_id", "quarter", "value")
+    return Nowcast(settings, *summary, materialize(bridges), materialize(recent))
+
+
+def _as_notices(loaded: DataFrame) -> DataFrame:
+    """Date loaded figures before all notices."""
+    times = dict.fromkeys(("released_at", "received_at"), moment(EPOCH))
+    return loaded.withColumns(times | {"revision_id": F.lit(None).cast("bigint")})
+
+
+def _versions() -> dict[str, Column]:
+    """A use of a figure as a version of a vote's `own` figure or of its `base`; null if not."""
+    version = F.struct(*VERSION_ORDER, "value")
+    return {"own": F.when(~F.col("is_base"), version), "base": F.when(F.col("is_base"), version)}
+
+
+def _is_rate() -> Column:
+    return F.col("unit").isin("qoq", "yoy")
 
 
-def _growth() -> Column:
-    """A series' growth in percent, free of seasons, from `value` and the points before it."""
+def _growth(value: Column, quarter_ago: Column, year_ago: Column, settings: NowcastSettings) -> Column:
+    """A series' growth in percent, free of seasons."""
     growth = (
-        F.when(F.col("unit").isin("qoq", "yoy"), F.col("value"))
-        .when(F.col("seasonal") == "S", annualised_change())
-        .otherwise(yearly_change())
+        F.when(_is_rate(), value)
+        .when(F.col("seasonal") == "S", annualised_change(value, quarter_ago))
+        .otherwise(yearly_change(value, year_ago))
     )
-    return F.when(F.abs(growth) < MAX_GROWTH, growth)
+    return F.when(F.abs(growth) < settings.max_growth, growth)

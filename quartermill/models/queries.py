@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermill.models import clustering, decomposition, forecasting, risks, shapes
+from quartermill.models import clustering, decomposition, forecasting, nowcast, risks, shapes
 from quartermill.sources.datasets import SERIES_TABLES, read_table, read_tables
 
 TRANSFER_SPLIT = datetime(2026, 2, 24)
@@ -62,3 +62,10 @@ def predict_further_revision(
 ) -> DataFrame:
     """Give new figures their chance of being revised again within 30 days."""
     return risks.predict_revisions(read_table(spark, data_dir, "revisions"), train_until, span)
+
+
+def nowcast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the whole notice feed, and set each quarter's nowcast beside the published figure."""
+    model = nowcast.fit_nowcast(*read_tables(spark, data_dir, *SERIES_TABLES))
+    earlier, later = read_tables(spark, data_dir, "revisions", "later_revisions")
+    return model.score(earlier.union(later))

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartermill.operators.lookups import keep_matching
 from quartermill.reports.standard import yearly_sums
-from quartermill.revisions.cells import apply_notices, loaded_cells
-from quartermill.series.points import keyed_observations
+from quartermill.revisions.cells import cell_table, loaded_cells
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.workspace import materialize
 
@@ -17,47 +15,50 @@ _SCHEMA = """series_id string, year int, yearly_sum double, removed boolean,
 
 
 class BestYearReport:
-    """The stored report. Series without a value have no row.
+    """The stored report, and the stored cells behind it. Series without a value have no row.
 
     Each row also keeps the sums of its series' other years, so when a best year loses its place
     the next one is known without going back to the cells.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, ["series_id"], deleted="removed")
+        self._cells = cell_table(spark, f"{path}/cells", bucket_by="series_id")
+        self._table = KeyedTable(
+            spark,
+            f"{path}/best_year",
+            _SCHEMA,
+            ["series_id"],
+            deleted="removed",
+            bucket_by="series_id",
+        )
 
     def read(self) -> DataFrame:
-        """The report as of now: `series_id, year, yearly_sum`."""
+        """The report as of now, which later changes leave alone: `series_id, year, yearly_sum`."""
         return self._table.read().drop("years")
 
     def rebuild(self, observations: DataFrame) -> None:
         """Start the report afresh from the latest loaded row of every cell."""
-        self._table.replace(_report_rows(yearly_sums(loaded_cells(observations))))
+        self._cells.replace(loaded_cells(observations))
+        self._table.replace(_report_rows(yearly_sums(self._cells.read())))
 
-    def revise(self, observations: DataFrame, notices: DataFrame) -> DataFrame:
-        """Apply notices to the cells of the years that they name, and `restate` those years."""
-        revised = materialize(notices.select(SERIES_YEAR).distinct())
-        rows = keep_matching(keyed_observations(observations), revised)
-        return self.restate(revised, apply_notices(loaded_cells(rows), notices))
+    def revise(self, notices: DataFrame) -> None:
+        """Apply a batch of notices, and recompute the years that it names.
 
-    def restate(self, years: DataFrame, cells: DataFrame) -> DataFrame:
-        """Recompute the distinct `series_id, year` pairs from all the `cells` that they now have.
-
-        Returns `series_id, old_year, old_sum, new_year, new_sum, changed` for their series.
+        Batches may come in any order, and more than once.
         """
-        series = years.select("series_id").distinct()
-        old = self._table.read(matching=series)
+        years = materialize(self._cells.merge(notices).select(SERIES_YEAR).distinct())
+        old = self._table.read(matching=years.select("series_id").distinct())
         kept = old.select("series_id", F.inline("years")).join(years, SERIES_YEAR, "left_anti")
-        restated = years.join(yearly_sums(cells), SERIES_YEAR, "left")
-        new = self._table.merge(_report_rows(kept.unionByName(restated)))
+        restated = years.join(yearly_sums(self._cells.read(matching=years)), SERIES_YEAR, "left")
+        self._table.merge(_report_rows(kept.unionByName(restated)))
 
-        def named(rows: DataFrame, side: str) -> DataFrame:
-            best = rows.select("series_id", "year", "yearly_sum")
-            return best.toDF("series_id", f"{side}_year", f"{side}_sum")
 
-        unchanged = F.struct("old_year", "old_sum").eqNullSafe(F.struct("new_year", "new_sum"))
-        comparison = named(old, "old").join(named(new, "new"), "series_id", "right")
-        return comparison.withColumn("changed", ~unchanged)
+def compare_reports(series: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each `series_id`, give `old_year, old_sum, new_year, new_sum` and whether it `changed`."""
+    for side, report in (("old", old), ("new", new)):
+        series = series.join(report.toDF("series_id", f"{side}_year", f"{side}_sum"), "series_id", "left")
+    unchanged = F.struct("old_year", "old_sum").eqNullSafe(F.struct("new_year", "new_sum"))
+    return series.withColumn("changed", ~unchanged)
 
 
 def _report_rows(sums: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ CELL_SCHEMA = """series_id string, year int, period string, value double, footno
     revision_id bigint, released_at timestamp_ntz, withdrawn boolean"""
 
 
-def cell_table(spark: SparkSession, path: str) -> KeyedTable:
+def cell_table(spark: SparkSession, path: str, bucket_by: str | None = None) -> KeyedTable:
     """The stored cells. Notices can be merged in any order and any number of times."""
-    return KeyedTable(spark, path, CELL_SCHEMA, CELL, VERSION_ORDER, deleted="withdrawn")
+    return KeyedTable(
+        spark, path, CELL_SCHEMA, CELL, VERSION_ORDER, deleted="withdrawn", bucket_by=bucket_by
+    )
 
 
 def as_versions(rows: DataFrame) -> DataFrame:

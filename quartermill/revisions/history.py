@@ -23,7 +23,7 @@ class RevisionHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, bucket_by="series_id")
 
     def add(self, notices: DataFrame) -> None:
         """Work notices in, and correct the spans of the cells that they touch."""

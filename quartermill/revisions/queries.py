@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quartermill.revisions import cells, statistics
-from quartermill.revisions.best_years import BestYearReport
+from quartermill.revisions.best_years import BestYearReport, compare_reports
 from quartermill.revisions.history import RevisionHistory
 from quartermill.sources.datasets import read_table, read_tables
 from quartermill.workspace import run_folder
@@ -21,12 +21,15 @@ def merge_revisions(spark: SparkSession, data_dir: str, batches: int = 3) -> Dat
     return cells.merge_notices(table, cells.in_order_of_receipt(notices, batches))
 
 
-def incremental_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_best_year(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Store the best-year report, restate the revised series in it, and show the differences."""
     observations, notices = read_tables(spark, data_dir, "observations", "revisions")
     report = BestYearReport(spark, run_folder(spark, "best_year"))
     report.rebuild(observations)
-    return report.revise(observations, notices)
+    before = report.read()
+    for batch in cells.in_order_of_receipt(notices, batches):
+        report.revise(batch)
+    return compare_reports(notices.select("series_id").distinct(), before, report.read())
 
 
 def revision_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

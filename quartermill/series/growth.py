@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quartermill.functions.columns import ColumnLike, as_column
 from quartermill.functions.quarters import period_of, year_of
 from quartermill.series import points as pts
 
 
-def yearly_change() -> Column:
-    """Percent change of `value` on the point a `year_ago`; null unless that is positive."""
-    return F.when(F.col("year_ago") > 0, 100 * (F.col("value") / F.col("year_ago") - 1))
+def yearly_change(value: ColumnLike = "value", year_ago: ColumnLike = "year_ago") -> Column:
+    """Percent change of a value on the point a year before; null unless that is positive."""
+    value, base = as_column(value), as_column(year_ago)
+    return F.when(base > 0, 100 * (value / base - 1))
 
 
-def annualised_change() -> Column:
-    """Percent change of `value` on a positive point a `quarter_ago`, compounded to a year."""
-    ratio = F.col("value") / F.col("quarter_ago")
-    return F.when(F.col("quarter_ago") > 0, 100 * (F.pow(ratio, 4) - 1))
+def annualised_change(value: ColumnLike = "value", earlier: ColumnLike = "quarter_ago") -> Column:
+    """Percent change of a value on a positive point a quarter before, compounded to a year."""
+    value, base = as_column(value), as_column(earlier)
+    return F.when(base > 0, 100 * (F.pow(value / base, 4) - 1))
 
 
 def growth_rates(observations: DataFrame, catalog: DataFrame) -> DataFrame:

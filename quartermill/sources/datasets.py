@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_NOTICES = """revision_id bigint, series_id string, year int, period string, value double,
+    footnote_codes string, withdrawn boolean, released_at timestamp_ntz,
+    received_at timestamp_ntz"""
+
 SCHEMAS = {
     "observations": """series_id string, year int, period string, value double,
         footnote_codes string, released_at timestamp_ntz""",
-    "revisions": """revision_id bigint, series_id string, year int, period string, value double,
-        footnote_codes string, withdrawn boolean, released_at timestamp_ntz,
-        received_at timestamp_ntz""",
+    "revisions": _NOTICES,
+    "later_revisions": _NOTICES,
     "series_catalog": """series_id string, family_id bigint, unit string, sector_id bigint,
         measure_code string, area string, seasonal string, base_year int, begin_year int,
         end_year int, replaced_by string, title string""",

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.numbers import thousandths
-from quartermill.functions.times import time_slot
-from quartermill.models.nowcast import NOTICE_SCHEMA, Nowcast
+from quartermill.functions.times import moment, time_slot
+from quartermill.models.nowcast import CHANGE_SCHEMA, NOTICE_SCHEMA, Nowcast
 from quartermill.operators.lookups import broadcast_if_small
-from quartermill.revisions.best_years import SERIES_YEAR, BestYearReport
+from quartermill.revisions.best_years import BestYearReport
 from quartermill.revisions.cells import cell_table
 from quartermill.series.points import CELL, greatest_per_cell, keyed_observations
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.streaming.job import StreamJob
+from quartermill.workspace import materialize
 
 # An alert needs a change that exceeds both of these.
 ALERT_THOUSANDTHS = 1000
@@ -42,12 +43,10 @@ class BestYears(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._cells = cell_table(spark, f"{folder}/cells")
-        self._report = BestYearReport(spark, f"{folder}/best_year")
+        self._report = BestYearReport(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        revised = self._cells.merge(batch).select(SERIES_YEAR).distinct()
-        self._report.restate(revised, self._cells.read(matching=revised))
+        self._report.revise(batch)
 
     def result(self) -> DataFrame:
         return self._report.read()
@@ -63,7 +62,9 @@ class RevisionAlerts(StreamJob):
         super().__init__(spark, folder)
         cell = "series_id string, year int, period string"
         self._observations = observations
-        self._baseline = KeyedTable(spark, f"{folder}/baseline", f"{cell}, value double", CELL)
+        self._baseline = KeyedTable(
+            spark, f"{folder}/baseline", f"{cell}, value double", CELL, bucket_by="series_id"
+        )
         self._alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -79,7 +80,8 @@ class RevisionAlerts(StreamJob):
         return figures.select("revision_id", *CELL, "value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = self._baseline.read().withColumnRenamed("value", "loaded_value")
+        loaded = self._baseline.read(matching=batch.select(CELL).distinct())
+        loaded = loaded.withColumnRenamed("value", "loaded_value")
         change = F.abs(thousandths("value") - thousandths("loaded_value"))
         large_share = 100 * change > ALERT_PERCENT * F.abs(thousandths("loaded_value"))
         sharp = (change > ALERT_THOUSANDTHS) & large_share
@@ -90,51 +92,72 @@ class RevisionAlerts(StreamJob):
 
 
 class ReleaseSessions(StreamJob):
-    """Groups each series' notices into bursts with no pause longer than the session gap.
+    """Stores each series' bursts of notices, which have no pause longer than the session gap.
 
-    The stream keeps one summary per series and slot of that length. A slot can never hold two
-    sessions, so sessions are chains of slots, and a late notice only has to update its own slot
-    to join two of them. This also spreads a very busy series over the cluster.
+    A batch is reduced to one piece per series and slot of that length, since a slot can never hold
+    two sessions. This spreads a very busy series over the cluster. The pieces are then chained with
+    the stored sessions near them, so a late notice can join two sessions and all others stay put.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = """series_id string, slot bigint, first_at timestamp_ntz, last_at timestamp_ntz,
-            notices bigint, cells array<struct<year: int, period: string>>"""
-        self._slots = KeyedTable(spark, f"{folder}/slots", schema, ["series_id", "slot"])
+        schema = """series_id string, first_at timestamp_ntz, last_at timestamp_ntz, notices bigint,
+            cells array<struct<year: int, period: string>>, batch_id bigint, absorbed boolean"""
+        self._sessions = KeyedTable(
+            spark,
+            f"{folder}/sessions",
+            schema,
+            ["series_id", "first_at"],
+            deleted="absorbed",
+            bucket_by="series_id",
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select("revision_id", *CELL, "released_at")
-            .dropDuplicates(["revision_id"])
-            .groupBy("series_id", time_slot("released_at", SESSION_GAP).alias("slot"))
+        return stream.select("revision_id", *CELL, "released_at").dropDuplicates(["revision_id"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        gap, first_at, last_at = F.lit(SESSION_GAP), F.col("first_at"), F.col("last_at")
+        pieces = materialize(
+            batch.groupBy("series_id", time_slot("released_at", SESSION_GAP).alias("slot"))
             .agg(
                 F.min("released_at").alias("first_at"),
                 F.max("released_at").alias("last_at"),
                 F.count("*").alias("notices"),
                 F.collect_set(F.struct("year", "period")).alias("cells"),
             )
+            .drop("slot")
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.merge(batch)
-
-    def result(self) -> DataFrame:
-        in_order = Window.partitionBy("series_id").orderBy("slot")
-        paused = F.col("first_at") > F.lag("last_at").over(in_order) + F.lit(SESSION_GAP)
-        cells = F.size(F.array_distinct(F.flatten(F.collect_list("cells"))))
-        return (
-            self._slots.read()
-            .withColumn("session", F.count_if(paused).over(in_order))
+        reach = pieces.groupBy("series_id").agg(F.min(first_at) - gap, F.max(last_at) + gap)
+        near = materialize(
+            self._sessions.read(matching=reach.select("series_id"))
+            .join(reach.toDF("series_id", "since", "until"), "series_id")
+            .where((last_at >= F.col("since")) & (first_at <= F.col("until")))
+        )
+        # Pieces add up, so a batch that is handed over again must be recognised.
+        if not near.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+
+        in_order = Window.partitionBy("series_id").orderBy(first_at, last_at)
+        reached = F.max(last_at).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        sessions = materialize(
+            pieces.unionByName(near.select(pieces.columns))
+            .withColumn("session", F.count_if(first_at > reached + gap).over(in_order))
             .groupBy("series_id", "session")
             .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
+                F.min(first_at).alias("first_at"),
+                F.max(last_at).alias("last_at"),
                 F.sum("notices").alias("notices"),
-                cells.cast("bigint").alias("cells"),
+                F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"),
             )
-            .drop("session")
+            .withColumns({"batch_id": F.lit(batch_id), "absorbed": F.lit(False)})
         )
+        absorbed = near.join(sessions, ["series_id", "first_at"], "left_anti")
+        absorbed = absorbed.withColumn("absorbed", F.lit(True))
+        self._sessions.merge(sessions.unionByName(absorbed, allowMissingColumns=True))
+
+    def result(self) -> DataFrame:
+        sessions = self._sessions.read().drop("batch_id")
+        return sessions.withColumn("cells", F.size("cells").cast("bigint"))
 
 
 class DailyCounts(StreamJob):
@@ -175,22 +198,46 @@ class DailyCounts(StreamJob):
 
 
 class HeadlineNowcast(StreamJob):
-    """Keeps the path of the headline's estimate, with one row for each notice that moved it."""
+    """Keeps the path of the headline's estimate, with one row for each notice that moved it.
+
+    A batch recomputes the votes of its own series only, and the path from its earliest receipt on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: Nowcast):
         super().__init__(spark, folder)
         schema = """revision_id bigint, received_at timestamp_ntz, year int, period string,
-            voters bigint, estimate double"""
+            voters bigint, estimate double, is_idle boolean"""
         self._model = model
-        self._notices = KeyedTable(spark, f"{folder}/notices", NOTICE_SCHEMA, ["revision_id"])
-        self._estimates = KeyedTable(spark, f"{folder}/estimates", schema, ["revision_id"])
+        self._notices = KeyedTable(
+            spark,
+            f"{folder}/notices",
+            NOTICE_SCHEMA,
+            ["series_id", "revision_id"],
+            bucket_by="series_id",
+        )
+        self._votes = KeyedTable(spark, f"{folder}/votes", CHANGE_SCHEMA, ["revision_id", "quarter"])
+        self._path = KeyedTable(
+            spark, f"{folder}/path", schema, ["revision_id", "year", "period"], deleted="is_idle"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._model.relevant(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._notices.merge(batch).isEmpty():
-            self._estimates.replace(self._model.estimates(self._notices.read()))
+        model, arrived, quarter = self._model, self._notices.merge(batch), F.col("quarter")
+        (earliest,) = arrived.agg(F.min("received_at")).first()
+        if earliest is None:
+            return
+        own = self._notices.read(where=F.col("series_id") == model.settings.headline)
+        openings = materialize(model.openings(own))
+        earlier = openings.where(F.col("opened.received_at") < moment(earliest))
+        first_open = earlier.agg(F.max(quarter)).first()[0] or model.quarter
+        is_new, is_open = F.col("received_at") >= moment(earliest), quarter >= first_open
+
+        series = arrived.select("series_id").distinct()
+        history = materialize(self._notices.read(matching=series, where=quarter >= first_open - 4))
+        self._votes.merge(model.vote_changes(history).where(is_new & is_open))
+        self._path.merge(model.path(self._votes.read(where=is_open), openings).where(is_new))
 
     def result(self) -> DataFrame:
-        return self._estimates.read()
+        return self._path.read()

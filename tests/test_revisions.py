@@ -1,5 +1,5 @@
 from quartermill.revisions import cells
-from quartermill.revisions.best_years import BestYearReport
+from quartermill.revisions.best_years import BestYearReport, compare_reports
 from quartermill.revisions.history import RevisionHistory
 from tests.support import assert_rows, at, frame
 
@@ -33,18 +33,29 @@ def test_revising_the_report_equals_recomputing_it(spark, tmp_path):
     report = BestYearReport(spark, str(tmp_path))
     report.rebuild(base)
 
+    before = report.read()
+    report.revise(notices)
     assert_rows(
-        report.revise(base, notices),
+        compare_reports(notices.select("series_id"), before, report.read()),
         [
             ("A", 2000, 9.0, 2001, 4.0, True),
             ("B", 2000, 1.0, None, None, True),
             ("C", None, None, 2020, 7.0, True),
         ],
     )
-    assert report.revise(base, notices).where("changed").isEmpty()
+    report.revise(notices)
     assert_rows(report.read(), [("A", 2001, 4.0), ("C", 2020, 7.0), ("untouched", 1999, 2.0)])
 
 
+def test_a_second_batch_builds_on_the_first(spark, tmp_path):
+    loaded = [(2000, "Q01", 1), (2000, "Q02", 1), (2001, "Q01", 50)]
+    report = BestYearReport(spark, str(tmp_path))
+    report.rebuild(frame(spark, "observations", [("A", *cell, None, at(0)) for cell in loaded]))
+    report.revise(frame(spark, "revisions", [notice(1, 1, 100)]))
+    report.revise(frame(spark, "revisions", [notice(2, 2, 2, ("A", 2000, "Q02"))]))
+    assert_rows(report.read(), [("A", 2000, 102.0)])
+
+
 def test_a_notice_counts_from_its_receipt_not_its_release(spark):
     observations = frame(spark, "observations", [(*CELL, 1.0, None, at(0))])
     notices = frame(spark, "revisions", [notice(1, 10, 2.0, received=20), notice(2, 30)])

@@ -101,7 +101,7 @@ def test_the_streamed_nowcast_equals_the_batch_one(spark, sample, tmp_path):
     job = deliver_with_a_crash(
         spark, sample, "revisions", tmp_path, lambda *place: notices.HeadlineNowcast(*place, model)
     )
-    expected = model.estimates(model.relevant(read_table(spark, sample, "revisions")).distinct())
+    expected = model.estimates(read_table(spark, sample, "revisions"))
     assert not job.result().isEmpty()
     assert_same_table(job.result(), expected.toArrow())
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quartermill.operators.running import aggregate_earlier
 from quartermill.operators.timelines import Timeline
-from tests.support import at, frame, rows
+from tests.support import at, frame, rows, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,11 @@ def test_running_totals_need_no_key(events):
     totals = Timeline([], "time", ["id"]).running_totals(events, {"sum": value, "n": F.lit(1)})
     plain = events.select("*", F.sum(value).over(everything), F.count("*").over(everything))
     assert rows(totals) == rows(plain)
+
+
+def test_running_aggregates_cross_ranges_like_a_window(spark):
+    events = spark.range(600).selectExpr("id", "if(id % 3 = 0, id % 7, 9) AS key", "hash(id) AS x")
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = aggregate_earlier(events, ["key"], ["id"], {"sum": F.col("x")}, {"max": F.col("x")})
+    assert rows(found) == rows(events.select("*", F.sum("x").over(earlier), F.max("x").over(earlier)))
