@@ -1,7 +1,7 @@
 """K-means whose result depends on the data alone, not on its order or partitioning.
 
-Spark's own k-means draws its start by partition. Here the start comes from the rows with the
-lowest hashes, and each pass adds whole numbers, so reruns give the very same clusters.
+Spark's own k-means draws its start by partition. Here the start is drawn from all rows by their
+hashes, and each pass adds whole numbers, so reruns give the very same clusters.
 """
 
 from collections.abc import Iterator
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.models.shapes import SHAPE_LENGTH, index_shapes
-from quartermill.operators.matrices import lowest_hashes, sum_summaries, to_matrix
+from quartermill.operators.matrices import sum_summaries, to_matrix
 from quartermill.workspace import materialize
 
-SEED_ROWS = 1000
+# Each draw of the start takes this many candidates per cluster from all rows.
+SEED_DRAWS = 3
+CANDIDATES_PER_CLUSTER = 4
 SEED_STARTS = 8
 SEED_PASSES = 25
-MAX_PASSES = 50
 # The passes end once fewer than this share of the rows would still change cluster.
 SETTLED_SHARE = 0.01
 # Coordinates, which lie between -1 and 1, are added as whole multiples of this step.
@@ -39,20 +40,24 @@ def cluster_shapes(observations: DataFrame, catalog: DataFrame, clusters: int =
     )
 
 
-def k_means(vectors: DataFrame, clusters: int) -> DataFrame:
-    """Give each `id, vector` of length one a `cluster_id` and a squared `distance` to its mean."""
+def k_means(vectors: DataFrame, clusters: int, max_passes: int = 300) -> DataFrame:
+    """Give each `id, vector` of length one a `cluster_id` and a squared `distance` to its mean.
+
+    Raises RuntimeError if the clusters have not settled after `max_passes`.
+    """
     vectors = materialize(vectors)
-    ids, sample = lowest_hashes(vectors, SEED_ROWS)
-    if not ids:
+    if vectors.isEmpty():
         return vectors.sparkSession.createDataFrame([], _SCHEMA)
 
-    centres = _seed_centres(sample, clusters)
+    centres = _seed_centres(*_draw_candidates(vectors, CANDIDATES_PER_CLUSTER * clusters), clusters)
     means, _ = _cluster_means(vectors, centres, centres)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         next_means, moved_share = _cluster_means(vectors, means, centres)
         if moved_share < SETTLED_SHARE:
             break
         centres, means = means, next_means
+    else:
+        raise RuntimeError(f"The clusters have not settled after {max_passes} passes")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,23 +86,53 @@ def _cluster_means(
     return np.divide(sums, sizes, out=centres.copy(), where=sizes > 0), moves.sum() / sizes.sum()
 
 
-def _seed_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The tightest of several k-means++ runs on a small sample."""
-    random = np.random.default_rng(0)
+def _draw_candidates(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that stand for all, and how many each stands for (Bahmani et al., "Scalable K-Means++").
+
+    Each draw picks `count` rows, with chances in proportion to their squared distance from the
+    earlier picks. A small group far from the rest is therefore found in any amount of data.
+    """
+    candidates = []
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight = _misses(to_matrix(batch["vector"]), np.array(candidates)) if candidates else 1
+            yield batch.set_column(2, "lot", pa.array(batch["lot"].to_numpy() * weight))
 
-    def misses(centres: np.ndarray) -> np.ndarray:
-        return ((sample - centres[_nearest(sample, centres)]) ** 2).sum(axis=1)
+    for draw in range(SEED_DRAWS):
+        uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(draw)), 12) + 0.5) / 2**52
+        lots = vectors.select("id", "vector", (-1 / F.log(uniform)).alias("lot"))
+        lots = lots.mapInArrow(weigh, lots.schema.toNullable()).where("lot > 0")
+        candidates += [row["vector"] for row in lots.orderBy(F.desc("lot"), "id").take(count)]
+    distinct = np.unique(candidates, axis=0)
+
+    def tally(rows: np.ndarray) -> np.ndarray:
+        return np.bincount(_nearest(rows, distinct), minlength=len(distinct))
+
+    sizes = sum_summaries(vectors, "vector", tally, (len(distinct),), whole_numbers=True)
+    return distinct[sizes > 0], sizes[sizes > 0]
+
+
+def _seed_centres(candidates: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:
+    """The tightest of several k-means++ runs on the weighted candidates."""
+    random = np.random.default_rng(0)
 
     def run() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters and (weights := misses(centres)).sum() > 1e-12:
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
+        centres = random.choice(candidates, 1, p=sizes / sizes.sum())
+        while len(centres) < clusters and (cost := sizes * _misses(candidates, centres)).any():
+            centres = np.vstack([centres, random.choice(candidates, p=cost / cost.sum())])
         for _ in range(SEED_PASSES):
-            cluster = _nearest(sample, centres)
-            centres = np.array([sample[cluster == c].mean(axis=0) for c in np.unique(cluster)])
+            cluster = _nearest(candidates, centres)
+            members = (np.unique(cluster)[:, None] == cluster) * sizes
+            centres = members @ candidates / members.sum(axis=1, keepdims=True)
         return centres
 
-    return min((run() for _ in range(SEED_STARTS)), key=lambda centres: misses(centres).sum())
+    starts = [run() for _ in range(SEED_STARTS)]
+    return min(starts, key=lambda centres: sizes @ _misses(candidates, centres))
+
+
+def _misses(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((rows - centres[_nearest(rows, centres)]) ** 2).sum(axis=1)
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Split series into trend, season and the rest.
 
-Spark gathers each series into one row of fixed length, and tasks fit many rows at once.
+Spark gathers each series into one row, and tasks fit many rows of equal length at once.
 """
 
 import itertools
@@ -8,18 +8,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartermill.functions.quarters import period_of, year_of
+from quartermill.functions.quarters import period_of, quarter_number, year_of
 from quartermill.models.banded import Penalty, fit_components
 from quartermill.operators.matrices import to_lists, to_matrix
 from quartermill.series import points as pts
 from quartermill.series.patterns import MODEL_YEARS
 from quartermill.series.smoothing import unadjusted_amounts
+from quartermill.workspace import materialize
 
 MIN_POINTS = 12
-SERIES_PER_FIT = 1000
+QUARTERS_PER_FIT = 128_000
+# Rows are padded to a multiple of this many quarters, so that most can be fitted together.
+LENGTH_STEP = 64
 
 # A trend should bend slowly, and any four consecutive seasonal effects should cancel out.
 CURVATURE = (1, -2, 1)
@@ -41,32 +45,45 @@ MEDIAN_TO_DEVIATION = 1.4826
 
 
 def extract_trends(
-    observations: DataFrame, catalog: DataFrame, smoothing: float = HP_SMOOTHING
+    observations: DataFrame,
+    catalog: DataFrame,
+    smoothing: float = HP_SMOOTHING,
+    years: tuple[int, int] = MODEL_YEARS,
 ) -> DataFrame:
     """Give every index its Hodrick-Prescott `trend`, which also runs through its gaps."""
 
     def smooth(values: np.ndarray) -> list[np.ndarray]:
         return list(fit_components(values, [Penalty(CURVATURE, smoothing)]).components)
 
-    vectors = _long_series(observations, pts.series_of_units(catalog, "index"))
+    indexes = pts.series_of_units(catalog, "index").select("series_id")
+    vectors = pts.series_vectors(observations, indexes, years).where(F.col("points") >= MIN_POINTS)
+    vectors = vectors.withColumn("first_year", F.lit(years[0]))
     return _fit_by_quarter(vectors, smooth, {"trend": "double"})
 
 
-def adjust_seasons(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+def adjust_seasons(observations: DataFrame, catalog: DataFrame, max_gap_years: int = 5) -> DataFrame:
     """Seasonally adjust every unadjusted index and level with a structural model.
 
     Gives each quarter its `adjusted` value, the `seasonal` effect taken out, the `trend`, and
     whether it is an `outlier`. Outliers stay in the adjusted series but do not shape the
-    seasons. A series needs two points for each of the four periods.
+    seasons. A series is fitted over its own span, and anew after a gap of more than `max_gap_years`.
+
+    `status` is `fitted`, or `too_short` for the unchanged points of a stretch that has fewer than
+    twelve, or fewer than two in some period.
     """
 
     def points_in(period: Column) -> Column:
         return F.size(F.filter("values", lambda value, i: value.isNotNull() & (i % 4 == period)))
 
     enough_of_each = F.forall(F.lit([0, 1, 2, 3]), lambda period: points_in(period) >= 2)
-    vectors = _long_series(observations, unadjusted_amounts(catalog)).where(enough_of_each)
+    is_long = enough_of_each & (F.col("points") >= MIN_POINTS)
+    stretches = pts.series_stretches(observations, unadjusted_amounts(catalog), max_gap_years)
+    stretches = materialize(stretches)
     columns = {"adjusted": "double", "seasonal": "double", "trend": "double", "outlier": "boolean"}
-    return _fit_by_quarter(vectors, fit_seasonal_model, columns)
+    fitted = _fit_by_quarter(stretches.where(is_long), fit_seasonal_model, columns)
+    short = _by_quarter(stretches.where(~is_long).withColumnRenamed("values", "value"), ["value"])
+    short = short.dropna().withColumn("status", F.lit("too_short"))
+    return fitted.withColumn("status", F.lit("fitted")).unionByName(short, allowMissingColumns=True)
 
 
 def fit_seasonal_model(values: np.ndarray) -> list[np.ndarray]:
@@ -105,31 +122,31 @@ def _screen_outliers(values: np.ndarray) -> np.ndarray:
     return excess > 1
 
 
-def _long_series(observations: DataFrame, series: DataFrame) -> DataFrame:
-    vectors = pts.series_vectors(observations, series.select("series_id"), MODEL_YEARS)
-    return vectors.where(F.col("points") >= MIN_POINTS)
-
-
 def _fit_by_quarter(
     vectors: DataFrame, fit: Callable[[np.ndarray], list[np.ndarray]], columns: dict[str, str]
 ) -> DataFrame:
     """Run `fit`, which gives a matrix per column, and unfold the quarters that have a trend."""
+    names = ["series_id", "first_year", "value", *columns]
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), SERIES_PER_FIT):
-                chunk = batch.slice(start, SERIES_PER_FIT)
-                fitted = map(to_lists, fit(to_matrix(chunk["values"])))
-                yield pa.record_batch([*chunk.columns, *fitted], ["series_id", "value", *columns])
-
+            lengths = pc.list_value_length(batch["value"]).to_numpy()
+            for length in np.unique(lengths):
+                alike, step = batch.filter(lengths == length), max(QUARTERS_PER_FIT // length, 1)
+                for start in range(0, len(alike), step):
+                    chunk = alike.slice(start, step)
+                    fitted = map(to_lists, fit(to_matrix(chunk["value"])))
+                    yield pa.record_batch([*chunk.columns, *fitted], names)
+
+    padding = F.array_repeat(F.lit(None), F.pmod(-F.size("values"), F.lit(LENGTH_STEP)))
+    padded = vectors.select("series_id", "first_year", F.concat("values", padding).alias("value"))
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    quarter = F.col("position") + 4 * MODEL_YEARS[0]
-    return (
-        vectors.select("series_id", "values")
-        .mapInArrow(fit_batches, f"series_id string, value array<double>, {arrays}")
-        .select("series_id", F.posexplode(F.arrays_zip("value", *columns)).alias("position", "fit"))
-        .where(F.isnotnull("fit.trend"))
-        .select(
-            "series_id", year_of(quarter).alias("year"), period_of(quarter).alias("period"), "fit.*"
-        )
+    schema = f"series_id string, first_year int, value array<double>, {arrays}"
+    return _by_quarter(padded.mapInArrow(fit_batches, schema), names[2:]).dropna(subset="trend")
+
+
+def _by_quarter(vectors: DataFrame, arrays: list[str]) -> DataFrame:
+    quarter = quarter_number("first_year", "position")
+    return vectors.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("position", "fit")).select(
+        "series_id", year_of(quarter).alias("year"), period_of(quarter).alias("period"), "fit.*"
     )

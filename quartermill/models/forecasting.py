@@ -10,8 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermill.functions.quarters import period_of
@@ -19,17 +18,16 @@ from quartermill.operators.matrices import sum_summaries, to_lists, to_matrix
 from quartermill.series import points as pts
 from quartermill.workspace import materialize
 
-TRAINING_YEARS = 29
 HISTORY = 20
 LAGS = HISTORY - 1
 HORIZON = 4
 # Pools are divided at these shares of growth variance that the quarter of the year explains.
 SEASONALITY_LIMITS = (0.4, 0.8)
 POOLS = len(SEASONALITY_LIMITS) + 1
-# A logarithm this far from its window's median is a misprint, such as a slipped decimal point.
+# A logarithm this far from its window's trend is a misprint, such as a slipped decimal point.
 MISPRINT = 1.0
-# Windows with a larger quarterly jump than this hold a break, and are not learned from.
-MAX_JUMP = 0.25
+# A quarterly jump beyond this suggests a break. The larger it is, the less its example weighs.
+USUAL_JUMP = 0.25
 STEP = 1e-5
 RIDGE = 1e-3
 
@@ -40,24 +38,21 @@ def forecast_year(observations: DataFrame, catalog: DataFrame, year: int = 2024)
     Only earlier years are learned from; the year's own points are returned as `actual`.
     """
     indexes = pts.series_of_units(catalog, "index").select("series_id")
-    vectors = materialize(
-        pts.series_vectors(observations, indexes, (year - TRAINING_YEARS, year)).select(
-            "series_id",
-            F.slice("values", 1, 4 * TRAINING_YEARS).alias("past"),
-            F.slice("values", -HORIZON, HORIZON).alias("actual"),
-        )
-    )
-    size = LAGS + HORIZON
-    moments = sum_summaries(vectors, "past", _moments, (POOLS, size, size), whole_numbers=True)
+    years = materialize(pts.yearly_points(observations.where(F.col("year") <= year), indexes))
+    past, size = years.where(F.col("year") < year), LAGS + HORIZON
+    examples = _unbroken_runs(past, HISTORY + HORIZON)
+    moments = sum_summaries(examples, "past", _moments, (POOLS, size, size), whole_numbers=True)
     coefficients = _solve(moments * STEP**2)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            history = to_matrix(batch["past"])[:, -HISTORY:]
-            complete = ~np.isnan(history).any(axis=1)
-            forecasts = to_lists(_extrapolate(history[complete], coefficients))
-            yield batch.filter(complete).set_column(1, "forecast", forecasts)
+            forecasts = _extrapolate(to_matrix(batch["past"]), coefficients)
+            yield batch.set_column(1, "forecast", to_lists(forecasts))
 
+    histories = _unbroken_runs(past, HISTORY).where(F.col("year") == year - 1).drop("year")
+    actual = years.where(F.col("year") == year).select("series_id", F.col("values").alias("actual"))
+    vectors = histories.join(actual, "series_id", "left")
+    vectors = vectors.withColumn("actual", F.coalesce("actual", F.array()))
     schema = "series_id string, forecast array<double>, actual array<double>"
     return (
         vectors.mapInArrow(predict, schema)
@@ -66,13 +61,19 @@ def forecast_year(observations: DataFrame, catalog: DataFrame, year: int = 2024)
     )
 
 
-def _moments(past: np.ndarray) -> np.ndarray:
-    """Per pool, the cross products of past growth and the growth that followed."""
-    logs = np.log(past, out=np.full(past.shape, np.nan), where=past > 0)
-    length = HISTORY + HORIZON
-    growth = np.diff(sliding_window_view(logs, length, axis=1)[:, ::4]).reshape(-1, length - 1)
-    growth = growth[(np.abs(growth) <= MAX_JUMP).all(axis=1)]
-    pool, examples = _pool(growth[:, :LAGS]), np.rint(growth / STEP)
+def _unbroken_runs(years: DataFrame, quarters: int) -> DataFrame:
+    """For each `series_id, year` that ends so many quarters without a gap, their points as `past`."""
+    recent = Window.partitionBy("series_id").orderBy(F.col("year").cast("bigint"))
+    points = F.collect_list("values").over(recent.rangeBetween(1 - quarters // 4, 0))
+    runs = years.select("series_id", "year", F.array_compact(F.flatten(points)).alias("past"))
+    return runs.where(F.size("past") == quarters)
+
+
+def _moments(runs: np.ndarray) -> np.ndarray:
+    """Per pool, the weighted cross products of past growth and the growth that followed."""
+    growth = np.diff(np.log(runs[(runs > 0).all(axis=1)]))
+    peak = np.abs(growth).max(axis=1, keepdims=True, initial=USUAL_JUMP)
+    pool, examples = _pool(growth[:, :LAGS]), np.rint(growth * (USUAL_JUMP / peak) ** 4 / STEP)
     return np.array([examples[pool == p].T @ examples[pool == p] for p in range(POOLS)])
 
 
@@ -86,13 +87,18 @@ def _extrapolate(history: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """Forecast each row. One that is not positive throughout repeats its last year."""
     positive = (history > 0).all(axis=1, keepdims=True)
     logs = np.log(np.where(positive, history, 1.0))
-    offset = logs - np.median(logs, axis=1, keepdims=True)
+    drift = np.median(logs[:, 4:] - logs[:, :-4], axis=1, keepdims=True) / 4
+    offset = logs - drift * np.arange(HISTORY)
+    offset -= np.median(offset, axis=1, keepdims=True)
     slipped_places = np.where(np.abs(offset) > MISPRINT, np.rint(offset / np.log(10)), 0)
     logs -= slipped_places * np.log(10)
     growth = np.diff(logs)
-    growth = np.where(np.abs(growth) > MAX_JUMP, np.median(growth, axis=1, keepdims=True), growth)
-    ahead = np.einsum("sl,slh->sh", growth, coefficients[_pool(growth)]).clip(-MAX_JUMP, MAX_JUMP)
-    return np.where(positive, np.exp(logs[:, -1:] + ahead.cumsum(axis=1)), history[:, -HORIZON:])
+    # A jump that the same quarter makes every year is season or trend; any other is a break.
+    usual = np.column_stack([np.median(growth[:, lag % 4 :: 4], axis=1) for lag in range(LAGS)])
+    growth = np.where(np.abs(growth - usual) > USUAL_JUMP, usual, growth)
+    ahead = np.einsum("sl,slh->sh", growth, coefficients[_pool(growth)])
+    forecasts = np.exp(logs[:, -1:] + ahead.cumsum(axis=1))
+    return np.where(positive & np.isfinite(forecasts), forecasts, history[:, -HORIZON:])
 
 
 def _pool(growth: np.ndarray) -> np.ndarray:

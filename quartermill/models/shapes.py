@@ -52,9 +52,11 @@ def index_shapes(observations: DataFrame, catalog: DataFrame, *columns: str) ->
     return series_shapes(observations, indexes).withColumnRenamed("series_id", "id")
 
 
-def most_similar(observations: DataFrame, catalog: DataFrame, count: int = 5) -> DataFrame:
-    """Find the indexes that correlate most with each index, by approximate search."""
-    return nearest_neighbours(index_shapes(observations, catalog), count).select(
+def most_similar(
+    observations: DataFrame, catalog: DataFrame, count: int = 5, **search: float
+) -> DataFrame:
+    """Find the indexes that correlate most with each index. `search` goes to `nearest_neighbours`."""
+    return nearest_neighbours(index_shapes(observations, catalog), count, **search).select(
         F.col("id").alias("series_id"),
         F.col("match").alias("neighbour_id"),
         (1 - F.col("distance") / 2).alias("correlation"),

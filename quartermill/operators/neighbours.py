@@ -25,32 +25,32 @@ MAX_PIVOTS = 512
 # A crowded cell is divided into cells of about this fraction of the size limit.
 CELL_FILL = 1 / 8
 VISITORS_PER_TASK = 4096
-AUDITED_VECTORS = 400
 TIE_DISTANCE = 1e-9
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, min_recall: float = 0.95, cell_size: int = 1024
+    vectors: DataFrame, k: int, min_recall: float = 0.95, cell_size: int = 1024, audited: int = 400
 ) -> DataFrame:
     """From `id, vector` rows, find each id's `k` nearest others: `id, match, distance`.
 
-    The distance is the exact squared Euclidean one; only the choice is approximate. A sample is
-    checked against an exhaustive search, and the search is widened until at least `min_recall`
-    of the sample's matches are truly among the nearest. In the limit it visits every cell.
+    The distance is the exact squared Euclidean one; only the choice is approximate. Input of any
+    size is divided into cells, until none has more than `cell_size` vectors. For `audited` vectors
+    all others are searched as well, and the search is widened until at least `min_recall` of their
+    matches are truly among the nearest. In the limit it visits every cell.
     """
     if cell_size <= k or min_recall > 1:
         raise ValueError("cell_size must be greater than k, and min_recall at most 1")
     vectors, cells_visited = materialize(vectors.select("id", "vector")), 2 * (k + 1)
     while True:
         matches = materialize(_search(vectors, k, cell_size, cells_visited))
-        if _recall(matches, vectors, k) >= min_recall:
+        if _recall(matches, vectors, k, audited) >= min_recall:
             return matches
         cells_visited *= 2
 
 
-def _recall(matches: DataFrame, vectors: DataFrame, k: int) -> float:
+def _recall(matches: DataFrame, vectors: DataFrame, k: int, count: int) -> float:
     """The share of a sample's matches that are no farther than the true k-th nearest."""
-    ids, sample = lowest_hashes(vectors, AUDITED_VECTORS)
+    ids, sample = lowest_hashes(vectors, count)
 
     def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +58,7 @@ def _recall(matches: DataFrame, vectors: DataFrame, k: int) -> float:
             yield pa.record_batch({"id": np.repeat(ids, nearest.shape[1]), "gap": nearest.ravel()})
 
     exact = vectors.mapInArrow(nearest_in_batch, "id string, gap double")
-    # At most AUDITED_VECTORS rows. Each vector is itself among its k + 1 nearest.
+    # At most `count` rows. Each vector is itself among its k + 1 nearest.
     limits = top_per_group(exact, ["id"], ["gap"], k + 1).groupBy("id").max("gap")
     hit = F.col("distance") <= F.col("limit") + TIE_DISTANCE
     audited = matches.join(F.broadcast(limits.toDF("id", "limit")), "id")
@@ -84,7 +84,7 @@ def _search(vectors: DataFrame, k: int, cell_size: int, cells_visited: int) -> D
             )
         )
         located = enrich_skewed(visits, cells, ["cell"], ["residents", "parts"]).join(vectors, "id")
-        crowded = F.col("residents") > cell_size
+        crowded = F.col("residents") > (cell_size if level else 0)
         if cells.where(crowded).isEmpty():
             break
         moved = _divide(located.where(crowded), level, cell_size, cells_visited)

@@ -131,19 +131,38 @@ def points_with_earlier(observations: DataFrame, series: DataFrame | None = None
 
 def series_vectors(observations: DataFrame, series: DataFrame, years: tuple[int, int]) -> DataFrame:
     """One row per series, with an element of `values` per quarter and its number of `points`."""
+    points = yearly_points(observations, series, years)
+    return _gather(points, series.columns, *map(F.lit, years)).drop("first_year")
+
+
+def series_stretches(observations: DataFrame, series: DataFrame, max_gap_years: int) -> DataFrame:
+    """All points, whatever their year, as rows of `series_id, first_year, values, points`.
+
+    A series starts a new row after more than `max_gap_years` years without a point.
+    """
+    by_year = Window.partitionBy("series_id").orderBy("year")
+    resumes = F.col("year").cast("bigint") - F.lag("year").over(by_year) > max_gap_years + 1
+    points = yearly_points(observations, series.select("series_id"))
+    points = points.withColumn("stretch", F.count_if(resumes).over(by_year))
+    return _gather(points, ["series_id", "stretch"], F.min("year"), F.max("year")).drop("stretch")
+
+
+def _gather(years: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Lay the yearly rows of each group out on the calendar from one year to another."""
     blank_year = F.array_repeat(F.lit(None).cast("double"), 4)
     calendar = F.transform(
-        F.sequence(F.lit(years[0]), F.lit(years[1])),
+        F.sequence("first_year", "last_year"),
         lambda year: F.coalesce(F.try_element_at("by_year", year), blank_year),
     )
     return (
-        yearly_points(observations, series, years)
-        .groupBy(series.columns)
+        years.groupBy(*keys)
         .agg(
+            first.alias("first_year"),
+            last.alias("last_year"),
             F.map_from_entries(F.collect_list(F.struct("year", "values"))).alias("by_year"),
             F.sum(point_count()).alias("points"),
         )
-        .select(*series.columns, F.flatten(calendar).alias("values"), "points")
+        .select(*keys, "first_year", F.flatten(calendar).alias("values"), "points")
     )
 
 

@@ -13,6 +13,7 @@ from quartermill.models import clustering, forecasting, queries, risks
 from quartermill.models.banded import Penalty, fit_components
 from quartermill.models.decomposition import CURVATURE, adjust_seasons
 from quartermill.models.nowcast import fit_nowcast
+from quartermill.models.shapes import most_similar
 from quartermill.series.sql import POINT_TABLES
 from quartermill.sources.datasets import SERIES_TABLES, read_table, read_tables
 from tests.support import at, frame, rows, run_sql
@@ -87,7 +88,9 @@ def test_seasonal_adjustment_recovers_a_moving_season_despite_outliers(spark):
     )
     fits = dict(list(found.toPandas().sort_values(["year", "period"]).groupby("series_id")))
 
-    assert set(fits) == {"factor", "offset", "flat"}
+    fitted = {name for name, fit in fits.items() if (fit.status == "fitted").all()}
+    assert fitted == {"factor", "offset", "flat"}
+    assert list(fits["only_springs"].status) == ["too_short"] * 25
     assert list(np.flatnonzero(fits["factor"].outlier)) == [30, 98]
     removed = np.log(fits["factor"].value / fits["factor"].adjusted)
     assert np.nanmax(np.abs(removed - season)) < 0.006
@@ -97,6 +100,25 @@ def test_seasonal_adjustment_recovers_a_moving_season_despite_outliers(spark):
     assert not fits["flat"].outlier.any()
 
 
+def test_seasonal_adjustment_covers_each_series_own_span(spark):
+    cells = [(year, n) for year in [0, *range(1985, 2028), 9999] for n in (1, 2, 3, 4)]
+    made = frame(spark, "observations", [("A", y, f"Q0{n}", 9 + n, None, at(0)) for y, n in cells])
+    catalog = frame(spark, "series_catalog", [{"series_id": "A", "unit": "index", "seasonal": "U"}])
+    found = adjust_seasons(made, catalog).toPandas()
+    assert found.groupby("status").size().to_dict() == {"fitted": 172, "too_short": 8}
+    np.testing.assert_allclose(found.adjusted.dropna(), (10 * 11 * 12 * 13) ** 0.25)
+
+
+def test_similar_series_are_found_among_many_shapes(spark):
+    walks = np.random.default_rng(3).normal(size=(1500, 40)).cumsum(axis=1).round(3)
+    made = {str(n): np.r_[[np.nan] * 60, walk] for n, walk in enumerate(walks)}
+    catalog = frame(spark, "series_catalog", [{"series_id": name, "unit": "index"} for name in made])
+    found = most_similar(frame(spark, "observations", series_rows(**made)), catalog).toPandas()
+    fifth_best = np.sort(np.corrcoef(walks))[:, -6]
+    assert len(found) == 5 * len(walks)
+    assert (found.correlation >= fifth_best[found.series_id.astype(int)] - 1e-6).mean() >= 0.93
+
+
 def test_similar_series_carry_true_correlations(spark, data_dir):
     shapes = standard_shapes(data_dir, "index")
     correlations = (shapes @ shapes.T / 39).mask(np.eye(len(shapes), dtype=bool))
@@ -117,8 +139,7 @@ def test_the_common_factor_is_the_first_singular_vector(spark, data_dir):
     assert max(found.factor, key=abs) > 0
 
 
-def test_clusters_are_tight_settled_and_repeatable(spark, sample, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_ROWS", 20)
+def test_clusters_are_tight_settled_and_repeatable(spark, sample):
     observations, catalog = read_tables(spark, sample, *SERIES_TABLES)
     shapes = standard_shapes(sample, "index")
     clustered = clustering.cluster_shapes(observations, catalog)
@@ -134,6 +155,32 @@ def test_clusters_are_tight_settled_and_repeatable(spark, sample, monkeypatch):
     assert rows(clustering.cluster_shapes(observations.repartition(7), catalog)) == rows(clustered)
 
 
+def test_the_start_finds_a_tiny_far_group_and_unsettled_clusters_are_refused(spark):
+    made = [(str(n), [1.0, 0.0, n * 1e-9]) for n in range(5000)] + [("far", [-1.0, 0.0, 0.0])]
+    vectors = frame(spark, "id string, vector array<double>", made)
+    sizes = clustering.k_means(vectors, 2).groupBy("cluster_id").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [1, 5000]
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.k_means(vectors, 2, max_passes=0)
+
+
+def test_forecasts_learn_from_distant_years_and_follow_steep_growth(spark):
+    def wave(quarter):
+        return 100 * np.exp(0.1 * np.sin(quarter / 3))
+
+    old = [("old", 1900 + n // 4, f"Q0{n % 4 + 1}", wave(n), None, at(0)) for n in range(200)]
+    catalog = [{"series_id": name, "unit": "index"} for name in ("old", "new")]
+
+    def forecast(*observations):
+        tables = frame(spark, "observations", observations), frame(spark, "series_catalog", catalog)
+        return [row.forecast for row in sorted(forecasting.forecast_year(*tables, 2005).collect())]
+
+    recent = series_rows(new=wave(np.arange(20)))
+    assert forecast(*old, *recent) == pytest.approx(wave(np.arange(20, 24)), rel=0.005)
+    steep = 100 * 1.5 ** np.arange(24)
+    assert forecast(*series_rows(new=steep[:20])) == pytest.approx(steep[20:], rel=0.005)
+
+
 def test_forecasts_cover_every_complete_index(spark, data_dir):
     history = point_matrix(data_dir, "index", 2019, 2023).dropna()
     found = queries.forecast_index_series(spark, data_dir).toPandas()
@@ -204,26 +251,47 @@ def test_training_outcomes_may_not_overlap_the_predicted_span(spark):
         risks.predict_revisions(notices, start - timedelta(29), (start, start))
 
 
-def test_the_nowcast_follows_the_series_that_track_the_headline(spark):
+def test_the_nowcast_follows_its_voters_and_rolls_forward(spark):
     random = np.random.default_rng(1)
     headline = random.normal(2, 3, 80)
+    level = 1e6 * np.cumprod((1 + headline / 100) ** 0.25)
     made = {"PRS30006032": headline, "twin": 2 * headline + 1, "noise": random.normal(0, 3, 80)}
+    catalog = [{"series_id": name, "unit": "qoq"} for name in made]
+    catalog.append({"series_id": "level", "unit": "level", "seasonal": "S"})
     mistyped_year = ("PRS30006032", 9999, "Q01", 1.0, None, at(0))
     model = fit_nowcast(
-        frame(spark, "observations", [*series_rows(**made), mistyped_year]),
-        frame(spark, "series_catalog", [{"series_id": name, "unit": "qoq"} for name in made]),
+        frame(spark, "observations", [*series_rows(**made, level=level), mistyped_year]),
+        frame(spark, "series_catalog", catalog),
     )
-    # In order of receipt: series, value (None withdraws), minute of release.
-    arrivals = [("noise", 5, 0), ("twin", 9, 10), ("twin", -5, 5), ("twin", -3, 20)]
-    arrivals += [("twin", None, 30)]
+    # In order of receipt: series, quarter of 2020, value (None withdraws), minute of release; then
+    # the period, voters and estimate that should follow, if any.
+    arrivals = [
+        (("twin", 1, 9, 10), ("Q01", 1, 4)),
+        (("noise", 1, 5, 0), ("Q01", 2, 4)),
+        (("twin", 1, -5, 5), None),
+        (("twin", 1, -3, 20), ("Q01", 2, -2)),
+        (("twin", 1, None, 30), ("Q01", 1, model.mean)),
+        (("level", 1, level[-1], 30), ("Q01", 2, 0)),
+        (("level", 0, level[-1] / 1.05**0.25, 40), ("Q01", 2, 5)),
+        (("twin", 2, 13, 50), None),
+        (("PRS30006032", 1, 5, 60), ("Q02", 1, 6)),
+        (("twin", 1, 1, 70), None),
+    ]
+    cells = [(2019, "Q04"), (2020, "Q01"), (2020, "Q02")]
     notices = [
-        (n, series, 2020, "Q01", value, None, value is None, at(released), at(100 + 7 * n))
-        for n, (series, value, released) in enumerate(arrivals)
-    ] + [(9, "twin", 2019, "Q04", 50, None, False, at(0), at(0))]
-
-    path = sorted(model.estimates(model.relevant(frame(spark, "revisions", notices))).collect())
-
-    assert [(row.revision_id, row.voters) for row in path] == [(0, 1), (1, 2), (3, 2), (4, 1)]
-    assert {(row.year, row.period) for row in path} == {(2020, "Q01")}
-    assert [row.estimate for row in path[:3]] == pytest.approx([model.prior, 4, -2], abs=0.25)
-    assert path[3].estimate == path[0].estimate
+        (n, series, *cells[quarter], value, None, value is None, at(released), at(100 + n))
+        for n, ((series, quarter, value, released), _) in enumerate(arrivals)
+    ]
+    path = model.estimates(frame(spark, "revisions", notices * 2)).collect()
+    assert {row.revision_id: (row.period, row.voters, row.estimate) for row in path} == {
+        n: (*outcome[:2], pytest.approx(outcome[2], abs=0.5))
+        for n, (_, outcome) in enumerate(arrivals)
+        if outcome
+    }
+
+
+def test_the_nowcast_beats_the_average_on_held_back_quarters(spark, sample):
+    scored = queries.nowcast_accuracy(spark, sample).toPandas()
+    assert len(scored) > 30
+    miss = (scored.last_estimate - scored.actual).abs().median()
+    assert miss < 0.8 * (scored.actual - scored.actual.median()).abs().median()
