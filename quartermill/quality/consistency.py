@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import from_thousandths, thousandths
 from quartermill.functions.quarters import PERIODS
 from quartermill.ingest.data_files import DATA_FILE_PREFIX, parse_data_files
+from quartermill.operators.lookups import enrich_skewed
 from quartermill.series import points as pts
 from quartermill.series.growth import annualised_change, yearly_change
+from quartermill.workspace import materialize
 
 # The largest differences that the publisher's rounding can explain.
 ANNUAL_TOLERANCE_THOUSANDTHS = 1
@@ -41,29 +43,27 @@ def check_percent_changes(observations: DataFrame, catalog: DataFrame) -> DataFr
     itself is never multiplied out.
     """
     key = ["family_id", "unit", "quarter"]
-    indexes = pts.series_of_units(catalog, "index").select("series_id", "family_id")
-    rates = pts.series_of_units(catalog, "yoy", "qoq").select("series_id", "family_id", "unit")
+    series = pts.series_of_units(catalog, "index", "yoy", "qoq")
+    series = series.select("series_id", "family_id", "unit")
+    points = materialize(pts.points_with_earlier(observations, series))
     implied = (
-        pts.points_with_earlier(observations, indexes)
-        .where(F.col("value") > 0)
+        points.where((F.col("unit") == "index") & (F.col("value") > 0))
         .withColumns({"yoy": yearly_change(), "qoq": annualised_change()})
         .withColumnRenamed("series_id", "index_series_id")
         .unpivot(["index_series_id", "family_id", "quarter"], ["yoy", "qoq"], "unit", "computed")
         .where(F.isnotnull("computed"))
     )
-    extremes = implied.groupBy(key).agg(
-        F.min("computed").alias("lowest"), F.max("computed").alias("highest")
-    )
+    extremes = implied.groupBy(key).agg(F.min("computed"), F.max("computed"))
+    extremes = materialize(extremes.toDF(*key, "lowest", "highest"))
 
     def contradicts(column: str) -> Column:
         return F.abs(F.col("published") - F.col(column)) > PERCENT_TOLERANCE
 
+    rates = points.where(F.col("unit") != "index").withColumnRenamed("value", "published")
+    suspects = enrich_skewed(rates, extremes, key, ["lowest", "highest"])
+    suspects = materialize(suspects.where(contradicts("lowest") | contradicts("highest")))
     return (
-        pts.explode_points(pts.yearly_points(observations, rates))
-        .withColumnRenamed("value", "published")
-        .join(extremes, key)
-        .where(contradicts("lowest") | contradicts("highest"))
-        .join(implied, key)
+        enrich_skewed(suspects, implied, key, ["index_series_id", "computed"])
         .where(contradicts("computed"))
         .select("series_id", "index_series_id", "year", "period", "published", "computed")
     )
