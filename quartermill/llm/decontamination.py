@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm import cgk
-from quartermill.llm.arrays import offsets_of, run_starts
+from quartermill.llm.arrays import offsets_of, owners, ranges, run_starts
 from quartermill.llm.words import Words, text_chunks, texts_of
 from quartermill.workspace import materialize
 
@@ -32,6 +32,7 @@ def find_contamination(
     max_edit_percent: int = 20,
     recall: float = 0.99,
     min_words: int = 8,
+    max_words: int = 64,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Return `doc_id, item_id, distance, start, end` for each item that a document contains.
@@ -41,7 +42,8 @@ def find_contamination(
     document. The nearest such passage is reported, by word numbers, its end excluded. Every match
     is verified exactly; of the passages with all the edits allowed, the share `recall` is found.
 
-    Items with fewer than `min_words` words would occur by chance, and match nothing. Nor do null
+    An item with more than `max_words` words is cut into equal parts, and any of them is enough for
+    a match. One with fewer than `min_words` would occur by chance, and matches nothing. Nor do null
     and empty texts. Repeated items count once, and a repeated document is reported each time.
 
     The benchmark is indexed in blocks of about `index_bytes`, each with a pass over the documents.
@@ -56,11 +58,13 @@ def find_contamination(
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         some = some.sort_by([("text", "ascending"), ("item_id", "ascending")])
         hashes, lengths = _normalised_words(some.to_batches())
-        is_long = lengths >= min_words
-        hashes, lengths = hashes[np.repeat(is_long, lengths)], lengths * is_long
-        max_edits = lengths * max_edit_percent // 100
-        indexes = cgk.build_indexes(hashes, offsets_of(lengths), max_edits, recall)
-        results.append(materialize(_search(texts, indexes, some["item_id"].combine_chunks())))
+        parts = -(-lengths // max_words) * (lengths >= min_words)
+        item_of = owners(offsets_of(parts))
+        sizes = ranges(lengths, parts) // parts[item_of]
+        hashes, max_edits = hashes[np.repeat(parts > 0, lengths)], sizes * max_edit_percent // 100
+        indexes = cgk.build_indexes(hashes, offsets_of(sizes), max_edits, recall)
+        found = _search(texts, indexes, item_of, some["item_id"].combine_chunks())
+        results.append(materialize(found))
     return reduce(DataFrame.unionByName, results)
 
 
@@ -74,7 +78,11 @@ def _normalised_words(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def _search(texts: DataFrame, indexes: list[cgk.WindowIndex], item_ids: pa.Array) -> DataFrame:
+def _search(
+    texts: DataFrame, indexes: list[cgk.WindowIndex], item_of: np.ndarray, item_ids: pa.Array
+) -> DataFrame:
+    """Each text's nearest match with each item. `item_of` numbers the item of each indexed part."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, SEARCH_BYTES):
             hashes, counts = _normalised_words([chunk])
@@ -82,8 +90,8 @@ def _search(texts: DataFrame, indexes: list[cgk.WindowIndex], item_ids: pa.Array
             found = [some for index in indexes for some in index.search(hashes, offsets, runs)]
             if not found:
                 continue
-            items, distances, starts, ends = map(np.concatenate, zip(*found))
-            rows = np.searchsorted(offsets, starts, side="right") - 1
+            parts, distances, starts, ends = map(np.concatenate, zip(*found))
+            items, rows = item_of[parts], np.searchsorted(offsets, starts, side="right") - 1
             order = np.lexsort((ends, starts, distances, items, rows))
             nearest = order[run_starts(rows[order]) | run_starts(items[order])]
             spans = starts - offsets[rows], ends - offsets[rows]

@@ -30,6 +30,15 @@ def test_matches_are_verified_and_located(spark):
     assert_rows(found, [(n, 7, *match) for n, *match in [*located, (None, 0, 0, 15)]])
 
 
+def test_any_part_of_a_very_long_item_counts(spark):
+    item = prose(1, 6401)
+    texts = [item, " ".join(item.split()[-130:]), prose(2, 500)]
+    found = find_contamination(
+        documents(spark, enumerate(texts)), frame(spark, SCHEMAS["benchmark"], [(7, item)])
+    )
+    assert_rows(found.drop("start", "end"), [(0, 7, 0), (1, 7, 0)])
+
+
 def test_recall_reaches_its_target_at_the_greatest_distance(spark):
     draw, items = random.Random(0), [(n, prose(n, 10 + 3 * n)) for n in range(30)]
     rows = []
