@@ -1,8 +1,8 @@
 """Join billions of integer keys through a shuffle at a few bytes each.
 
 A *block* of documents reduces its keys to the distinct ones and sends them to *shards*, one packed
-row per shard. Each shard answers in the order in which it was asked, so no key travels back. However
-frequent a key is, it reaches its shard only once per block, and so no shard is hot.
+row per shard. Each shard answers in the order in which it was asked, so no key travels back.
+However frequent a key is, it reaches its shard only once per block, and so no shard is hot.
 """
 
 from collections.abc import Iterable, Iterator
@@ -60,7 +60,7 @@ def reply(parcels: pa.Table, answers: Iterable[np.ndarray]) -> pa.Table:
 
 
 def receive(replies: pa.Table, shards: np.ndarray, dtype: type, rows: int = 1) -> np.ndarray:
-    """Put the replies to `send` back in the order of the keys, as a matrix with a column per key."""
+    """Put the replies to `send` back in the keys' order, as a matrix with a column per key."""
     answers, order = np.zeros((rows, len(shards)), dtype), np.argsort(shards, kind="stable")
     done = 0
     for data in replies.sort_by("shard")["data"]:

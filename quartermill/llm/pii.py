@@ -136,7 +136,9 @@ def _seeds(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
     return known.withColumn("confidence", F.lit(1.0))
 
 
-def _learn_identifiers(seeds: DataFrame, edges: DataFrame, settings: Bootstrap, rows: int) -> DataFrame:
+def _learn_identifiers(
+    seeds: DataFrame, edges: DataFrame, settings: Bootstrap, rows: int
+) -> DataFrame:
     """Grow the seeds into all believed identifiers, as `value, kind, confidence`."""
     known = materialize(seeds, rows)
     for _ in range(settings.turns):

@@ -9,7 +9,8 @@ SUBSTRING_DEDUP = f"""
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
     windows AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM places
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
         QUALIFY count(*) OVER ahead = 13),
     repeats AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
     cut AS (SELECT doc_id, unnest(range(place, place + 13)) AS place FROM repeats),

@@ -3,8 +3,8 @@
 The texts are shuffled once, into blocks of bounded size, and the blocks then hold two exchanges:
 
 1. Every window is reduced to its anchor, a high-level interior symbol that neighbouring windows
-   share. The shards tell which anchors occur in several blocks. A window whose anchor belongs to one
-   document cannot be a repeat, and most windows end here.
+   share. The shards tell which anchors occur in several blocks. A window whose anchor belongs to
+   one document cannot be a repeat, and ends here.
 2. The other windows are verified by the name of their whole word sequence. The shards tell which
    of these an earlier document has.
 """
@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BY
     without an id come last. Null and empty texts give an empty text.
 
     No repeat is missed. Two different windows are confused only if they agree in their shard and
-    in a 64-bit name; shards have a bounded size, so that risk per window does not grow with the data.
+    in a 64-bit name; shards have a bounded size, so a window's risk does not grow with the data.
     """
     if width < 1:
         raise ValueError("A window needs at least one word")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from quartermill.llm.corpus import SCHEMAS
 from tests.support import arrow_table, frame
 
-# Null, empty and blank texts, wide characters, spaces that do not separate words, and one long word.
-ODD_TEXTS = [None, "", " \t\r\n", "word", "É ü x 😀\x0by\x0cz\x1c \x00  ", "x" * 100_000]
+# Null, empty and blank texts, wide characters, spaces that separate no words, and one long word.
+ODD_TEXTS = [None, "", " \t\r\n", "word", "É ü\xa0x 😀\x0by\x0cz\x1c \x00  ", "x" * 100_000]
 
 # Names that the operators use for columns of their own.
-CLASHING = """block shard score kept row start end value kind group tile digest host n_words n_tokens
-    role bundle ids payload component_id item_id document places""".split()
+CLASHING = """block shard score kept row start end value kind group tile digest host n_words
+    n_tokens role bundle ids payload component_id item_id document places""".split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 _VOCABULARY = [a + b + c for c in ["", *_SYLLABLES] for a in _SYLLABLES for b in _SYLLABLES]

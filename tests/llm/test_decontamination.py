@@ -55,10 +55,11 @@ def test_recall_reaches_its_target_at_the_greatest_distance(spark):
 
 
 def test_the_job_finds_every_literal_copy(spark, sample):
-    texts, items = (
-        {n: f" {' '.join(words_of(text))} " for n, text in column_by_id(sample, table, "text").items()}
-        for table in ("documents", "benchmark")
-    )
+    def spaced(table: str) -> dict:
+        texts = column_by_id(sample, table, "text")
+        return {n: f" {' '.join(words_of(text))} " for n, text in texts.items()}
+
+    texts, items = spaced("documents"), spaced("benchmark")
     copies = {(n, item) for n in texts for item in items if items[item] in texts[n]}
     found = {(row.doc_id, row.item_id) for row in queries.decontamination(spark, sample).collect()}
     assert copies and copies <= found and len(found) <= 1.2 * len(copies)

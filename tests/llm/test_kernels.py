@@ -18,7 +18,7 @@ from quartermill.llm.words import Words
 from tests.llm.support import ODD_TEXTS, prose, words_of
 
 FRAGMENTS = [
-    *"aa  '''srtvemld0é中😀²!.\n\t\r\x0b\x1c\x00\x85  ́​",
+    *"aa  '''srtvemld0é中😀²!.\n\t\r\x0b\x1c\x00\x85\xa0 ́​",
     *["'ll", "'re", " the", "<|endoftext|>", "<|endof", "text|>"],
 ]
 
@@ -132,7 +132,8 @@ def test_the_likeliest_similarity_is_near_the_true_one():
 
 
 def test_registers_agree_independently_of_each_other():
-    pairs = [range(first + shift, first + shift + 90) for first in range(0, 10**5, 100) for shift in (0, 10)]
+    firsts = [first + shift for first in range(0, 10**5, 100) for shift in (0, 10)]
+    pairs = [range(first, first + 90) for first in firsts]
     sketches = sketches_of(*pairs, registers=150)
     agreement = (sketches[::2] == sketches[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.005)

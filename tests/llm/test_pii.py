@@ -17,7 +17,7 @@ def passes_luhn(digits: str) -> bool:
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 12 < len(digits) < 20 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda _, d: 13 <= len(d) <= 19 and passes_luhn(d)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 9 <= len(digits) <= 15),
 }
 

@@ -9,7 +9,7 @@ from tests.support import assert_rows, assert_same_table
 
 
 def kept_by_search(rows: list[tuple], width: int) -> Counter:
-    ranked = [(doc_id, 2**63 if doc_id is None else doc_id, words_of(text)) for doc_id, text in rows]
+    ranked = [(n, 2**63 if n is None else n, words_of(text)) for n, text in rows]
     first, results = {}, Counter()
     for doc_id, rank, words in sorted(ranked, key=lambda row: row[1]):
         cut = set()
@@ -28,7 +28,8 @@ def test_removal_equals_a_search_of_all_windows(spark, width, block_bytes):
         f"{prose(n, n % 7)} {' '.join(passage[n % 20 : n % 20 + n])}\n{prose(-n, n % 5)}"
         for n in range(1, 45)
     ]
-    texts += [*ODD_TEXTS, "a " * 40, "b " + "a " * 13, "a b " * 20, "b a " * 7, prose(7, 20_000)] * 2
+    periodic = ["a " * 40, "b " + "a " * 13, "a b " * 20, "b a " * 7]
+    texts += [*ODD_TEXTS, *periodic, prose(7, 20_000)] * 2
     rows = [(100 - 3 * n, text) for n, text in enumerate(texts)]
     rows += [rows[30], (None, texts[40]), (None, prose(99, 30)), (None, prose(99, 30))]
     result = remove_repeats(documents(spark, rows), width, block_bytes).collect()

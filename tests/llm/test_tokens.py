@@ -69,7 +69,7 @@ def test_packing_does_not_depend_on_the_partitioning(spark, pieces):
 
 def test_the_packing_job_has_true_checksums_and_like_neighbours(spark, sample, encode):
     ids = {n: [*encode(text), 1] for n, text in column_by_id(sample, "documents", "text").items()}
-    ordered = sorted(queries.packing(spark, sample).collect(), key=lambda r: (r.sequence_id, r.offset))
+    ordered = queries.packing(spark, sample).orderBy("sequence_id", "offset").collect()
     assert sum(piece.length for piece in ordered) == sum(map(len, ids.values()))
     for piece in ordered:
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")

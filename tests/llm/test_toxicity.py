@@ -57,7 +57,8 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in range(60)}
     texts = [(n, prose(n, 9) + " zorgle" * held) for n, held in held_out.items()]
     labels = [(n, 1, int(held)) for n, held in held_out.items()]
-    result = queries.toxicity(spark, write_corpus(tmp_path, documents=texts, labels=labels)).collect()
+    folder = write_corpus(tmp_path, documents=texts, labels=labels)
+    result = queries.toxicity(spark, folder).collect()
     assert {row.doc_id: row.held_out for row in result} == held_out
     assert not any(row.predicted for row in result)
 

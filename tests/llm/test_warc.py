@@ -57,7 +57,8 @@ def test_keys_put_the_host_first_and_drop_what_does_not_matter(spark):
 def test_a_lookup_resolves_revisits_and_ignores_unknown_addresses(spark, archive):
     urls = "http://example.org/a?b=2&z=1", "http://anonymous.example", "a.a", "zz.zz", "example.org"
     revisit = (5, "revisit", 3, SHARED.encode())
-    assert_rows(fetch(spark, archive, *urls), [revisit, revisit, (None, "response", None, revisit[3])])
+    anonymous = (None, "response", None, SHARED.encode())
+    assert_rows(fetch(spark, archive, *urls), [revisit, revisit, anonymous])
 
 
 def test_one_address_may_span_many_blocks_and_files(spark, archive):
