@@ -23,12 +23,17 @@ from quartermill.llm.set_sketch import (
     shingle_sets,
     sketch,
 )
-from quartermill.llm.tiles import TILE_ROWS, Judge, connect_groups
+from quartermill.llm.tiles import TILE_ROWS, Judge, components, connect_groups
 from quartermill.llm.words import binary_array, text_chunks, texts_of, utf8_bytes
-from quartermill.operators.graphs import connected_components
-from quartermill.operators.lookups import broadcast_if_small, enrich_skewed
+from quartermill.operators.lookups import SMALL_TABLE_BYTES, broadcast_if_small, enrich_skewed
 from quartermill.workspace import materialize
 
+TILE_BYTES = 4 * 1024**2
+
+# The two hashes that identify a shingle set.
+_SET = ["digest", "check"]
+# Allows for the grid on which estimates lie, and for their skew.
+_ESTIMATE_SLACK = 0.02
 # How many cells the table of which set has which shingle may have at a time.
 _MATRIX_CELLS = 4 * 1024**2
 
@@ -55,34 +60,23 @@ def find_near_duplicates(
     texts, similarity = texts_of(docs), min_percent / 100
     banding = banding_for(similarity, miss_rate)
     sketches = materialize(_sketches(texts, shingle_words, banding))
+    rows = sketches.count()
 
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = materialize(usable.groupBy("digest", "check").agg(F.min("doc_id").alias("first")))
-    copies = enrich_skewed(usable.drop("registers"), classes, ["digest", "check"], ["first"])
-    firsts = classes.withColumnRenamed("first", "doc_id")
-    distinct = usable.join(firsts, firsts.columns, "left_semi")
+    first = F.min_by(F.struct("*"), "doc_id").alias("first")
+    distinct = materialize(usable.groupBy(_SET).agg(first).select("first.*"), rows)
+    copies = usable.join(distinct.select(*_SET, F.col("doc_id").alias("root")), _SET)
+    copies = materialize(copies.select("doc_id", "root").where("doc_id <> root"), rows)
 
     deviation = math.sqrt(similarity * (1 - similarity) / banding.registers)
-    lowest = similarity + NormalDist().inv_cdf(miss_rate) * deviation - 0.02
-    buckets = materialize(_buckets(distinct, banding))
-    candidates = materialize(_candidates(sketches, buckets))
-    members = buckets.join(candidates.select("doc_id", "centrality").distinct(), "doc_id")
-    members = materialize(members.withColumn("bytes", F.lit(2 * banding.registers)))
-    payloads = candidates.select("doc_id", "n_shingles", "registers")
-    clusters = connected_components(
-        connect_groups(members, payloads, _by_estimate(lowest), tile_rows)
-    )
-
-    heads = clusters.select(F.col("component").alias("node"), "component").distinct()
-    members = clusters.union(heads).toDF("doc_id", "group")
-    members = materialize(members.join(candidates.select("doc_id", "centrality", "bytes"), "doc_id"))
-    wanted = broadcast_if_small(members.select("doc_id"))
-    payloads = materialize(texts.join(wanted, "doc_id", "left_semi").distinct())
-    links = connect_groups(members, payloads, _by_full_sets(shingle_words, min_percent), tile_rows)
-
-    components = connected_components(links.union(copies.select("doc_id", "first")))
-    labelled = sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    return labelled.select(
+    lowest = similarity + NormalDist().inv_cdf(miss_rate) * deviation - _ESTIMATE_SLACK
+    candidates = materialize(_candidates(distinct, banding), rows)
+    estimated = connect_groups(_by_bucket(candidates, tile_rows), _by_estimate(lowest), rows)
+
+    members = _by_cluster(components(estimated), candidates, texts, tile_rows, rows)
+    links = connect_groups(members, _by_full_sets(shingle_words, min_percent), rows)
+    labels = components(links.union(copies)).toDF("doc_id", "component")
+    return sketches.join(labels, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
@@ -113,10 +107,11 @@ def _sketches(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     return texts.mapInArrow(summarise, f"{sizes}, digest bigint, check bigint, registers binary")
 
 
-def _buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
-    """The members of all shared buckets, as `group, doc_id, size`.
+def _candidates(sketches: DataFrame, banding: Banding) -> DataFrame:
+    """The sketches that share a bucket, with their `buckets` as `group, size`.
 
     Near copies meet in many bands. A group is named after its members, so such buckets count once.
+    A sketch's `centrality` is the number of others that it meets.
     """
     width, registers = 2 * banding.rows, F.col("registers")
     keys = [
@@ -127,21 +122,41 @@ def _buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
     name = F.xxhash64(F.bit_xor(F.xxhash64("doc_id")), F.min("doc_id"), F.count("*"))
     shared = entries.groupBy("bucket").agg(name.alias("group"), F.count("*").alias("size"))
     shared = shared.where("size > 1").groupBy("group", "size").agg(F.min("bucket").alias("bucket"))
-    return entries.join(shared, "bucket").select("group", "doc_id", "size").distinct()
+    met = entries.join(shared, "bucket").groupBy("doc_id")
+    buckets = F.collect_set(F.struct("group", "size")).alias("buckets")
+    return sketches.drop(*_SET).join(met.agg(buckets, F.sum("size").alias("centrality")), "doc_id")
 
 
-def _candidates(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The sketches that share a bucket. One is the more central, the more others it meets."""
-    met = buckets.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
-    return sketches.where("n_shingles > 0").drop("digest", "check").join(met, "doc_id").distinct()
+def _by_bucket(candidates: DataFrame, tile_rows: int) -> DataFrame:
+    """The members of the buckets, with their sketches as payload."""
+    payload = F.struct("n_shingles", "registers").alias("payload")
+    members = candidates.select("doc_id", "centrality", payload, F.inline("buckets"))
+    return members.withColumn("tiles", F.ceil(F.col("size") / tile_rows))
+
+
+def _by_cluster(
+    clusters: DataFrame, candidates: DataFrame, texts: DataFrame, tile_rows: int, rows: int
+) -> DataFrame:
+    """The members of the clusters, with their texts as payload."""
+    # A cluster is named after its first member, which has no row of its own.
+    members = clusters.select(F.explode(F.array("node", "component")), "component").distinct()
+    weights = candidates.select("doc_id", "bytes", "centrality")
+    members = members.toDF("doc_id", "group").join(weights, "doc_id")
+    members, size = materialize(members, rows), F.count("*")
+    tiles = F.ceil(F.greatest(size / tile_rows, F.least(F.sum("bytes") / TILE_BYTES, size / 2)))
+    groups = members.groupBy("group").agg(size.alias("size"), tiles.alias("tiles"))
+    groups = materialize(groups, rows)
+    members = enrich_skewed(members, groups, ["group"], ["size", "tiles"], SMALL_TABLE_BYTES)
+    payloads = texts.withColumnRenamed("text", "payload")
+    return materialize(payloads.join(broadcast_if_small(members), "doc_id"))
 
 
 def _by_estimate(lowest: float) -> Judge:
     """Link sketches whose likeliest similarity is at least `lowest`."""
 
-    def judge(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
-        sizes = tile["n_shingles"].to_numpy()
-        registers = utf8_bytes(tile["registers"])[0].view(np.uint16).reshape(len(tile), -1)
+    def judge(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        sizes = tile.field("n_shingles").to_numpy()
+        registers = utf8_bytes(tile.field("registers"))[0].view(np.uint16).reshape(len(tile), -1)
         # With fewer equal registers than this, a pair is not worth an estimate.
         fewest = (lowest - 0.05) * registers.shape[1]
 
@@ -160,8 +175,8 @@ def _by_estimate(lowest: float) -> Judge:
 def _by_full_sets(width: int, min_percent: int) -> Judge:
     """Link texts whose shingle sets reach the threshold exactly."""
 
-    def judge(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
-        shingles, offsets = shingle_sets(tile["text"], width)
+    def judge(tile: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        shingles, offsets = shingle_sets(tile, width)
         sizes, shared = np.diff(offsets), _intersection_sizes(shingles, offsets)
 
         def is_linked(row: int, others: np.ndarray) -> np.ndarray:

@@ -17,49 +17,64 @@ from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import run_starts
 from quartermill.operators.batches import spread
+from quartermill.operators.graphs import connected_components
+from quartermill.operators.lookups import broadcast_if_small
 from quartermill.workspace import materialize
 
-TILE_ROWS = 1000
-TILE_BYTES = 4 * 1024**2
+TILE_ROWS = 512
+EDGES_PER_TASK = 1_000_000
 
-# Given a tile's rows, a judge tells for one row number which of some other rows it is linked to.
-Judge = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Given a tile's payloads, a judge tells for one row which of some other rows it is linked to.
+Judge = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def connect_groups(
-    members: DataFrame, payloads: DataFrame, judge: Judge, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def connect_groups(members: DataFrame, judge: Judge, rows: int) -> DataFrame:
     """Return edges `doc_id, root` that connect exactly what the judge's links within groups do.
 
-    `members` has `group, doc_id`, the member's `centrality` and the `bytes` of its payload.
-    `payloads` has `doc_id` and what the judge reads. Both are read several times, so store them.
+    `members` has `doc_id`, its `centrality`, the `payload` that the judge reads, and its `group`
+    with that group's `size` and number of `tiles`. It has about so many `rows`; store it first.
     """
-    members = members.withColumn(
-        "load", F.greatest(F.lit(TILE_BYTES // tile_rows), F.least("bytes", F.lit(TILE_BYTES // 2)))
+    split = members.where("tiles > 1")
+    pivot = F.max_by(F.struct("*"), F.struct("centrality", "doc_id")).alias("pivot")
+    pivots = split.groupBy("group").agg(pivot).select("pivot.*")
+    seats = members.withColumns({"tile": _own("tiles"), "is_pivot": F.lit(False)}).unionByName(
+        pivots.withColumns({"tile": F.explode(_all("tiles")), "is_pivot": F.lit(True)})
     )
-    n_tiles = F.ceil(F.sum("load") / TILE_BYTES)
-    pivot = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
-    groups = members.groupBy("group").agg(n_tiles.alias("tiles"), pivot)
-    members = materialize(members.select("group", "doc_id", "load").join(groups, "group"))
-
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    tiles = F.when(is_pivot, _all("tiles")).otherwise(F.array(_own("tiles")))
-    seats = members.select("*", F.explode(tiles).alias("tile"))
-    linked = materialize(_solve(seats, payloads, judge))
+    solved = materialize(_solve(seats, judge), rows)
+    edges, strays = solved.select("doc_id", "root"), solved.where(F.isnotnull("payload"))
+    if strays.isEmpty():
+        return edges
 
-    split = members.where("tiles > 1")
-    if split.isEmpty():
-        return linked.select("doc_id", "root")
-    attached = linked.select("group", "doc_id", F.col("root").alias("pivot"))
-    strays = materialize(split.where(~is_pivot).join(attached, attached.columns, "left_anti"))
-    rows = strays.groupBy("group").agg(n_tiles.alias("rows"))
     # In a grid of tiles, a stray sits in every column of its row, and a member in its own column.
-    across = strays.join(rows, "group").withColumn("row", _own("rows"))
+    n_rows = F.ceil(F.count("*") * F.max("tiles") / F.max("size")).alias("rows")
+    grids = broadcast_if_small(materialize(strays.groupBy("group").agg(n_rows), rows))
+    across = strays.select(members.columns).join(grids, "group").withColumn("row", _own("rows"))
     across = across.withColumn("column", F.explode(F.array_remove(_all("tiles"), _own("tiles"))))
-    down = split.join(rows, "group").withColumn("column", _own("tiles"))
+    down = split.join(grids, "group").withColumn("column", _own("tiles"))
     grid = across.unionByName(down.withColumn("row", F.explode(_all("rows"))))
-    seats = grid.withColumn("tile", F.col("row") * F.col("tiles") + F.col("column"))
-    return linked.unionByName(_solve(seats, payloads, judge)).select("doc_id", "root")
+    tile = F.col("row") * F.col("tiles") + F.col("column")
+    solved = _solve(grid.withColumns({"tile": tile, "is_pivot": F.lit(False)}), judge)
+    return edges.union(materialize(solved.select("doc_id", "root"), rows))
+
+
+def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Give `node, component` for all nodes of stored edges but the least of each component.
+
+    Every task first shrinks a bounded share of the edges to stars, which saves passes over them.
+    """
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.zeros((2, 0), np.int64), *(batch.columns for batch in batches)])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        least = np.arange(len(nodes))
+        while ((roots := least[ends])[0] != roots[1]).any():
+            np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+            while (least != least[least]).any():
+                least = least[least]
+        yield pa.record_batch({"node": nodes, "least": nodes[least]})
+
+    shares = edges.repartition(edges.count() // edges_per_task + 1)
+    return connected_components(shares.mapInArrow(to_stars, "node bigint, least bigint"))
 
 
 def _own(count: str) -> Column:
@@ -70,24 +85,24 @@ def _all(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
-def _solve(seats: DataFrame, payloads: DataFrame, judge: Judge) -> DataFrame:
-    """Give `group, doc_id, root` for each seat whose tile connects it to another, its root."""
+def _solve(seats: DataFrame, judge: Judge) -> DataFrame:
+    """Append the `root` of the seats that are linked or stray. Only strays keep their payload."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_tiles(batches):
-            doc_ids = batch["doc_id"].to_numpy()
-            roots = [
-                start + _roots(judge(batch.slice(start, end - start)), end - start)
-                for start, end in pairwise(bounds)
-            ]
-            roots = doc_ids[np.concatenate(roots)]
-            edges = pa.record_batch({"group": batch["group"], "doc_id": doc_ids, "root": roots})
-            yield edges.filter(doc_ids != roots)
-
-    seats = seats.select("group", "tile", "doc_id", "pivot").join(payloads, "doc_id")
-    order = ["group", "tile", F.col("doc_id") != F.col("pivot"), "doc_id"]
+            payloads, places = batch["payload"], np.arange(len(batch))
+            tiles = ((start, payloads[start:end]) for start, end in pairwise(bounds))
+            roots = np.hstack([start + _roots(judge(tile), len(tile)) for start, tile in tiles])
+            firsts = np.repeat(bounds[:-1], np.diff(bounds))
+            is_stray = batch["is_pivot"].to_numpy(zero_copy_only=False)[firsts] & (roots != firsts)
+            payloads = payloads.take(pa.array(places, mask=~is_stray))
+            batch = batch.set_column(batch.schema.get_field_index("payload"), "payload", payloads)
+            batch = batch.append_column("root", batch["doc_id"].take(roots))
+            yield batch.filter(is_stray | (roots != places))
+
+    order = ["group", "tile", F.desc("is_pivot"), "doc_id"]
     ordered = spread(seats, "group", "tile").sortWithinPartitions(*order)
-    return ordered.mapInArrow(solve, "group bigint, doc_id bigint, root bigint")
+    return ordered.mapInArrow(solve, seats.schema.toNullable().add("root", "long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
