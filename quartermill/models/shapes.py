@@ -55,7 +55,7 @@ def index_shapes(observations: DataFrame, catalog: DataFrame, *columns: str) ->
 def most_similar(
     observations: DataFrame, catalog: DataFrame, count: int = 5, **search: float
 ) -> DataFrame:
-    """Find the indexes that correlate most with each index. `search` goes to `nearest_neighbours`."""
+    """Find the indexes that correlate most with each index. `search` tunes the approximation."""
     return nearest_neighbours(index_shapes(observations, catalog), count, **search).select(
         F.col("id").alias("series_id"),
         F.col("match").alias("neighbour_id"),
@@ -69,7 +69,7 @@ def comoving_groups(
     """Group the indexes of a sector that are chained together by very high correlations."""
     shapes = index_shapes(observations, catalog, "sector_id").toDF("id", "block", "vector")
     # Economic series differ most in their slowest movements, so slow cosines make a good grid.
-    waves = np.cos(np.pi * np.outer([1, 2, 3], np.arange(SHAPE_LENGTH) + 0.5) / SHAPE_LENGTH)
+    waves = np.cos(np.pi * np.outer(range(1, 9), np.arange(SHAPE_LENGTH) + 0.5) / SHAPE_LENGTH)
     groups = materialize(link_groups(shapes, min_correlation, waves * np.sqrt(2 / SHAPE_LENGTH)))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return enrich_skewed(groups, sizes, ["group_id"], ["group_size"]).select(

@@ -1,9 +1,9 @@
 """Exact single-linkage groups of unit vectors, without ever listing the similar pairs.
 
 Equal vectors are merged first. A large block is then laid on a grid so coarse that similar
-vectors always share a cell or lie in touching ones, and each cell is cut into tiles of bounded
-size. A task compares two tiles by one matrix product and emits only a spanning forest of what
-it finds.
+vectors always share a cell or lie in touching ones, and each cell is cut along further axes into
+compact tiles of bounded size. Tiles whose bounding boxes lie too far apart are never compared. A
+task compares two others by one matrix product and emits only a spanning forest of what it finds.
 
 Crowded cells take two passes. The first compares each tile with a fixed number of others, which
 is enough to connect the dense clumps. The second makes up for every comparison left out, but
@@ -23,11 +23,14 @@ from quartermill.operators.batches import record_batches
 from quartermill.operators.graphs import connected_components
 from quartermill.operators.lookups import enrich_skewed
 from quartermill.operators.matrices import to_matrix
+from quartermill.operators.running import aggregate_earlier
 from quartermill.session import task_count
 from quartermill.workspace import materialize
 
 # A cell is crowded if it fills more tiles than this.
 CROWDED_TILES = 8
+# How many of the axes span the grid. A cell touches three to this power.
+GRID_AXES = 3
 
 _NO_CLUMP = ""
 _EDGES = pa.schema([("id", pa.string()), ("other", pa.string())])
@@ -39,8 +42,8 @@ def link_groups(
     """From `id, block, vector` rows, give each `id` the least id of its group as `group_id`.
 
     Two vectors of one non-null block are linked if their dot product is at least
-    `min_similarity`, and links are followed to any depth. `axes` holds a few unit vectors along
-    which the data is spread out; they span the grid and affect only the speed.
+    `min_similarity`, and links are followed to any depth. `axes` holds some orthonormal vectors
+    along which the data is spread out, the widest first. Their choice affects only the speed.
     """
     vectors = materialize(vectors.select("id", "block", "vector"))
     originals = materialize(
@@ -53,18 +56,21 @@ def link_groups(
 
     reach = math.sqrt(2 - 2 * min_similarity) + 1e-6
     blocks = originals.groupBy("block").agg((F.count("*") > tile_size).alias("large"))
-    placed = enrich_skewed(originals, blocks, ["block"], ["large"]).withColumn(
-        "cell", F.when(F.col("large"), _grid_cell(axes, reach)).otherwise(F.array())
+    placed = materialize(
+        enrich_skewed(originals, blocks, ["block"], ["large"])
+        .withColumn("place", F.when(F.col("large"), _coordinates(axes, reach)).otherwise(F.array()))
+        .withColumn("cell", F.transform(F.slice("place", 1, GRID_AXES), lambda at: F.floor(at)))
     )
 
-    tiles = _tiles(placed.withColumn("clump", F.lit(_NO_CLUMP)), tile_size)
+    tiles = _tiles(placed.withColumn("clump", F.lit(_NO_CLUMP)), len(axes), tile_size)
     crowded = not tiles.where(F.col("part") >= CROWDED_TILES).isEmpty()
     at_first = (F.abs(F.col("this.part") - F.col("that.part")) <= 1) | F.lit(not crowded)
     links = _link_tiles(_touching_tiles(tiles, len(axes), at_first), min_similarity)
     components = connected_components(links.union(copies.select("id", "other")))
 
     if crowded:
-        tiles = _tiles(_with_clumps(placed.where("large"), components, tile_size), tile_size)
+        clumped = materialize(_with_clumps(placed.where("large"), components, tile_size))
+        tiles = _tiles(clumped, len(axes), tile_size)
         apart = (F.col("this.clump") != F.col("that.clump")) | (F.col("this.clump") == _NO_CLUMP)
         links = _link_tiles(_touching_tiles(tiles, len(axes), apart), min_similarity)
         components = connected_components(links.union(components))
@@ -74,12 +80,14 @@ def link_groups(
     )
 
 
-def _grid_cell(axes: np.ndarray, width: float) -> Column:
-    def coordinate(axis: np.ndarray) -> Column:
-        products = F.zip_with("vector", F.lit(axis), lambda a, b: a * b)
-        return F.floor(F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / width)
+def _coordinates(axes: np.ndarray, reach: float) -> Column:
+    """A vector's place along the axes, in units of the greatest distance that a link can span."""
 
-    return F.array([coordinate(axis) for axis in axes])
+    def coordinate(axis: Column) -> Column:
+        products = F.zip_with("vector", axis, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b) / reach
+
+    return F.transform(F.array([F.lit(axis) for axis in axes]), coordinate)
 
 
 def _with_clumps(vectors: DataFrame, components: DataFrame, tile_size: int) -> DataFrame:
@@ -91,22 +99,43 @@ def _with_clumps(vectors: DataFrame, components: DataFrame, tile_size: int) -> D
     return enrich_skewed(vectors, clumps, key, ["clump"]).fillna({"clump": _NO_CLUMP})
 
 
-def _tiles(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """Pack the vectors of each cell and clump into numbered parts of about `tile_size` at most."""
-    key = ["block", "cell", "clump"]
-    sizes = vectors.groupBy(key).agg(F.ceil(F.count("*") / tile_size).alias("parts"))
+def _tiles(vectors: DataFrame, n_axes: int, tile_size: int) -> DataFrame:
+    """Pack the vectors of each cell and clump into numbered parts, each within `low` and `high`.
+
+    The vectors are ordered by ever finer grids, so the more there are, the smaller a tile's box is.
+    """
+
+    def on_grid(fineness: int) -> Column:
+        return F.transform("place", lambda at: F.floor(at * fineness))
+
+    key, along = ["block", "cell", "clump"], [F.get("place", axis) for axis in range(n_axes)]
+    ordered = vectors.withColumn("order", F.concat(*map(on_grid, (1, 2, 4))))
     return materialize(
-        enrich_skewed(vectors, materialize(sizes), key, ["parts"])
-        .groupBy(*key, F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
-        .agg(F.min("id").alias("tile"), F.collect_list(F.struct("id", "vector")).alias("members"))
+        aggregate_earlier(ordered, key, ["order", "id"], sums={"rank": F.lit(1)})
+        .groupBy(*key, F.floor(F.zeroifnull("rank") / tile_size).alias("part"))
+        .agg(
+            F.min("id").alias("tile"),
+            F.array(*map(F.min, along)).alias("low"),
+            F.array(*map(F.max, along)).alias("high"),
+            F.collect_list(F.struct("id", "vector")).alias("members"),
+        )
     )
 
 
-def _touching_tiles(tiles: DataFrame, dimensions: int, wanted: Column) -> DataFrame:
-    """The members, `these` and `those`, of the wanted tiles `this` and `that` in touching cells."""
+def _touching_tiles(tiles: DataFrame, n_axes: int, wanted: Column) -> DataFrame:
+    """The members, `these` and `those`, of the wanted tiles `this` and `that` within reach."""
+
+    def gap(axis: int) -> Column:
+        ahead = F.get("that.low", axis) - F.get("this.high", axis)
+        behind = F.get("this.low", axis) - F.get("that.high", axis)
+        return F.greatest(ahead, behind, F.lit(0.0))
+
+    wanted &= sum(gap(axis) ** 2 for axis in range(n_axes)) <= 1
+    dimensions = min(n_axes, GRID_AXES)
     steps = F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=dimensions)])
     around = F.transform(steps, lambda step: F.transform("cell", lambda at, i: at + step[i]))
-    labels = tiles.select("block", "cell", F.struct("tile", "clump", "part").alias("that"))
+    label = F.struct("tile", "clump", "part", "low", "high")
+    labels = tiles.select("block", "cell", label.alias("that"))
     reaching = labels.withColumn("cell", F.explode(F.array_distinct(around)))
     pairs = (
         reaching.withColumnRenamed("that", "this")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from quartermill.operators import linkage
 from quartermill.operators.linkage import link_groups
 from quartermill.operators.neighbours import nearest_neighbours
 from tests.support import assert_rows, frame, groups_by_search
@@ -55,3 +56,20 @@ def test_linkage_is_exact_across_cells_and_tiles(spark, tile_size):
     axes = np.eye(12)[[3, 11]]
     groups = link_groups(vector_frame(spark, vectors, blocks), 0.96, axes, tile_size)
     assert_rows(groups, groups_by_search(edges).items())
+
+
+def test_tile_comparisons_grow_slower_than_the_square(spark, monkeypatch):
+    link_tiles, compared = linkage._link_tiles, []
+
+    def counting(pairs, min_similarity):
+        compared[-1] += pairs.count()
+        return link_tiles(pairs.limit(0), min_similarity)
+
+    monkeypatch.setattr(linkage, "_link_tiles", counting)
+    for count in (300, 3000):
+        # All vectors share one cell of the grid, and differ only along the further axes.
+        vectors = np.random.default_rng(0).normal(size=(count, 7)) * [0, 0, 0, 1, 1, 1, 1]
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        compared.append(0)
+        link_groups(vector_frame(spark, vectors, [1] * count), 0.995, np.eye(7), tile_size=16)
+    assert compared[1] < 30 * compared[0]
