@@ -30,7 +30,8 @@ def publish_directory(spark: SparkSession, mirror_root: str, database: str) -> D
     manifest = scan_tree(spark, store)
 
     def lines_of(file_name: str, *columns: str) -> DataFrame:
-        parts = read_table_parts(manifest.where(F.col("name") == file_name), store, skip_blank=False)
+        files = manifest.where(F.col("name") == file_name)
+        parts = read_table_parts(files, store, skip_blank=False)
         headed = parts.withColumn("header", column_names(first_line("content")))
         lines = split_lines(headed, ["folder", "start", "header"])
         return lines.select("folder", *_LINE_ORDER, *map(_field, columns))
@@ -55,4 +56,4 @@ def _field(column: str) -> Column:
 
 def _code_key(code: str) -> Column:
     """A code without its leading zeros, if it is all digits."""
-    return F.when(fully_matches(code, r"\d+"), F.regexp_replace(code, "^0+", "")).otherwise(F.col(code))
+    return F.coalesce(F.when(fully_matches(code, r"\d+"), F.regexp_replace(code, "^0+", "")), code)

@@ -16,7 +16,6 @@ from quartermill.ingest.cell_types import STABLE_TYPES, preferred_type, typed_ce
 from quartermill.mirror.listings import FILE_PREFIX
 from quartermill.mirror.planning import FILE
 from quartermill.operators.cleaning import normalize_columns
-from quartermill.operators.lookups import broadcast_if_small
 from quartermill.sinks.tables import (
     ensure_database,
     open_table,
@@ -83,21 +82,27 @@ def publish_raw_tables(
     staged = _stage_by_table(files, profiling.is_published_table(prefix, skip))
     ledger = materialize(_ledger(staged))
 
-    rejected = broadcast_if_small(ledger.where(F.col("status") == "rejected").select(FILE))
-    loaded = staged.where(F.isnotnull("table")).join(rejected, FILE, "left_anti")
-    named = ledger.where(F.col("status") != "skipped").select(F.lower("table_name").alias("table"))
-    named = named.where(fully_matches("table", r"\w+")).distinct().withColumn("shelf", _shelf())
-    schemas = named.join(_table_schemas(loaded), "table", "left").toLocalIterator()
+    # Files whose names clash within a folder were staged like sound ones, and are taken out here.
+    clashes = (F.col("status") == "rejected") & F.isnotnull("table")
+    loaded = staged.join(ledger.where(clashes).select(FILE), FILE, "left_anti")
+    named = (
+        ledger.where((F.col("status") != "skipped") & fully_matches("table_name", r"\w+"))
+        .groupBy(F.lower("table_name").alias("table"))
+        .agg(F.bool_or(clashes))
+        .withColumn("shelf", _shelf())
+    )
+    schemas = _table_schemas(loaded.where(F.isnotnull("table")))
+    schemas = named.join(schemas, "table", "left").toLocalIterator()
     while step := list(islice(schemas, TABLES_PER_STEP)):
         tables = {}
-        for table, shelf, columns in step:
+        for table, has_clashes, shelf, columns in step:
             if columns:
                 own = (F.col("shelf") == shelf) & (F.col("table") == table)
-                tables[table] = _typed_rows(loaded.where(own), columns)
+                tables[table] = _typed_rows((loaded if has_clashes else staged).where(own), columns)
             elif (stale := open_table(spark, database, table)) is not None:
                 tables[table] = stale.limit(0)
         write_tables(tables, database, format)
-    return ledger
+    return ledger.drop("table")
 
 
 def _shelf() -> Column:
@@ -151,6 +156,7 @@ def _ledger(staged: DataFrame) -> DataFrame:
         "status",
         F.when(loaded, F.array_join("columns", ",")).alias("column_names"),
         F.when(loaded, F.col("row_count")).alias("row_count"),
+        "table",
     )
 
 

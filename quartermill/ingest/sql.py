@@ -145,7 +145,8 @@ WHERE a.side IS NULL OR b.side IS NULL OR a.value IS DISTINCT FROM b.value
 
 PUBLISH_SERIES_DIRECTORY = rf"""
 WITH files AS (
-    SELECT folder, name, lines, {HEADER} AS header FROM (SELECT *, {LINES} AS lines FROM stored_files)
+    SELECT folder, name, lines, {HEADER} AS header
+    FROM (SELECT *, {LINES} AS lines FROM stored_files)
     WHERE name IN ('pr.series', 'pr.sector', 'pr.measure')
 ),
 numbered AS (

@@ -135,7 +135,7 @@ class KeyedTable:
         for commit in commits:
             below = self._store.folders(f"{commit.folder}/") if commit.buckets else [commit.folder]
             if wanted and commit.buckets:
-                named = {f"{commit.folder}/{_BUCKET}={number}/" for number in wanted[commit.buckets]}
+                named = {f"{commit.folder}/{_BUCKET}={n}/" for n in wanted[commit.buckets]}
                 below = sorted(named.intersection(below))
             folders += below
         if not folders:
@@ -152,8 +152,8 @@ class KeyedTable:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         writer = typed.write
         if self._buckets:
-            filed = typed.withColumn(_BUCKET, self._bucket(self._buckets)).hint("rebalance", _BUCKET)
-            writer = filed.write.partitionBy(_BUCKET)
+            filed = typed.withColumn(_BUCKET, self._bucket(self._buckets))
+            writer = filed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
         writer.parquet(self._store.address(folder))
         self._store.write(_COMMITS, folder, b"")
         return _Commit.named(folder)

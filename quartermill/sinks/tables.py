@@ -96,10 +96,12 @@ def write_tables(
 
 def open_table(spark: SparkSession, database: str, table: str) -> DataFrame | None:
     """A published table, entered into the catalog if that lacks it. None if there is none."""
-    store, name = _table_store(_database_folder(spark, database), table), _full_name(database, table)
+    store = _table_store(_database_folder(spark, database), table)
     if (version := _current_version(store)) is None:
         return None
-    return spark.table(name) if spark.catalog.tableExists(name) else _point(spark, name, store, version)
+    if spark.catalog.tableExists(name := _full_name(database, table)):
+        return spark.table(name)
+    return _register(spark, name, store, version)
 
 
 def reopen_tables(spark: SparkSession, database: str) -> None:
@@ -153,27 +155,29 @@ def _publish(
 ) -> DataFrame:
     spark, store, name = df.sparkSession, _table_store(location, table), _full_name(database, table)
     store.for_replacement()
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    is_known = spark.catalog.tableExists(name)
+    if is_known and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise FileExistsError(f"Not replacing {name}, whose files belong to the catalog")
     folder = unique_name(f"version_{datetime.now(UTC):%Y%m%d_%H%M%S}")
+    schema = df.schema.toNullable()
     df.write.save(store.address(folder), format)
     if notes is not None:
         notes.write.parquet(store.address(f"{folder}_notes"))
-    version = {"folder": folder, "format": format, "schema": df.schema.toNullable().jsonValue()}
     earlier = _current_version(store) or {}
+    version = {"folder": folder, "format": format, "schema": schema.jsonValue()}
     store.write("", CURRENT_VERSION, json.dumps(version).encode())
-    if earlier.get("format") != format:
+
+    # While its format and schema stay the same, the table changes over in a single step.
+    if is_known and earlier.get("format") == format and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(store.address(folder))}")
+        return spark.table(name)
+    if is_known:
         _forget(spark, name)
-    return _point(spark, name, store, version)
+    return _register(spark, name, store, version)
 
 
-def _point(spark: SparkSession, name: str, store: FileStore, version: Mapping) -> DataFrame:
-    """Make a name stand for a version. While the schema stays the same, this is a single step."""
+def _register(spark: SparkSession, name: str, store: FileStore, version: Mapping) -> DataFrame:
     path, schema = store.address(version["folder"]), StructType.fromJson(version["schema"])
-    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_string_literal(path)}")
-        return spark.table(name)
-    _forget(spark, name)
     return spark.catalog.createTable(name, path, version["format"], schema)
 
 

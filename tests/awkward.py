@@ -47,6 +47,11 @@ OTHER_FILES = {
     ".lock": [b""],
     "index.html": [b"<html></html>"],
 }
+CODE_LISTS = {
+    "pr.series": b"series_id\tsector code\tmeasure-code\nA\t1\tx\nA \t007\t0\r\nB\t\t0a\n\t7\n",
+    "pr.sector": b"sector_text\tsector_code\nold\t7\n\t07\nnone\t\n",
+    "pr.measure": b"measure_code\tmeasure_text\n00\tz\xe9ro\na\tletter",
+}
 HEADERS = [
     "Thu, 01 Jan 1970 00:00:02 GMT",
     "Mon, 01 Jan 1970 00:00:01 GMT",
@@ -71,7 +76,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "stored_files": [
             (folder, name, random.choice([999, 1000, 2000]), content)
             for folder, name, content in _files(random, FOLDERS[1:])
-        ],
+        ]
+        + [(FOLDERS[1], name, 0, content) for name, content in CODE_LISTS.items()],
         "transfer_log": _with_repeats(random, transfer_log(random)),
         "population_docs": population_docs(random),
         "population_replies": _with_repeats(random, population_replies(random)),

@@ -116,7 +116,8 @@ def test_a_refresh_reloads_only_changed_tables_and_leaves_no_stale_rows(spark, t
         names = [table.name for table in spark.catalog.listTables(database)]
         return {name: spark.table(f"{database}.{name}").inputFiles() for name in names}
 
-    first = refresh({"pr.emptied": b"x\n1\n", "pr.same": b"x\n2020-01-31\n", long_name: b"x\n1e3\n"})
+    files = {"pr.emptied": b"x\n1\n", "pr.same": b"x\n2020-01-31\n", long_name: b"x\n1e3\n"}
+    first = refresh(files)
     assert_rows(spark.table(f"{database}.{long_name.replace('.', '_')}"), [(1000.0, "a/")])
     spark.sql(f"DROP TABLE {database}.pr_same")
     assert refresh({}) == first
@@ -151,8 +152,8 @@ def test_each_file_gets_the_first_type_that_fits_all_its_cells(spark, database):
 def test_bad_downloads_and_broken_writes_leave_the_last_good_rows(spark, database):
     def refresh(values: dict, **options) -> dict:
         files = [
-            (folder, "pr.data.0", f"h\nA\t2000\tQ01\t{value}".encode(), None if value else "timeout")
-            for folder, value in values.items()
+            (folder, "pr.data.0", f"h\nA\t2000\tQ01\t{n}".encode(), None if n else "timeout")
+            for folder, n in values.items()
         ]
         downloads = frame(spark, f"{FILES}, error string", files)
         outcomes = refresh_data_lines(downloads, database, "orc", **options)
@@ -166,7 +167,8 @@ def test_bad_downloads_and_broken_writes_leave_the_last_good_rows(spark, databas
     with pytest.raises(PySparkException):
         refresh(offer, vet=lambda rows: rows.where(F.assert_true(F.col("value") < 2).isNull()))
     assert_rows(published(), [("a/", 1), ("b/", 1), ("c/", 1), ("d/", 1)])
-    assert refresh(offer) == {"a/": "unchanged", "b/": "loaded", "c/": "failed", "d/": "not_offered"}
+    outcomes = {"a/": "unchanged", "b/": "loaded", "c/": "failed", "d/": "not_offered"}
+    assert refresh(offer) == outcomes
     assert_rows(published(), [("a/", 1), ("b/", 2), ("c/", 1), ("d/", 1)])
     files = published().inputFiles()
     assert refresh(offer)["b/"] == "unchanged" and published().inputFiles() == files
