@@ -5,7 +5,7 @@ short time slots, which spread over the cluster. Only the first and last row of
 meet in one task, to hand values from slot to slot.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -37,23 +37,18 @@ class Timeline:
 
     def next_known(self, events: DataFrame, value: ColumnLike, alias: str) -> DataFrame:
         """Append the first non-null value among the later events."""
-
-        def last_known(column: str) -> Column:
-            return F.last(column, ignorenulls=True)
-
-        return self._running(events, {alias: value}, last_known, F.coalesce, F.desc, up_to=-1)
-
-    def running_max(self, events: DataFrame, value: ColumnLike, alias: str) -> DataFrame:
-        """Append the greatest value among this event and the earlier ones."""
-        return self._running(events, {alias: value}, F.max, F.greatest, F.asc)
-
-    def running_totals(self, events: DataFrame, values: Mapping[str, ColumnLike]) -> DataFrame:
-        """Append, under each name, the sum of a non-null value up to and including this event."""
-
-        def add(own: str, carried: Column) -> Column:
-            return F.col(own) + F.zeroifnull(carried)
-
-        return self._running(events, values, F.sum, add, F.asc)
+        in_slot, at_edges = self._windows(F.desc)
+        before = (Window.unboundedPreceding, -1)
+        so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        own, carried = (F.last(column, ignorenulls=True) for column in (alias, "_carried"))
+        whole_slot = F.when(F.lead(F.lit(True)).over(in_slot).isNull(), own.over(so_far))
+        return (
+            self._mark_edges(events.withColumn(alias, as_column(value)), in_slot)
+            .withColumns({"_carried": whole_slot, alias: own.over(in_slot.rowsBetween(*before))})
+            .withColumn("_carried", carried.over(at_edges.rowsBetween(*before)))
+            .withColumn(alias, F.coalesce(alias, F.first("_carried").over(so_far)))
+            .drop("_carried", *_MARKS)
+        )
 
     def _adjacent(
         self, events: DataFrame, value: ColumnLike, alias: str, direction: Callable
@@ -67,32 +62,6 @@ class Timeline:
             .drop("_value", *_MARKS)
         )
 
-    def _running(
-        self,
-        events: DataFrame,
-        values: Mapping[str, ColumnLike],
-        aggregate: Callable[[str], Column],
-        combine: Callable[[str, Column], Column],
-        direction: Callable,
-        up_to: int = Window.currentRow,
-    ) -> DataFrame:
-        """Aggregate within each slot, then across the slots' results, and combine the two."""
-        in_slot, at_edges = self._windows(direction)
-        so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        own_frame = in_slot.rowsBetween(Window.unboundedPreceding, up_to)
-        earlier_slots = at_edges.rowsBetween(Window.unboundedPreceding, -1)
-        is_last = F.lead(F.lit(True)).over(in_slot).isNull()
-        carry = {name: f"_carried_{name}" for name in values}
-        whole_slot = {carry[name]: F.when(is_last, aggregate(name).over(so_far)) for name in values}
-        events = events.withColumns({name: as_column(value) for name, value in values.items()})
-        return (
-            self._mark_edges(events, in_slot)
-            .withColumns(whole_slot | {name: aggregate(name).over(own_frame) for name in values})
-            .withColumns({name: aggregate(name).over(earlier_slots) for name in carry.values()})
-            .withColumns({name: combine(name, F.first(carry[name]).over(so_far)) for name in carry})
-            .drop(*carry.values(), *_MARKS)
-        )
-
     def _mark_edges(self, events: DataFrame, in_slot: WindowSpec) -> DataFrame:
         """Give each slot's first and last row the null `_lane`; other rows keep their slot's."""
         first = F.lag(F.lit(True)).over(in_slot).isNull()

@@ -26,7 +26,7 @@ def events(spark):
     return frame(spark, "id int, key string, time timestamp_ntz, value int", made)
 
 
-@pytest.mark.parametrize("method", ["previous", "following", "next_known", "running_max"])
+@pytest.mark.parametrize("method", ["previous", "following", "next_known"])
 def test_values_cross_slots(events, method):
     whole_key = Window.partitionBy("key").orderBy("time", "id")
     later = whole_key.rowsBetween(1, Window.unboundedFollowing)
@@ -34,17 +34,16 @@ def test_values_cross_slots(events, method):
         "previous": F.lag("value").over(whole_key),
         "following": F.lead("value").over(whole_key),
         "next_known": F.first("value", ignorenulls=True).over(later),
-        "running_max": F.max("value").over(whole_key),
     }
     found = getattr(Timeline(["key"], "time", ["id"]), method)(events, "value", "found")
     assert rows(found) == rows(events.withColumn("found", plain[method]))
 
 
-def test_running_totals_need_no_key(events):
-    value, everything = F.zeroifnull("value"), Window.orderBy("time", "id")
-    totals = Timeline([], "time", ["id"]).running_totals(events, {"sum": value, "n": F.lit(1)})
-    plain = events.select("*", F.sum(value).over(everything), F.count("*").over(everything))
-    assert rows(totals) == rows(plain)
+def test_running_totals_need_no_key(spark, events):
+    earlier = Window.orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = aggregate_earlier(events, [], ["time", "id"], {"sum": F.col("value")})
+    assert rows(totals) == rows(events.select("*", F.sum("value").over(earlier)))
 
 
 def test_running_aggregates_cross_ranges_like_a_window(spark):
@@ -52,4 +51,5 @@ def test_running_aggregates_cross_ranges_like_a_window(spark):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = aggregate_earlier(events, ["key"], ["id"], {"sum": F.col("x")}, {"max": F.col("x")})
-    assert rows(found) == rows(events.select("*", F.sum("x").over(earlier), F.max("x").over(earlier)))
+    plain = events.select("*", F.sum("x").over(earlier), F.max("x").over(earlier))
+    assert rows(found) == rows(plain)
