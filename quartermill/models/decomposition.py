@@ -61,12 +61,14 @@ def extract_trends(
     return _fit_by_quarter(vectors, smooth, {"trend": "double"})
 
 
-def adjust_seasons(observations: DataFrame, catalog: DataFrame, max_gap_years: int = 5) -> DataFrame:
+def adjust_seasons(
+    observations: DataFrame, catalog: DataFrame, max_gap_years: int = 5
+) -> DataFrame:
     """Seasonally adjust every unadjusted index and level with a structural model.
 
     Gives each quarter its `adjusted` value, the `seasonal` effect taken out, the `trend`, and
     whether it is an `outlier`. Outliers stay in the adjusted series but do not shape the
-    seasons. A series is fitted over its own span, and anew after a gap of more than `max_gap_years`.
+    seasons. A series is fitted over its own span, and anew after a gap above `max_gap_years`.
 
     `status` is `fitted`, or `too_short` for the unchanged points of a stretch that has fewer than
     twelve, or fewer than two in some period.

@@ -62,7 +62,7 @@ def forecast_year(observations: DataFrame, catalog: DataFrame, year: int = 2024)
 
 
 def _unbroken_runs(years: DataFrame, quarters: int) -> DataFrame:
-    """For each `series_id, year` that ends so many quarters without a gap, their points as `past`."""
+    """For each `series_id, year` that ends so many unbroken quarters, their points as `past`."""
     recent = Window.partitionBy("series_id").orderBy(F.col("year").cast("bigint"))
     points = F.collect_list("values").over(recent.rangeBetween(1 - quarters // 4, 0))
     runs = years.select("series_id", "year", F.array_compact(F.flatten(points)).alias("past"))

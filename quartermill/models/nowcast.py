@@ -26,7 +26,8 @@ from quartermill.workspace import materialize
 RECEIPT_ORDER = ("received_at", *VERSION_ORDER)
 VOTE_PARTS = ("voters", "weights", "sum")
 
-_RECEIPT = "revision_id bigint, released_at timestamp_ntz, received_at timestamp_ntz, quarter bigint"
+_RECEIPT = """revision_id bigint, released_at timestamp_ntz, received_at timestamp_ntz,
+    quarter bigint"""
 NOTICE_SCHEMA = f"{_RECEIPT}, series_id string, value double"
 # Votes are decimals, so that taking one back leaves exactly the earlier total.
 _PART_TYPE = "decimal(24,9)"
@@ -65,15 +66,16 @@ class Nowcast:
     def relevant(self, notices: DataFrame) -> DataFrame:
         """The notices, in batch or on a stream, that can affect an estimate, as NOTICE_SCHEMA."""
         quarter = quarter_number("year", position_of("period"))
-        usable = notices.where((quarter >= self.quarter - 4) & (F.col("year") <= F.year("released_at")))
+        is_possible = F.col("year") <= F.year("released_at")
+        usable = notices.where((quarter >= self.quarter - 4) & is_possible)
         value = F.when(~F.col("withdrawn"), F.col("value")).alias("value")
         return usable.select(*RECEIPT_ORDER, quarter.alias("quarter"), "series_id", value)
 
     def openings(self, notices: DataFrame) -> DataFrame:
         """Each `quarter` that was ever open, and the receipts that `opened` and `closed` it.
 
-        A quarter stays closed even if the headline's figure for it is withdrawn. The calendar bounds
-        the number of these rows.
+        A quarter stays closed even if the headline's figure for it is withdrawn. The calendar
+        bounds the number of these rows.
         """
         own = notices.where((F.col("series_id") == self.settings.headline) & F.isnotnull("value"))
         opened = F.struct(*RECEIPT_ORDER).alias("opened")
@@ -93,8 +95,8 @@ class Nowcast:
     def vote_changes(self, notices: DataFrame) -> DataFrame:
         """What each notice adds to the votes on a quarter, given all distinct ones of its series.
 
-        A figure counts for its own quarter, and as the base of a later quarter's growth. Withdrawing
-        it takes its votes back, and a notice that was outdated on arrival changes nothing.
+        A figure counts for its own quarter, and as the base of a later quarter's growth. A
+        withdrawal takes its votes back, and a notice that was outdated on arrival changes nothing.
         """
         loaded = self.loaded.join(notices.select("series_id").distinct(), "series_id", "left_semi")
         key, order = ["series_id", "quarter"], [*RECEIPT_ORDER, "is_base"]
@@ -125,7 +127,8 @@ class Nowcast:
         )
         receipt, opened, closed = F.struct(*RECEIPT_ORDER), F.col("opened"), F.col("closed")
         moves = (F.col("weights") != 0) | (F.col("sum") != 0) | (F.col("voters") != 0)
-        counts = (receipt == opened) | moves & (receipt > opened) & (closed.isNull() | (receipt < closed))
+        is_open = (receipt > opened) & (closed.isNull() | (receipt < closed))
+        counts = (receipt == opened) | (moves & is_open)
         estimate = (total + F.lit(self.mean).cast("double")) / (weights + 1)
         return aggregate_earlier(changes, ["quarter"], RECEIPT_ORDER, sums).select(
             "revision_id",
@@ -188,7 +191,7 @@ class Nowcast:
 def fit_nowcast(
     observations: DataFrame, catalog: DataFrame, settings: NowcastSettings = NowcastSettings()
 ) -> Nowcast:
-    """Fit the model. The first open quarter follows the headline's last point in a possible year."""
+    """Fit the model. Its first quarter follows the headline's last point in a possible year."""
     observations = observations.where(F.col("year").between(EARLIEST_YEAR, F.year("released_at")))
     points = materialize(pts.points_with_earlier(observations))
     own = points.where(F.col("series_id") == settings.headline)
@@ -218,7 +221,8 @@ def fit_nowcast(
         .where(F.isnotnull("fit"))
         .withColumn("weight", (trust / (1 - trust)) ** 2)
     )
-    recent = points.where(F.col("quarter") >= summary[0] - 4).select("series_id", "quarter", "value")
+    recent = points.select("series_id", "quarter", "value")
+    recent = recent.where(F.col("quarter") >= summary[0] - 4)
     return Nowcast(settings, *summary, materialize(bridges), materialize(recent))
 
 
@@ -238,7 +242,9 @@ def _is_rate() -> Column:
     return F.col("unit").isin("qoq", "yoy")
 
 
-def _growth(value: Column, quarter_ago: Column, year_ago: Column, settings: NowcastSettings) -> Column:
+def _growth(
+    value: Column, quarter_ago: Column, year_ago: Column, settings: NowcastSettings
+) -> Column:
     """A series' growth in percent, free of seasons."""
     growth = (
         F.when(_is_rate(), value)

@@ -44,7 +44,7 @@ def records_of(body: ColumnLike) -> Column:
     # One parse is enough unless an element is no object; then each is parsed on its own.
     whole = F.from_json(body, f"data array<struct<{ELEMENT_SCHEMA}>>", STRICT_JSON)["data"]
     elements = F.from_json(body, "data array<string>", STRICT_JSON)["data"]
-    # As text, an object looks like a string that holds one. A mark in every string tells them apart.
+    # As text, an object looks like a string that holds one. Marking all strings tells them apart.
     marked = F.regexp_replace(body, _JSON_STRING, '"_$1"')
     marked = F.from_json(marked, "_data array<string>", STRICT_JSON)["_data"]
 

@@ -54,9 +54,10 @@ class BestYearReport:
 
 
 def compare_reports(series: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """For each `series_id`, give `old_year, old_sum, new_year, new_sum` and whether it `changed`."""
+    """Give each `series_id` its `old_year, old_sum, new_year, new_sum` and whether it `changed`."""
     for side, report in (("old", old), ("new", new)):
-        series = series.join(report.toDF("series_id", f"{side}_year", f"{side}_sum"), "series_id", "left")
+        best = report.toDF("series_id", f"{side}_year", f"{side}_sum")
+        series = series.join(best, "series_id", "left")
     unchanged = F.struct("old_year", "old_sum").eqNullSafe(F.struct("new_year", "new_sum"))
     return series.withColumn("changed", ~unchanged)
 

@@ -215,7 +215,9 @@ class HeadlineNowcast(StreamJob):
             ["series_id", "revision_id"],
             bucket_by="series_id",
         )
-        self._votes = KeyedTable(spark, f"{folder}/votes", CHANGE_SCHEMA, ["revision_id", "quarter"])
+        self._votes = KeyedTable(
+            spark, f"{folder}/votes", CHANGE_SCHEMA, ["revision_id", "quarter"]
+        )
         self._path = KeyedTable(
             spark, f"{folder}/path", schema, ["revision_id", "year", "period"], deleted="is_idle"
         )

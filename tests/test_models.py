@@ -112,7 +112,7 @@ def test_seasonal_adjustment_covers_each_series_own_span(spark):
 def test_similar_series_are_found_among_many_shapes(spark):
     walks = np.random.default_rng(3).normal(size=(1500, 40)).cumsum(axis=1).round(3)
     made = {str(n): np.r_[[np.nan] * 60, walk] for n, walk in enumerate(walks)}
-    catalog = frame(spark, "series_catalog", [{"series_id": name, "unit": "index"} for name in made])
+    catalog = frame(spark, "series_catalog", [{"series_id": n, "unit": "index"} for n in made])
     found = most_similar(frame(spark, "observations", series_rows(**made)), catalog).toPandas()
     fifth_best = np.sort(np.corrcoef(walks))[:, -6]
     assert len(found) == 5 * len(walks)

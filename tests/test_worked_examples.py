@@ -75,7 +75,7 @@ def test_a_flat_series_counts_half_towards_diffusion(check):
     check(
         "diffusion_index",
         [(None, 2001, "Q01", 2, 1, 1, 62.5)],
-        observations=[row for name, end in ends.items() for row in quarters(name, [1, 1, 1, 1, end])],
+        observations=[row for name, end in ends.items() for row in quarters(name, [1] * 4 + [end])],
         series_catalog=listed("index", *ends),
     )
 
@@ -104,7 +104,7 @@ def test_rebasing_needs_a_whole_positive_base_year(check):
         "rebase_indexes",
         [*[("A", 50), ("A", 150)] * 2, ("A", 250), ("B", None), *[("C", None)] * 4],
         "series_id rebased",
-        observations=[row for name, values in series.items() for row in quarters(name, values, 2018)],
+        observations=[row for name in series for row in quarters(name, series[name], 2018)],
         series_catalog=listed("index", *series),
     )
 
@@ -193,11 +193,12 @@ def test_a_rejected_row_gets_its_first_reason(check):
 
 
 def test_repeats_and_nulls_are_no_conflict(check):
-    years = {2000: [(1, 0), (1, 1), (None, 1)], 2001: [(1, 0), (1, 0), (2, 1)], 2002: [(1, 0), (3, 0)]}
+    years = {2000: [(1, 0), (1, 1), (None, 1)], 2001: [(1, 0), (1, 0), (2, 1)]}
+    years[2002] = [(1, 0), (3, 0)]
     check(
         "conflicting_observations",
         [("A", 2001, "Q01", 3, 2, 1, 2, False), ("A", 2002, "Q01", 2, 2, 1, 3, True)],
-        observations=[("A", y, "Q01", v, None, at(m)) for y, rows in years.items() for v, m in rows],
+        observations=[("A", year, "Q01", v, None, at(m)) for year in years for v, m in years[year]],
     )
 
 
@@ -242,13 +243,14 @@ def test_a_level_takes_the_latest_positive_population_up_to_its_year(check):
 
 
 def test_an_area_weighs_once_however_many_series_it_has(check):
-    series, people = {"A": ("x", 1), "B": ("x", 3), "C": ("y", 6), "D": ("nation", 99)}, {"x": 3, "y": 1}
+    series = {"A": ("x", 1), "B": ("x", 3), "C": ("y", 6), "D": ("nation", 99)}
+    people = {"x": 3, "y": 1, "nation": 9}
     check(
         "population_weighted_growth",
         [(None, 2000, "Q01", 2, 4, 3)],
         observations=[quarters(name, [rate])[0] for name, (_, rate) in series.items()],
         series_catalog=[listed("yoy", name, area=area)[0] for name, (area, _) in series.items()],
-        population_docs=[(area, at(0), [("", 2000, n)]) for area, n in (people | {"nation": 9}).items()],
+        population_docs=[(area, at(0), [("", 2000, count)]) for area, count in people.items()],
     )
 
 
@@ -280,7 +282,8 @@ def test_ranks_use_exact_sums_and_settle_ties(check):
 def test_a_release_is_compared_by_clean_names_and_by_numbers(check):
     name = "pr.data.0.Current"
     old = b"a-b\tc\td\nA\t2000\tQ01\t1\nA\t2000\tQ02\t-\nA\t2000\tQ03\t2\nA\t2000\tQ04\n"
-    new = b"a b \td\te\nA\t2000\tQ01\t1.0\nA\t2000\tQ02\t4\nA\t2000\tQ02\t5\nA\t2000\tQ04\tx\nB\t2000\n"
+    new = b"a b \td\te\nA\t2000\tQ01\t1.0\nA\t2000\tQ02\t4\nA\t2000\tQ02\t5\n"
+    new += b"A\t2000\tQ04\tx\nB\t2000\n"
     tables = {"stored_files": [("a/", name, 0, old)], "remote_files": [("u", "a/", name, new)]}
     check("schema_drift", [("a/", name, "e", "c", True)], **tables)
     changes = [("Q02", "revised", None, 5), ("Q03", "removed", 2, None), ("", "added", None, None)]
@@ -332,7 +335,8 @@ def test_only_objects_in_a_top_level_object_are_records(check):
     mixed = r'{"data":["{\"Year\":2015,\"Population\":7}",' + f"[{record}],{record}]}}"
     replies = [(1, "nation", at(0), mixed), (2, "_x", at(0), f'[{{"data":[{record}]}}]')]
     flat = [(1, None, None), (2, None, None), (3, 2016, 1)]
-    check("flatten_population_replies", flat, "record_no year population", population_replies=replies)
+    columns = "record_no year population"
+    check("flatten_population_replies", flat, columns, population_replies=replies)
     check("population_stats_report", [(1, None)], population_replies=replies)
     documents = [("nation_data.json", 3), ("_x_data.json", None)]
     check("scan_json_document", documents, population_replies=replies)
@@ -343,7 +347,7 @@ def test_the_directory_takes_last_lines_and_matches_digits_as_numbers(check):
     files = {
         ("a/", "pr.series"): series,
         ("a/", "pr.sector"): b"sector_text\tsector_code\r\nold\t7\r\n new \t07\r\nnone\t\r\n",
-        ("a/", "pr.measure"): b"measure_code\tmeasure_text\tmeasure_text\n00\tz\xe9ro\tno\na\tletter\n",
+        ("a/", "pr.measure"): b"measure_code\tmeasure_text\tmeasure_text\n00\tz\xe9ro\tno\na\tno\n",
         ("_b/", "pr.series"): b"series_id\ttitle\tsector_code\nA\tOutput\t7",
     }
     check(
