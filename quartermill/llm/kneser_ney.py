@@ -2,7 +2,8 @@
 
 Texts come as *blocks*: rows with a `block` number and a packed `stream` of 16-bit token ids, in
 which END closes every document. An n-gram is the integer that its ids spell, so keys never collide.
-The counts never leave the cluster: blocks ask the shards for their distinct n-grams only.
+The counts never leave the cluster: blocks ask the shards for their distinct n-grams only. A shard
+is a range of keys, so the keys in a parcel lie close together and pack into under two bytes each.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from quartermill.llm import parcels
 from quartermill.llm.arrays import find_sorted, run_positions, run_starts, segment_sums, unpack
-from quartermill.llm.parcels import PARCELS, shard_of
+from quartermill.llm.parcels import PARCELS
 from quartermill.workspace import materialize
 
 # No token has the id 0, so the keys of a higher order are all above those of a lower one.
@@ -30,6 +31,9 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # What is stored with an n-gram: its count; the sum of the counts of the longer n-grams that it is
 # the context of; and how many of those have a count of 1, of 2, and of more.
 _STATISTICS = 5
+# The shards' ranges are estimated from about this many blocks, and this many keys per shard.
+_SURVEYED_BLOCKS = 32
+_KEYS_PER_BOUND = 16
 
 
 class LanguageModel(NamedTuple):
@@ -37,7 +41,7 @@ class LanguageModel(NamedTuple):
 
     order: int
     vocabulary_size: int
-    shards: int
+    bounds: np.ndarray
     counts: DataFrame
     # A row per order from 1 up, with the discounts for counts of 0, 1, 2 and more.
     discounts: np.ndarray
@@ -45,7 +49,26 @@ class LanguageModel(NamedTuple):
     root: np.ndarray
 
 
-def train(blocks: DataFrame, vocabulary_size: int, order: int, shards: int) -> LanguageModel:
+def shard_bounds(blocks: DataFrame, order: int, shards: int) -> np.ndarray:
+    """Keys that divide the blocks' questions into about equal shards. They only affect speed."""
+    count = max(blocks.count(), 1)
+    surveyed = min(count, _SURVEYED_BLOCKS)
+    per_block = shards * _KEYS_PER_BOUND // surveyed + 1
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, stream in _streams(batches):
+            keys = _needed_keys(_distinct(_ngrams(stream, order)), order)
+            steps = np.arange(per_block) + np.random.default_rng(number).random()
+            chosen = keys[(steps * len(keys) / per_block).astype(np.intp)]
+            yield pa.record_batch({"key": chosen.view(np.int64)})
+
+    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(count)) < surveyed)
+    keys = some.select("block", "stream").mapInArrow(survey, "key bigint").toArrow()["key"]
+    keys = np.sort(keys.to_numpy().view(np.uint64))
+    return keys[np.arange(1, shards) * len(keys) // shards] if len(keys) else keys
+
+
+def train(blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarray) -> LanguageModel:
     """Count the n-grams of all blocks, one shuffle per order.
 
     The highest order counts occurrences. Each lower one counts the distinct tokens that precede an
@@ -58,7 +81,7 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, shards: int) -> L
         for number, stream in _streams(batches):
             keys, counts = np.unique(_ngrams(stream, order), return_counts=True)
             unused = np.zeros((_STATISTICS - 1, len(keys)), np.uint8)
-            sent = parcels.send(number, shard_of(keys, shards), keys, counts, *unused)
+            sent = parcels.send(number, bounds.searchsorted(keys), keys, counts, *unused)
             yield from sent.to_batches()
 
     def send_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,15 +89,16 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, shards: int) -> L
             for shard, length, data in zip(batch["shard"], batch["order"], batch["data"]):
                 keys, statistics = parcels.unpack_keyed(data.as_py(), _STATISTICS)
                 keys, statistics = _shorten(keys, statistics[0], length.as_py())
-                sent = parcels.send(shard.as_py(), shard_of(keys, shards), keys, *statistics)
+                sent = parcels.send(shard.as_py(), bounds.searchsorted(keys), keys, *statistics)
                 yield from sent.to_batches()
 
+    tasks = len(bounds) + 2
     levels, sent = [], blocks.select("block", "stream").mapInArrow(send_counts, PARCELS)
     for length in range(order, 0, -1):
         summed = sent.groupBy("shard").applyInArrow(
             _add_up, "shard bigint, data binary, tally array<bigint>"
         )
-        levels.append(materialize(summed.withColumn("order", F.lit(length))).coalesce(shards + 1))
+        levels.append(materialize(summed.withColumn("order", F.lit(length))).coalesce(tasks))
         sent = levels[-1].mapInArrow(send_shorter, PARCELS)
     counts = reduce(DataFrame.unionByName, levels)
 
@@ -85,7 +109,7 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, shards: int) -> L
     discounts = np.array([[0.0, *estimate_discounts(tally[1:5])] for tally in tallies])
     root = np.array([0, *tallies[0, :3], tallies[0, 3:].sum()])
     counts = counts.select("shard", "data")
-    return LanguageModel(order, vocabulary_size, shards, counts, discounts, root)
+    return LanguageModel(order, vocabulary_size, bounds, counts, discounts, root)
 
 
 def estimate_discounts(frequencies: np.ndarray) -> tuple[float, ...]:
@@ -103,12 +127,12 @@ def score(model: LanguageModel, blocks: DataFrame) -> DataFrame:
     Replaces `stream` by two arrays with an entry per document: `n_tokens`, END included, and
     `surprise`, the negative natural logarithm of the document's probability.
     """
-    order, shards, summary = model.order, model.shards, model._replace(counts=None)
+    order, bounds, summary = model.order, model.bounds, model._replace(counts=None)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, stream in _streams(batches):
             keys = _needed_keys(_distinct(_ngrams(stream, order)), order)
-            yield from parcels.send(number, shard_of(keys, shards), keys).to_batches()
+            yield from parcels.send(number, bounds.searchsorted(keys), keys).to_batches()
 
     def add_surprise(block: pa.Table, replies: pa.Table) -> pa.Table:
         stream = unpack(block["stream"][0].as_py(), np.uint16)[0]
@@ -201,7 +225,7 @@ def _surprise(model: LanguageModel, stream: np.ndarray, replies: pa.Table) -> np
     """Interpolate from the uniform law up to the highest order, for each token of a block."""
     ngrams, which = np.unique(_ngrams(stream, model.order), return_inverse=True)
     keys = _needed_keys(ngrams, model.order)
-    statistics = parcels.receive(replies, shard_of(keys, model.shards), np.int64, _STATISTICS)
+    statistics = parcels.receive(replies, model.bounds.searchsorted(keys), np.int64, _STATISTICS)
     probability = np.full(len(ngrams), 1 / (model.vocabulary_size - END))
     for length, discounts in enumerate(model.discounts, 1):
         endings = _last(ngrams, length)

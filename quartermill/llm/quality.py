@@ -2,10 +2,9 @@
 
 The model's tokens are the most frequent words of the trusted text. Any other word stands for its
 shape: how it begins and ends. Stuttering text is made of likely words and would look like good
-prose, so a word said twice is a token of its own, and further repeats are one that is never learned.
+prose, so a word said twice is a token of its own, and further repeats get one that is not learned.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,16 +101,17 @@ def perplexities(
     role = F.when(F.col("trusted").isNull(), UNLABELLED).when(is_held_out, HELD_OUT)
     trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
-    texts = texts.join(broadcast_if_small(materialize(trusted, trusted_ids.count())), "doc_id", "left")
+    trusted = broadcast_if_small(materialize(trusted, trusted_ids.count()))
+    texts = texts.join(trusted, "doc_id", "left")
     texts = texts.select("doc_id", "lang", role.otherwise(TRAINING).alias("role"), "text")
 
     vocabulary = _frequent_tokens(texts.where(F.col("role") == TRAINING), vocabulary_size)
     blocks = materialize(_encode(texts, vocabulary, block_bytes))
-    shards = max(1, math.ceil(blocks.count() / BLOCKS_PER_SHARD))
+    bounds = kneser_ney.shard_bounds(blocks, order, blocks.count() // BLOCKS_PER_SHARD + 1)
     # The vocabulary is padded, so that an unseen token is a surprise even to a small model.
     n_ids = max(FIRST_WORD + len(vocabulary), 1 << kneser_ney.ID_BITS)
     training = blocks.mapInArrow(_training_streams, "block bigint, stream binary")
-    scored = kneser_ney.score(kneser_ney.train(training, n_ids, order, shards), blocks)
+    scored = kneser_ney.score(kneser_ney.train(training, n_ids, order, bounds), blocks)
     return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
         "documents.doc_id",
         "documents.lang",

@@ -44,7 +44,8 @@ def textbook_model(texts: list[list[int]], order: int, vocabulary_size: int):
 
 
 def test_discounts_follow_chen_and_goodman():
-    assert kneser_ney.estimate_discounts(np.array([100, 50, 20, 10])) == pytest.approx((0.5, 1.4, 2))
+    discounts = kneser_ney.estimate_discounts(np.array([100, 50, 20, 10]))
+    assert discounts == pytest.approx((0.5, 1.4, 2))
     assert kneser_ney.estimate_discounts(np.array([9, 3, 0, 0])) == kneser_ney.FALLBACK_DISCOUNTS
 
 
@@ -54,7 +55,8 @@ def test_sharded_scores_equal_a_textbook_model(spark, order):
     texts = [[*(2 + np.minimum(draw.zipf(1.4, n), 297)).tolist(), END] for n in range(90)]
     streams = [(n, pack(np.concatenate(texts[n::6]).astype(np.uint16))) for n in range(6)]
     blocks = frame(spark, "block bigint, stream binary", streams).coalesce(2)
-    model = kneser_ney.train(blocks.where("block < 4"), 300, order, shards=3)
+    bounds = kneser_ney.shard_bounds(blocks, order, shards=5)
+    model = kneser_ney.train(blocks.where("block < 4"), 300, order, bounds)
     probability = textbook_model([text for n in range(4) for text in texts[n::6]], order, 300)
     assert sum(probability((3,) * (order - 1) + (w,)) for w in range(END, 300)) == pytest.approx(1)
     for block in kneser_ney.score(model, blocks).collect():
@@ -68,9 +70,9 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark):
     words = prose(-1, 60).split()
     junk = [" | ".join(words), "!! ".join(words).upper(), " ".join(np.repeat(words, 9)), None, " "]
     rows = [(n, prose(n, 60), "aa") for n in range(300)]
-    rows += [(n, " ".join(word[::-1] for word in prose(n, 60).split()), "bb") for n in range(300, 500)]
+    rows += [(n, prose(n, 60)[::-1], "bb") for n in range(300, 500)]
     rows += [(500 + n, text, "aa") for n, text in enumerate(junk)]
-    clean = [(600, prose(600, 30_000), "aa"), (601, prose(601, 60), None), (602, prose(602, 2), "cc")]
+    clean = [(600, prose(600, 30_000), "aa"), (601, prose(601, 60)), (602, prose(602, 2), "cc")]
     rows += [*clean, clean[1], (None, prose(603, 60), "aa")]
     trusted = frame(spark, "doc_id bigint", [(n,) for n in [*range(500), 0, None]])
     result = classify_quality(documents(spark, rows), trusted, block_bytes=100_000).collect()
@@ -115,8 +117,8 @@ def test_measures_equal_a_count_by_hand(spark, sample):
 
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_does_not(spark):
     records = {f"site{n}.example": (40 - n % 9, n % 9) for n in range(30)}
-    records |= {"HTTP://www.Spam.example/a": (2, 20), "spam.example": (2, 16), "new.example": (1, 2)}
-    records |= {None: (1, 30)}
+    records |= {"HTTP://www.Spam.example/a": (2, 20), "spam.example": (2, 16)}
+    records |= {"new.example": (1, 2), None: (1, 30)}
     pages = [
         (text, None, source)
         for source, (good, bad) in records.items()
