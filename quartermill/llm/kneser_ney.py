@@ -12,13 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.llm import parcels
 from quartermill.llm.arrays import find_sorted, run_positions, run_starts, segment_sums, unpack
-from quartermill.llm.parcels import PARCELS
+from quartermill.llm.parcels import FAN_OUT, PARCELS, Route
 from quartermill.workspace import materialize
 
 # No token has the id 0, so the keys of a higher order are all above those of a lower one.
@@ -42,6 +42,7 @@ class LanguageModel(NamedTuple):
     order: int
     vocabulary_size: int
     bounds: np.ndarray
+    route: Route
     counts: DataFrame
     # A row per order from 1 up, with the discounts for counts of 0, 1, 2 and more.
     discounts: np.ndarray
@@ -68,7 +69,9 @@ def shard_bounds(blocks: DataFrame, order: int, shards: int) -> np.ndarray:
     return keys[np.arange(1, shards) * len(keys) // shards] if len(keys) else keys
 
 
-def train(blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarray) -> LanguageModel:
+def train(
+    blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarray, fan_out: int = FAN_OUT
+) -> LanguageModel:
     """Count the n-grams of all blocks, one shuffle per order.
 
     The highest order counts occurrences. Each lower one counts the distinct tokens that precede an
@@ -76,12 +79,13 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarra
     """
     if not 1 <= order <= MAX_ORDER or vocabulary_size > 1 << ID_BITS:
         raise ValueError(f"At most order {MAX_ORDER} and {1 << ID_BITS} token ids are supported")
+    route = Route.to(len(bounds) + 1, fan_out)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, stream in _streams(batches):
             keys, counts = np.unique(_ngrams(stream, order), return_counts=True)
             unused = np.zeros((_STATISTICS - 1, len(keys)), np.uint8)
-            sent = parcels.send(number, bounds.searchsorted(keys), keys, counts, *unused)
+            sent = route.send(number, bounds.searchsorted(keys), keys, counts, *unused)
             yield from sent.to_batches()
 
     def send_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,13 +93,13 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarra
             for shard, length, data in zip(batch["shard"], batch["order"], batch["data"]):
                 keys, statistics = parcels.unpack_keyed(data.as_py(), _STATISTICS)
                 keys, statistics = _shorten(keys, statistics[0], length.as_py())
-                sent = parcels.send(shard.as_py(), bounds.searchsorted(keys), keys, *statistics)
+                sent = route.send(shard.as_py(), bounds.searchsorted(keys), keys, *statistics)
                 yield from sent.to_batches()
 
     tasks = len(bounds) + 2
     levels, sent = [], blocks.select("block", "stream").mapInArrow(send_counts, PARCELS)
     for length in range(order, 0, -1):
-        summed = sent.groupBy("shard").applyInArrow(
+        summed = route.deliver(sent, _STATISTICS).applyInArrow(
             _add_up, "shard bigint, data binary, tally array<bigint>"
         )
         levels.append(materialize(summed.withColumn("order", F.lit(length))).coalesce(tasks))
@@ -109,7 +113,7 @@ def train(blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarra
     discounts = np.array([[0.0, *estimate_discounts(tally[1:5])] for tally in tallies])
     root = np.array([0, *tallies[0, :3], tallies[0, 3:].sum()])
     counts = counts.select("shard", "data")
-    return LanguageModel(order, vocabulary_size, bounds, counts, discounts, root)
+    return LanguageModel(order, vocabulary_size, bounds, route, counts, discounts, root)
 
 
 def estimate_discounts(frequencies: np.ndarray) -> tuple[float, ...]:
@@ -127,12 +131,13 @@ def score(model: LanguageModel, blocks: DataFrame) -> DataFrame:
     Replaces `stream` by two arrays with an entry per document: `n_tokens`, END included, and
     `surprise`, the negative natural logarithm of the document's probability.
     """
-    order, bounds, summary = model.order, model.bounds, model._replace(counts=None)
+    order, bounds, route = model.order, model.bounds, model.route
+    summary = model._replace(counts=None)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, stream in _streams(batches):
             keys = _needed_keys(_distinct(_ngrams(stream, order)), order)
-            yield from parcels.send(number, bounds.searchsorted(keys), keys).to_batches()
+            yield from route.send(number, bounds.searchsorted(keys), keys).to_batches()
 
     def add_surprise(block: pa.Table, replies: pa.Table) -> pa.Table:
         stream = unpack(block["stream"][0].as_py(), np.uint16)[0]
@@ -141,10 +146,13 @@ def score(model: LanguageModel, blocks: DataFrame) -> DataFrame:
         block = block.drop_columns("stream").append_column("n_tokens", pa.array([np.diff(offsets)]))
         return block.append_column("surprise", pa.array([surprise]))
 
-    questions = blocks.select("block", "stream").mapInArrow(ask, PARCELS).groupBy("shard")
-    replies = questions.cogroup(model.counts.groupBy("shard")).applyInArrow(_look_up, PARCELS)
+    def answer(questions: GroupedData) -> DataFrame:
+        return questions.cogroup(model.counts.groupBy("shard")).applyInArrow(_look_up, PARCELS)
+
+    questions = blocks.select("block", "stream").mapInArrow(ask, PARCELS)
+    replies = route.ask(questions, 0, answer, np.int64, _STATISTICS)
     added = StructType.fromDDL("n_tokens array<bigint>, surprise array<double>")
-    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    answered = blocks.groupBy("block").cogroup(replies)
     return answered.applyInArrow(add_surprise, StructType([*blocks.drop("stream").schema, *added]))
 
 
@@ -178,7 +186,9 @@ def _add_up(received: pa.Table) -> pa.Table:
     keys = _distinct(np.concatenate([keys for keys, _ in parcels.open_each(received, _STATISTICS)]))
     statistics = np.zeros((_STATISTICS, len(keys)), np.int64)
     for some, values in parcels.open_each(received, _STATISTICS):
-        statistics[:, np.searchsorted(keys, some)] += values
+        places = np.searchsorted(keys, some)
+        for totals, more in zip(statistics, values):
+            np.add.at(totals, places, more)
     tally = np.bincount(np.minimum(statistics[0], 5), minlength=6)
     tally[0] = statistics[0].sum()
     data = parcels.pack_keyed(keys, *statistics)
@@ -225,7 +235,8 @@ def _surprise(model: LanguageModel, stream: np.ndarray, replies: pa.Table) -> np
     """Interpolate from the uniform law up to the highest order, for each token of a block."""
     ngrams, which = np.unique(_ngrams(stream, model.order), return_inverse=True)
     keys = _needed_keys(ngrams, model.order)
-    statistics = parcels.receive(replies, model.bounds.searchsorted(keys), np.int64, _STATISTICS)
+    shards = model.bounds.searchsorted(keys)
+    statistics = model.route.receive(replies, shards, np.int64, _STATISTICS)
     probability = np.full(len(ngrams), 1 / (model.vocabulary_size - END))
     for length, discounts in enumerate(model.discounts, 1):
         endings = _last(ngrams, length)

@@ -3,25 +3,142 @@
 A *block* of documents reduces its keys to the distinct ones and sends them to *shards*, one packed
 row per shard. Each shard answers in the order in which it was asked, so no key travels back.
 However frequent a key is, it reaches its shard only once per block, and so no shard is hot.
+
+With very many shards such rows would hold a key each, and their number would grow with the square
+of the data. So a block never addresses more than a few hundred places. Beyond that, as in a tree
+aggregation, *relays* pool what many blocks have for a range of shards and divide it further.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import mix, pack, run_starts, unpack
 
 PARCELS = "block bigint, shard bigint, data binary"
+FAN_OUT = 256
+
 _SCHEMA = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("data", pa.binary())])
 
 
+class Route(NamedTuple):
+    """The way to the shards: an address stands for `stride` of them, and a hop divides that."""
+
+    stride: int
+    divisor: int
+
+    @classmethod
+    def to(cls, shards: int, fan_out: int = FAN_OUT) -> "Route":
+        """The route with the fewest hops on which nobody sends to more than `fan_out` addresses."""
+        hops = max(math.ceil(math.log(shards, fan_out)), 1)
+        divisor = math.ceil(shards ** (1 / hops))
+        return cls(divisor ** (hops - 1), divisor)
+
+    def send(
+        self, block: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray
+    ) -> pa.Table:
+        """In a task: make parcels of a block's ascending keys, with their shards and values."""
+        addresses, order = self._sort(shards)
+        columns = (keys, *values, shards) if self.stride > 1 else (keys, *values)
+        firsts = np.flatnonzero(run_starts(addresses))
+        groups = (order[start:end] for start, end in pairwise([*firsts, len(order)]))
+        data = [pack_keyed(*(column[group] for column in columns)) for group in groups]
+        return pa.table([[block] * len(data), addresses[firsts].tolist(), data], schema=_SCHEMA)
+
+    def receive(
+        self, replies: pa.Table, shards: np.ndarray, dtype: type, rows: int = 1
+    ) -> np.ndarray:
+        """In a task: put the replies back in the order of the keys sent, with a column per key."""
+        answers, order, done = np.zeros((rows, len(shards)), dtype), self._sort(shards)[1], 0
+        for data in replies.sort_by("shard")["data"]:
+            part = unpack(data.as_py(), dtype, rows)
+            answers[:, order[done : (done := done + part.shape[1])]] = part
+        if done != len(shards):
+            raise RuntimeError(f"Sent {len(shards)} keys but got {done}: did the input change?")
+        return answers
+
+    def deliver(self, sent: DataFrame, n_values: int) -> GroupedData:
+        """Bring parcels to their shards, and group them by shard."""
+        if self.stride == 1:
+            return sent.groupBy("shard")
+        return self._onward.deliver(self._forward(self._relays(sent), n_values), n_values)
+
+    def ask(
+        self,
+        sent: DataFrame,
+        n_values: int,
+        answer: Callable[[GroupedData], DataFrame],
+        dtype: type,
+        rows: int = 1,
+    ) -> GroupedData:
+        """Have `answer` reply to parcels grouped by shard, and group the replies by their block."""
+        if self.stride == 1:
+            return answer(sent.groupBy("shard")).groupBy("block")
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            if is_note(received):
+                return received.drop_columns("relay")
+            keys, values, seams = open_all(received, n_values + 1)
+            order, answers = np.argsort(keys, kind="stable"), np.empty((rows, len(keys)), dtype)
+            answers[:, order] = self._onward.receive(replies, values[-1][order], dtype, rows)
+            return reply(received, np.split(answers, seams, axis=1))
+
+        relays = self._relays(sent)
+        replies = self._onward.ask(self._forward(relays, n_values), n_values, answer, dtype, rows)
+        returned = relays.cogroup(replies).applyInArrow(
+            lambda received, replies: pass_back(received.sort_by("block"), replies), PARCELS
+        )
+        return returned.groupBy("block")
+
+    @property
+    def _onward(self) -> "Route":
+        return self._replace(stride=self.stride // self.divisor)
+
+    def _sort(self, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' addresses in ascending order, and that order."""
+        addresses = shards.astype(np.int64) // self.stride
+        narrowest = np.min_scalar_type(addresses.max(initial=0))
+        order = np.argsort(addresses.astype(narrowest), kind="stable")
+        return addresses[order], order
+
+    def _relays(self, sent: DataFrame) -> GroupedData:
+        """An address has as many relays as shards, so a relay gets as much as a shard does."""
+        relay = F.col("shard") * self.stride + F.pmod(F.xxhash64("block"), F.lit(self.stride))
+        return sent.withColumn("relay", relay).repartition("relay").groupBy("relay")
+
+    def _forward(self, relays: GroupedData, n_values: int) -> DataFrame:
+        def pass_on(received: pa.Table) -> pa.Table:
+            if is_note(received):
+                return _SCHEMA.empty_table()
+            keys, values, _ = open_all(received.sort_by("block"), n_values + 1)
+            order = np.argsort(keys, kind="stable")
+            *values, shards = values[:, order]
+            return self._onward.send(received["relay"][0].as_py(), shards, keys[order], *values)
+
+        return relays.applyInArrow(pass_on, PARCELS)
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Spread keys evenly over the shards."""
     return (mix(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
+def note(block: int, data: bytes) -> pa.Table:
+    """A parcel from a block to itself. It has a negative shard, which must return it unopened."""
+    return pa.table([[block], [-1 - block], [data]], schema=_SCHEMA)
+
+
+def is_note(received: pa.Table) -> bool:
+    """Whether a shard has received a note rather than keys."""
+    return received["shard"][0].as_py() < 0
+
+
 def pack_keyed(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """Pack ascending keys, as their differences, together with integers that belong to them."""
     steps = np.diff(keys, prepend=np.uint64(0))
@@ -34,15 +151,6 @@ def unpack_keyed(data: bytes, n_values: int = 0) -> tuple[np.ndarray, np.ndarray
     return np.cumsum(matrix[0]), matrix[1:].view(np.int64)
 
 
-def send(block: int, shards: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """Address a block's ascending, distinct keys and their values to each key's shard."""
-    order = np.argsort(shards, kind="stable")
-    firsts = np.flatnonzero(run_starts(shards[order]))
-    groups = (order[start:end] for start, end in pairwise([*firsts, len(order)]))
-    data = [pack_keyed(keys[group], *(value[group] for value in values)) for group in groups]
-    return pa.table([[block] * len(data), shards[order[firsts]].tolist(), data], schema=_SCHEMA)
-
-
 def open_each(parcels: pa.Table, n_values: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The keys and values that a shard has received, parcel by parcel."""
     return (unpack_keyed(data.as_py(), n_values) for data in parcels["data"])
@@ -57,16 +165,3 @@ def open_all(parcels: pa.Table, n_values: int = 0) -> tuple[np.ndarray, np.ndarr
 def reply(parcels: pa.Table, answers: Iterable[np.ndarray]) -> pa.Table:
     """Return to the sender of each parcel an array with an entry or a column per key."""
     return pa.table([parcels["block"], parcels["shard"], list(map(pack, answers))], schema=_SCHEMA)
-
-
-def receive(replies: pa.Table, shards: np.ndarray, dtype: type, rows: int = 1) -> np.ndarray:
-    """Put the replies to `send` back in the keys' order, as a matrix with a column per key."""
-    answers, order = np.zeros((rows, len(shards)), dtype), np.argsort(shards, kind="stable")
-    done = 0
-    for data in replies.sort_by("shard")["data"]:
-        part = unpack(data.as_py(), dtype, rows)
-        answers[:, order[done : done + part.shape[1]]] = part
-        done += part.shape[1]
-    if done != len(shards):
-        raise RuntimeError(f"Asked for {len(shards)} keys but got {done}: did the input change?")
-    return answers

@@ -10,13 +10,14 @@ The texts are shuffled once, into blocks of bounded size, and the blocks then ho
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quartermill.llm import parcels, recompression
@@ -32,7 +33,7 @@ from quartermill.llm.arrays import (
     unpack,
     window_hashes,
 )
-from quartermill.llm.parcels import PARCELS
+from quartermill.llm.parcels import FAN_OUT, PARCELS, Route
 from quartermill.llm.words import ROW_BYTES, Words, binary_array, text_chunks, texts_of
 from quartermill.session import task_count
 
@@ -51,7 +52,9 @@ _RESULT = pa.schema(
 )
 
 
-def remove_repeats(docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut out every window of `width` words that a document with a smaller `doc_id` also has.
 
     Returns a row per input row: `doc_id`, the remaining `text` with its own white space, `n_words`,
@@ -67,17 +70,20 @@ def remove_repeats(docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BY
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     count = math.ceil(size / block_bytes)
-    job = _Job(width, shards=count)
+    job = _Job(width, count, Route.to(count, fan_out))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     blocks = blocks.repartition(task_count(docs.sparkSession), "block").groupBy("block")
 
+    def exchange(sent: DataFrame, n_values: int, answer: Callable) -> PandasCogroupedOps:
+        """Each block together with the shards' replies to what it has sent."""
+        replies = job.route.ask(sent, n_values, lambda got: got.applyInArrow(answer, PARCELS), bool)
+        return blocks.cogroup(replies)
+
     anchors = blocks.applyInArrow(lambda block: _send_anchors(job, block), PARCELS)
-    shared = anchors.groupBy("shard").applyInArrow(_answer_anchors, PARCELS)
-    windows = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+    windows = exchange(anchors, 0, _answer_anchors).applyInArrow(
         lambda block, replies: _send_windows(job, block, replies), PARCELS
     )
-    earlier = windows.groupBy("shard").applyInArrow(_answer_windows, PARCELS)
-    return blocks.cogroup(earlier.groupBy("block")).applyInArrow(
+    return exchange(windows, 1, _answer_windows).applyInArrow(
         lambda block, replies: _cut_block(job, block, replies), from_arrow_schema(_RESULT)
     )
 
@@ -85,6 +91,7 @@ def remove_repeats(docs: DataFrame, width: int = 13, block_bytes: int = BLOCK_BY
 class _Job(NamedTuple):
     width: int
     shards: int
+    route: Route
 
 
 def _chunks(block: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -116,7 +123,7 @@ def _least(doc_ids: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
 def _send_anchors(job: _Job, block: pa.Table) -> pa.Table:
     """Send half of each anchor's bits: anchors that collide only cause more verification."""
     anchors, number = _anchors(job, block)[0], block["block"][0].as_py()
-    return parcels.send(number, parcels.shard_of(anchors, job.shards), anchors >> 32)
+    return job.route.send(number, parcels.shard_of(anchors, job.shards), anchors >> 32)
 
 
 def _answer_anchors(received: pa.Table) -> pa.Table:
@@ -152,18 +159,17 @@ def _send_windows(job: _Job, block: pa.Table, replies: pa.Table) -> pa.Table:
     The block also notes which windows those were, in a parcel to a negative shard of its own.
     """
     anchors, which, doc_ids = _anchors(job, block)
-    is_shared = parcels.receive(replies, parcels.shard_of(anchors, job.shards), bool)[0]
+    is_shared = job.route.receive(replies, parcels.shard_of(anchors, job.shards), bool)[0]
     is_shared[which[doc_ids > _least(doc_ids, which, len(anchors))[which]]] = True
     is_suspect, number = is_shared[which], block["block"][0].as_py()
 
     names, shards, which, doc_ids = _windows(job, block, is_suspect)
-    questions = parcels.send(number, shards, names, _least(doc_ids, which, len(names)))
-    note = [[number], [-1 - number], [pack(np.packbits(is_suspect))]]
-    return pa.concat_tables([questions, pa.table(note, schema=questions.schema)])
+    questions = job.route.send(number, shards, names, _least(doc_ids, which, len(names)))
+    return pa.concat_tables([questions, parcels.note(number, pack(np.packbits(is_suspect)))])
 
 
 def _answer_windows(received: pa.Table) -> pa.Table:
-    if received["shard"][0].as_py() < 0:
+    if parcels.is_note(received):
         return received
     names, (doc_ids,), seams = parcels.open_all(received, n_values=1)
     distinct, which = np.unique(names, return_inverse=True)
@@ -176,7 +182,7 @@ def _cut_block(job: _Job, block: pa.Table, replies: pa.Table) -> pa.Table:
     note = unpack(replies.filter(is_note)["data"][0].as_py(), np.uint8)
     is_repeat = np.unpackbits(note).view(bool)
     names, shards, which, doc_ids = _windows(job, block, is_repeat)
-    is_known = parcels.receive(replies.filter(~is_note), shards, bool)[0]
+    is_known = job.route.receive(replies.filter(~is_note), shards, bool)[0]
     is_later = doc_ids > _least(doc_ids, which, len(names))[which]
     is_repeat[np.flatnonzero(is_repeat)] = is_known[which] | is_later
 

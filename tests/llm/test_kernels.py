@@ -45,12 +45,12 @@ def test_packing_integers_loses_nothing(length):
 
 def test_replies_return_in_the_order_of_the_keys():
     keys = np.sort(hashes_of(range(500)))
-    shards = parcels.shard_of(keys, 7)
-    sent = parcels.send(3, shards, keys).take([4, 0, 6, 2, 1, 5, 3])
+    shards, route = parcels.shard_of(keys, 7), parcels.Route.to(7)
+    sent = route.send(3, shards, keys).take([4, 0, 6, 2, 1, 5, 3])
     replies = parcels.reply(sent, (asked // 3 for asked, _ in parcels.open_each(sent)))
-    assert np.array_equal(parcels.receive(replies, shards, np.uint64)[0], keys // 3)
+    assert np.array_equal(route.receive(replies, shards, np.uint64)[0], keys // 3)
     with pytest.raises(RuntimeError, match="did the input change"):
-        parcels.receive(replies[1:], shards, np.uint64)
+        route.receive(replies[1:], shards, np.uint64)
 
 
 @pytest.mark.parametrize("alphabet, width", [(1, 13), (2, 1), (2, 13), (3, 7), (50, 13), (50, 60)])

@@ -49,14 +49,14 @@ def test_discounts_follow_chen_and_goodman():
     assert kneser_ney.estimate_discounts(np.array([9, 3, 0, 0])) == kneser_ney.FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_sharded_scores_equal_a_textbook_model(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 2), (3, 3), (4, 5)])
+def test_sharded_scores_equal_a_textbook_model(spark, order, fan_out):
     draw = np.random.default_rng(0)
     texts = [[*(2 + np.minimum(draw.zipf(1.4, n), 297)).tolist(), END] for n in range(90)]
     streams = [(n, pack(np.concatenate(texts[n::6]).astype(np.uint16))) for n in range(6)]
     blocks = frame(spark, "block bigint, stream binary", streams).coalesce(2)
     bounds = kneser_ney.shard_bounds(blocks, order, shards=5)
-    model = kneser_ney.train(blocks.where("block < 4"), 300, order, bounds)
+    model = kneser_ney.train(blocks.where("block < 4"), 300, order, bounds, fan_out)
     probability = textbook_model([text for n in range(4) for text in texts[n::6]], order, 300)
     assert sum(probability((3,) * (order - 1) + (w,)) for w in range(END, 300)) == pytest.approx(1)
     for block in kneser_ney.score(model, blocks).collect():

@@ -32,7 +32,7 @@ def test_removal_equals_a_search_of_all_windows(spark, width, block_bytes):
     texts += [*ODD_TEXTS, *periodic, prose(7, 20_000)] * 2
     rows = [(100 - 3 * n, text) for n, text in enumerate(texts)]
     rows += [rows[30], (None, texts[40]), (None, prose(99, 30)), (None, prose(99, 30))]
-    result = remove_repeats(documents(spark, rows), width, block_bytes).collect()
+    result = remove_repeats(documents(spark, rows), width, block_bytes, fan_out=6).collect()
     found = Counter((r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in result)
     assert found == kept_by_search(rows, width)
 
