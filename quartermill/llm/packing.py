@@ -9,13 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm.arrays import offsets_of, owners, pack, ranges, unpack
 from quartermill.llm.bpe import BATCH_BYTES, Encoder, Vocabulary, load_vocabulary
 from quartermill.llm.hilbert import CurveKeys
 from quartermill.llm.words import binary_array, text_chunks, texts_of
+from quartermill.operators.running import aggregate_earlier
 from quartermill.workspace import materialize
 
 _PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
@@ -39,7 +40,9 @@ def pack_documents(
     bundles = _tokenize(texts_of(docs), vocabulary, end_id, id_type)
     bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
     documents = bundles.select("bundle", F.posexplode("documents").alias("row", "document"))
-    placed = _place(documents.select("bundle", "row", "document.*"))
+    along_curve = ["curve_key", "doc_id", "doc_tokens", "bundle", "row"]
+    documents = documents.select("bundle", "row", "document.*")
+    placed = aggregate_earlier(documents, [], along_curve, sums={"position": F.col("doc_tokens")})
 
     def cut(bundle: pa.Table, places: pa.Table) -> pa.Table:
         ids = unpack(bundle["ids"][0].as_py(), id_type)[0].astype("<u4")
@@ -82,23 +85,10 @@ def _tokenize(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: ty
     return texts.mapInArrow(tokenize, f"documents array<{document}>, ids binary")
 
 
-def _place(documents: DataFrame) -> DataFrame:
-    """Append the `position` of each document: the number of tokens before it along the curve."""
-    order = ["curve_key", "doc_id", "doc_tokens", "bundle", "row"]
-    ranged = documents.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    # There is one total per shuffle partition, so these few rows can be summed and broadcast.
-    totals = ranged.groupBy("range").agg(F.sum("doc_tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.orderBy("range")) - F.col("tokens")
-    earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    position = F.col("before") + F.zeroifnull(F.sum("doc_tokens").over(earlier))
-    ranged = ranged.join(F.broadcast(totals.select("range", before.alias("before"))), "range")
-    return ranged.select(*documents.columns, position.alias("position"))
-
-
 def _cut(ids: np.ndarray, documents: pa.Table, sequence_length: int) -> pa.Table:
     """Cut documents, whose ids lie end to end, wherever they cross into another sequence."""
-    sizes, positions = documents["doc_tokens"].to_numpy(), documents["position"].to_numpy()
+    sizes = documents["doc_tokens"].to_numpy()
+    positions = documents["position"].fill_null(0).to_numpy()
     first = positions // sequence_length
     counts = (positions + sizes - 1) // sequence_length - first + 1
     sequences, rows = ranges(first, counts), owners(offsets_of(counts))

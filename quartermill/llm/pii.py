@@ -21,6 +21,7 @@ from quartermill.operators.lookups import (
     broadcast_if_small,
     enrich_skewed,
     keep_matching,
+    measured_bytes,
 )
 from quartermill.workspace import materialize, unique_name
 
@@ -178,17 +179,22 @@ def _specific_edges(
     if patterns.isEmpty():
         return edges.select("pattern", "value").where(F.lit(False))
 
+    (n_words,) = docs.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()
+    least_share = min(settings.min_lift * rows / n_words, 0.5)
+    uses = _count_uses(docs, patterns.select("pattern")).join(patterns, "pattern")
+    specific = uses.where(F.col("hits") >= least_share * F.col("count")).select("pattern")
+    return materialize(keep_matching(edges.drop("count"), materialize(specific, rows)), rows)
+
+
+def _count_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Count words and word pairs; only the given patterns, if these are few enough to broadcast."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     places = docs.select(words.alias("words")).select("words", F.posexplode_outer("words"))
     pair = F.concat(F.get("words", F.col("pos") - 1), F.lit(" "), "col")
     uses = places.select(F.explode(F.array("col", pair)).alias("pattern"))
-    uses = _look_up(uses, patterns, "pattern")
-    # Other words and pairs fall into one group, which only serves for the total.
-    counted = F.when(F.col("hits").isNotNull(), F.col("pattern")).alias("pattern")
-    uses = materialize(uses.groupBy(counted, "hits").count(), rows)
-    rate = rows / (uses.agg(F.sum("count")).first()[0] / 2)
-    specific = uses.where(F.col("hits") / F.col("count") >= min(settings.min_lift * rate, 0.5))
-    return materialize(keep_matching(edges.drop("count"), specific.select("pattern")), rows)
+    if measured_bytes(patterns) <= SMALL_TABLE_BYTES:
+        uses = uses.join(F.broadcast(patterns), "pattern", "left_semi")
+    return uses.groupBy("pattern").count()
 
 
 def _reliable_patterns(scored: DataFrame, settings: Bootstrap) -> DataFrame:
