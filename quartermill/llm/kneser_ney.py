@@ -32,7 +32,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # the context of; and how many of those have a count of 1, of 2, and of more.
 _STATISTICS = 5
 # The shards' ranges are estimated from about this many blocks, and this many keys per shard.
-_SURVEYED_BLOCKS = 32
+_SAMPLED_BLOCKS = 32
 _KEYS_PER_BOUND = 16
 
 
@@ -53,18 +53,18 @@ class LanguageModel(NamedTuple):
 def shard_bounds(blocks: DataFrame, order: int, shards: int) -> np.ndarray:
     """Keys that divide the blocks' questions into about equal shards. They only affect speed."""
     count = max(blocks.count(), 1)
-    surveyed = min(count, _SURVEYED_BLOCKS)
-    per_block = shards * _KEYS_PER_BOUND // surveyed + 1
+    sampled = min(count, _SAMPLED_BLOCKS)
+    per_block = shards * _KEYS_PER_BOUND // sampled + 1
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, stream in _streams(batches):
             keys = _needed_keys(_distinct(_ngrams(stream, order)), order)
             steps = np.arange(per_block) + np.random.default_rng(number).random()
             chosen = keys[(steps * len(keys) / per_block).astype(np.intp)]
             yield pa.record_batch({"key": chosen.view(np.int64)})
 
-    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(count)) < surveyed)
-    keys = some.select("block", "stream").mapInArrow(survey, "key bigint").toArrow()["key"]
+    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(count)) < sampled)
+    keys = some.select("block", "stream").mapInArrow(draw_keys, "key bigint").toArrow()["key"]
     keys = np.sort(keys.to_numpy().view(np.uint64))
     return keys[np.arange(1, shards) * len(keys) // shards] if len(keys) else keys
 
