@@ -26,7 +26,7 @@ from quartermill.sinks.tables import (
 from quartermill.sources.file_store import FileStore
 from quartermill.sources.files import read_table_parts
 from quartermill.sources.formats import scan_tsv
-from quartermill.workspace import materialize, run_folder
+from quartermill.workspace import ROWS_PER_TASK, materialize, run_folder
 
 FOLDER_COLUMN = "_folder"
 LEDGER = "load_ledger"
@@ -88,17 +88,18 @@ def publish_raw_tables(
     named = (
         ledger.where((F.col("status") != "skipped") & fully_matches("table_name", r"\w+"))
         .groupBy(F.lower("table_name").alias("table"))
-        .agg(F.bool_or(clashes))
+        .agg(F.bool_or(clashes), F.sum("row_count"))
         .withColumn("shelf", _shelf())
     )
     schemas = _table_schemas(loaded.where(F.isnotnull("table")))
     schemas = named.join(schemas, "table", "left").toLocalIterator()
     while step := list(islice(schemas, TABLES_PER_STEP)):
         tables = {}
-        for table, has_clashes, shelf, columns in step:
+        for table, has_clashes, rows, shelf, columns in step:
             if columns:
                 own = (F.col("shelf") == shelf) & (F.col("table") == table)
-                tables[table] = _typed_rows((loaded if has_clashes else staged).where(own), columns)
+                blocks = (loaded if has_clashes else staged).where(own)
+                tables[table] = _typed_rows(blocks, columns).coalesce(rows // ROWS_PER_TASK + 1)
             elif (stale := open_table(spark, database, table)) is not None:
                 tables[table] = stale.limit(0)
         write_tables(tables, database, format)
