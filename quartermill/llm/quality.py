@@ -18,6 +18,7 @@ from quartermill.llm.arrays import pack, run_positions, run_starts, unpack
 from quartermill.llm.kneser_ney import END, FIRST_FREE_ID
 from quartermill.llm.words import Words, text_chunks, texts_of
 from quartermill.operators.lookups import broadcast_if_small, enrich_skewed
+from quartermill.session import default_settings
 from quartermill.workspace import materialize
 
 BLOCK_BYTES = 8 * 1024**2
@@ -41,6 +42,9 @@ SHORT_TOKENS = 32
 
 UNLABELLED, TRAINING, HELD_OUT = range(3)
 
+# Every step of the training is stored, so Spark may free its shuffle files as soon as it ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def classify_quality(
     docs: DataFrame,
@@ -105,13 +109,15 @@ def perplexities(
     texts = texts.join(trusted, "doc_id", "left")
     texts = texts.select("doc_id", "lang", role.otherwise(TRAINING).alias("role"), "text")
 
-    vocabulary = _frequent_tokens(texts.where(F.col("role") == TRAINING), vocabulary_size)
-    blocks = materialize(_encode(texts, vocabulary, block_bytes))
-    bounds = kneser_ney.shard_bounds(blocks, order, blocks.count() // BLOCKS_PER_SHARD + 1)
-    # The vocabulary is padded, so that an unseen token is a surprise even to a small model.
-    n_ids = max(FIRST_WORD + len(vocabulary), 1 << kneser_ney.ID_BITS)
-    training = blocks.mapInArrow(_training_streams, "block bigint, stream binary")
-    scored = kneser_ney.score(kneser_ney.train(training, n_ids, order, bounds), blocks)
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        vocabulary = _frequent_tokens(texts.where(F.col("role") == TRAINING), vocabulary_size)
+        blocks = materialize(_encode(texts, vocabulary, block_bytes))
+        bounds = kneser_ney.shard_bounds(blocks, order, blocks.count() // BLOCKS_PER_SHARD + 1)
+        # The vocabulary is padded, so that an unseen token is a surprise even to a small model.
+        n_ids = max(FIRST_WORD + len(vocabulary), 1 << kneser_ney.ID_BITS)
+        training = blocks.mapInArrow(_training_streams, "block bigint, stream binary")
+        model = kneser_ney.train(training, n_ids, order, bounds)
+    scored = kneser_ney.score(model, blocks)
     return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
         "documents.doc_id",
         "documents.lang",
