@@ -6,7 +6,7 @@ The counts never leave the cluster: blocks ask the shards for their distinct n-g
 is a range of keys, so the keys in a parcel lie close together and pack into under two bytes each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -70,19 +70,25 @@ def shard_bounds(blocks: DataFrame, order: int, shards: int) -> np.ndarray:
 
 
 def train(
-    blocks: DataFrame, vocabulary_size: int, order: int, bounds: np.ndarray, fan_out: int = FAN_OUT
+    blocks: DataFrame,
+    vocabulary_size: int,
+    order: int,
+    bounds: np.ndarray,
+    fan_out: int = FAN_OUT,
+    choose: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> LanguageModel:
     """Count the n-grams of all blocks, one shuffle per order.
 
     The highest order counts occurrences. Each lower one counts the distinct tokens that precede an
-    n-gram, and is derived from the order above it.
+    n-gram, and is derived from the order above it. `choose` may take documents out of the blocks
+    first; as a step of its own, that would need a second Python process in every task.
     """
     if not 1 <= order <= MAX_ORDER or vocabulary_size > 1 << ID_BITS:
         raise ValueError(f"At most order {MAX_ORDER} and {1 << ID_BITS} token ids are supported")
     route = Route.to(len(bounds) + 1, fan_out)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, stream in _streams(batches):
+        for number, stream in _streams(choose(batches)):
             keys, counts = np.unique(_ngrams(stream, order), return_counts=True)
             unused = np.zeros((_STATISTICS - 1, len(keys)), np.uint8)
             sent = route.send(number, bounds.searchsorted(keys), keys, counts, *unused)
@@ -97,7 +103,7 @@ def train(
                 yield from sent.to_batches()
 
     tasks = len(bounds) + 2
-    levels, sent = [], blocks.select("block", "stream").mapInArrow(send_counts, PARCELS)
+    levels, sent = [], blocks.mapInArrow(send_counts, PARCELS)
     for length in range(order, 0, -1):
         summed = route.deliver(sent, _STATISTICS).applyInArrow(
             _add_up, "shard bigint, data binary, tally array<bigint>"

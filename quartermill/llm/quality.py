@@ -115,8 +115,7 @@ def perplexities(
         bounds = kneser_ney.shard_bounds(blocks, order, blocks.count() // BLOCKS_PER_SHARD + 1)
         # The vocabulary is padded, so that an unseen token is a surprise even to a small model.
         n_ids = max(FIRST_WORD + len(vocabulary), 1 << kneser_ney.ID_BITS)
-        training = blocks.mapInArrow(_training_streams, "block bigint, stream binary")
-        model = kneser_ney.train(training, n_ids, order, bounds)
+        model = kneser_ney.train(blocks, n_ids, order, bounds, choose=_training_streams)
     scored = kneser_ney.score(model, blocks)
     return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
         "documents.doc_id",
