@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from quartermill.ingest.data_files import DATA_FILE_PREFIX, FIELDS, parse_data_files
 from quartermill.ingest.releases import downloaded
 from quartermill.mirror.planning import FILE
+from quartermill.operators.lookups import keep_matching
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.file_store import FileStore
 from quartermill.streaming.job import StreamJob
+from quartermill.workspace import unique_name
 
 _LINE_SCHEMA = """folder string, name string, line_no bigint, series_id string, year int,
     period string, value decimal(18,6), footnote_codes string, problem string, raw_text string"""
+_LEDGER_SCHEMA = """folder string, name string, accepted bigint, rejected bigint, value_sum double,
+    attempt string"""
 
 
 class DataFileLoader(StreamJob):
     """Loads a stream of `folder, name, content, error`, in which each file appears once.
 
-    Each batch appends a partition of its own, which a replay of that batch replaces. The ledger
-    is written last, so a file that it lists has been loaded in full.
+    Each attempt at a batch appends a partition of its own. The ledger is written last and names
+    the attempt that counts, so readers see a file's lines in full and once, even after a replay.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        entry = "folder string, name string, accepted bigint, rejected bigint, value_sum double"
-        self._ledger = KeyedTable(spark, f"{folder}/ledger", entry, FILE)
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, FILE)
         self._lines = FileStore(f"{folder}/lines")
         self._lines.create()
 
@@ -34,13 +37,14 @@ class DataFileLoader(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         problem = F.coalesce("problem", F.when(F.isnull("value"), "no_value"))
-        partition = f"batch={batch_id}/"
+        attempt = unique_name(f"batch_{batch_id}")
+        partition = f"attempt={attempt}/"
         (
             parse_data_files(batch)
             .withColumn("problem", problem)
             .withColumn("raw_text", F.when(~_is_accepted(), F.col("raw_text")))
             .withColumn("quarantined", ~_is_accepted())
-            .write.parquet(self._lines.address(partition), "overwrite", partitionBy="quarantined")
+            .write.parquet(self._lines.address(partition), partitionBy="quarantined")
         )
         lines = self._read_lines(partition)
         totals = lines.groupBy(FILE).agg(
@@ -49,22 +53,27 @@ class DataFileLoader(StreamJob):
             F.sum(F.when(_is_accepted(), F.col("value"))).alias("value_sum"),
         )
         entries = batch.select(FILE).join(totals, FILE, "left")
+        entries = entries.withColumn("attempt", F.lit(attempt))
         self._ledger.merge(entries.fillna(0, ["accepted", "rejected"]))
 
     def result(self) -> DataFrame:
         """The ledger: per file, the lines `accepted` and `rejected`, and the sum of the former."""
-        return self._ledger.read()
+        return self._ledger.read().drop("attempt")
 
     def observations(self) -> DataFrame:
         """The accepted lines of all files."""
-        return self._read_lines().where(~F.col("quarantined")).select(*FILE, "line_no", *FIELDS)
+        return self._loaded_lines().where(~F.col("quarantined")).select(*FILE, "line_no", *FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all files, with their `problem` and `raw_text`."""
-        return self._read_lines().where("quarantined").drop("quarantined", "batch")
+        return self._loaded_lines().where("quarantined").drop("quarantined", "attempt")
+
+    def _loaded_lines(self) -> DataFrame:
+        attempts = self._ledger.read().select("attempt").distinct()
+        return keep_matching(self._read_lines(), attempts)
 
     def _read_lines(self, partition: str = "") -> DataFrame:
-        reader = self.spark.read.schema(f"{_LINE_SCHEMA}, quarantined boolean")
+        reader = self.spark.read.schema(f"{_LINE_SCHEMA}, quarantined boolean, attempt string")
         return reader.parquet(self._lines.address(partition))
 
 

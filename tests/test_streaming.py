@@ -129,3 +129,17 @@ def test_reports_stay_at_the_latest_valid_arrival(spark, tmp_path, database):
     assert_rows(spark.table(f"{database}.best_year"), [("PRS30006032", 2014, 1.0)])
     joined = spark.table(f"{database}.series_with_population").select("year", "population")
     assert_rows(joined, [(2014, None), (2015, 2.0)])
+
+
+def test_a_replayed_batch_of_data_files_counts_once(spark, tmp_path):
+    content = b"header\nA\t2000\tQ01\t1.5\t\nA\tsoon\tQ02\t2\t\n"
+    batch = frame(
+        spark, "folder string, name string, content binary", [("a/", "pr.data.1", content)]
+    )
+    loader = DataFileLoader(spark, str(tmp_path))
+    assert_rows(loader.observations(), [])
+    loader.apply(batch, 0)
+    loader.apply(batch, 0)
+    assert_rows(loader.result(), [("a/", "pr.data.1", 1, 1, 1.5)])
+    assert_rows(loader.observations().select("line_no", "period"), [(2, "Q01")])
+    assert_rows(loader.quarantine().select("line_no", "problem"), [(3, "bad_year")])
