@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from quartermill.sinks.versions import current_version, make_current, new_version_folder
 from quartermill.sources.file_store import FileStore
 
 # Quotes are doubled as in RFC 4180, and white space at either end of a value is kept.
@@ -17,14 +18,28 @@ CSV_DIALECT = {
 def write_csv_report(
     df: DataFrame, report_folder: str, name: str, single_file: bool = False
 ) -> DataFrame:
-    """Replace the export `<report_folder>/<name>` and return its rows as read back.
+    """Replace the export `<report_folder>/<name>` by a new version, and read its rows back.
 
     Each file has a header line, and nulls are empty fields. `single_file` sends every row
-    through one task, so it suits small reports only.
+    through one task, so it suits small reports only. `current_export` says where the files are.
     """
+    store = _export_store(report_folder, name)
+    folder = new_version_folder(store)
+    path, rows = store.address(folder), df.repartition(1) if single_file else df
+    rows.write.options(**CSV_DIALECT).csv(path)
+    make_current(store, {"folder": folder})
+    return df.sparkSession.read.options(**CSV_DIALECT, multiLine=True).csv(path, df.schema)
+
+
+def current_export(report_folder: str, name: str) -> str:
+    """The address of the folder with the files of a report's last completed export."""
+    store = _export_store(report_folder, name)
+    if (version := current_version(store)) is None:
+        raise FileNotFoundError(f"{name} has not been exported to {report_folder}")
+    return store.address(version["folder"])
+
+
+def _export_store(report_folder: str, name: str) -> FileStore:
     if not name.isidentifier():
         raise ValueError(f"A report's name must be letters, digits and underscores: {name!r}")
-    path = FileStore(f"{report_folder.rstrip('/')}/{name}").for_replacement()
-    rows = df.repartition(1) if single_file else df
-    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
-    return df.sparkSession.read.options(**CSV_DIALECT, multiLine=True).csv(path, df.schema)
+    return FileStore(f"{report_folder.rstrip('/')}/{name}")

@@ -6,10 +6,8 @@ old version are not disturbed. A small file beside the versions names the curren
 whose catalog starts empty finds it again. Earlier versions are never removed.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -18,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.functions.columns import quoted
+from quartermill.sinks.versions import current_version, make_current, new_version_folder
 from quartermill.sources.file_store import FileStore
 from quartermill.workspace import shared_folder, unique_name
 
 CONCURRENT_WRITES = 8
-CURRENT_VERSION = "_current.json"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -97,7 +95,7 @@ def write_tables(
 def open_table(spark: SparkSession, database: str, table: str) -> DataFrame | None:
     """A published table, entered into the catalog if that lacks it. None if there is none."""
     store = _table_store(_database_folder(spark, database), table)
-    if (version := _current_version(store)) is None:
+    if (version := current_version(store)) is None:
         return None
     if spark.catalog.tableExists(name := _full_name(database, table)):
         return spark.table(name)
@@ -113,7 +111,7 @@ def reopen_tables(spark: SparkSession, database: str) -> None:
 def table_notes(spark: SparkSession, database: str, table: str) -> DataFrame:
     """The notes that were written with the current version of a table."""
     store = _table_store(_database_folder(spark, database), table)
-    if (version := _current_version(store)) is None:
+    if (version := current_version(store)) is None:
         raise FileNotFoundError(f"{database}.{table} has not been published")
     return spark.read.parquet(store.address(f"{version['folder']}_notes"))
 
@@ -124,14 +122,17 @@ def write_with_quarantine(
     """Replace `table` with the rows that have no `reason`, and `<table>_quarantine` with the rest.
 
     The `evidence` columns go to the quarantine only. Both tables come out of one write, so
-    together they always hold exactly the input. Returns both, accepted rows first.
+    together they hold exactly the input, and a write that fails changes neither. Returns both,
+    accepted rows first.
     """
     spark = df.sparkSession
     judged = df.withColumns({name: F.when(F.isnotnull(reason), F.col(name)) for name in evidence})
     store = FileStore(f"{_database_folder(spark, database)}/{table.lower()}_judged")
+    folder = new_version_folder(store)
     judged.withColumn("_rejected", F.isnotnull(reason)).write.parquet(
-        store.for_replacement(), mode="overwrite", partitionBy="_rejected"
+        store.address(folder), partitionBy="_rejected"
     )
+    make_current(store, {"folder": folder})
 
     def register(name: str, partition: str, schema: StructType) -> DataFrame:
         store.create(partition)
@@ -140,8 +141,8 @@ def write_with_quarantine(
         return spark.catalog.createTable(name, store.address(partition), "parquet", schema)
 
     return (
-        register(table, "_rejected=false/", df.drop(reason, *evidence).schema),
-        register(f"{table}_quarantine", "_rejected=true/", df.schema),
+        register(table, f"{folder}/_rejected=false/", df.drop(reason, *evidence).schema),
+        register(f"{table}_quarantine", f"{folder}/_rejected=true/", df.schema),
     )
 
 
@@ -154,18 +155,17 @@ def _publish(
     notes: DataFrame | None = None,
 ) -> DataFrame:
     spark, store, name = df.sparkSession, _table_store(location, table), _full_name(database, table)
-    store.for_replacement()
+    folder = new_version_folder(store)
     is_known = spark.catalog.tableExists(name)
     if is_known and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise FileExistsError(f"Not replacing {name}, whose files belong to the catalog")
-    folder = unique_name(f"version_{datetime.now(UTC):%Y%m%d_%H%M%S}")
     schema = df.schema.toNullable()
     df.write.save(store.address(folder), format)
     if notes is not None:
         notes.write.parquet(store.address(f"{folder}_notes"))
-    earlier = _current_version(store) or {}
+    earlier = current_version(store) or {}
     version = {"folder": folder, "format": format, "schema": schema.jsonValue()}
-    store.write("", CURRENT_VERSION, json.dumps(version).encode())
+    make_current(store, version)
 
     # While its format and schema stay the same, the table changes over in a single step.
     if is_known and earlier.get("format") == format and spark.table(name).schema == schema:
@@ -191,11 +191,6 @@ def _table_store(location: str, table: str) -> FileStore:
     return FileStore(f"{location}/{table.lower()}")
 
 
-def _current_version(store: FileStore) -> dict | None:
-    is_published = store.exists(name=CURRENT_VERSION)
-    return json.loads(store.read("", CURRENT_VERSION)) if is_published else None
-
-
 def _string_literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

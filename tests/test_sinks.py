@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quartermill.sinks import tables
-from quartermill.sinks.csv_files import write_csv_report
+from quartermill.sinks.csv_files import current_export, write_csv_report
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.workspace import shared_folder
 from tests.support import assert_rows, frame
@@ -69,7 +69,7 @@ def test_csv_exports_return_awkward_text_unchanged(spark, tmp_path):
 def test_a_single_file_export_has_a_header_and_empty_nulls(spark, tmp_path):
     report = frame(spark, "a string, b int", [("x", None)] * 2)
     write_csv_report(report, str(tmp_path), "report", single_file=True)
-    assert [file.read_text() for file in tmp_path.glob("report/*.csv")] == ["a,b\nx,\nx,\n"]
+    assert [file.read_text() for file in tmp_path.glob("report/*/*.csv")] == ["a,b\nx,\nx,\n"]
 
 
 def test_a_folder_with_other_files_in_it_is_never_replaced(spark, database, tmp_path):
@@ -128,3 +128,31 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def failing_rows(spark):
+    return spark.range(3).selectExpr("id", "string(raise_error('made-up failure')) AS reason")
+
+
+def test_a_failed_write_keeps_the_table_and_its_quarantine(spark, database):
+    judged = frame(spark, "id bigint, reason string", [(1, None), (2, "bad")])
+    tables.write_with_quarantine(judged, "reason", database, "lines")
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.write_with_quarantine(failing_rows(spark), "reason", database, "lines")
+    assert_rows(spark.table(f"{database}.lines"), [(1,)])
+    assert_rows(spark.table(f"{database}.lines_quarantine"), [(2, "bad")])
+
+
+def test_only_a_completed_export_replaces_the_last_one(spark, tmp_path):
+    def exported():
+        return spark.read.csv(current_export(str(tmp_path), "report"), "id bigint", header=True)
+
+    with pytest.raises(FileNotFoundError):
+        exported()
+    first = write_csv_report(spark.range(1), str(tmp_path), "report")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_csv_report(failing_rows(spark), str(tmp_path), "report")
+    assert_rows(exported(), [(0,)])
+    write_csv_report(spark.range(7, 8), str(tmp_path), "report")
+    assert_rows(exported(), [(7,)])
+    assert_rows(first, [(0,)])
