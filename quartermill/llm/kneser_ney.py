@@ -1,9 +1,9 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), held in shards.
 
-Texts come as *blocks*: rows with a `block` number and a packed `stream` of 16-bit token ids, in
-which END closes every document. An n-gram is the integer that its ids spell, so keys never collide.
-The counts never leave the cluster: blocks ask the shards for their distinct n-grams only. A shard
-is a range of keys, so the keys in a parcel lie close together and pack into under two bytes each.
+Texts come as *blocks*: rows with a `block` number and a packed `stream` of 64-bit tokens, in which
+END closes every document. An n-gram is keyed by a 64-bit hash of its tokens, so there may be any
+number of different ones. Neither the vocabulary nor the counts ever leave the cluster: blocks ask
+the shards, which are equal ranges of keys, for their distinct n-grams only.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,29 +11,34 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartermill.llm import parcels
-from quartermill.llm.arrays import find_sorted, run_positions, run_starts, segment_sums, unpack
+from quartermill.llm.arrays import (
+    find_sorted,
+    mix,
+    odd_constants,
+    pack,
+    run_positions,
+    run_starts,
+    segment_sums,
+    unpack,
+)
 from quartermill.llm.parcels import FAN_OUT, PARCELS, Route
 from quartermill.workspace import materialize
 
-# No token has the id 0, so the keys of a higher order are all above those of a lower one.
+# No token may be 0, which would add nothing to a key.
 BEGIN, END, FIRST_FREE_ID = 1, 2, 3
-ID_BITS = 16
-MAX_ORDER = 4
 # The discounts for counts of 1, 2 and more where the text is too short to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # What is stored with an n-gram: its count; the sum of the counts of the longer n-grams that it is
 # the context of; and how many of those have a count of 1, of 2, and of more.
 _STATISTICS = 5
-# The shards' ranges are estimated from about this many blocks, and this many keys per shard.
-_SAMPLED_BLOCKS = 32
-_KEYS_PER_BOUND = 16
 
 
 class LanguageModel(NamedTuple):
@@ -41,7 +46,7 @@ class LanguageModel(NamedTuple):
 
     order: int
     vocabulary_size: int
-    bounds: np.ndarray
+    shards: int
     route: Route
     counts: DataFrame
     # A row per order from 1 up, with the discounts for counts of 0, 1, 2 and more.
@@ -50,30 +55,26 @@ class LanguageModel(NamedTuple):
     root: np.ndarray
 
 
-def shard_bounds(blocks: DataFrame, order: int, shards: int) -> np.ndarray:
-    """Keys that divide the blocks' questions into about equal shards. They only affect speed."""
-    count = max(blocks.count(), 1)
-    sampled = min(count, _SAMPLED_BLOCKS)
-    per_block = shards * _KEYS_PER_BOUND // sampled + 1
+def pack_stream(tokens: np.ndarray) -> bytes:
+    """Pack tokens as a list of the distinct ones, most frequent first, and their places in it."""
+    codes, distinct = pd.factorize(tokens.astype(np.uint64, copy=False))
+    order = np.argsort(-np.bincount(codes), kind="stable")
+    parts = [[len(distinct)], distinct[order].view(np.uint32), np.argsort(order)[codes]]
+    return pack(np.concatenate(parts, dtype=np.uint32, casting="unsafe"))
 
-    def draw_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, stream in _streams(batches):
-            keys = _needed_keys(_distinct(_ngrams(stream, order)), order)
-            steps = np.arange(per_block) + np.random.default_rng(number).random()
-            chosen = keys[(steps * len(keys) / per_block).astype(np.intp)]
-            yield pa.record_batch({"key": chosen.view(np.int64)})
 
-    some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(count)) < sampled)
-    keys = some.select("block", "stream").mapInArrow(draw_keys, "key bigint").toArrow()["key"]
-    keys = np.sort(keys.to_numpy().view(np.uint64))
-    return keys[np.arange(1, shards) * len(keys) // shards] if len(keys) else keys
+def unpack_stream(packed: bytes) -> np.ndarray:
+    """Restore packed tokens."""
+    values = unpack(packed, np.uint32)[0]
+    distinct, places = np.split(values[1:], [2 * int(values[0])])
+    return distinct.copy().view(np.uint64)[places]
 
 
 def train(
     blocks: DataFrame,
-    vocabulary_size: int,
+    min_vocabulary: int,
     order: int,
-    bounds: np.ndarray,
+    shards: int,
     fan_out: int = FAN_OUT,
     choose: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> LanguageModel:
@@ -82,31 +83,37 @@ def train(
     The highest order counts occurrences. Each lower one counts the distinct tokens that precede an
     n-gram, and is derived from the order above it. `choose` may take documents out of the blocks
     first; as a step of its own, that would need a second Python process in every task.
+
+    The lowest order shares what its discounts free equally among all tokens seen and an unknown
+    one. A vocabulary smaller than `min_vocabulary` is filled up with further unknown tokens.
     """
-    if not 1 <= order <= MAX_ORDER or vocabulary_size > 1 << ID_BITS:
-        raise ValueError(f"At most order {MAX_ORDER} and {1 << ID_BITS} token ids are supported")
-    route = Route.to(len(bounds) + 1, fan_out)
+    if order < 1:
+        raise ValueError("The order must be at least 1")
+    route = Route.to(shards, fan_out)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, stream in _streams(choose(batches)):
-            keys, counts = np.unique(_ngrams(stream, order), return_counts=True)
+            grams = _ngrams(stream, order)
+            keys, firsts, counts = np.unique(_keys(grams), return_index=True, return_counts=True)
             unused = np.zeros((_STATISTICS - 1, len(keys)), np.uint8)
-            sent = route.send(number, bounds.searchsorted(keys), keys, counts, *unused)
-            yield from sent.to_batches()
+            values = counts, *unused, *grams[1:, firsts]
+            yield from route.send(number, _shard_of(keys, shards), keys, *values).to_batches()
 
     def send_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, length, data in zip(batch["shard"], batch["order"], batch["data"]):
-                keys, statistics = parcels.unpack_keyed(data.as_py(), _STATISTICS)
-                keys, statistics = _shorten(keys, statistics[0], length.as_py())
-                sent = route.send(shard.as_py(), bounds.searchsorted(keys), keys, *statistics)
-                yield from sent.to_batches()
-
-    tasks = len(bounds) + 2
+            for row in zip(*batch.select(["shard", "order", "data", "contexts"]).columns):
+                shard, length, data, contexts = (value.as_py() for value in row)
+                keys, statistics = parcels.unpack_keyed(data, _STATISTICS)
+                contexts = unpack_stream(contexts).reshape(length - 1, -1)
+                keys, *values = _shorten(keys, statistics[0], contexts)
+                yield from route.send(shard, _shard_of(keys, shards), keys, *values).to_batches()
+
+    tasks = shards + 1
     levels, sent = [], blocks.mapInArrow(send_counts, PARCELS)
     for length in range(order, 0, -1):
-        summed = route.deliver(sent, _STATISTICS).applyInArrow(
-            _add_up, "shard bigint, data binary, tally array<bigint>"
+        # A key does not spell its tokens, so those of its context travel with its statistics.
+        summed = route.deliver(sent, _STATISTICS + length - 1).applyInArrow(
+            _adder(length), "shard bigint, data binary, contexts binary, tally array<bigint>"
         )
         levels.append(materialize(summed.withColumn("order", F.lit(length))).coalesce(tasks))
         sent = levels[-1].mapInArrow(send_shorter, PARCELS)
@@ -119,7 +126,8 @@ def train(
     discounts = np.array([[0.0, *estimate_discounts(tally[1:5])] for tally in tallies])
     root = np.array([0, *tallies[0, :3], tallies[0, 3:].sum()])
     counts = counts.select("shard", "data")
-    return LanguageModel(order, vocabulary_size, bounds, route, counts, discounts, root)
+    vocabulary_size = max(END + int(tallies[0, 1:].sum()) + 1, min_vocabulary)
+    return LanguageModel(order, vocabulary_size, shards, route, counts, discounts, root)
 
 
 def estimate_discounts(frequencies: np.ndarray) -> tuple[float, ...]:
@@ -131,24 +139,31 @@ def estimate_discounts(frequencies: np.ndarray) -> tuple[float, ...]:
     return tuple(discounts) if (discounts > 0).all() else FALLBACK_DISCOUNTS
 
 
-def score(model: LanguageModel, blocks: DataFrame) -> DataFrame:
+def score(
+    model: LanguageModel,
+    blocks: DataFrame,
+    shares: Callable[[np.ndarray], np.ndarray] = np.ones_like,
+) -> DataFrame:
     """Score every document of the blocks, which must be stored, since they are read twice.
 
     Replaces `stream` by two arrays with an entry per document: `n_tokens`, END included, and
     `surprise`, the negative natural logarithm of the document's probability.
+
+    Tokens may be of several kinds, each with room for the whole vocabulary. `shares` then tells for
+    each token how much of the uniform law goes to its kind.
     """
-    order, bounds, route = model.order, model.bounds, model.route
+    order, shards, route = model.order, model.shards, model.route
     summary = model._replace(counts=None)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, stream in _streams(batches):
-            keys = _needed_keys(_distinct(_ngrams(stream, order)), order)
-            yield from route.send(number, bounds.searchsorted(keys), keys).to_batches()
+            keys = _distinct(np.concatenate(list(_needed_keys(stream, order))))
+            yield from route.send(number, _shard_of(keys, shards), keys).to_batches()
 
     def add_surprise(block: pa.Table, replies: pa.Table) -> pa.Table:
-        stream = unpack(block["stream"][0].as_py(), np.uint16)[0]
+        stream = unpack_stream(block["stream"][0].as_py())
         offsets = np.append(0, np.flatnonzero(stream == END) + 1)
-        surprise = segment_sums(_surprise(summary, stream, replies), offsets, np.float64)
+        surprise = segment_sums(_surprise(summary, stream, replies, shares), offsets, np.float64)
         block = block.drop_columns("stream").append_column("n_tokens", pa.array([np.diff(offsets)]))
         return block.append_column("surprise", pa.array([surprise]))
 
@@ -165,21 +180,32 @@ def score(model: LanguageModel, blocks: DataFrame) -> DataFrame:
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for number, stream in zip(batch["block"], batch["stream"]):
-            yield number.as_py(), unpack(stream.as_py(), np.uint16)[0]
+            yield number.as_py(), unpack_stream(stream.as_py())
 
 
 def _ngrams(stream: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends at each token. BEGIN stands for what lies before a document."""
+    """The n-gram that ends at each token, as a column of scrambled tokens from the last backwards.
+
+    BEGIN stands for what lies before a document.
+    """
     depth = run_positions(np.roll(stream == END, 1))
-    keys = stream.astype(np.uint64)
-    for back in range(1, order):
-        earlier = np.where(depth >= back, np.roll(stream, back), np.uint16(BEGIN))
-        keys |= earlier.astype(np.uint64) << ID_BITS * back
-    return keys
+    grams = np.empty((order, len(stream)), np.uint64)
+    for back in range(order):
+        grams[back] = mix(np.where(depth >= back, np.roll(stream, back), np.uint64(BEGIN)))
+    return grams
+
 
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """Hash each column as a weighted sum, from which a token can be taken out again."""
+    return sum(tokens * factor for tokens, factor in zip(grams, _factors(len(grams))))
 
-def _last(keys: np.ndarray, length: int) -> np.ndarray:
-    return keys & np.uint64((1 << ID_BITS * length) - 1)
+
+def _factors(length: int) -> np.ndarray:
+    return odd_constants(0, length)
+
+
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -187,41 +213,53 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[run_starts(keys)]
 
 
-def _add_up(received: pa.Table) -> pa.Table:
+def _adder(length: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda received: _add_up(received, length)
+
+
+def _add_up(received: pa.Table, length: int) -> pa.Table:
     """Merge a shard's parcels. The tally is the counts' sum, then how many are 1 to 4, and more."""
-    keys = _distinct(np.concatenate([keys for keys, _ in parcels.open_each(received, _STATISTICS)]))
+    n_values = _STATISTICS + length - 1
+    keys = _distinct(np.concatenate([keys for keys, _ in parcels.open_each(received, n_values)]))
     statistics = np.zeros((_STATISTICS, len(keys)), np.int64)
-    for some, values in parcels.open_each(received, _STATISTICS):
+    contexts = np.zeros((length - 1, len(keys)), np.int64)
+    for some, values in parcels.open_each(received, n_values):
         places = np.searchsorted(keys, some)
+        contexts[:, places] = values[_STATISTICS:]
         for totals, more in zip(statistics, values):
             np.add.at(totals, places, more)
     tally = np.bincount(np.minimum(statistics[0], 5), minlength=6)
     tally[0] = statistics[0].sum()
-    data = parcels.pack_keyed(keys, *statistics)
-    return pa.table({"shard": received["shard"][:1], "data": [data], "tally": [tally]})
-
-
-def _shorten(keys: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """What n-grams add to the statistics of their endings and of their contexts."""
+    return pa.table(
+        {
+            "shard": received["shard"][:1],
+            "data": [parcels.pack_keyed(keys, *statistics)],
+            "contexts": [pack_stream(contexts.ravel())],
+            "tally": [tally],
+        }
+    )
+
+
+def _shorten(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys of n-grams' endings and contexts, the statistics they gain, and their contexts."""
     # The run of BEGIN tokens is a context, but was never counted as an n-gram.
-    keys, counts = keys[counts > 0], counts[counts > 0]
-    both = np.concatenate([_last(keys, length - 1), keys >> ID_BITS])
-    shorter, which = np.unique(both, return_inverse=True)
+    keys, contexts, counts = keys[counts > 0], contexts[:, counts > 0], counts[counts > 0]
+    endings = keys - contexts[-1] * _factors(len(contexts) + 1)[-1]
+    both = np.concatenate([endings, _keys(contexts)])
+    shorter, firsts, which = np.unique(both, return_index=True, return_inverse=True)
     ending, context = np.split(which, 2)
     statistics = np.zeros((_STATISTICS, len(shorter)), np.int64)
     np.add.at(statistics[0], ending, 1)
     np.add.at(statistics[1], context, counts)
     np.add.at(statistics.ravel(), (1 + np.minimum(counts, 3)) * len(shorter) + context, 1)
-    return shorter, statistics
+    return shorter, *statistics, *np.hstack([contexts[:-1], contexts[1:]])[:, firsts]
 
 
-def _needed_keys(ngrams: np.ndarray, order: int) -> np.ndarray:
-    """Distinct n-grams with all their endings and contexts, in ascending order."""
-    levels = [ngrams]
-    for length in range(order - 1, 0, -1):
-        parts = [_last(levels[-1], length), levels[-1] >> ID_BITS]
-        levels.append(_distinct(np.concatenate(parts)))
-    return np.concatenate(levels[::-1])
+def _needed_keys(stream: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 1 up, the key that ends at each token, then that of a run of BEGIN."""
+    grams, opening = _ngrams(stream, order), mix(np.full((order, 1), BEGIN, np.uint64))
+    for length in range(1, order + 1):
+        yield np.append(_keys(grams[:length]), _keys(opening[:length]))
 
 
 def _look_up(questions: pa.Table, stored: pa.Table) -> pa.Table:
@@ -237,21 +275,25 @@ def _look_up(questions: pa.Table, stored: pa.Table) -> pa.Table:
     return parcels.reply(questions, (answer(keys) for keys, _ in parcels.open_each(questions)))
 
 
-def _surprise(model: LanguageModel, stream: np.ndarray, replies: pa.Table) -> np.ndarray:
+def _surprise(
+    model: LanguageModel, stream: np.ndarray, replies: pa.Table, shares: Callable
+) -> np.ndarray:
     """Interpolate from the uniform law up to the highest order, for each token of a block."""
-    ngrams, which = np.unique(_ngrams(stream, model.order), return_inverse=True)
-    keys = _needed_keys(ngrams, model.order)
-    shards = model.bounds.searchsorted(keys)
-    statistics = model.route.receive(replies, shards, np.int64, _STATISTICS)
-    probability = np.full(len(ngrams), 1 / (model.vocabulary_size - END))
+    levels = [np.unique(keys, return_inverse=True) for keys in _needed_keys(stream, model.order)]
+    keys = _distinct(np.concatenate([some for some, _ in levels]))
+    levels = [np.searchsorted(keys, some)[which] for some, which in levels]
+    statistics = model.route.receive(replies, _shard_of(keys, model.shards), np.int64, _STATISTICS)
+    is_first = np.roll(stream == END, 1)
+    probability = shares(stream) / (model.vocabulary_size - END)
     for length, discounts in enumerate(model.discounts, 1):
-        endings = _last(ngrams, length)
-        counts = statistics[0, np.searchsorted(keys, endings)]
+        counts = statistics[0, levels[length - 1][:-1]]
         if length == 1:
             total, freed = model.root[1], discounts[1:] @ model.root[2:]
         else:
-            contexts = np.searchsorted(keys, endings >> ID_BITS)
-            total, freed = statistics[1, contexts], (discounts[1:] @ statistics[2:])[contexts]
+            shorter = levels[length - 2]
+            contexts = np.where(is_first, shorter[-1], np.roll(shorter[:-1], 1))
+            freed = sum(discount * row for discount, row in zip(discounts[1:], statistics[2:]))
+            total, freed = statistics[1, contexts], freed[contexts]
         own = counts - discounts[np.minimum(counts, 3)]
         np.divide(own + freed * probability, total, out=probability, where=total > 0)
-    return -np.log(probability)[which]
+    return -np.log(probability)

@@ -1,21 +1,22 @@
 """Tell prose from junk by its perplexity under a Kneser-Ney model of trusted text.
 
-The model's tokens are the most frequent words of the trusted text. Any other word stands for its
-shape: how it begins and ends. Stuttering text is made of likely words and would look like good
-prose, so a word said twice is a token of its own, and further repeats get one that is not learned.
+Every word is a token of its own, and all those of the training text are learned. An unseen word
+has the probability of a single unknown word of its shape: how it begins and ends. Stuttering text
+is made of likely words and would look like good prose, so a word said twice is another token, and
+further repeats get one that is not learned.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm import kneser_ney
-from quartermill.llm.arrays import pack, run_positions, run_starts, unpack
-from quartermill.llm.kneser_ney import END, FIRST_FREE_ID
+from quartermill.llm.arrays import run_positions, run_starts
+from quartermill.llm.kneser_ney import END, FIRST_FREE_ID, pack_stream, unpack_stream
 from quartermill.llm.words import Words, text_chunks, texts_of
 from quartermill.operators.lookups import broadcast_if_small, enrich_skewed
 from quartermill.session import default_settings
@@ -23,6 +24,9 @@ from quartermill.workspace import materialize
 
 BLOCK_BYTES = 8 * 1024**2
 BLOCKS_PER_SHARD = 2
+# Every turn of scoring shuffles the model again, so a large corpus gets larger turns, not more.
+TURN_BYTES = 16 * 1024**2
+MAX_TURNS = 6
 
 # Bytes by what they say about a word's shape. All others, non-ASCII included, count as lower case.
 BYTE_CLASSES = (
@@ -34,15 +38,19 @@ BYTE_CLASSES = (
     b"\"'()[]-",
     b"#$%&*+/<=>@\\^_`{|}~",
 )
-N_SHAPES = 2 * (len(BYTE_CLASSES) + 1) ** 2
-STUTTER, FIRST_SHAPE, FIRST_WORD = FIRST_FREE_ID, FIRST_FREE_ID + 1, FIRST_FREE_ID + 1 + N_SHAPES
+STUTTER, FIRST_SHAPE = FIRST_FREE_ID, FIRST_FREE_ID + 1
+# A word's token is its hash with its shape as the lowest byte. Other tokens are their own shape.
+N_SHAPES = 256
+
+# A smaller vocabulary is padded, so that an unseen word is a surprise even to a small model.
+MIN_VOCABULARY = 1 << 16
 
 # In a text with this many tokens, chance doubles the variance of the log-perplexity.
 SHORT_TOKENS = 32
 
 UNLABELLED, TRAINING, HELD_OUT = range(3)
 
-# Every step of the training is stored, so Spark may free its shuffle files as soon as it ends.
+# Every step's result is stored, so Spark may free its shuffle files as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -91,7 +99,6 @@ def perplexities(
     docs: DataFrame,
     trusted_ids: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 10_000,
     hold_out_every: int = 4,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -110,13 +117,10 @@ def perplexities(
     texts = texts.select("doc_id", "lang", role.otherwise(TRAINING).alias("role"), "text")
 
     with default_settings(docs.sparkSession, _FREE_SHUFFLES):
-        vocabulary = _frequent_tokens(texts.where(F.col("role") == TRAINING), vocabulary_size)
-        blocks = materialize(_encode(texts, vocabulary, block_bytes))
-        bounds = kneser_ney.shard_bounds(blocks, order, blocks.count() // BLOCKS_PER_SHARD + 1)
-        # The vocabulary is padded, so that an unseen token is a surprise even to a small model.
-        n_ids = max(FIRST_WORD + len(vocabulary), 1 << kneser_ney.ID_BITS)
-        model = kneser_ney.train(blocks, n_ids, order, bounds, choose=_training_streams)
-    scored = kneser_ney.score(model, blocks)
+        blocks = materialize(_encode(texts, block_bytes))
+        shards = blocks.count() // BLOCKS_PER_SHARD + 1
+        model = kneser_ney.train(blocks, MIN_VOCABULARY, order, shards, choose=_training_streams)
+        scored = _score_in_turns(model, blocks)
     return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
         "documents.doc_id",
         "documents.lang",
@@ -126,51 +130,44 @@ def perplexities(
     )
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's token, which tells repeats apart, and how many equal words lead up to it."""
+def _score_in_turns(model: kneser_ney.LanguageModel, blocks: DataFrame) -> DataFrame:
+    """Score all blocks, a part at a time, so that their questions are not all on disk at once."""
+    shares = _shape_shares(blocks)
+    size = blocks.agg(F.sum(F.octet_length("stream"))).first()[0] or 0
+    turns, results = min(size // TURN_BYTES + 1, MAX_TURNS), []
+    for turn in range(turns):
+        some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(turns)) == turn)
+        scored = kneser_ney.score(model, some, lambda tokens: shares[tokens.astype(np.uint8)])
+        results.append(materialize(scored))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _tokens(words: Words) -> np.ndarray:
+    """Each word's token, which tells repeats apart, and END after each text."""
     hashes = words.hashes()
     is_new = run_starts(hashes)
     is_new[words.offsets[:-1][words.counts > 0]] = True
     repeats = run_positions(is_new)
-    return hashes.view(np.int64) + repeats, repeats
-
-
-def _frequent_tokens(texts: DataFrame, size: int) -> np.ndarray:
-    """The vocabulary. Tokens seen once stay out, so that the model learns how likely shapes are."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_chunks(batches, BLOCK_BYTES):
-            tokens = [_tokens(Words(chunk["text"]))[0] for chunk in text_chunks([block])]
-            counted = np.unique(np.concatenate(tokens), return_counts=True)
-            yield pa.record_batch(list(counted), ["token", "count"])
-
-    counts = texts.select("text").mapInArrow(count, "token bigint, count bigint")
-    counts = counts.groupBy("token").agg(F.sum("count").alias("count")).where("count > 1")
-    top = counts.orderBy(F.desc("count"), "token").limit(size)
-    return np.array([row["token"] for row in top.collect()], np.int64)
-
-
-def _encode(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataFrame:
-    """Gather texts into blocks: `documents` with their other columns, `stream` and `block`."""
     classes, n_classes = np.zeros(256, np.int64), len(BYTE_CLASSES) + 1
     for number, members in enumerate(BYTE_CLASSES, 1):
         classes[list(members)] = number
+    first, last = classes[words.data[words.starts]], classes[words.data[words.ends - 1]]
+    shapes = FIRST_SHAPE + (repeats * n_classes + first) * n_classes + last
+    tokens = hashes * np.uint64(N_SHAPES) + shapes.astype(np.uint64)
+    tokens[repeats > 1] = STUTTER
+    return np.insert(tokens, words.offsets[1:], END)
 
-    def token_ids(words: Words, known: pd.Index) -> np.ndarray:
-        tokens, repeats = _tokens(words)
-        first, last = classes[words.data[words.starts]], classes[words.data[words.ends - 1]]
-        places, shapes = known.get_indexer(tokens), (repeats * n_classes + first) * n_classes + last
-        ids = np.where(places < 0, FIRST_SHAPE + shapes, FIRST_WORD + places)
-        ids[repeats > 1] = STUTTER
-        return np.insert(ids.astype(np.uint16), words.offsets[1:], END)
+
+def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Gather texts into blocks: `documents` with their other columns, `stream` and `block`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(vocabulary)
         for block in text_chunks(batches, block_bytes):
-            ids = [token_ids(Words(chunk["text"]), known) for chunk in text_chunks([block])]
+            tokens = [_tokens(Words(chunk["text"])) for chunk in text_chunks([block])]
+            stream = pack_stream(np.concatenate(tokens))
             documents = block.drop_columns("text").to_struct_array()
             documents = pa.ListArray.from_arrays([0, len(block)], documents)
-            yield pa.record_batch({"documents": documents, "stream": [pack(np.concatenate(ids))]})
+            yield pa.record_batch({"documents": documents, "stream": [stream]})
 
     schema = "documents array<struct<doc_id: bigint, lang: string, role: int>>, stream binary"
     return texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
@@ -179,8 +176,24 @@ def _encode(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataF
 def _training_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, documents, packed in zip(batch["block"], batch["documents"], batch["stream"]):
-            stream = unpack(packed.as_py(), np.uint16)[0]
+            stream = unpack_stream(packed.as_py())
             lengths = np.diff(np.flatnonzero(stream == END), prepend=-1)
             is_training = documents.values.field("role").to_numpy() == TRAINING
             stream = stream[np.repeat(is_training, lengths) & (stream != STUTTER)]
-            yield pa.record_batch({"block": [number.as_py()], "stream": [pack(stream)]})
+            yield pa.record_batch({"block": [number.as_py()], "stream": [pack_stream(stream)]})
+
+
+def _shape_shares(blocks: DataFrame) -> np.ndarray:
+    """Each shape's share of the training text, with one added to every count."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _training_streams(batches):
+            shapes = unpack_stream(block["stream"][0].as_py()).astype(np.uint8)
+            counts = np.bincount(shapes, minlength=N_SHAPES)
+            yield pa.record_batch({"shape": np.arange(N_SHAPES), "count": counts})
+
+    counted = blocks.mapInArrow(count, "shape bigint, count bigint").groupBy("shape").sum("count")
+    counts = np.ones(N_SHAPES)
+    for shape, total in counted.collect():
+        counts[shape] += total
+    return counts / counts.sum()

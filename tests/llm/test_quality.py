@@ -7,10 +7,9 @@ import numpy as np
 import pytest
 
 from quartermill.llm import kneser_ney, queries
-from quartermill.llm.arrays import pack
 from quartermill.llm.host_rules import MEASURES, apply_rules, beta_prior
 from quartermill.llm.kneser_ney import BEGIN, END
-from quartermill.llm.quality import classify_quality
+from quartermill.llm.quality import classify_quality, perplexities
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, words_of
 from tests.support import assert_rows, frame
 
@@ -20,7 +19,7 @@ def ngrams(text: list[int], order: int) -> list[tuple]:
     return [tuple(padded[start : start + order]) for start in range(len(text))]
 
 
-def textbook_model(texts: list[list[int]], order: int, vocabulary_size: int):
+def textbook_model(texts: list[list[int]], order: int, vocabulary_size: int, share=lambda _: 1):
     counts = {order: Counter(gram for text in texts for gram in ngrams(text, order))}
     for length in range(order - 1, 0, -1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
@@ -32,13 +31,12 @@ def textbook_model(texts: list[list[int]], order: int, vocabulary_size: int):
             following[gram[:-1]].append(count)
 
     def probability(gram: tuple) -> float:
-        if not gram:
-            return 1 / (vocabulary_size - END)
+        lower = probability(gram[1:]) if gram[1:] else share(gram[0]) / (vocabulary_size - END)
         if not (seen := following[gram[:-1]]):
-            return probability(gram[1:])
+            return lower
         count, discount = counts[len(gram)][gram], discounts[len(gram)]
         freed = sum(discount[min(other, 3)] for other in seen)
-        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / sum(seen)
+        return (count - discount[min(count, 3)] + freed * lower) / sum(seen)
 
     return probability
 
@@ -53,10 +51,9 @@ def test_discounts_follow_chen_and_goodman():
 def test_sharded_scores_equal_a_textbook_model(spark, order, fan_out):
     draw = np.random.default_rng(0)
     texts = [[*(2 + np.minimum(draw.zipf(1.4, n), 297)).tolist(), END] for n in range(90)]
-    streams = [(n, pack(np.concatenate(texts[n::6]).astype(np.uint16))) for n in range(6)]
+    streams = [(n, kneser_ney.pack_stream(np.concatenate(texts[n::6]))) for n in range(6)]
     blocks = frame(spark, "block bigint, stream binary", streams).coalesce(2)
-    bounds = kneser_ney.shard_bounds(blocks, order, shards=5)
-    model = kneser_ney.train(blocks.where("block < 4"), 300, order, bounds, fan_out)
+    model = kneser_ney.train(blocks.where("block < 4"), 300, order, shards=5, fan_out=fan_out)
     probability = textbook_model([text for n in range(4) for text in texts[n::6]], order, 300)
     assert sum(probability((3,) * (order - 1) + (w,)) for w in range(END, 300)) == pytest.approx(1)
     for block in kneser_ney.score(model, blocks).collect():
@@ -65,6 +62,29 @@ def test_sharded_scores_equal_a_textbook_model(spark, order, fan_out):
         assert block.n_tokens == list(map(len, own)) and block.surprise == pytest.approx(expected)
 
 
+def test_every_trusted_word_is_learned_however_many_there_are(spark):
+    # Made-up words: each text has a thousand of its own, and all but the last text are trusted.
+    texts = [list(range(1000 * n + 10, 1000 * n + 1010)) for n in range(121)]
+    docs = documents(spark, enumerate(" ".join(f"w{word}" for word in text) for text in texts))
+    trusted = frame(spark, "doc_id bigint", [(n,) for n in range(120)])
+    rows = perplexities(docs, trusted, block_bytes=200_000).collect()
+    learned = [[*texts[row.doc_id], END] for row in rows if row.doc_id < 120 and not row.held_out]
+    n_tokens = len({token for text in learned for token in text})
+    assert n_tokens > 2**16 and len(rows) == len(texts)
+
+    def share(token: int) -> float:
+        return (len(learned) * (1 if token == END else 1000) + 1) / (len(learned) * 1001 + 256)
+
+    probability = textbook_model(learned, 3, END + n_tokens + 1, share)
+    chosen = {(row.held_out, row.doc_id == 120): row for row in rows}
+    for row in chosen.values():
+        grams = ngrams([*texts[row.doc_id], END], 3)
+        # All words from the third on are equally likely.
+        surprises = [-math.log(probability(grams[place])) for place in (0, 1, 2, -1)]
+        expected = math.exp(np.average(surprises, weights=[1, 1, 998, 1]))
+        assert row.perplexity == pytest.approx(expected)
+
+
 def test_junk_goes_and_each_language_has_its_own_limit(spark):
     # The junk is made up by corrupting clean text.
     words = prose(-1, 60).split()
