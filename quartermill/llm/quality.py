@@ -6,12 +6,13 @@ is made of likely words and would look like good prose, so a word said twice is
 further repeats get one that is not learned.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermill.llm import kneser_ney
@@ -47,6 +48,8 @@ MIN_VOCABULARY = 1 << 16
 
 # In a text with this many tokens, chance doubles the variance of the log-perplexity.
 SHORT_TOKENS = 32
+# One text alone shows no spread, so the first counts as if the quantile were twice the median.
+FIRST_SPREAD = math.log(2)
 
 UNLABELLED, TRAINING, HELD_OUT = range(3)
 
@@ -59,31 +62,41 @@ def classify_quality(
     trusted_ids: DataFrame,
     quantile: float = 0.9,
     tolerance: float = 4.0,
-    min_documents: int = 20,
+    pooled_weight: float = 5.0,
     **model_options: int,
 ) -> DataFrame:
     """Return per row `doc_id, lang, n_tokens, perplexity, max_perplexity, kept`.
 
     A language's limit follows from two quantiles of the log-perplexity of its held-out trusted
     documents: it lies `tolerance` times as far above the median as the `quantile` does. Chance
-    moves the perplexity of a short text further, so a short text gets a wider limit.
+    moves the perplexity of a short text further, so a short text gets a wider limit, and has less
+    weight in the quantiles.
 
-    A null language, or one with fewer than `min_documents` held-out documents, takes the quantiles
-    of all languages together. If there are too few of those too, nothing is rejected. A null or
-    empty text is always rejected. `model_options` go to `perplexities`.
+    A language's quantiles are shrunk towards those of all languages together, which count as
+    `pooled_weight` documents. A null language, or one without held-out documents, takes the pooled
+    quantiles. One held-out document is enough for a limit; only without any is there none. A null
+    or empty text is always rejected. `model_options` go to `perplexities`.
     """
     rows = docs.count()
     scored = materialize(perplexities(docs, trusted_ids, **model_options), rows)
     held_out = scored.where(F.col("held_out") & (F.col("n_tokens") > 1))
-    quantiles = F.percentile(F.round(F.log("perplexity"), 3), F.array(F.lit(0.5), F.lit(quantile)))
-    enough = F.when(F.count("*") >= min_documents, quantiles).alias("quantiles")
-    pooled = F.lit(held_out.agg(enough).first()[0]).cast("array<double>")
-    by_language = materialize(held_out.groupBy("lang").agg(enough), rows)
-    scored = enrich_skewed(scored, by_language, ["lang"], ["quantiles"])
-
-    median, upper = (F.coalesce("quantiles", pooled)[place] for place in (0, 1))
     widening = F.sqrt(1 + SHORT_TOKENS / F.col("n_tokens"))
-    limit = F.exp(median + tolerance * (upper - median) * widening)
+    levels, votes = F.array(F.lit(0.5), F.lit(quantile)), F.ceil(SHORT_TOKENS / widening**2)
+    quantiles = F.percentile(F.round(F.log("perplexity"), 3), levels, votes)
+    median, count = quantiles[0], F.count("*")
+    spread = quantiles[1] - median
+    pooled_spread = F.try_divide((count - 1) * spread + FIRST_SPREAD, count)
+    pooled = held_out.agg(median.alias("median"), pooled_spread.alias("spread")).first()
+    own = F.struct(median.alias("median"), spread.alias("spread"), count.alias("count"))
+    by_language = materialize(held_out.groupBy("lang").agg(own.alias("own")), rows)
+    scored = enrich_skewed(scored, by_language, ["lang"], ["own"])
+
+    def shrunk(name: str) -> Column:
+        prior = F.lit(pooled[name]).cast("double")
+        weight = F.col("own.count") / (F.col("own.count") + pooled_weight)
+        return prior + F.zeroifnull(weight * (F.col("own")[name] - prior))
+
+    limit = F.exp(shrunk("median") + tolerance * shrunk("spread") * widening)
     fits = F.coalesce(F.col("perplexity") <= limit, F.lit(True))
     return scored.select(
         "doc_id",

@@ -101,6 +101,27 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark):
     assert len({row.max_perplexity for row in result if row.doc_id in (0, 1, 300, 301, 601)}) == 3
 
 
+@pytest.mark.parametrize("n_held_out", [1, 8])
+def test_a_few_held_out_texts_give_every_language_a_limit(spark, n_held_out):
+    rows = [(n, prose(n, 60), "aa") for n in range(60)]
+    drawn = documents(spark, rows).where("pmod(xxhash64(text), 4) = 0").collect()
+    untrusted = sorted(row.doc_id for row in drawn)[n_held_out:]
+    trusted = frame(spark, "doc_id bigint", [(n,) for n in range(60) if n not in untrusted])
+    # The junk is made up by corrupting clean text.
+    junk = "!! ".join(prose(-1, 60).split()).upper()
+    rows += [(100, junk, "aa"), (101, junk, "bb"), (102, junk, None)]
+    result = classify_quality(documents(spark, rows), trusted).collect()
+    assert {row.doc_id for row in result if not row.kept} == {100, 101, 102}
+
+
+def test_a_language_with_few_held_out_texts_still_moves_its_limit(spark):
+    rows = [(n, prose(n, 60), "aa") for n in range(120)]
+    rows += [(n, prose(n, 60)[::-1], "bb") for n in range(120, 160)]
+    trusted = frame(spark, "doc_id bigint", [(n,) for n in range(160)])
+    result = classify_quality(documents(spark, [*rows, (160, prose(160, 60))]), trusted).collect()
+    assert len({row.max_perplexity for row in result}) == 3
+
+
 def test_without_trusted_text_only_empty_documents_go(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     result = classify_quality(docs, frame(spark, "doc_id bigint", [])).select("doc_id", "kept")
