@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quartermill.llm import cgk
 from quartermill.llm.arrays import offsets_of, owners, ranges, run_starts
+from quartermill.llm.phrases import PhraseIndex, needs_space, single_spaced
 from quartermill.llm.words import Words, text_chunks, texts_of
 from quartermill.workspace import materialize
 
@@ -34,6 +35,7 @@ def find_contamination(
     min_words: int = 8,
     max_words: int = 64,
     index_bytes: int = INDEX_BYTES,
+    min_characters: int = 10,
 ) -> DataFrame:
     """Return `doc_id, item_id, distance, start, end` for each item that a document contains.
 
@@ -43,7 +45,9 @@ def find_contamination(
     is verified exactly; of the passages with all the edits allowed, the share `recall` is found.
 
     An item with more than `max_words` words is cut into equal parts, and any of them is enough for
-    a match. One with fewer than `min_words` would occur by chance, and matches nothing. Nor do null
+    a match. One with fewer than `min_words` must occur without edits. In a script without spaces,
+    an exact copy may begin and end anywhere, and the words that it touches are reported. An item
+    that also has fewer than `min_characters` occurs by chance, and matches nothing. Nor do null
     and empty texts. Repeated items count once, and a repeated document is reported each time.
 
     The benchmark is indexed in blocks of about `index_bytes`, each with a pass over the documents.
@@ -63,23 +67,52 @@ def find_contamination(
         sizes = ranges(lengths, parts) // parts[item_of]
         hashes, max_edits = hashes[np.repeat(parts > 0, lengths)], sizes * max_edit_percent // 100
         indexes = cgk.build_indexes(hashes, offsets_of(sizes), max_edits, recall)
-        found = _search(texts, indexes, item_of, some["item_id"].combine_chunks())
+        phrases = _exact_items(some, min_words, min_characters)
+        found = _search(texts, indexes, phrases, item_of, some["item_id"].combine_chunks())
         results.append(materialize(found))
     return reduce(DataFrame.unionByName, results)
 
 
+def _split(batches: list[pa.RecordBatch]) -> Iterator[Words]:
+    return (Words(pc.utf8_lower(chunk["text"]), _SEPARATORS) for chunk in text_chunks(batches))
+
+
+def _exact_items(items: pa.Table, min_words: int, min_characters: int) -> PhraseIndex:
+    """Index the items that have few words, or whose ends may merge with the words around them."""
+    texts = (text for words in _split(items.to_batches()) for text in single_spaced(words))
+    return PhraseIndex(
+        {
+            item: text
+            for item, text in enumerate(texts)
+            if len(text) >= max(min_characters, 1)
+            if text.count(" ") + 1 < min_words or not all(map(needs_space, text[0] + text[-1]))
+        }
+    )
+
+
+def _exact_matches(phrases: PhraseIndex, chunk: pa.RecordBatch) -> Iterator[cgk.Matches]:
+    done = 0
+    for words in _split([chunk] if phrases else []):
+        found = phrases.search(words)
+        yield found._replace(starts=found.starts + done, ends=found.ends + done)
+        done += len(words)
+
+
 def _normalised_words(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of all texts, and how many each text has."""
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for chunk in text_chunks(batches):
-        words = Words(pc.utf8_lower(chunk["text"]), _SEPARATORS)
+    for words in _split(batches):
         hashes.append(words.hashes())
         counts.append(words.counts)
     return np.concatenate(hashes), np.concatenate(counts)
 
 
 def _search(
-    texts: DataFrame, indexes: list[cgk.WindowIndex], item_of: np.ndarray, item_ids: pa.Array
+    texts: DataFrame,
+    indexes: list[cgk.WindowIndex],
+    phrases: PhraseIndex,
+    item_of: np.ndarray,
+    item_ids: pa.Array,
 ) -> DataFrame:
     """Each text's nearest match with each item. `item_of` numbers the item of each indexed part."""
 
@@ -88,10 +121,12 @@ def _search(
             hashes, counts = _normalised_words([chunk])
             offsets, runs = offsets_of(counts), {}
             found = [some for index in indexes for some in index.search(hashes, offsets, runs)]
+            found = [some._replace(items=item_of[some.items]) for some in found]
+            found += _exact_matches(phrases, chunk)
             if not found:
                 continue
-            parts, distances, starts, ends = map(np.concatenate, zip(*found))
-            items, rows = item_of[parts], np.searchsorted(offsets, starts, side="right") - 1
+            items, distances, starts, ends = map(np.concatenate, zip(*found))
+            rows = np.searchsorted(offsets, starts, side="right") - 1
             order = np.lexsort((ends, starts, distances, items, rows))
             nearest = order[run_starts(rows[order]) | run_starts(items[order])]
             spans = starts - offsets[rows], ends - offsets[rows]

@@ -30,6 +30,27 @@ def test_matches_are_verified_and_located(spark):
     assert_rows(found, [(n, 7, *match) for n, *match in [*located, (None, 0, 0, 15)]])
 
 
+def test_short_and_unspaced_items_are_found_exactly(spark):
+    # The questions are made up for the test.
+    short, unspaced = "Who painted the blue mill?", "这五条河流中哪一条流经的国家最多"
+    listed = "甲河, 乙河, 丙河, 丁河, 戊河, 己河, 庚河, 哪条最长"
+    texts = [
+        "Quiz:  WHO painted\nthe blue mill",
+        f"题目 请回答{unspaced}谢谢",
+        f"{prose(0, 250_000)} {short}",
+        f"请问{listed}呢",
+        "who painted the red mill",
+        "who painted the blue millstone",
+        "who painted the",
+        "blue mill",
+        *ODD_TEXTS,
+    ]
+    items = frame(spark, SCHEMAS["benchmark"], [(7, short), (8, unspaced), (9, listed), (6, "the")])
+    found = find_contamination(documents(spark, enumerate(texts)), items)
+    located = [(0, 7, 1, 6), (1, 8, 1, 2), (2, 7, 250_000, 250_005), (3, 9, 0, 8)]
+    assert_rows(found, [(n, item, 0, start, end) for n, item, start, end in located])
+
+
 def test_any_part_of_a_very_long_item_counts(spark):
     item = prose(1, 6401)
     texts = [item, " ".join(item.split()[-130:]), prose(2, 500)]
