@@ -1,16 +1,20 @@
 """Find benchmark items in documents, even where some of their words were changed.
 
-The items' index travels to the documents, which are searched where they lie, at every word.
+Tasks index the items block by block and leave the indexes on shared storage. The documents are then
+read once and searched where they lie, at every word, with one block's index after the other.
 """
 
 import math
 import string
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from quartermill.llm import cgk
 from quartermill.llm.arrays import offsets_of, owners, ranges, run_starts
 from quartermill.llm.phrases import PhraseIndex, needs_space, single_spaced
 from quartermill.llm.words import Words, text_chunks, texts_of
-from quartermill.workspace import materialize
+from quartermill.sources.file_store import FileStore
+from quartermill.workspace import materialize, run_folder
 
 INDEX_BYTES = 1024**2
 SEARCH_BYTES = 6 * 1024**2
@@ -27,6 +32,15 @@ _COLUMNS = ["doc_id", "item_id", "distance", "start", "end"]
 _SEPARATORS = np.isin(np.arange(256), list((string.whitespace + string.punctuation).encode()))
 
 
+class _BlockIndex(NamedTuple):
+    """A block of items. `item_of` numbers the item of each part that the `windows` hold."""
+
+    item_ids: pa.Array
+    item_of: np.ndarray
+    windows: list[cgk.WindowIndex]
+    phrases: PhraseIndex
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -50,16 +64,16 @@ def find_contamination(
     that also has fewer than `min_characters` occurs by chance, and matches nothing. Nor do null
     and empty texts. Repeated items count once, and a repeated document is reported each time.
 
-    The benchmark is indexed in blocks of about `index_bytes`, each with a pass over the documents.
+    The benchmark is indexed in blocks of about `index_bytes`, which bounds a task's memory.
     """
     if not 0 <= max_edit_percent < 50:
         raise ValueError("The share of edits must be from 0 to below 50 percent")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     items = materialize(items.where(F.col("text").isNotNull()).distinct())
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    texts, results = texts_of(docs), []
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    store = FileStore(run_folder(docs.sparkSession, "benchmark_index"))
+
+    def build(some: pa.Table) -> pa.Table:
         some = some.sort_by([("text", "ascending"), ("item_id", "ascending")])
         hashes, lengths = _normalised_words(some.to_batches())
         parts = -(-lengths // max_words) * (lengths >= min_words)
@@ -68,9 +82,14 @@ def find_contamination(
         hashes, max_edits = hashes[np.repeat(parts > 0, lengths)], sizes * max_edit_percent // 100
         indexes = cgk.build_indexes(hashes, offsets_of(sizes), max_edits, recall)
         phrases = _exact_items(some, min_words, min_characters)
-        found = _search(texts, indexes, phrases, item_of, some["item_id"].combine_chunks())
-        results.append(materialize(found))
-    return reduce(DataFrame.unionByName, results)
+        index = _BlockIndex(some["item_id"].combine_chunks(), item_of, indexes, phrases)
+        name = str(some["block"][0].as_py())
+        store.write("", name, zstandard.compress(cloudpickle.dumps(index)))
+        return pa.table({"name": [name]})
+
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    built = items.repartition(blocks, "block").groupBy("block").applyInArrow(build, "name string")
+    return materialize(_search(texts_of(docs), store, sorted(row.name for row in built.collect())))
 
 
 def _split(batches: list[pa.RecordBatch]) -> Iterator[Words]:
@@ -107,30 +126,38 @@ def _normalised_words(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), np.concatenate(counts)
 
 
-def _search(
-    texts: DataFrame,
-    indexes: list[cgk.WindowIndex],
-    phrases: PhraseIndex,
-    item_of: np.ndarray,
-    item_ids: pa.Array,
-) -> DataFrame:
-    """Each text's nearest match with each item. `item_of` numbers the item of each indexed part."""
+def _search(texts: DataFrame, store: FileStore, names: list[str]) -> DataFrame:
+    """Each text's nearest match with each item of the named indexes."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=1)
+        def load(name: str) -> _BlockIndex:
+            with store.open("", name) as file:
+                return cloudpickle.loads(zstandard.decompress(file.read()))
+
         for chunk in text_chunks(batches, SEARCH_BYTES):
             hashes, counts = _normalised_words([chunk])
             offsets, runs = offsets_of(counts), {}
-            found = [some for index in indexes for some in index.search(hashes, offsets, runs)]
-            found = [some._replace(items=item_of[some.items]) for some in found]
-            found += _exact_matches(phrases, chunk)
-            if not found:
-                continue
-            items, distances, starts, ends = map(np.concatenate, zip(*found))
-            rows = np.searchsorted(offsets, starts, side="right") - 1
-            order = np.lexsort((ends, starts, distances, items, rows))
-            nearest = order[run_starts(rows[order]) | run_starts(items[order])]
-            spans = starts - offsets[rows], ends - offsets[rows]
-            columns = [chunk["doc_id"].take(rows), item_ids.take(items), distances, *spans]
-            yield pa.record_batch(columns, _COLUMNS).take(nearest)
+            for index in map(load, names):
+                found = [
+                    some._replace(items=index.item_of[some.items])
+                    for windows in index.windows
+                    for some in windows.search(hashes, offsets, runs)
+                ]
+                found += _exact_matches(index.phrases, chunk)
+                if found:
+                    yield _nearest(found, offsets, chunk["doc_id"], index.item_ids)
 
     return texts.mapInArrow(search, ", ".join(f"{name} bigint" for name in _COLUMNS))
+
+
+def _nearest(
+    found: list[cgk.Matches], offsets: np.ndarray, doc_ids: pa.Array, item_ids: pa.Array
+) -> pa.RecordBatch:
+    items, distances, starts, ends = map(np.concatenate, zip(*found))
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    order = np.lexsort((ends, starts, distances, items, rows))
+    nearest = order[run_starts(rows[order]) | run_starts(items[order])]
+    spans = starts - offsets[rows], ends - offsets[rows]
+    columns = [doc_ids.take(rows), item_ids.take(items), distances, *spans]
+    return pa.record_batch(columns, _COLUMNS).take(nearest)

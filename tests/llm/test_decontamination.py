@@ -1,6 +1,8 @@
 import random
 
-from quartermill.llm import queries
+from pyspark import TaskContext
+
+from quartermill.llm import cgk, queries
 from quartermill.llm.corpus import SCHEMAS
 from quartermill.llm.decontamination import find_contamination
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, words_of
@@ -45,12 +47,38 @@ def test_short_and_unspaced_items_are_found_exactly(spark):
         "blue mill",
         *ODD_TEXTS,
     ]
-    items = frame(spark, SCHEMAS["benchmark"], [(7, short), (8, unspaced), (9, listed), (6, "the")])
+    items = frame(spark, SCHEMAS["benchmark"], [(7, short), (8, unspaced), (9, listed), (6, "ba")])
     found = find_contamination(documents(spark, enumerate(texts)), items)
     located = [(0, 7, 1, 6), (1, 8, 1, 2), (2, 7, 250_000, 250_005), (3, 9, 0, 8)]
     assert_rows(found, [(n, item, 0, start, end) for n, item, start, end in located])
 
 
+def test_items_are_indexed_in_tasks_and_documents_are_read_once(spark, monkeypatch):
+    rows, read = [(n, prose(n, 20)) for n in range(6)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def build_in_a_task(*arguments, build=cgk.build_indexes):
+        if TaskContext.get() is None:
+            raise RuntimeError("Items were indexed outside a task")
+        return build(*arguments)
+
+    monkeypatch.setattr(cgk, "build_indexes", build_in_a_task)
+    docs = documents(spark, rows)
+    items = frame(spark, SCHEMAS["benchmark"], rows)
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), items, index_bytes=200)
+    assert_rows(found, [(n, n, 0, 0, 20) for n in range(6)])
+    assert read.value == len(rows)
+
+
+def test_an_empty_benchmark_matches_nothing(spark):
+    docs = documents(spark, [(0, QUESTION)])
+    assert_rows(find_contamination(docs, frame(spark, SCHEMAS["benchmark"], [])), [])
+
+
 def test_any_part_of_a_very_long_item_counts(spark):
     item = prose(1, 6401)
     texts = [item, " ".join(item.split()[-130:]), prose(2, 500)]
