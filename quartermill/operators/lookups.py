@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from quartermill.functions.columns import quoted
-from quartermill.operators.relational import left_enrich
+from quartermill.functions.columns import ColumnLike, quoted
+from quartermill.operators.relational import left_enrich, project_columns
 
 # The most that is broadcast of a table that is small by its nature, such as one series.
 SMALL_TABLE_BYTES = 32 * 1024**2
@@ -18,6 +18,8 @@ HOT_SHARE = 0.002
 SAMPLE_FRACTION = 0.01
 # The 64-bit words of a Bloom filter, and so the most rows that are broadcast for one.
 BLOOM_WORDS = 2**21
+# At this load, about one absent key in a hundred passes the filter.
+KEYS_PER_WORD = 4
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -98,6 +100,27 @@ def keep_matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return flagged.where("_found").drop("_found")
 
 
+def sift_matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Give the rows of `keep_matching`, but shuffle hardly any of the facts that have no match."""
+    if measured_bytes(keys) > broadcast_limit(facts.sparkSession):
+        likely, _ = split_likely(facts, keys)
+        return keep_matching(likely, keys)
+    return project_columns(facts.join(F.broadcast(keys), keys.columns, "left_semi"), facts.columns)
+
+
+def split_likely(facts: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split facts, where they lie, into those that may match one of `keys` and those that cannot.
+
+    Only a Bloom filter of bounded size is broadcast. More keys than it has room for make the first
+    part larger, but never put a match into the second.
+    """
+    values = [F.col(quoted(name)).try_cast(facts.schema[name].dataType) for name in keys.columns]
+    probe = _bloom_probe(values, min(keys.count() // KEYS_PER_WORD + 1, BLOOM_WORDS))
+    probed = facts.withColumns(probe).join(F.broadcast(_bloom_filter(keys, probe)), "_word", "left")
+    passes = F.col("_known").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+    return tuple(project_columns(probed.where(side), facts.columns) for side in (passes, ~passes))
+
+
 def join_wide(
     wanted: DataFrame, wide: DataFrame, on: Sequence[str], max_bytes: int = SMALL_TABLE_BYTES
 ) -> DataFrame:
@@ -109,19 +132,26 @@ def join_wide(
     """
     if measured_bytes(wanted) <= max_bytes:
         return F.broadcast(wanted).join(wide, list(on))
-    probe = {
-        "_word": F.pmod(F.xxhash64(*on), F.lit(BLOOM_WORDS)),
-        "_bits": reduce(Column.bitwiseOR, (_one_bit(F.hash(F.lit(n), *on)) for n in range(3))),
-    }
-    bloom = wanted.withColumns(probe).groupBy("_word").agg(F.bit_or("_bits").alias("_known"))
+    probe = _bloom_probe(on, BLOOM_WORDS)
     likely = (
         wide.withColumns(probe)
-        .join(F.broadcast(bloom), "_word")
+        .join(F.broadcast(_bloom_filter(wanted, probe)), "_word")
         .where(F.col("_known").bitwiseAND(F.col("_bits")) == F.col("_bits"))
         .drop("_known", *probe)
     )
     return wanted.hint("shuffle_hash").join(likely, list(on))
 
 
+def _bloom_probe(key: Sequence[ColumnLike], words: int) -> dict[str, Column]:
+    return {
+        "_word": F.pmod(F.xxhash64(*key), F.lit(words)),
+        "_bits": reduce(Column.bitwiseOR, (_one_bit(F.hash(F.lit(n), *key)) for n in range(3))),
+    }
+
+
+def _bloom_filter(keys: DataFrame, probe: dict[str, Column]) -> DataFrame:
+    return keys.withColumns(probe).groupBy("_word").agg(F.bit_or("_bits").alias("_known"))
+
+
 def _one_bit(hashed: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)))

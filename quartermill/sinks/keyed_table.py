@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartermill.operators.lookups import keep_matching
+from quartermill.operators.lookups import sift_matching
 from quartermill.operators.relational import latest_per_key
 from quartermill.sources.file_store import FileStore
 from quartermill.workspace import unique_name
@@ -103,16 +103,18 @@ class KeyedTable:
             for count in {commit.buckets for commit in commits} - {0}:
                 wanted[count] = matching.agg(F.collect_set(self._bucket(count))).first()[0]
 
-        def narrowed(is_base: bool) -> DataFrame:
-            chosen = [commit for commit in commits if commit.is_base == is_base]
+        def narrowed(chosen: Sequence[_Commit]) -> DataFrame:
             rows = self._scan(chosen, wanted)
             rows = rows if where is None else rows.where(where)
-            return keep_matching(rows, matching) if chosen and matching is not None else rows
+            return sift_matching(rows, matching) if chosen and matching is not None else rows
 
-        base, batches = narrowed(is_base=True), narrowed(is_base=False)
-        if all(commit.is_base for commit in commits):
-            rows = base
+        merged = [commit for commit in commits if not commit.is_base]
+        if not merged:
+            rows = narrowed(commits)
+        elif matching is not None or merged == commits:
+            rows = self._newest(narrowed(commits))
         else:
+            base, batches = narrowed(commits[-1:]), narrowed(merged)
             # While the changed keys are few enough to broadcast, the base is not shuffled.
             changed = batches.select(self._keys).distinct()
             contested = batches.unionByName(base.join(changed, self._keys, "left_semi"))
