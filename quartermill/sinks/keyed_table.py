@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartermill.operators.lookups import sift_matching
+from quartermill.operators.lookups import sift_matching, split_likely
 from quartermill.operators.relational import latest_per_key
 from quartermill.sources.file_store import FileStore
 from quartermill.workspace import unique_name
@@ -115,10 +115,9 @@ class KeyedTable:
             rows = self._newest(narrowed(commits))
         else:
             base, batches = narrowed(commits[-1:]), narrowed(merged)
-            # While the changed keys are few enough to broadcast, the base is not shuffled.
-            changed = batches.select(self._keys).distinct()
-            contested = batches.unionByName(base.join(changed, self._keys, "left_semi"))
-            rows = self._newest(contested).unionByName(base.join(changed, self._keys, "left_anti"))
+            # Of the base, only the rows whose keys may have changed are shuffled.
+            contested, untouched = split_likely(base, batches.select(self._keys))
+            rows = self._newest(batches.unionByName(contested)).unionByName(untouched)
         rows = rows.select(self._schema.names).drop(_VERSION)
         return rows.where(~F.col(self._deleted)).drop(self._deleted) if self._deleted else rows
 

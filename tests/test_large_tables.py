@@ -45,3 +45,9 @@ def test_a_lookup_does_not_shuffle_the_whole_table(spark, revised, no_broadcasts
     found = revised.read(matching=spark.range(0, 2 * STORED_ROWS, 50))
     assert_rows(found, [(n, "base" if n % 100 else "new") for n in range(0, STORED_ROWS, 50)])
     assert rows_shuffled(found) < STORED_ROWS / 4
+
+
+def test_a_full_read_leaves_unchanged_rows_out_of_the_shuffle(revised, no_broadcasts):
+    found = revised.read()
+    assert_rows(found, [(n, "base" if n % 100 else "new") for n in range(STORED_ROWS)])
+    assert rows_shuffled(found) < STORED_ROWS / 4
