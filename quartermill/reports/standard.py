@@ -95,6 +95,15 @@ def standard_reports(
     """All three reports, under the names by which they are published."""
     return {
         "best_year": best_year(observations),
+        **population_reports(observations, population, settings),
+    }
+
+
+def population_reports(
+    observations: DataFrame, population: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS
+) -> dict[str, DataFrame]:
+    """The two reports that change with the population. They read one series and period only."""
+    return {
         "population_stats": population_stats(population, settings.years),
         "series_with_population": series_with_population(
             observations, population, settings.series_id, settings.period, settings.years

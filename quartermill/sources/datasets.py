@@ -1,6 +1,7 @@
 """A dataset is a folder with one `<table>.parquet` file or directory for each table below."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NOTICES = """revision_id bigint, series_id string, year int, period string, value double,
     footnote_codes string, withdrawn boolean, released_at timestamp_ntz,
@@ -44,6 +45,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def table_version(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """A number that changes when a file of the table comes, goes, or changes in size or time."""
+    files = spark.read.load(f"{data_dir}/{table}.parquet", "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

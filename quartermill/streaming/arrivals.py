@@ -10,6 +10,7 @@ from quartermill.operators.relational import filter_equals, filter_range
 from quartermill.population.replies import RECORDS_TYPE, parse_replies
 from quartermill.reports import standard
 from quartermill.reports.settings import DEFAULT_SETTINGS, ReportSettings
+from quartermill.session import task_count
 from quartermill.sinks.files import put_files, require_success
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sinks.tables import write_tables
@@ -59,7 +60,8 @@ class ReportRefresh(StreamJob):
     """Holds the report tables at the latest valid reply, and logs the reports of every arrival.
 
     `observations` is called for each batch, so that a refresh sees the rows of that moment. The
-    arrivals of one batch share the passes over them.
+    arrivals of one batch share the passes over them. So do all batches of a run for which `version`
+    gives the same value; it must change whenever the observations do, or be None if unknown.
     """
 
     def __init__(
@@ -69,37 +71,55 @@ class ReportRefresh(StreamJob):
         observations: Callable[[], DataFrame],
         database: str,
         settings: ReportSettings = DEFAULT_SETTINGS,
+        version: Callable[[], object] = lambda: None,
     ):
         super().__init__(spark, folder)
         self._observations, self._database, self._settings = observations, database, settings
+        self._version, self._version_read, self._latest = version, None, None
         arrival = f"reply_id bigint, fetched_us bigint, data {RECORDS_TYPE}"
         entry = """reply_id bigint, mean_population double, std_population double,
             joined_rows bigint, matched_rows bigint, best_year_rows bigint"""
         self._arrivals = KeyedTable(spark, f"{folder}/arrivals", arrival, ["reply_id"])
         self._log = KeyedTable(spark, f"{folder}/log", entry, ["reply_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self._version_read = self._latest = None
+        return stream
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._arrivals.merge(batch)
+        arrived = self._arrivals.merge(batch.coalesce(task_count(self.spark)))
         if arrived.isEmpty():
             return
-        observations = self._observations()
-        latest = F.max_by("data", F.struct("fetched_us", "reply_id")).alias("data")
-        population = materialize(self._arrivals.read().agg(latest).select(F.inline("data")))
-        reports = standard.standard_reports(observations, population, self._settings)
-        tables = write_tables(reports, self._database)
-        entries = self._summarise(arrived, observations)
-        self._log.merge(entries.withColumn("best_year_rows", F.lit(tables["best_year"].count())))
+        known = self._arrivals.read() if self._latest is None else arrived.union(self._latest)
+        latest = F.max_by(F.struct("*"), F.struct("fetched_us", "reply_id")).alias("reply")
+        self._latest = materialize(known.agg(latest).select("reply.*"))
+        self._publish(self._latest.select(F.inline("data")))
+        entries = self._summarise(arrived)
+        self._log.merge(entries.withColumn("best_year_rows", F.lit(self._best_year_rows)))
 
     def result(self) -> DataFrame:
         return self._log.read()
 
-    def _summarise(self, arrived: DataFrame, observations: DataFrame) -> DataFrame:
-        """Each arrival's statistics and the size of its joined report, from counts per year."""
-        settings = self._settings
+    def _publish(self, population: DataFrame) -> None:
+        """Bring the three tables up to date. The best years depend on the observations alone."""
+        settings, version = self._settings, self._version()
+        if version is not None and version == self._version_read:
+            reports = standard.population_reports(self._series, population, settings)
+            write_tables(reports, self._database)
+            return
+        observations = self._observations()
+        reports = standard.standard_reports(observations, population, settings)
+        self._best_year_rows = write_tables(reports, self._database)["best_year"].count()
         series = filter_equals(
             observations, {"series_id": settings.series_id, "period": settings.period}
         )
-        rows_by_year = materialize(series.groupBy("year").agg(F.count("*").alias("rows")))
+        self._series = series if version is None else materialize(series)
+        by_year = self._series.groupBy("year").agg(F.count("*").alias("rows"))
+        self._rows_by_year, self._version_read = materialize(by_year), version
+
+    def _summarise(self, arrived: DataFrame) -> DataFrame:
+        """Each arrival's statistics and the size of its joined report, from counts per year."""
+        settings, rows_by_year = self._settings, self._rows_by_year
         (series_rows,) = rows_by_year.agg(F.zeroifnull(F.sum("rows"))).first()
 
         records = arrived.select("reply_id", F.inline_outer("data"))

@@ -7,7 +7,13 @@ from quartermill.models.nowcast import fit_nowcast
 from quartermill.reports.settings import NATION
 from quartermill.reports.standard import trimmed_fields
 from quartermill.sinks.tables import run_database
-from quartermill.sources.datasets import SERIES_TABLES, read_table, read_tables, stream_table
+from quartermill.sources.datasets import (
+    SERIES_TABLES,
+    read_table,
+    read_tables,
+    stream_table,
+    table_version,
+)
 from quartermill.streaming import arrivals, notices, transfers
 from quartermill.streaming.data_files import DataFileLoader
 from quartermill.workspace import run_folder
@@ -23,6 +29,7 @@ def refresh_reports_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         run_folder(spark, "report_refresh"),
         lambda: trimmed_fields(read_table(spark, data_dir, "observations")),
         run_database(spark, "reports"),
+        version=lambda: table_version(spark, data_dir, "observations"),
     )
     return job.catch_up(arrivals.stream_landed_replies(spark, landing))
 

@@ -9,11 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from quartermill.models.nowcast import fit_nowcast
 from quartermill.reports.standard import trimmed_fields
-from quartermill.sources.datasets import SERIES_TABLES, read_table, read_tables, stream_table
+from quartermill.sources.datasets import (
+    SERIES_TABLES,
+    read_table,
+    read_tables,
+    stream_table,
+    table_version,
+)
 from quartermill.sources.file_store import FileStore
 from quartermill.streaming import arrivals, notices, sql, transfers
 from quartermill.streaming.data_files import DataFileLoader
-from tests.support import assert_rows, assert_same_table, at, frame, run_sql
+from tests.support import assert_rows, assert_same_table, at, frame, run_sql, write_dataset
 
 
 def crashing(job):
@@ -131,6 +137,38 @@ def test_reports_stay_at_the_latest_valid_arrival(spark, tmp_path, database):
     assert_rows(joined, [(2014, None), (2015, 2.0)])
 
 
+def test_arrivals_read_the_observations_again_only_after_a_change(spark, tmp_path, database):
+    rows, reads = [("PRS30006032", 2015, "Q01", 1.0, None, at(0))], []
+    data_dir = write_dataset(tmp_path / "data", observations=rows)
+
+    def observations():
+        reads.append(read_table(spark, data_dir, "observations"))
+        return trimmed_fields(reads[-1])
+
+    def arrive(reply_id, fetched_us):
+        schema = f"reply_id bigint, fetched_us bigint, data {arrivals.RECORDS_TYPE}"
+        reply = (reply_id, fetched_us, [("nation", 2015, float(reply_id))])
+        job.apply(spark.createDataFrame([reply], schema), reply_id)
+
+    job = arrivals.ReportRefresh(
+        spark,
+        f"{tmp_path}/job",
+        observations,
+        database,
+        version=lambda: table_version(spark, data_dir, "observations"),
+    )
+    arrive(1, fetched_us=10)
+    arrive(2, fetched_us=30)
+    assert len(reads) == 1
+    assert_rows(spark.table(f"{database}.series_with_population").select("population"), [(2.0,)])
+
+    write_dataset(tmp_path / "data", observations=[*rows, ("B", 2000, "Q01", 1.0, None, at(0))])
+    arrive(3, fetched_us=20)
+    assert len(reads) == 2
+    assert_rows(job.result().select("reply_id", "best_year_rows"), [(1, 1), (2, 1), (3, 2)])
+    assert_rows(spark.table(f"{database}.population_stats"), [(2.0, None)])
+
+
 def test_a_replayed_batch_of_data_files_counts_once(spark, tmp_path):
     content = b"header\nA\t2000\tQ01\t1.5\t\nA\tsoon\tQ02\t2\t\n"
     batch = frame(
