@@ -1,6 +1,5 @@
 """Joins whose method follows from measured sizes, for facts in which one key may dominate."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from quartermill.functions.columns import ColumnLike, quoted
 from quartermill.operators.relational import left_enrich, project_columns
+from quartermill.session import size_setting
 
 # The most that is broadcast of a table that is small by its nature, such as one series.
 SMALL_TABLE_BYTES = 32 * 1024**2
@@ -46,9 +46,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> Dat
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's limit for broadcasts, in bytes; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def frequent_values(df: DataFrame, value: Column, share: float) -> DataFrame:

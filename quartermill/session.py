@@ -1,8 +1,11 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark import RDD
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -41,6 +44,27 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get(setting)), context.defaultParallelism)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `10m`, in bytes."""
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A second session of the same application that differs only in the given settings."""
+    # Making a session also binds `RDD.toDF` to it, which the caller has not asked for.
+    to_df, other = RDD.toDF, spark.newSession()
+    RDD.toDF = to_df
+    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # A reused session also lists options that only a starting application accepts.
+        with suppress(AnalysisException):
+            other.conf.set(key, value)
+    for key, value in settings.items():
+        other.conf.set(key, value)
+    return other
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the length of a block, those settings for which the session has made no choice."""

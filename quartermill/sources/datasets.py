@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.session import session_with, size_setting
+
 _NOTICES = """revision_id bigint, series_id string, year int, period string, value double,
     footnote_codes string, withdrawn boolean, released_at timestamp_ntz,
     received_at timestamp_ntz"""
@@ -34,10 +36,24 @@ MIRROR_TABLES = ("listing_pages", "remote_files", "stored_files")
 
 BATCH_BYTES = 8 * 1024**3
 
+# Spark cuts a scan by stored bytes, but a row of these tables takes only a few of those and over a
+# hundred in a task that sorts it. A task therefore reads at most this much: about a million rows.
+SPLIT_BYTES = {"observations": 4 * 1024**2}
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one table of a dataset under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read one table of a dataset under its declared schema, in tasks of bounded size."""
+
+    def scan(session: SparkSession) -> DataFrame:
+        return session.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+    if table not in SPLIT_BYTES or size_setting(spark, _SPLIT_SETTING) <= SPLIT_BYTES[table]:
+        return scan(spark)
+    # A scan is cut by the settings of the session that opened it, so the caller's can stay as they
+    # are. The union hands the rows to the caller's session, and its empty side is optimised away.
+    narrow = session_with(spark, {_SPLIT_SETTING: SPLIT_BYTES[table]})
+    return scan(spark).limit(0).unionByName(scan(narrow))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

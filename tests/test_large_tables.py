@@ -2,11 +2,15 @@
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartermill.sinks.keyed_table import KeyedTable
+from quartermill.sources.datasets import read_table
 from tests.support import assert_rows, session_settings
 
 STORED_ROWS = 20_000
@@ -51,3 +55,17 @@ def test_a_full_read_leaves_unchanged_rows_out_of_the_shuffle(revised, no_broadc
     found = revised.read()
     assert_rows(found, [(n, "base" if n % 100 else "new") for n in range(STORED_ROWS)])
     assert rows_shuffled(found) < STORED_ROWS / 4
+
+
+@pytest.mark.parametrize(("table", "megabytes"), [("observations", 4)])
+def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path, table, megabytes):
+    per_task = megabytes * 1024**2 // 8
+    values = pa.table({"value": np.random.default_rng(0).random(3 * per_task)})
+    pq.write_table(values, tmp_path / f"{table}.parquet", per_task // 8, use_dictionary=False)
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"}
+    with session_settings(spark, one_task):
+        rows = read_table(spark, str(tmp_path), table)
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert rows.sparkSession is spark is SparkSession.active()
+    assert sum(sizes) == len(values) and max(sizes) <= per_task
