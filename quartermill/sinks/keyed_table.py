@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from quartermill.operators.lookups import sift_matching, split_likely
 from quartermill.operators.relational import latest_per_key
+from quartermill.session import default_settings
 from quartermill.sources.file_store import FileStore
 from quartermill.workspace import unique_name
 
@@ -17,6 +18,9 @@ _VERSION = "_version"
 _BUCKET = "_bucket"
 BUCKETS = 16
 
+# A writing task sorts its rows, which then take about ten times their size in the shuffle.
+_WRITE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 class _Commit(NamedTuple):
     """A completely written folder that holds the versions from `first` to `last`."""
@@ -155,7 +159,8 @@ class KeyedTable:
         if self._buckets:
             filed = typed.withColumn(_BUCKET, self._bucket(self._buckets))
             writer = filed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
-        writer.parquet(self._store.address(folder))
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(self._store.address(folder))
         self._store.write(_COMMITS, folder, b"")
         return _Commit.named(folder)
 

@@ -69,3 +69,11 @@ def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path, table, me
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert rows.sparkSession is spark is SparkSession.active()
     assert sum(sizes) == len(values) and max(sizes) <= per_task
+
+
+def test_a_large_bucket_is_sorted_and_written_by_several_tasks(spark, tmp_path):
+    schema = "id bigint, digest string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], bucket_by="id", buckets=1)
+    digest = F.sha2(F.col("id").cast("string"), 512)
+    table.replace(spark.range(300_000, numPartitions=8).withColumn("digest", digest))
+    assert table.read().count() == 300_000 and len(table.read().inputFiles()) > 1
