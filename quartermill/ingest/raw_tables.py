@@ -15,6 +15,7 @@ from quartermill.ingest import profiling
 from quartermill.ingest.cell_types import STABLE_TYPES, preferred_type, typed_cell
 from quartermill.mirror.listings import FILE_PREFIX
 from quartermill.mirror.planning import FILE
+from quartermill.operators.batches import spread
 from quartermill.operators.cleaning import normalize_columns
 from quartermill.sinks.tables import (
     ensure_database,
@@ -169,8 +170,10 @@ def _table_schemas(loaded: DataFrame) -> DataFrame:
         F.min("column_name").alias("name"),
         preferred_type(F.bit_and("fits"), STABLE_TYPES).alias("type"),
     )
+    # A scan packs the largest staged files into one task, which would then profile most cells.
+    blocks = spread(loaded, *FILE, "part")
     return (
-        profiling.profile_columns(loaded, ["table", "column_name"], STABLE_TYPES)
+        profiling.profile_columns(blocks, ["table", "column_name"], STABLE_TYPES)
         .withColumn("key", F.lower("column_name"))
         .groupBy("table", "key")
         .agg(column.alias("column"))

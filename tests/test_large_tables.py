@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermill.ingest import profiling
+from quartermill.ingest.raw_tables import publish_raw_tables
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.datasets import read_table
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, frame, session_settings
 
 STORED_ROWS = 20_000
 
@@ -77,3 +79,19 @@ def test_a_large_bucket_is_sorted_and_written_by_several_tasks(spark, tmp_path):
     digest = F.sha2(F.col("id").cast("string"), 512)
     table.replace(spark.range(300_000, numPartitions=8).withColumn("digest", digest))
     assert table.read().count() == 300_000 and len(table.read().inputFiles()) > 1
+
+
+def test_the_files_of_one_table_are_profiled_by_several_tasks(spark, database, monkeypatch):
+    profile_columns, tasks = profiling.profile_columns, set()
+
+    def watched(blocks, *options):
+        tasks.update(blocks.select(F.spark_partition_id()).collect())
+        return profile_columns(blocks, *options)
+
+    monkeypatch.setattr(profiling, "profile_columns", watched)
+    files = [(f"{n}/", "pr.class", b"code\n%d\n" % n) for n in range(40)]
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        schema = "folder string, name string, content binary"
+        publish_raw_tables(frame(spark, schema, files), database)
+    assert len(tasks) > 1
+    assert_rows(spark.table(f"{database}.pr_class"), [(n, f"{n}/") for n in range(40)])
