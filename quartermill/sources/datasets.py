@@ -38,8 +38,10 @@ BATCH_BYTES = 8 * 1024**3
 
 # Spark cuts a scan by stored bytes, but a row of these tables takes only a few of those and over a
 # hundred in a task that sorts it. A task therefore reads at most this much: about a million rows.
-SPLIT_BYTES = {"observations": 4 * 1024**2}
+SPLIT_BYTES = {"observations": 4 * 1024**2, "revisions": 16 * 1024**2}
+FILES_PER_TASK = 32
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_SETTING = "spark.sql.files.openCostInBytes"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,11 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     def scan(session: SparkSession) -> DataFrame:
         return session.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
-    if table not in SPLIT_BYTES or size_setting(spark, _SPLIT_SETTING) <= SPLIT_BYTES[table]:
+    split = SPLIT_BYTES.get(table)
+    if split is None or size_setting(spark, _SPLIT_SETTING) <= split:
         return scan(spark)
     # A scan is cut by the settings of the session that opened it, so the caller's can stay as they
     # are. The union hands the rows to the caller's session, and its empty side is optimised away.
-    narrow = session_with(spark, {_SPLIT_SETTING: SPLIT_BYTES[table]})
+    narrow = session_with(spark, {_SPLIT_SETTING: split, _OPEN_SETTING: split // FILES_PER_TASK})
     return scan(spark).limit(0).unionByName(scan(narrow))
 
 

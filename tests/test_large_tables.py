@@ -59,7 +59,7 @@ def test_a_full_read_leaves_unchanged_rows_out_of_the_shuffle(revised, no_broadc
     assert rows_shuffled(found) < STORED_ROWS / 4
 
 
-@pytest.mark.parametrize(("table", "megabytes"), [("observations", 4)])
+@pytest.mark.parametrize(("table", "megabytes"), [("observations", 4), ("revisions", 16)])
 def test_a_task_reads_a_bounded_part_of_a_large_table(spark, tmp_path, table, megabytes):
     per_task = megabytes * 1024**2 // 8
     values = pa.table({"value": np.random.default_rng(0).random(3 * per_task)})
