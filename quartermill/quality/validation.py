@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from quartermill.functions.numbers import varies
 from quartermill.functions.quarters import PERIODS
 from quartermill.functions.text import trimmed_or_null
-from quartermill.operators.lookups import enrich_skewed, keep_matching
+from quartermill.operators.lookups import (
+    SMALL_TABLE_BYTES,
+    broadcast_limit,
+    enrich_skewed,
+    keep_matching,
+    measured_bytes,
+)
 from quartermill.series.points import CELL, aggregate_cells, greatest_per_cell, keyed_observations
 from quartermill.workspace import materialize
 
@@ -15,7 +21,6 @@ EARLIEST_YEAR = 1900
 
 def judge_observations(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Append to each unchanged row the first `reason` to reject it, or null if there is none."""
-    listed = catalog.select(F.col("series_id").alias("key"), F.lit(True).alias("listed"))
     keyed = observations.withColumn("key", trimmed_or_null("series_id"))
     requirements = {
         "no_series": F.isnotnull("key"),
@@ -25,11 +30,26 @@ def judge_observations(observations: DataFrame, catalog: DataFrame) -> DataFrame
         "no_value": F.isnotnull("value"),
     }
     unmet = [F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()]
-    return enrich_skewed(keyed, listed, ["key"], ["listed"]).select(
+    return _mark_listed(keyed, catalog).select(
         *observations.columns, F.coalesce(*unmet).alias("reason")
     )
 
 
+def _mark_listed(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Append `listed`, which is true where the catalog has the row's `key`.
+
+    A large catalog is compared with the distinct keys only. While it lacks few enough of them to
+    broadcast, the rows themselves are not shuffled.
+    """
+    listed = catalog.select(F.col("series_id").alias("key"), F.lit(True).alias("listed"))
+    if measured_bytes(listed) <= broadcast_limit(rows.sparkSession):
+        return enrich_skewed(rows, listed, ["key"], ["listed"])
+    lacking = materialize(rows.select("key").distinct().join(listed, "key", "left_anti"))
+    lacking = lacking.withColumn("listed", F.lit(False))
+    marked = enrich_skewed(rows, lacking, ["key"], ["listed"], SMALL_TABLE_BYTES)
+    return marked.withColumn("listed", F.coalesce("listed", F.isnotnull("key")))
+
+
 def one_row_per_cell(observations: DataFrame) -> DataFrame:
     """Keep each cell's row of the latest release, even with a null value, and count its rows.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from quartermill.ingest import profiling
 from quartermill.ingest.raw_tables import publish_raw_tables
+from quartermill.quality.validation import judge_observations
 from quartermill.sinks.keyed_table import KeyedTable
 from quartermill.sources.datasets import read_table
-from tests.support import assert_rows, frame, session_settings
+from tests.support import assert_rows, at, frame, session_settings
 
 STORED_ROWS = 20_000
 
@@ -95,3 +96,14 @@ def test_the_files_of_one_table_are_profiled_by_several_tasks(spark, database, m
         publish_raw_tables(frame(spark, schema, files), database)
     assert len(tasks) > 1
     assert_rows(spark.table(f"{database}.pr_class"), [(n, f"{n}/") for n in range(40)])
+
+
+def test_a_large_catalog_does_not_send_the_observations_through_a_shuffle(spark, no_broadcasts):
+    reasons = {"A ": None, "a": "unknown_series", " ": "no_series", None: "no_series"}
+    listed = [f"S{n}" for n in range(500)]
+    reasons |= dict.fromkeys(listed)
+    rows = [(series, 2000, "Q01", 1.0, None, at(0)) for series in reasons] * 2
+    catalog = frame(spark, "series_id string", [(series,) for series in ("A", "B", None, *listed)])
+    judged = judge_observations(frame(spark, "observations", rows), catalog)
+    assert_rows(judged, [(*row, reasons[row[0]]) for row in rows])
+    assert rows_shuffled(judged) == 0
