@@ -7,7 +7,6 @@ the shards, which are equal ranges of keys, for their distinct n-grams only.
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +28,7 @@ from quartermill.llm.arrays import (
     unpack,
 )
 from quartermill.llm.parcels import FAN_OUT, PARCELS, Route
-from quartermill.workspace import materialize
+from quartermill.workspace import ScratchTable
 
 # No token may be 0, which would add nothing to a key.
 BEGIN, END, FIRST_FREE_ID = 1, 2, 3
@@ -40,19 +39,31 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # the context of; and how many of those have a count of 1, of 2, and of more.
 _STATISTICS = 5
 
+# A row per shard and order. The statistics are integers of `width` bytes.
+_COUNTS = (
+    "shard bigint, length int, keys binary, statistics binary, width int, tally array<bigint>,"
+    " replies array<struct<block: bigint, shard: bigint, data: binary>>"
+)
+
 
 class LanguageModel(NamedTuple):
-    """The `counts` as rows of `shard, data`, and the few numbers that sum them up."""
+    """The stored `counts`, and the few numbers that sum them up."""
 
     order: int
     vocabulary_size: int
     shards: int
     route: Route
-    counts: DataFrame
+    counts: ScratchTable
     # A row per order from 1 up, with the discounts for counts of 0, 1, 2 and more.
     discounts: np.ndarray
     # The statistics of the empty context.
     root: np.ndarray
+    # An integer type that holds every statistic.
+    dtype: np.dtype
+
+    def close(self) -> None:
+        """Free the counts. Scores that are not yet stored cannot be computed afterwards."""
+        self.counts.close()
 
 
 def pack_stream(tokens: np.ndarray) -> bytes:
@@ -71,63 +82,69 @@ def unpack_stream(packed: bytes) -> np.ndarray:
 
 
 def train(
-    blocks: DataFrame,
-    min_vocabulary: int,
-    order: int,
-    shards: int,
-    fan_out: int = FAN_OUT,
-    choose: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+    blocks: DataFrame, min_vocabulary: int, order: int, shards: int, fan_out: int = FAN_OUT
 ) -> LanguageModel:
-    """Count the n-grams of all blocks, one shuffle per order.
+    """Count the n-grams of all blocks, which must be stored, since each order reads them.
 
     The highest order counts occurrences. Each lower one counts the distinct tokens that precede an
-    n-gram, and is derived from the order above it. `choose` may take documents out of the blocks
-    first; as a step of its own, that would need a second Python process in every task.
+    n-gram, and is derived from the order above it. A key does not spell its tokens, so a shard
+    returns each total to just one of the blocks that have the n-gram, and that block shortens it.
 
     The lowest order shares what its discounts free equally among all tokens seen and an unknown
     one. A vocabulary smaller than `min_vocabulary` is filled up with further unknown tokens.
+
+    Close the model when it is no longer needed.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
     route = Route.to(shards, fan_out)
+    counts = ScratchTable(blocks.sparkSession, _COUNTS, "shard", shards)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, stream in _streams(choose(batches)):
-            grams = _ngrams(stream, order)
-            keys, firsts, counts = np.unique(_keys(grams), return_index=True, return_counts=True)
-            unused = np.zeros((_STATISTICS - 1, len(keys)), np.uint8)
-            values = counts, *unused, *grams[1:, firsts]
-            yield from route.send(number, _shard_of(keys, shards), keys, *values).to_batches()
-
-    def send_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*batch.select(["shard", "order", "data", "contexts"]).columns):
-                shard, length, data, contexts = (value.as_py() for value in row)
-                keys, statistics = parcels.unpack_keyed(data, _STATISTICS)
-                contexts = unpack_stream(contexts).reshape(length - 1, -1)
-                keys, *values = _shorten(keys, statistics[0], contexts)
-                yield from route.send(shard, _shard_of(keys, shards), keys, *values).to_batches()
-
-    tasks = shards + 1
-    levels, sent = [], blocks.mapInArrow(send_counts, PARCELS)
-    for length in range(order, 0, -1):
-        # A key does not spell its tokens, so those of its context travel with its statistics.
-        summed = route.deliver(sent, _STATISTICS + length - 1).applyInArrow(
-            _adder(length), "shard bigint, data binary, contexts binary, tally array<bigint>"
-        )
-        levels.append(materialize(summed.withColumn("order", F.lit(length))).coalesce(tasks))
-        sent = levels[-1].mapInArrow(send_shorter, PARCELS)
-    counts = reduce(DataFrame.unionByName, levels)
+        for number, stream in _streams(batches):
+            keys, which = _numbered(*_needed_keys(stream, order, shortest=order))
+            seen = np.bincount(which[:-1], minlength=len(keys))
+            yield from route.send(number, _shard_of(keys, shards), keys, seen).to_batches()
+
+    def count(length: int, longer: GroupedData | None) -> GroupedData:
+        n_values = 1 if longer is None else _STATISTICS
+
+        def send_shorter(block: pa.Table, replies: pa.Table) -> pa.Table:
+            stream = unpack_stream(block["stream"][0].as_py())
+            (keys, which), (asked, places) = map(
+                _numbered, _needed_keys(stream, length + 1, shortest=length)
+            )
+            totals = route.receive(replies, _shard_of(asked, shards), np.int64)[0]
+            gains = _shorten(stream, which, _at_first_places(totals, places)[:-1])
+            return route.send(block["block"][0].as_py(), _shard_of(keys, shards), keys, *gains)
+
+        def store(received: GroupedData) -> DataFrame:
+            summed = received.applyInArrow(lambda some: _add_up(some, length, n_values), _COUNTS)
+            counts.append(summed)
+            return counts.read().where(F.col("length") == length).select(F.inline("replies"))
+
+        if longer is None:
+            sent = blocks.mapInArrow(send_counts, PARCELS)
+        else:
+            sent = blocks.groupBy("block").cogroup(longer).applyInArrow(send_shorter, PARCELS)
+        return route.ask(sent, n_values, store, np.int64)
 
+    blocks, replies = blocks.select("block", "stream"), None
     tallies = np.zeros((order, 6), np.int64)
     sums = [F.sum(F.col("tally")[place]) for place in range(6)]
-    for length, *tally in counts.groupBy("order").agg(*sums).collect():
-        tallies[length - 1] = tally
+    try:
+        for length in range(order, 0, -1):
+            replies = count(length, replies)
+        for length, *tally in counts.read().groupBy("length").agg(*sums).collect():
+            tallies[length - 1] = tally
+    except BaseException:
+        counts.close()
+        raise
     discounts = np.array([[0.0, *estimate_discounts(tally[1:5])] for tally in tallies])
     root = np.array([0, *tallies[0, :3], tallies[0, 3:].sum()])
-    counts = counts.select("shard", "data")
     vocabulary_size = max(END + int(tallies[0, 1:].sum()) + 1, min_vocabulary)
-    return LanguageModel(order, vocabulary_size, shards, route, counts, discounts, root)
+    dtype = np.min_scalar_type(tallies[-1, 0])
+    return LanguageModel(order, vocabulary_size, shards, route, counts, discounts, root, dtype)
 
 
 def estimate_discounts(frequencies: np.ndarray) -> tuple[float, ...]:
@@ -168,10 +185,13 @@ def score(
         return block.append_column("surprise", pa.array([surprise]))
 
     def answer(questions: GroupedData) -> DataFrame:
-        return questions.cogroup(model.counts.groupBy("shard")).applyInArrow(_look_up, PARCELS)
+        stored = model.counts.read().select("shard", "keys", "statistics", "width")
+        return questions.cogroup(stored.groupBy("shard")).applyInArrow(
+            lambda asked, known: _look_up(asked, known, summary.dtype), PARCELS
+        )
 
     questions = blocks.select("block", "stream").mapInArrow(ask, PARCELS)
-    replies = route.ask(questions, 0, answer, np.int64, _STATISTICS)
+    replies = route.ask(questions, 0, answer, model.dtype, _STATISTICS)
     added = StructType.fromDDL("n_tokens array<bigint>, surprise array<double>")
     answered = blocks.groupBy("block").cogroup(replies)
     return answered.applyInArrow(add_surprise, StructType([*blocks.drop("stream").schema, *added]))
@@ -189,19 +209,16 @@ def _ngrams(stream: np.ndarray, order: int) -> np.ndarray:
     BEGIN stands for what lies before a document.
     """
     depth = run_positions(np.roll(stream == END, 1))
-    grams = np.empty((order, len(stream)), np.uint64)
+    grams, scrambled = np.empty((order, len(stream)), np.uint64), mix(stream)
+    opening = mix(np.array([BEGIN], np.uint64))
     for back in range(order):
-        grams[back] = mix(np.where(depth >= back, np.roll(stream, back), np.uint64(BEGIN)))
+        grams[back] = np.where(depth >= back, np.roll(scrambled, back), opening)
     return grams
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
-    """Hash each column as a weighted sum, from which a token can be taken out again."""
-    return sum(tokens * factor for tokens, factor in zip(grams, _factors(len(grams))))
-
-
-def _factors(length: int) -> np.ndarray:
-    return odd_constants(0, length)
+    """Hash each column as a weighted sum."""
+    return sum(tokens * factor for tokens, factor in zip(grams, odd_constants(0, len(grams))))
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -213,63 +230,96 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[run_starts(keys)]
 
 
-def _adder(length: int) -> Callable[[pa.Table], pa.Table]:
-    return lambda received: _add_up(received, length)
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each key among them."""
+    # Sorting hashes with their positions as the lowest bits leaves little for the slow argsort.
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    nearly = keys[order]
+    exact = np.argsort(nearly, kind="stable")
+    ascending, places = nearly[exact], np.empty(len(keys), np.int64)
+    starts = run_starts(ascending)
+    places[order[exact]] = np.cumsum(starts) - 1
+    return ascending[starts], places
+
+
+def _at_first_places(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Like `values[places]`, but zero where a place is repeated. Every place must occur."""
+    firsts, spread = np.full(len(values), len(places)), np.zeros(len(places), values.dtype)
+    np.minimum.at(firsts, places, np.arange(len(places)))
+    spread[firsts] = values
+    return spread
 
 
-def _add_up(received: pa.Table, length: int) -> pa.Table:
-    """Merge a shard's parcels. The tally is the counts' sum, then how many are 1 to 4, and more."""
-    n_values = _STATISTICS + length - 1
-    keys = _distinct(np.concatenate([keys for keys, _ in parcels.open_each(received, n_values)]))
-    statistics = np.zeros((_STATISTICS, len(keys)), np.int64)
-    contexts = np.zeros((length - 1, len(keys)), np.int64)
-    for some, values in parcels.open_each(received, n_values):
-        places = np.searchsorted(keys, some)
-        contexts[:, places] = values[_STATISTICS:]
+def _add_up(received: pa.Table, length: int, n_values: int) -> pa.Table:
+    """Merge a shard's parcels, and reply with each key's count to the first block that sent it.
+
+    The tally is the counts' sum, then how many are 1 to 4, and more.
+    """
+    received = received.sort_by("block")
+    sent = [keys for keys, _ in parcels.open_each(received, n_values)]
+    seams = np.cumsum([len(keys) for keys in sent[:-1]], dtype=np.int64)
+    keys, places = _numbered(np.concatenate(sent))
+    statistics = np.zeros((n_values, len(keys)), np.int64)
+    for some, (_, values) in zip(np.split(places, seams), parcels.open_each(received, n_values)):
         for totals, more in zip(statistics, values):
-            np.add.at(totals, places, more)
+            np.add.at(totals, some, more)
     tally = np.bincount(np.minimum(statistics[0], 5), minlength=6)
     tally[0] = statistics[0].sum()
+    replies = parcels.reply(received, np.split(_at_first_places(statistics[0], places), seams))
+    replies = replies.to_struct_array().combine_chunks()
+    statistics = statistics.astype(np.min_scalar_type(statistics.max()))
     return pa.table(
         {
             "shard": received["shard"][:1],
-            "data": [parcels.pack_keyed(keys, *statistics)],
-            "contexts": [pack_stream(contexts.ravel())],
+            "length": pa.array([length], pa.int32()),
+            "keys": [parcels.pack_keyed(keys)],
+            "statistics": [pack(statistics.ravel())],
+            "width": pa.array([statistics.itemsize], pa.int32()),
             "tally": [tally],
+            "replies": pa.ListArray.from_arrays([0, len(replies)], replies),
         }
     )
 
 
-def _shorten(keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys of n-grams' endings and contexts, the statistics they gain, and their contexts."""
-    # The run of BEGIN tokens is a context, but was never counted as an n-gram.
-    keys, contexts, counts = keys[counts > 0], contexts[:, counts > 0], counts[counts > 0]
-    endings = keys - contexts[-1] * _factors(len(contexts) + 1)[-1]
-    both = np.concatenate([endings, _keys(contexts)])
-    shorter, firsts, which = np.unique(both, return_index=True, return_inverse=True)
-    ending, context = np.split(which, 2)
-    statistics = np.zeros((_STATISTICS, len(shorter)), np.int64)
-    np.add.at(statistics[0], ending, 1)
+def _shorten(stream: np.ndarray, shorter: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the numbered shorter n-grams gain from the counts of those that end at each token."""
+    counted = np.flatnonzero(counts)
+    counts, context = counts[counted], _contexts(stream, shorter)[counted]
+    n_keys = shorter.max() + 1
+    statistics = np.zeros((_STATISTICS, n_keys), np.int64)
+    np.add.at(statistics[0], shorter[counted], 1)
     np.add.at(statistics[1], context, counts)
-    np.add.at(statistics.ravel(), (1 + np.minimum(counts, 3)) * len(shorter) + context, 1)
-    return shorter, *statistics, *np.hstack([contexts[:-1], contexts[1:]])[:, firsts]
+    np.add.at(statistics.ravel(), (1 + np.minimum(counts, 3)) * n_keys + context, 1)
+    return statistics
+
+
+def _contexts(stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """From the places of one length's keys, the place of the key that ends before each token."""
+    return np.where(np.roll(stream == END, 1), places[-1], np.roll(places[:-1], 1))
 
 
-def _needed_keys(stream: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For each length from 1 up, the key that ends at each token, then that of a run of BEGIN."""
+def _needed_keys(stream: np.ndarray, order: int, shortest: int = 1) -> Iterator[np.ndarray]:
+    """For each length up to `order`, the key that ends at each token, then a run of BEGIN's."""
     grams, opening = _ngrams(stream, order), mix(np.full((order, 1), BEGIN, np.uint64))
-    for length in range(1, order + 1):
+    for length in range(shortest, order + 1):
         yield np.append(_keys(grams[:length]), _keys(opening[:length]))
 
 
-def _look_up(questions: pa.Table, stored: pa.Table) -> pa.Table:
-    levels = list(parcels.open_each(stored, _STATISTICS))
+def _look_up(questions: pa.Table, stored: pa.Table, dtype: np.dtype) -> pa.Table:
+    levels = []
+    for row in stored.to_pylist():
+        known = parcels.unpack_keyed(row["keys"])[0]
+        values = unpack(row["statistics"], np.dtype(f"u{row['width']}"))
+        levels.append((known, values.reshape(-1, len(known))))
 
     def answer(keys: np.ndarray) -> np.ndarray:
-        statistics = np.zeros((_STATISTICS, len(keys)), np.int64)
+        statistics = np.zeros((_STATISTICS, len(keys)), dtype)
         for known, values in levels:
             found, places = find_sorted(known, keys)
-            statistics[:, found] = values[:, places]
+            found = np.flatnonzero(found)
+            for answers, row in zip(statistics, values):
+                answers[found] = row[places]
         return statistics
 
     return parcels.reply(questions, (answer(keys) for keys, _ in parcels.open_each(questions)))
@@ -279,21 +329,22 @@ def _surprise(
     model: LanguageModel, stream: np.ndarray, replies: pa.Table, shares: Callable
 ) -> np.ndarray:
     """Interpolate from the uniform law up to the highest order, for each token of a block."""
-    levels = [np.unique(keys, return_inverse=True) for keys in _needed_keys(stream, model.order)]
+    levels = [_numbered(keys) for keys in _needed_keys(stream, model.order)]
     keys = _distinct(np.concatenate([some for some, _ in levels]))
-    levels = [np.searchsorted(keys, some)[which] for some, which in levels]
-    statistics = model.route.receive(replies, _shard_of(keys, model.shards), np.int64, _STATISTICS)
-    is_first = np.roll(stream == END, 1)
+    shards = _shard_of(keys, model.shards)
+    statistics = model.route.receive(replies, shards, model.dtype, _STATISTICS)
+    levels = [(statistics.take(np.searchsorted(keys, some), 1), which) for some, which in levels]
     probability = shares(stream) / (model.vocabulary_size - END)
     for length, discounts in enumerate(model.discounts, 1):
-        counts = statistics[0, levels[length - 1][:-1]]
         if length == 1:
             total, freed = model.root[1], discounts[1:] @ model.root[2:]
         else:
-            shorter = levels[length - 2]
-            contexts = np.where(is_first, shorter[-1], np.roll(shorter[:-1], 1))
-            freed = sum(discount * row for discount, row in zip(discounts[1:], statistics[2:]))
-            total, freed = statistics[1, contexts], freed[contexts]
-        own = counts - discounts[np.minimum(counts, 3)]
-        np.divide(own + freed * probability, total, out=probability, where=total > 0)
+            shorter, which = levels[length - 2]
+            contexts = _contexts(stream, which)
+            freed = sum(discount * row for discount, row in zip(discounts[1:], shorter[2:]))
+            total, freed = shorter[1][contexts], freed[contexts]
+        (counts, *_), which = levels[length - 1]
+        mass = (counts - discounts.take(np.minimum(counts, 3)))[which[:-1]]
+        mass += freed * probability
+        np.divide(mass, total, out=probability, where=total > 0)
     return -np.log(probability)

@@ -8,6 +8,7 @@ further repeats get one that is not learned.
 
 import math
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import reduce
 
 import numpy as np
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from quartermill.llm import kneser_ney
 from quartermill.llm.arrays import run_positions, run_starts
 from quartermill.llm.kneser_ney import END, FIRST_FREE_ID, pack_stream, unpack_stream
-from quartermill.llm.words import Words, text_chunks, texts_of
+from quartermill.llm.words import ROW_BYTES, Words, text_chunks, texts_of
 from quartermill.operators.lookups import broadcast_if_small, enrich_skewed
 from quartermill.session import default_settings
-from quartermill.workspace import materialize
+from quartermill.workspace import ScratchTable, materialize
 
 BLOCK_BYTES = 8 * 1024**2
 BLOCKS_PER_SHARD = 2
-# Every turn of scoring shuffles the model again, so a large corpus gets larger turns, not more.
+# Every turn of scoring reads the texts and the model again, so a large corpus gets larger turns,
+# not more.
 TURN_BYTES = 16 * 1024**2
 MAX_TURNS = 6
 
@@ -51,7 +53,7 @@ SHORT_TOKENS = 32
 # One text alone shows no spread, so the first counts as if the quantile were twice the median.
 FIRST_SPREAD = math.log(2)
 
-UNLABELLED, TRAINING, HELD_OUT = range(3)
+_ENCODED = "documents array<struct<doc_id: bigint, lang: string, drawn: boolean>>, stream binary"
 
 # Every step's result is stored, so Spark may free its shuffle files as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -120,41 +122,63 @@ def perplexities(
     Returns `doc_id, lang, held_out, n_tokens, perplexity`. One trusted text in `hold_out_every` is
     left out of training, so that it scores as unseen text does; all others are counted, whole. The
     end of a text is a token, so an empty one has a perplexity too. Repeated rows count each time.
+
+    Only a part of the corpus is held as tokens at a time, so `docs` is read several times. Store it
+    first if it is costly to compute or may give other rows when it is read again.
     """
-    is_held_out = F.pmod(F.xxhash64("text"), F.lit(hold_out_every)) == 0
-    role = F.when(F.col("trusted").isNull(), UNLABELLED).when(is_held_out, HELD_OUT)
-    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    drawn = F.pmod(F.xxhash64("text"), F.lit(hold_out_every)) == 0
     texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
+    texts = texts.select("doc_id", "lang", drawn.alias("drawn"), "text")
+    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
     trusted = broadcast_if_small(materialize(trusted, trusted_ids.count()))
-    texts = texts.join(trusted, "doc_id", "left")
-    texts = texts.select("doc_id", "lang", role.otherwise(TRAINING).alias("role"), "text")
+    training = texts.join(trusted, "doc_id", "left_semi").where(~F.col("drawn"))
+    size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+    shards = size // (block_bytes * BLOCKS_PER_SHARD) + 1
 
     with default_settings(docs.sparkSession, _FREE_SHUFFLES):
-        blocks = materialize(_encode(texts, block_bytes))
-        shards = blocks.count() // BLOCKS_PER_SHARD + 1
-        model = kneser_ney.train(blocks, MIN_VOCABULARY, order, shards, choose=_training_streams)
-        scored = _score_in_turns(model, blocks)
-    return scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise"))).select(
-        "documents.doc_id",
-        "documents.lang",
-        (F.col("documents.role") == HELD_OUT).alias("held_out"),
+        with _stored(_encode(training, block_bytes, for_training=True), shards) as blocks:
+            shares = _shape_shares(blocks)
+            model = kneser_ney.train(blocks, MIN_VOCABULARY, order, shards)
+        with closing(model):
+            scored = _score_in_turns(model, shares, texts, size, block_bytes)
+    scored = scored.select(F.inline(F.arrays_zip("documents", "n_tokens", "surprise")))
+    scored = scored.select("documents.*", "n_tokens", "surprise").join(trusted, "doc_id", "left")
+    return scored.select(
+        "doc_id",
+        "lang",
+        (F.col("drawn") & F.col("trusted").isNotNull()).alias("held_out"),
         "n_tokens",
         F.exp(F.col("surprise") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _score_in_turns(model: kneser_ney.LanguageModel, blocks: DataFrame) -> DataFrame:
-    """Score all blocks, a part at a time, so that their questions are not all on disk at once."""
-    shares = _shape_shares(blocks)
-    size = blocks.agg(F.sum(F.octet_length("stream"))).first()[0] or 0
+def _score_in_turns(
+    model: kneser_ney.LanguageModel,
+    shares: np.ndarray,
+    texts: DataFrame,
+    size: int,
+    block_bytes: int,
+) -> DataFrame:
+    """Score all texts, a part at a time, so that only its tokens and questions are on disk."""
     turns, results = min(size // TURN_BYTES + 1, MAX_TURNS), []
+    # A turn leaves little of each partition, and fuller blocks ask fewer questions.
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, size // (turns * block_bytes))
     for turn in range(turns):
-        some = blocks.where(F.pmod(F.xxhash64("block"), F.lit(turns)) == turn)
-        scored = kneser_ney.score(model, some, lambda tokens: shares[tokens.astype(np.uint8)])
-        results.append(materialize(scored))
+        some = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(turns)) == turn)
+        with _stored(_encode(some.coalesce(tasks), block_bytes), tasks) as blocks:
+            scored = kneser_ney.score(model, blocks, lambda tokens: shares[tokens.astype(np.uint8)])
+            results.append(materialize(scored).coalesce(tasks))
     return reduce(DataFrame.unionByName, results)
 
 
+@contextmanager
+def _stored(blocks: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    table = ScratchTable(blocks.sparkSession, f"{_ENCODED}, block bigint", "block", buckets)
+    with closing(table):
+        table.append(blocks)
+        yield table.read()
+
+
 def _tokens(words: Words) -> np.ndarray:
     """Each word's token, which tells repeats apart, and END after each text."""
     hashes = words.hashes()
@@ -171,39 +195,30 @@ def _tokens(words: Words) -> np.ndarray:
     return np.insert(tokens, words.offsets[1:], END)
 
 
-def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
+def _encode(texts: DataFrame, block_bytes: int, for_training: bool = False) -> DataFrame:
     """Gather texts into blocks: `documents` with their other columns, `stream` and `block`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_chunks(batches, block_bytes):
             tokens = [_tokens(Words(chunk["text"])) for chunk in text_chunks([block])]
-            stream = pack_stream(np.concatenate(tokens))
+            tokens = np.concatenate(tokens)
+            stream = pack_stream(tokens[tokens != STUTTER] if for_training else tokens)
             documents = block.drop_columns("text").to_struct_array()
             documents = pa.ListArray.from_arrays([0, len(block)], documents)
             yield pa.record_batch({"documents": documents, "stream": [stream]})
 
-    schema = "documents array<struct<doc_id: bigint, lang: string, role: int>>, stream binary"
-    return texts.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
-
-
-def _training_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for number, documents, packed in zip(batch["block"], batch["documents"], batch["stream"]):
-            stream = unpack_stream(packed.as_py())
-            lengths = np.diff(np.flatnonzero(stream == END), prepend=-1)
-            is_training = documents.values.field("role").to_numpy() == TRAINING
-            stream = stream[np.repeat(is_training, lengths) & (stream != STUTTER)]
-            yield pa.record_batch({"block": [number.as_py()], "stream": [pack_stream(stream)]})
+    return texts.mapInArrow(encode, _ENCODED).withColumn("block", F.monotonically_increasing_id())
 
 
 def _shape_shares(blocks: DataFrame) -> np.ndarray:
     """Each shape's share of the training text, with one added to every count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _training_streams(batches):
-            shapes = unpack_stream(block["stream"][0].as_py()).astype(np.uint8)
-            counts = np.bincount(shapes, minlength=N_SHAPES)
-            yield pa.record_batch({"shape": np.arange(N_SHAPES), "count": counts})
+        for batch in batches:
+            for stream in batch["stream"]:
+                shapes = unpack_stream(stream.as_py()).astype(np.uint8)
+                counts = np.bincount(shapes, minlength=N_SHAPES)
+                yield pa.record_batch({"shape": np.arange(N_SHAPES), "count": counts})
 
     counted = blocks.mapInArrow(count, "shape bigint, count bigint").groupBy("shape").sum("count")
     counts = np.ones(N_SHAPES)

@@ -47,3 +47,33 @@ def materialize(df: DataFrame, rows: int | None = None) -> DataFrame:
         return df.checkpoint()
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.checkpoint().coalesce(max(cores, rows // ROWS_PER_TASK + 1))
+
+
+class ScratchTable:
+    """A new table in the warehouse, for rows that are needed only until it is closed.
+
+    It is bucketed by `key`, so grouping by that key makes no second copy in a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str, key: str, buckets: int):
+        self._spark = spark
+        database = spark.catalog.currentDatabase()
+        self._name = f"`{database}`.{unique_name('quartermill_scratch')}"
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(max(buckets, spark.sparkContext.defaultParallelism), most)
+        spark.sql(
+            f"CREATE TABLE {self._name} ({schema}) USING parquet"
+            f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+        )
+
+    def append(self, df: DataFrame) -> None:
+        """Compute `df` now and add its rows."""
+        df.select(self.read().columns).write.insertInto(self._name)
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        return self._spark.table(self._name)
+
+    def close(self) -> None:
+        """Drop the table and free its space. Store whatever is derived from it first."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name} PURGE")

@@ -2,14 +2,18 @@
 
 import math
 from collections import Counter, defaultdict
+from contextlib import closing
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
-from quartermill.llm import kneser_ney, queries
+from quartermill.llm import kneser_ney, quality, queries
 from quartermill.llm.host_rules import MEASURES, apply_rules, beta_prior
 from quartermill.llm.kneser_ney import BEGIN, END
 from quartermill.llm.quality import classify_quality, perplexities
+from quartermill.workspace import shared_folder
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, words_of
 from tests.support import assert_rows, frame
 
@@ -62,6 +66,59 @@ def test_sharded_scores_equal_a_textbook_model(spark, order, fan_out):
         assert block.n_tokens == list(map(len, own)) and block.surprise == pytest.approx(expected)
 
 
+def test_large_counts_are_kept_exactly(spark):
+    texts = [[3] * 70_000 + [END], [*range(3, 400), END], [4, 3] * 300 + [END]]
+    streams = [(n, kneser_ney.pack_stream(np.array(text))) for n, text in enumerate(texts)]
+    blocks = frame(spark, "block bigint, stream binary", streams).coalesce(2)
+    probability = textbook_model(texts, 3, 1000)
+    with closing(kneser_ney.train(blocks, 1000, 3, shards=3)) as model:
+        scored = kneser_ney.score(model, blocks)
+        surprises = {row.block: row.surprise for row in scored.collect()}
+    for n, text in enumerate(texts):
+        expected = -sum(math.log(probability(gram)) for gram in ngrams(text, 3))
+        assert surprises[n] == pytest.approx([expected])
+
+
+def stored_files(spark) -> set[Path]:
+    folders = shared_folder(spark), spark.conf.get("spark.sql.warehouse.dir")
+    paths = (path for folder in folders for path in Path(urlsplit(folder).path).rglob("*"))
+    return {path for path in paths if path.is_file()}
+
+
+def test_scoring_in_turns_stores_less_than_the_text_and_changes_no_score(spark, monkeypatch):
+    # Made-up words that never repeat, so that their tokens take more room than the text.
+    texts = [" ".join(f"w{1000 * n + k}" for k in range(1000)) for n in range(200)]
+    size = sum(map(len, texts))
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "w1 w2"), (None, None)])
+    trusted = frame(spark, "doc_id bigint", [(n,) for n in range(12)])
+    at_once = Counter(perplexities(docs, trusted).collect())
+    earlier, held, score = stored_files(spark), [], kneser_ney.score
+
+    def new_bytes() -> int:
+        return sum(path.stat().st_size for path in stored_files(spark) - earlier)
+
+    def measure_and_score(*arguments):
+        held.append(new_bytes())
+        return score(*arguments)
+
+    monkeypatch.setattr(quality, "TURN_BYTES", size // 2)
+    monkeypatch.setattr(kneser_ney, "score", measure_and_score)
+    assert Counter(perplexities(docs, trusted).collect()) == at_once and at_once.total() == 203
+    assert max(held) < size and len(held) == 3
+    assert new_bytes() < size / 20
+
+
+def test_a_failed_run_leaves_no_table_behind(spark, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("Scoring failed")
+
+    tables = spark.sql("SHOW TABLES").collect()
+    monkeypatch.setattr(kneser_ney, "score", fail)
+    with pytest.raises(RuntimeError, match="Scoring failed"):
+        perplexities(documents(spark, [(0, "a b")]), frame(spark, "doc_id bigint", [(0,)]), order=1)
+    assert spark.sql("SHOW TABLES").collect() == tables
+
+
 def test_every_trusted_word_is_learned_however_many_there_are(spark):
     # Made-up words: each text has a thousand of its own, and all but the last text are trusted.
     texts = [list(range(1000 * n + 10, 1000 * n + 1010)) for n in range(121)]
